@@ -1,0 +1,40 @@
+"""Where the load of each log resumes.
+
+A cursor is a poll time rather than an event key, so an event that arrives weeks late is still
+read. It is saved after the load, and reading too much is harmless, so a stop loses nothing.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from fleetsift.context import JobContext
+from fleetsift.schema import small_frame
+from fleetsift.sources.feeds import latest_run_at, polled_since
+
+
+def position(context: JobContext, log_name: str) -> datetime | None:
+    return context.warehouse.cursor(log_name).loaded_run()
+
+
+def save(context: JobContext, log_name: str, run_at: datetime | None) -> None:
+    if run_at is not None and run_at != position(context, log_name):
+        cursor = context.warehouse.cursor(log_name)
+        cursor.overwrite(small_frame(context.spark, cursor.schema, [(run_at,)]), run_at)
+
+
+@contextmanager
+def new_polls(context: JobContext, log_name: str, feed: str) -> Iterator[DataFrame]:
+    """Give the feed from the cursor on, and move the cursor if the block ends without an error."""
+    polls = polled_since(context.feeds.read(feed), position(context, log_name))
+    yield polls
+    save(context, log_name, latest_run_at(polls))
+
+
+def rewind(context: JobContext, log_name: str, run_at: datetime) -> None:
+    """Make the next load read the given poll and all later ones again."""
+    current = position(context, log_name)
+    if current is not None:
+        save(context, log_name, min(current, run_at))
