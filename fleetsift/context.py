@@ -23,8 +23,10 @@ class JobContext:
         feeds_path: str,
         warehouse_path: str,
         settings: Settings | None = None,
+        source: type[Feeds] = Feeds,
     ) -> "JobContext":
-        feeds, warehouse = Feeds(spark, feeds_path), Warehouse(spark, warehouse_path)
+        """A context over Parquet feeds, or over another ``source`` such as ``ResponseFeeds``."""
+        feeds, warehouse = source(spark, feeds_path), Warehouse(spark, warehouse_path)
         return cls(feeds, warehouse, settings or Settings())
 
     @property

@@ -95,14 +95,26 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), from_epoch_ms(F.unix_millis(text.try_cast("timestamp_ltz"))))
 
 
+def ms_between(start: Column, end: Column) -> Column:
+    """Whole milliseconds between two times; ``timestamp_diff`` would apply the session's zone."""
+    return ((end - start).cast("decimal(18,6)") * 1000).cast("bigint")
+
+
 def time_text(time: Column) -> Column:
-    return F.date_format(time, "yyyy-MM-dd HH:mm:ss.SSS")
+    """``YYYY-MM-DD hh:mm:ss.fff``; ``date_format`` would apply the session's zone."""
+    text = time.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 23, "0")
 
 
 def month_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def month_of_nanos(nanos: Column) -> Column:
+    days = floor_div(nanos, MS_PER_DAY * NANOS_PER_MS)
+    return month_of(F.date_from_unix_date(days.cast("int")))
+
+
 def days_until(day: date, time: Column) -> Column:
     """Calendar days from the date of ``time`` to ``day``; negative if that date is later."""
     return F.datediff(F.lit(day.isoformat()).cast("date"), time.cast("date")).cast("bigint")

@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsift.storage.folders import materialize
+
 # Hashing keeps the model this size however many categories there are, and gives unseen ones a slot.
 HASHED_FEATURES = 1 << 15
 MAX_ITERATIONS = 30
@@ -23,12 +25,6 @@ def host_name_parts(name: Column) -> dict[str, Column]:
     return {"host_unit": F.get(words, 0), "host_role": F.get(words, 1)}
 
 
-def _featurized(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    texts = {f"_{name}": value.cast("string") for name, value in features.items()}
-    hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(rows.withColumns(texts)).drop(*texts)
-
-
 def predict(
     training: DataFrame,
     rows: DataFrame,
@@ -40,22 +36,32 @@ def predict(
 ) -> DataFrame:
     """Learn the ``label`` of the training rows and add it to ``rows`` as ``prediction``.
 
+    Rows with equal features are folded into one weighted example, so the optimiser's passes read
+    the distinct combinations rather than the log.
+
     Args:
         binary: Whether labels are 0 or 1, so that the prediction is a probability.
         penalty: Pulls each category's effect towards zero. It is a fixed amount of evidence, so
             it restrains rare categories and fades for frequent ones.
         default: The prediction if there is nothing to learn from.
     """
-    examples = _featurized(training, features).select("features", "label").persist()
-    try:
-        count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return rows.withColumn("prediction", F.lit(lowest if count else default))
-        learner = LogisticRegression if binary else LinearRegression
-        options = {"regParam": penalty / count, "standardization": False, "maxIter": MAX_ITERATIONS}
-        model = learner(**options).fit(examples)
-    finally:
-        examples.unpersist()
+    texts = {f"_{name}": value.cast("string") for name, value in features.items()}
+    alike = training.withColumns(texts).groupBy(*texts, *(["label"] if binary else []))
+    summed = alike.agg(F.avg("label").alias("mean"), F.count("*").alias("weight"))
+    examples = materialize(summed, "examples")
+    count, lowest, highest = examples.agg(F.sum("weight"), F.min("mean"), F.max("mean")).first()
+    if lowest == highest:
+        return rows.withColumn("prediction", F.lit(lowest if count else default))
+
+    hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=HASHED_FEATURES)
+    learner = (LogisticRegression if binary else LinearRegression)(
+        labelCol="mean",
+        weightCol="weight",
+        regParam=penalty / count,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    )
+    model = learner.fit(hasher.transform(examples))
+    scored = model.transform(hasher.transform(rows.withColumns(texts)))
     prediction = vector_to_array(F.col("probability"))[1] if binary else F.col("prediction")
-    scored = model.transform(_featurized(rows, features))
     return scored.select(*rows.columns, F.round(prediction, DECIMALS).alias("prediction"))

@@ -1,7 +1,6 @@
 """Predicting which remediation tasks will fail and how long a mitigation will take."""
 
 from datetime import datetime
-from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from fleetsift.models.linear import host_name_parts, predict
 from fleetsift.normalize.tasks import FAILED, SUCCEEDED
 from fleetsift.reports.incidents import timed_mitigations
 from fleetsift.reports.tasks import has_status
+from fleetsift.storage.folders import materialize
 
 DEFAULT_HOURS = 24.0
 
@@ -29,6 +29,7 @@ def predict_task_failure(versions: DataFrame, split: datetime) -> DataFrame:
         F.max_by(failed, "updated_nano").alias("failed"),
         F.max("updated_nano").alias("ended_nano"),
     )
+    tasks = materialize(tasks, "tasks")
     features = {name: F.col("first")[name] for name in _TASK_TRAITS}
     features |= host_name_parts(features.pop("endpoint_name"))
     finished = tasks.where(F.isnotnull("failed") & (F.col("ended_nano") < epoch_nanos(split)))
@@ -58,13 +59,12 @@ def predict_mitigation_hours(incidents: DataFrame, split: datetime) -> DataFrame
         **host_name_parts(F.col("endpoint_name")),
     }
     scored = predict(
-        examples.where(is_past).withColumn("label", F.log(hours)),
+        examples.where(is_past).withColumn("label", F.log(hours / DEFAULT_HOURS)),
         examples.where(~is_past),
         features,
         binary=False,
         penalty=10.0,
-        default=log(DEFAULT_HOURS),
-    )
-    return scored.select(
-        "created_nano", hours.alias("actual_hours"), F.exp("prediction").alias("predicted_hours")
+        default=0.0,
     )
+    predicted = (F.exp("prediction") * DEFAULT_HOURS).alias("predicted_hours")
+    return scored.select("created_nano", hours.alias("actual_hours"), predicted)

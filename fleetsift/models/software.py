@@ -41,7 +41,8 @@ def pilot_ring(installed: DataFrame, endpoints: DataFrame, size: int = 20) -> Da
     weights = current.groupBy("product_id").agg(F.count("*").alias("weight"))
     weighted = materialize(lookup(current, weights, ["product_id"]), "installations")
     # Cached by endpoint, gains add up without a shuffle. An endpoint has a product at most once.
-    by_endpoint = weighted.repartition("endpoint_id").persist()
+    cores = installed.sparkSession.sparkContext.defaultParallelism
+    by_endpoint = weighted.repartition(cores, "endpoint_id").persist()
     total, picks, chosen, covered_weight, covered_products = weighted.count(), [], [], 0, 0
     try:
         while len(picks) < size and covered_weight < total:

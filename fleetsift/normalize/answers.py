@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from fleetsift.normalize.rejects import as_rejects, has_all, incomplete
+from fleetsift.normalize.rejects import WHOLE_ROW, as_rejects, first_missing, has_all
 from fleetsift.operators.joins import lookup
 from fleetsift.schema import Schema
 from fleetsift.settings import Settings
@@ -65,6 +66,30 @@ class PagedKind:
         """The complete records of pages that ``answer_pages`` has chosen, page columns kept."""
         return self.derive(self._records(chosen_pages).where(has_all(self._required)), settings)
 
+    def narrowed(self, pages: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
+        """The pages with null in each field of their records whose path ``keep`` refuses.
+
+        Spark can't prune the fields of a list that is exploded. Zipping the list together from
+        one list per field lets it leave the refused ones unread and unshuffled.
+        """
+
+        def zipped(struct: StructType, prefix: str) -> Column:
+            lists = (listed(prefix + field.name, field.dataType).alias(field.name) for field in struct)
+            return F.arrays_zip(*lists)
+
+        def listed(path: str, data_type: DataType) -> Column:
+            if isinstance(data_type, StructType):
+                return zipped(data_type, f"{path}.")
+            if keep(path):
+                return F.col(f"{self.records}.{path}")
+            return F.array().cast(ArrayType(data_type))
+
+        record = pages.schema[self.records].dataType.elementType
+        return pages.withColumn(self.records, zipped(record, ""))
+
+    def keys_only(self, pages: DataFrame) -> DataFrame:
+        return self.narrowed(pages, lambda path: path in self.required)
+
     def sized_answers(self, pages: DataFrame) -> DataFrame:
         """``answers`` with the ``row_count`` that each really gives, found without flattening."""
         fields = F.arrays_zip(*(F.col(f"{self.records}.{at}").alias(at) for at in self.required))
@@ -86,8 +111,12 @@ class PagedKind:
 
     def rejects(self, pages: DataFrame) -> DataFrame:
         """The failed pages, and the incomplete records of all good ones."""
-        failed = as_rejects(pages.where(F.isnull("total_count")), "failed fetch")
-        return failed.union(incomplete(self._records(_good(pages)), self._required))
+        failed = F.isnull("total_count")
+        records = F.when(failed, F.array(F.lit(None))).otherwise(F.col(self.records))
+        bad = self._records(pages.withColumn(self.records, records)).where(~has_all(self._required))
+        position = F.when(failed, WHOLE_ROW).otherwise(F.col("position"))
+        reason = F.when(failed, "failed fetch").otherwise(first_missing(self._required))
+        return as_rejects(bad.withColumn("position", position), reason)
 
     @property
     def _required(self) -> list[str]:

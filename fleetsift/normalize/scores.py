@@ -12,7 +12,9 @@ EXPLOIT_SCORES = {"score_date": "date", "cve": "string", "epss": "double", "perc
 SCORE_DOWNLOADS = {"score_date": "date", "fetched_at": "timestamp_ntz", "line_count": "bigint"}
 
 HEADER = "cve,epss,percentile"
-_UNSIGNED_NUMBER = r"\A(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+
+_UNSIGNED_NUMBER = r"\s*(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*"
+_SCORE_LINE = rf"\A(?!#)\s*[^\s,][^,]*,{_UNSIGNED_NUMBER},{_UNSIGNED_NUMBER}\z"
 
 
 def _score_date() -> Column:
@@ -20,23 +22,16 @@ def _score_date() -> Column:
     return F.when(F.year(day) > 0, day)
 
 
-def _field(index: int) -> Column:
-    return strip(F.get(F.split("line_text", ","), index))
-
-
-def _probability(index: int) -> Column:
-    return F.when(_field(index).rlike(_UNSIGNED_NUMBER), _field(index).try_cast("double"))
-
-
-def _is_score() -> Column:
-    """True for a well-formed line; false or null for any other."""
-    return (
-        ~F.col("line_text").startswith("#")
-        & (F.array_size(F.split("line_text", ",")) == 3)
-        & (_field(0) != "")
-        & (_probability(1) <= 1)
-        & (_probability(2) <= 1)
-    )
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The lines with their date, their three fields and whether those make a score."""
+    line = F.col("line_text")
+    fields = F.when(line.rlike(_SCORE_LINE), F.split(line, ","))
+    # A one-row generator keeps Spark from repeating the parsing in each later filter.
+    once = F.inline(F.array(F.struct(_score_date().alias("score_date"), fields.alias("fields"))))
+    cve, epss, percentile = (F.col("fields")[index] for index in range(3))
+    numbers = {"epss": epss.cast("double"), "percentile": percentile.cast("double")}
+    is_score = F.isnotnull("fields") & (F.greatest(*numbers.values()) <= 1)
+    return lines.select("*", once).withColumns({"cve": strip(cve), **numbers, "is_score": is_score})
 
 
 def latest_downloads(lines: DataFrame) -> DataFrame:
@@ -57,14 +52,7 @@ def latest_downloads(lines: DataFrame) -> DataFrame:
 def exploit_scores(lines: DataFrame, downloads: DataFrame | None = None) -> DataFrame:
     """One score per date and CVE, from each date's latest download or from the given ones."""
     downloads = latest_downloads(lines) if downloads is None else downloads
-    scores = lines.where(_is_score()).select(
-        "seq",
-        "fetched_at",
-        _score_date().alias("score_date"),
-        _field(0).alias("cve"),
-        _field(1).try_cast("double").alias("epss"),
-        _field(2).try_cast("double").alias("percentile"),
-    )
+    scores = _parsed(lines).where("is_score")
     current = lookup(scores, downloads, ["score_date", "fetched_at"], "left_semi")
     return first_delivery(current, "score_date", "cve").select(*EXPLOIT_SCORES)
 
@@ -73,10 +61,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that give no score, other than comments, headers and blank lines."""
     line = F.col("line_text")
     is_filler = line.startswith("#") | strip(line).isin("", HEADER)
-    reason = (
-        F.when(_score_date().isNull(), "no date in file name")
-        .when(_is_score(), None)
-        .otherwise("malformed line")
+    reason = F.when(F.isnull("score_date"), "no date in file name").when(
+        ~F.col("is_score"), "malformed line"
     )
-    bad = lines.where(~is_filler & reason.isNotNull()).withColumnRenamed("fetched_at", "run_at")
-    return as_rejects(bad, reason, F.to_json(F.struct("file_name", "line_text")))
+    bad = _parsed(lines.where(~is_filler)).where(reason.isNotNull())
+    record = F.to_json(F.struct("file_name", "line_text"))
+    return as_rejects(bad.withColumnRenamed("fetched_at", "run_at"), reason, record)

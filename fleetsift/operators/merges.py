@@ -36,16 +36,15 @@ def upsert(
 
 
 def update_matching(
-    stored: DataFrame, updates: DataFrame, key: str, version: str, keep: Sequence[str] = ()
+    stored: DataFrame, updates: DataFrame, key: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Give stored rows the values of a newer ``version`` of their key, but never insert.
+    """Give stored rows the values of their key's update, even nulls, but never insert.
 
     ``updates`` has one row per key. The ``keep`` columns stay as they are stored.
     """
     changing = [name for name in stored.columns if name not in (key, *keep)]
     joined = stored.join(updates.select(key, F.struct(*changing).alias("_update")), key, "left")
-    is_newer = F.col(f"_update.{version}") > F.col(version)
-    chosen = F.when(is_newer, F.col("_update")).otherwise(F.struct(*changing))
+    chosen = F.when(F.isnotnull("_update"), F.col("_update")).otherwise(F.struct(*changing))
     updated = joined.select(key, *keep, chosen.alias("_chosen")).select(key, *keep, "_chosen.*")
     return updated.select(*stored.columns)
 

@@ -8,7 +8,7 @@ from fleetsift.normalize.answers import ANSWER, PagedKind, answer_pages, answers
 from fleetsift.operators.merges import replace_groups
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.reports import drift
-from fleetsift.sources.feeds import latest_run_at, polled_since
+from fleetsift.sources.feeds import polled_since, polls_after
 from fleetsift.storage.folders import materialize
 
 
@@ -21,15 +21,17 @@ def sync_changed(context: JobContext, kind: PagedKind) -> None:
     table = context.warehouse.answered(kind)
 
     def apply_polls() -> None:
-        since = table.loaded_run()
-        pages = polled_since(context.feeds.read(kind.feed), since)
-        host_lists = polled_since(context.feeds.read("agent_endpoints"), since)
+        polls = polls_after(context.feeds.read(kind.feed), table.position())
+        if polls is None:
+            return
+        pages = polls.rows
+        host_lists = polled_since(context.feeds.read("agent_endpoints"), polls.since)
         stored = table.read()
         checked = drift.of_listed_endpoints(kind.sized_answers(pages), host_lists)
         reloads = materialize(drift.reloads(checked, drift.counts_per_endpoint(stored)), "reloads")
         fresh = kind.flatten(answer_pages(pages, reloads.select(*ANSWER)), context.settings)
         merged = replace_groups(stored, reloads.select("endpoint_hash"), fresh.select(*kind.schema))
-        table.overwrite(merged, latest_run_at(pages) or since)
+        table.overwrite(merged, polls.end)
 
     quarantine = partial(quarantine_new_polls, context, kind.feed, kind.rejects)
     run_together(context.spark, apply_polls, quarantine)
@@ -38,14 +40,14 @@ def sync_changed(context: JobContext, kind: PagedKind) -> None:
 def reload_all(context: JobContext, kind: PagedKind) -> None:
     """Replace the whole table with the newest poll's answers for the stored endpoints."""
     feed = context.feeds.read(kind.feed)
-    run_at = latest_run_at(feed)
-    pages = polled_since(feed, run_at)
+    polls = polls_after(feed, None)
+    pages = polled_since(feed, polls.end.run_at) if polls else feed
 
     def replace() -> None:
         known = context.warehouse.endpoints.read().select("endpoint_hash").distinct()
         wanted = answers(pages).select(*ANSWER).join(known, "endpoint_hash", "left_semi")
         rows = kind.flatten(answer_pages(pages, wanted), context.settings)
-        context.warehouse.answered(kind).overwrite(rows, run_at)
+        context.warehouse.answered(kind).overwrite(rows, polls.end if polls else None)
 
     quarantine = partial(quarantine_new_polls, context, kind.feed, kind.rejects)
     run_together(context.spark, replace, quarantine)

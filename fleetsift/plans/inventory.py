@@ -2,14 +2,15 @@
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.normalize import attributes, endpoints, groups, software
-from fleetsift.plans import cursors
-from fleetsift.sources.feeds import latest_run_at
+from fleetsift.plans.logs import load_new_polls
 from fleetsift.storage.folders import materialize
+from fleetsift.storage.positions import Position
 
 logger = logging.getLogger(__name__)
 
@@ -22,20 +23,24 @@ def sync_endpoints(context: JobContext, resume: bool = False) -> None:
     """
     table = context.warehouse.endpoints
     feed = context.feeds.read("agent_endpoints")
-    run_at = latest_run_at(feed)
+    run_at = feed.agg(F.max("run_at")).first()[0]
+    poll = Position(run_at) if run_at else None
     listed = endpoints.current_endpoints(feed)
-    if resume and run_at is not None and table.loaded_run() == run_at:
+    if resume and poll and table.position() == poll:
         stored = table.read()
         last_id = stored.agg(F.max("endpoint_id")).scalar()
         listed = stored.union(listed.where(F.col("endpoint_id") > last_id))
-    table.overwrite(listed, run_at)
+    table.overwrite(listed, poll)
 
 
 def append_endpoint_status(context: JobContext) -> None:
     """Add the polls made since the last call to the liveness history, which is never cleared."""
-    with cursors.new_polls(context, "endpoint_status", "agent_endpoints") as polls:
+
+    def append(polls: DataFrame) -> None:
         context.warehouse.endpoint_status.append_new(endpoints.status_deliveries(polls))
 
+    load_new_polls(context, "endpoint_status", "agent_endpoints", append)
+
 
 def sync_groups(context: JobContext) -> int:
     """Replace the groups, counting members among the stored endpoints. Returns the counts' sum."""

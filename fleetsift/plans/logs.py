@@ -11,9 +11,9 @@ from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.functions.times import epoch_nanos, from_epoch_nanos, parse_day
 from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS, EventKind
-from fleetsift.plans import cursors
 from fleetsift.reports import integrity
-from fleetsift.sources.feeds import in_time_range
+from fleetsift.sources.feeds import in_time_range, polls_after
+from fleetsift.storage.positions import Position
 
 
 def store_events(context: JobContext, kind: EventKind, feed_rows: DataFrame) -> None:
@@ -26,12 +26,23 @@ def store_events(context: JobContext, kind: EventKind, feed_rows: DataFrame) ->
     )
 
 
+def load_new_polls(
+    context: JobContext, name: str, feed: str, load: Callable[[DataFrame], None]
+) -> None:
+    """Hand ``load`` the polls beyond the named cursor, if there are any, and then move it."""
+    cursor = context.warehouse.cursor(name)
+    polls = polls_after(context.feeds.read(feed), cursor.load())
+    if polls:
+        load(polls.rows)
+        cursor.save(polls.end)
+
+
 def quarantine_new_polls(
     context: JobContext, feed: str, reject: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Add what ``reject`` finds in the polls not yet looked at to the feed's quarantine."""
-    with cursors.new_polls(context, f"rejected_{feed}", feed) as polls:
-        context.warehouse.quarantine(feed).append_new(reject(polls))
+    table = context.warehouse.quarantine(feed)
+    load_new_polls(context, f"rejected_{feed}", feed, lambda polls: table.append_new(reject(polls)))
 
 
 def sync_log(
@@ -43,8 +54,7 @@ def sync_log(
     and leaves the cursor alone.
     """
     if start is None and end is None:
-        with cursors.new_polls(context, kind.name, kind.feed) as polls:
-            store_events(context, kind, polls)
+        load_new_polls(context, kind.name, kind.feed, partial(store_events, context, kind))
     else:
         feed = context.feeds.read(kind.feed)
         store_events(context, kind, in_time_range(feed, kind.key, start, end))
@@ -57,7 +67,8 @@ def start_log(context: JobContext, kind: EventKind, start: datetime) -> None:
     store_events(context, kind, in_time_range(feed, kind.key, start, now))
     left_for_later = F.when(F.col(kind.key) >= epoch_nanos(now), F.col("run_at"))
     resume_at = feed.agg(F.coalesce(F.min(left_for_later), F.max("run_at"))).first()[0]
-    cursors.save(context, kind.name, resume_at)
+    if resume_at is not None:
+        context.warehouse.cursor(kind.name).save(Position(resume_at))
 
 
 def backfill_incidents(context: JobContext, start_day: str, end_day: str) -> DataFrame:
@@ -87,4 +98,5 @@ def _restore_cursor(context: JobContext, kind: EventKind) -> None:
     position = context.warehouse.feed_positions.read().where(F.col("feed") == kind.name)
     newest_event = position.select(from_epoch_nanos(F.col("resume_after"))).first()[0]
     newest_poll = context.warehouse.event_log(kind).read().agg(F.max("run_at")).first()[0]
-    cursors.save(context, kind.name, min(newest_event, newest_poll or newest_event))
+    resume_at = min(newest_event, newest_poll or newest_event)
+    context.warehouse.cursor(kind.name).save(Position(resume_at))

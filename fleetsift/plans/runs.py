@@ -18,6 +18,7 @@ from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.plans import answers, inventory, logs, tasks, views
 from fleetsift.schema import small_frame
+from fleetsift.storage.positions import Position
 
 logger = logging.getLogger(__name__)
 
@@ -56,9 +57,11 @@ _SNAPSHOTS = ("endpoints", "endpoint_status", "groups", "group_members", "apps")
 REFRESHED = (*_SNAPSHOTS, "patches", "waiting_tasks")
 
 
-def sync(context: JobContext) -> Failures:
+def sync(context: JobContext, lookback_months: int = 6) -> Failures:
     """Set the warehouse up if that hasn't been done, and otherwise resume its logs."""
-    return incremental_sync(context) if context.warehouse.setup.exists() else initial_sync(context)
+    if context.warehouse.setup.load():
+        return incremental_sync(context)
+    return initial_sync(context, lookback_months)
 
 
 def initial_sync(context: JobContext, lookback_months: int = 6) -> Failures:
@@ -78,8 +81,7 @@ def initial_sync(context: JobContext, lookback_months: int = 6) -> Failures:
     }
     failures = _run(context, {name: REPORTS[name] for name in _SNAPSHOTS} | first_loads)
     if not failures:
-        setup = context.warehouse.setup
-        setup.overwrite(small_frame(context.spark, setup.schema, [(now,)]))
+        context.warehouse.setup.save(Position(now))
     return failures
 
 

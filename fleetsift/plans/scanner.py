@@ -17,7 +17,7 @@ from fleetsift.plans import views
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.reports import integrity
 from fleetsift.reports.inventory import AGENT, SCANNER
-from fleetsift.sources.feeds import latest_run_at, polled_since
+from fleetsift.sources.feeds import polls_after
 from fleetsift.storage.tables import Snapshot
 
 
@@ -50,10 +50,11 @@ def _merge_new_polls(
     table: Snapshot,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    polls = polled_since(context.feeds.read(feed), table.loaded_run())
-    run_at = latest_run_at(polls)
-    if run_at is not None or not table.exists():
-        table.overwrite(merge(table.read(), polls), run_at)
+    polls = polls_after(context.feeds.read(feed), table.position())
+    if polls:
+        table.overwrite(merge(table.read(), polls.rows), polls.end)
+    elif not table.exists():
+        table.overwrite(table.read())
 
 
 def scanner_sync(context: JobContext) -> DataFrame:
@@ -79,16 +80,16 @@ def delete_unreported_assets(context: JobContext) -> None:
     Findings go first, so a stop in between leaves none without its asset.
     """
     assets, findings = context.warehouse.scanner_assets, context.warehouse.scanner_findings
-    run_at = assets.loaded_run()
-    if run_at is None:
+    position = assets.position()
+    if position is None:
         return
-    is_gone = F.col("updated_at") < time_literal(run_at)
+    is_gone = F.col("updated_at") < time_literal(position.run_at)
     gone = assets.read().where(is_gone).select("asset_uuid")
     if gone.isEmpty():
         return
     surviving = lookup(findings.read(), gone, ["asset_uuid"], "left_anti")
-    findings.overwrite(surviving, findings.loaded_run())
-    assets.overwrite(assets.read().where(~is_gone), run_at)
+    findings.overwrite(surviving, findings.position())
+    assets.overwrite(assets.read().where(~is_gone), position)
 
 
 def quarantine_orphans(context: JobContext) -> None:

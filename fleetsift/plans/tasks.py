@@ -10,9 +10,10 @@ from fleetsift.normalize.events import TASKS
 from fleetsift.normalize.tasks import WAITING
 from fleetsift.operators.joins import lookup
 from fleetsift.operators.merges import delete_where, update_matching
-from fleetsift.plans import cursors, views
+from fleetsift.plans import views
 from fleetsift.reports import tasks
-from fleetsift.sources.feeds import in_time_range, latest_run_at, polled_since
+from fleetsift.sources.feeds import in_time_range, polled_since
+from fleetsift.storage.positions import Position
 
 WAITING_PERIOD = timedelta(days=7)
 
@@ -23,10 +24,12 @@ FIXED_COLUMNS = ("endpoint_id", "task_id", "automation_id", "created_ms", "creat
 def track_tasks(context: JobContext) -> None:
     """Fold the versions logged since the last call into the table of each task's state."""
     states = context.warehouse.task_states
-    logged = polled_since(context.warehouse.event_log(TASKS).read(), states.loaded_run())
-    run_at = latest_run_at(logged)
+    log, tracked = context.warehouse.event_log(TASKS).read(), states.position()
+    logged = polled_since(log, tracked.run_at) if tracked else log
+    run_at = logged.agg(F.max("run_at")).first()[0]
     if run_at is not None:
-        states.overwrite(tasks.latest_versions(states.read().union(logged.drop("run_at"))), run_at)
+        versions = states.read().union(logged.drop("run_at"))
+        states.overwrite(tasks.latest_versions(versions), Position(run_at))
 
 
 def refresh_waiting_tasks(context: JobContext) -> None:
@@ -41,8 +44,8 @@ def refresh_waiting_tasks(context: JobContext) -> None:
     waiting = tasks.waiting_automations(stored, cutoff)
     versions = lookup(TASKS.events(recent, context.settings), waiting, ["automation_id"], "semi")
     updates = tasks.latest_versions(versions)
-    updated = update_matching(stored, updates, "created_nano", TASKS.key, keep=FIXED_COLUMNS)
-    states.overwrite(updated, states.loaded_run())
+    updated = update_matching(stored, updates, "created_nano", keep=FIXED_COLUMNS)
+    states.overwrite(updated, states.position())
 
 
 def delete_waiting_tasks(context: JobContext, cutoff: datetime) -> int:
@@ -66,7 +69,7 @@ def _delete_from_log(context: JobContext, condition: Column) -> int:
     doomed = dict(log.read().where(condition).groupBy(log.month).count().collect())
     if doomed:
         touched = log.read(doomed)
-        cursors.rewind(context, TASKS.name, touched.agg(F.min("run_at")).first()[0])
+        context.warehouse.cursor(TASKS.name).rewind(touched.agg(F.min("run_at")).first()[0])
         log.replace_dates(delete_where(touched, condition), doomed)
     return sum(doomed.values())
 

@@ -8,13 +8,38 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from fleetsift.context import JobContext
-from fleetsift.normalize.events import INCIDENTS
+from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS
+from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.reports import incidents, inventory, reconciliation
 
 Views = Mapping[str, DataFrame]
 
 
+def table_views(context: JobContext) -> Views:
+    """The stored tables themselves, for SQL of one's own."""
+    warehouse = context.warehouse
+    return {
+        "endpoints": warehouse.endpoints.read(),
+        "endpoint_status": warehouse.endpoint_status.read(),
+        "attributes": warehouse.attributes.read(),
+        "exploitability_factors": warehouse.exploitability_factors.read(),
+        "impact_factors": warehouse.impact_factors.read(),
+        "groups": warehouse.groups.read(),
+        "group_members": warehouse.group_members.read(),
+        "apps": warehouse.apps.read(),
+        "task_states": warehouse.task_states.read(),
+        "stored_scanner_assets": warehouse.scanner_assets.read(),
+        "stored_scanner_findings": warehouse.scanner_findings.read(),
+        "exploit_scores": warehouse.exploit_scores.read(),
+        "findings": warehouse.findings.read(),
+        "asset_dimension": warehouse.asset_dimension.read(),
+        "mitigation_history": warehouse.mitigation_history.read(),
+        **{kind.name: warehouse.events(kind) for kind in EVENT_KINDS},
+        **{kind.name: warehouse.answered(kind).read() for kind in (VULNERABILITIES, PATCHES)},
+    }
+
+
 def report_views(context: JobContext) -> Views:
     """The views of the agent's tables."""
     warehouse = context.warehouse
@@ -52,7 +77,7 @@ def dashboard_views(context: JobContext) -> Views:
 def publish(context: JobContext, *groups: Callable[[JobContext], Views]) -> Views:
     """Register the given groups of views, or all, in the session, and return them by name."""
     published = {}
-    for group in groups or (report_views, inventory_views, dashboard_views):
+    for group in groups or (table_views, report_views, inventory_views, dashboard_views):
         published.update(group(context))
     for name, view in published.items():
         view.createOrReplaceTempView(name)

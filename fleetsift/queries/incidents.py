@@ -83,17 +83,18 @@ def approx_affected_endpoints(spark: SparkSession, feeds_path: str) -> DataFrame
 
 def exposure_episodes(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The spans during which an endpoint was exposed to a CVE, reopenings included."""
-    return exposure.episodes(FlatTables(spark, feeds_path).incidents)
+    return exposure.numbered_episodes(FlatTables(spark, feeds_path).incidents)
 
 
 def open_backlog_daily(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The burn-down chart: exposures opened, closed and still open each day, by severity."""
-    return exposure.open_backlog(exposure_episodes(spark, feeds_path), BACKLOG_START, AS_OF.date())
+    episodes = exposure.episodes(FlatTables(spark, feeds_path).incidents)
+    return exposure.open_backlog(episodes, BACKLOG_START, AS_OF.date())
 
 
 def mitigation_survival(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The share of exposures still open after each number of days, per severity."""
-    return exposure.survival(exposure_episodes(spark, feeds_path), AS_OF)
+    return exposure.survival(exposure.episodes(FlatTables(spark, feeds_path).incidents), AS_OF)
 
 
 def mitigation_time_quantiles(spark: SparkSession, feeds_path: str) -> DataFrame:

@@ -41,6 +41,11 @@ def mitigation_history(spark: SparkSession, feeds_path: str) -> DataFrame:
     return context.warehouse.mitigation_history.read()
 
 
+def mitigation_evolution(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """The dashboard's trend line: each group's resolved percentage, in date order."""
+    return reconciliation.mitigation_evolution(mitigation_history(spark, feeds_path))
+
+
 def security_gap(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Store the reconciled findings and return the dashboard's view of who saw each."""
     context = scratch_context(spark, feeds_path)

@@ -13,6 +13,7 @@ from fleetsift.plans import inventory, logs, runs
 from fleetsift.queries.support import AS_OF, scratch_context
 from fleetsift.queries.tasks import LAST_REFRESH
 from fleetsift.reports import integrity
+from fleetsift.sources.feeds import Feeds
 
 LAST_LOG_SYNC = AS_OF - timedelta(days=7)
 
@@ -71,6 +72,13 @@ def scheduled_refresh(spark: SparkSession, feeds_path: str) -> DataFrame:
     )
 
 
+def feed_counts(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """The rows that the feeds hold for each event log, to check a load against."""
+    feeds = Feeds(spark, feeds_path)
+    counts = (integrity.feed_count(kind, feeds.read(kind.feed)) for kind in EVENT_KINDS)
+    return integrity.stacked(counts)
+
+
 def rebuild_cursors(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Recover each feed's size and resume position from tables that have no saved cursors."""
     context = scratch_context(spark, feeds_path)

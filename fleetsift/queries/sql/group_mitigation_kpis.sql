@@ -5,3 +5,4 @@ FROM monthly_mitigations
 JOIN (SELECT DISTINCT endpoint_id, group_name FROM groups_with_all_assets) USING (endpoint_id)
 WHERE group_name IS NOT NULL
 GROUP BY group_name, ROLLUP (month, severity)
+HAVING month IS NOT NULL OR grouping(month) = 1

@@ -37,8 +37,12 @@ class FlatTables:
     def events(self, kind: EventKind) -> DataFrame:
         return kind.events(self.feeds.read(kind.feed), SETTINGS)
 
+    def pages(self, kind: PagedKind) -> DataFrame:
+        """A feed's pages without the long summaries of flaws, which no report shows."""
+        return kind.narrowed(self.feeds.read(kind.feed), lambda path: not path.endswith("summary"))
+
     def newest_answers(self, kind: PagedKind) -> DataFrame:
-        return kind.rows(latest_run(self.feeds.read(kind.feed)), SETTINGS)
+        return kind.rows(latest_run(self.pages(kind)), SETTINGS)
 
     def reloads(self, kind: PagedKind, pages: DataFrame) -> DataFrame:
         """Which answers the given pages leave in a table that was empty."""
@@ -48,9 +52,8 @@ class FlatTables:
         return drift.reloads(checked, nothing_stored)
 
     def answered(self, kind: PagedKind) -> DataFrame:
-        pages = self.feeds.read(kind.feed)
-        stored_pages = answer_pages(pages, self.reloads(kind, pages).select(*ANSWER))
-        return kind.flatten(stored_pages, SETTINGS).select(*kind.schema)
+        stored = self.reloads(kind, self.feeds.read(kind.feed)).select(*ANSWER)
+        return kind.flatten(answer_pages(self.pages(kind), stored), SETTINGS).select(*kind.schema)
 
     @cached_property
     def endpoints(self) -> DataFrame:
@@ -70,7 +73,7 @@ class FlatTables:
 
     @cached_property
     def vulnerability_report(self) -> DataFrame:
-        raw = vulnerabilities.raw_report(self.feeds.read(VULNERABILITIES.feed), SETTINGS)
+        raw = vulnerabilities.raw_report(self.pages(VULNERABILITIES), SETTINGS)
         return vulnerabilities.clean_report(raw)
 
     @cached_property

@@ -5,11 +5,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.functions.times import MS_PER_HOUR, from_epoch_ms, month_of, time_literal
+from fleetsift.functions.times import (
+    MS_PER_DAY,
+    MS_PER_HOUR,
+    floor_div,
+    from_epoch_ms,
+    month_of,
+    ms_between,
+    time_literal,
+)
 from fleetsift.normalize.events import DETECTED, MISSING
 from fleetsift.operators.joins import lookup
 from fleetsift.operators.median import exact_median
 from fleetsift.operators.ordered import MIN, KeyOrder
+from fleetsift.reports.incidents import by_month_and_overall
 from fleetsift.storage.folders import materialize
 
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -17,58 +26,66 @@ QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 # The reciprocal of the rank error of the approximate quantiles.
 _QUANTILE_ACCURACY = 2_000
 
+_PAIR = ("endpoint_id", "cve")
 
-def episodes(incidents: DataFrame) -> DataFrame:
-    """The spans during which an endpoint was exposed to a CVE.
 
-    An episode is the detections that the same mitigation ends, or that none has ended yet.
-    ``episode_no`` above 1 marks a reopening.
-    """
-    pair = ["endpoint_id", "cve"]
+def _timeline(incidents: DataFrame) -> tuple[DataFrame, KeyOrder]:
     events = incidents.where(F.col("cve") != MISSING).select(
-        *pair, "created_nano", "created_at", "severity", "event_type"
+        *_PAIR, "created_nano", "created_at", "severity", "event_type"
     )
-    timeline = KeyOrder.of(events, pair, ["created_nano"])
+    return events, KeyOrder.of(events, _PAIR, ["created_nano"])
+
+
+def _spans(events: DataFrame, order: KeyOrder) -> DataFrame:
     is_detection = F.col("event_type") == DETECTED
     mitigation = F.when(~is_detection, F.struct("created_nano", "created_at"))
-    spans = (
-        timeline.running(events, "closing", MIN, mitigation, backwards=True)
+    return (
+        order.running(events, "closing", MIN, mitigation, backwards=True)
         .where(is_detection)
-        .groupBy(*pair, "closing")
+        .groupBy(*_PAIR, "closing")
         .agg(
             F.min(F.struct("created_nano", "created_at", "severity")).alias("opening"),
             F.count("*").alias("detections"),
         )
-        .select(*pair, "opening.*", F.col("closing.created_at").alias("closed_at"), "detections")
+        .select(*_PAIR, "opening.*", F.col("closing.created_at").alias("closed_at"), "detections")
         .withColumnRenamed("created_at", "opened_at")
     )
-    hours = F.timestamp_diff("MILLISECOND", "opened_at", "closed_at") / MS_PER_HOUR
-    return timeline.numbered(spans, "episode_no").select(
-        *pair,
+
+
+def episodes(incidents: DataFrame) -> DataFrame:
+    """The spans during which an endpoint was exposed to a CVE.
+
+    An episode is the detections that the same mitigation ends, or that none has ended yet.
+    """
+    return _spans(*_timeline(incidents))
+
+
+def numbered_episodes(incidents: DataFrame) -> DataFrame:
+    """The episodes with their length in hours. An ``episode_no`` above 1 marks a reopening."""
+    events, order = _timeline(incidents)
+    hours = ms_between(F.col("opened_at"), F.col("closed_at")) / MS_PER_HOUR
+    return order.numbered(_spans(events, order), "episode_no").select(
+        *_PAIR,
         *("episode_no", "severity", "opened_at", "closed_at", "detections"),
         hours.alias("exposure_hours"),
     )
 
 
 def open_backlog(episodes: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """For every day in the range and every severity, the episodes opened, closed and still open."""
+    """For each day in the range and each severity, the episodes opened, closed and still open."""
     changes = episodes.selectExpr(
         "severity", "stack(2, opened_at, 1L, 0L, closed_at, 0L, 1L) AS (at, opened, closed)"
     )
-    daily = changes.groupBy("severity", F.col("at").cast("date").alias("report_date")).agg(
-        F.sum("opened").alias("opened"), F.sum("closed").alias("closed")
-    )
-    # Every severity gets a blank row for each day, so quiet days appear too.
-    blank_days = (
-        daily.groupBy("severity")
-        .agg((F.sum("opened") * 0).alias("opened"), (F.sum("closed") * 0).alias("closed"))
-        .withColumn("report_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    )
+    sums = [F.sum(name).alias(name) for name in ("opened", "closed")]
+    by_day = changes.groupBy(F.col("at").cast("date").alias("report_date"), "severity").agg(*sums)
+    busy_days = materialize(by_day, "backlog")
+    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    every_day = busy_days.select("severity").distinct().select(calendar, "*", F.lit(0), F.lit(0))
     so_far = Window.partitionBy("severity").orderBy(F.asc_nulls_last("report_date"))
     return (
-        daily.unionByName(blank_days)
+        busy_days.union(every_day)
         .groupBy("report_date", "severity")
-        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .agg(*sums)
         .withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far))
         .where(F.col("report_date").between(first_day, last_day))
     )
@@ -80,7 +97,7 @@ def survival(episodes: DataFrame, as_of: datetime) -> DataFrame:
     Episodes that are still open count as at risk for as long as they have lasted.
     """
     end = F.coalesce("closed_at", time_literal(as_of))
-    days = F.greatest(F.timestamp_diff("DAY", "opened_at", end), F.lit(0))
+    days = F.greatest(floor_div(ms_between(F.col("opened_at"), end), MS_PER_DAY), F.lit(0))
     durations = episodes.groupBy("severity", days.alias("days")).agg(
         F.count("*").alias("ended"), F.count("closed_at").alias("closed")
     )
@@ -105,15 +122,12 @@ def _monthly(mitigation_hours: DataFrame) -> DataFrame:
 def mitigation_quantiles(mitigation_hours: DataFrame) -> DataFrame:
     """Approximate quantiles of the time to mitigate per severity, by month and over all months."""
     sketch = F.percentile_approx("hours", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    levels = [("severity", "month"), ("severity",)]
-    return (
-        _monthly(mitigation_hours)
-        .groupingSets(levels, "severity", "month")
-        .agg(
-            F.count("*").alias("mitigations"),
-            *(sketch[index].alias(name) for index, name in enumerate(QUANTILES)),
-            F.max("hours").alias("max_hours"),
-        )
+    return by_month_and_overall(
+        _monthly(mitigation_hours),
+        "severity",
+        F.count("*").alias("mitigations"),
+        *(sketch[index].alias(name) for index, name in enumerate(QUANTILES)),
+        F.max("hours").alias("max_hours"),
     )
 
 
@@ -121,14 +135,18 @@ def group_kpis(mitigation_hours: DataFrame, memberships: DataFrame) -> DataFrame
     """Time to mitigate per group, month and severity, with subtotals per month and per group."""
     groups = memberships.select("endpoint_id", "group_name").dropna().distinct()
     joined = materialize(lookup(_monthly(mitigation_hours), groups, ["endpoint_id"]), "mitigations")
-    levels = "stack(3, 3, month, severity, 2, month, NULL, 1, NULL, NULL)"
-    rows = joined.selectExpr(
-        "group_name", f"{levels} AS (level, month, severity)", "endpoint_id", "hours"
-    ).withColumn("cell", F.struct("group_name", "month", "severity", "level"))
+    levels = "stack(3, false, month, severity, false, month, NULL, true, NULL, NULL)"
+    rows = (
+        joined.selectExpr(
+            "group_name", f"{levels} AS (is_total, month, severity)", "endpoint_id", "hours"
+        )
+        .where(F.col("is_total") | F.isnotnull("month"))
+        .withColumn("cell", F.struct("group_name", "month", "severity"))
+    )
     totals = rows.groupBy("cell").agg(
         F.count("*").alias("mitigations"),
         F.count_distinct("endpoint_id").alias("endpoints"),
         F.avg("hours").alias("mean_hours"),
     )
     cells = totals.join(exact_median(rows, ["cell"], "hours", "median_hours"), "cell")
-    return cells.select("cell.*", *cells.columns[1:]).drop("level")
+    return cells.select("cell.*", *cells.columns[1:])

@@ -1,6 +1,6 @@
 """Views of the incident log, and the CSV reports made from it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.functions.severity import severity_band
@@ -9,6 +9,7 @@ from fleetsift.normalize.events import DETECTED, INCIDENTS, MISSING, MITIGATED
 from fleetsift.operators.dedupe import first_delivery
 from fleetsift.operators.joins import grid_join, lookup
 from fleetsift.schema import pick
+from fleetsift.storage.folders import materialize
 
 STILL_ACTIVE = "DetectedActive"
 
@@ -117,12 +118,13 @@ def detection_spikes(
             F.min(F.struct(-F.col("count"), "cve"))["cve"].alias("top_cve"),
         )
     )
+    daily = materialize(daily, "daily-detections")
     days_before = (
         Window.partitionBy("publisher")
         .orderBy(F.unix_date("report_date"))
         .rangeBetween(-baseline_days, -1)
     )
-    first_date = dated.agg(F.min("report_date")).scalar()
+    first_date = daily.agg(F.min("report_date")).scalar()
     return (
         daily.withColumn("earlier", F.coalesce(F.sum("detections").over(days_before), F.lit(0)))
         .where(F.col("detections") >= at_least)
@@ -133,6 +135,16 @@ def detection_spikes(
     )
 
 
+def by_month_and_overall(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate per key and ``month``, and per key with a null month.
+
+    Rows without a month count only in the latter.
+    """
+    levels = rows.groupingSets([(key, "month"), (key,)], key, "month")
+    totals = levels.agg(F.grouping("month").alias("_overall"), *aggregates)
+    return totals.where(F.isnotnull("month") | (F.col("_overall") == 1)).drop("_overall")
+
+
 def approximate_reach(incidents: DataFrame) -> DataFrame:
     """Estimate the endpoints and exposures that each publisher's flaws reached.
 
@@ -149,7 +161,9 @@ def approximate_reach(incidents: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("endpoint_id", "cve"), _SKETCH_BITS).alias("exposures"),
         )
     )
-    return monthly.groupingSets([("publisher", "month"), ("publisher",)], "publisher", "month").agg(
+    return by_month_and_overall(
+        monthly,
+        "publisher",
         F.sum("detections").alias("detections"),
         F.hll_sketch_estimate(F.hll_union_agg("endpoints")).alias("approx_endpoints"),
         F.hll_sketch_estimate(F.hll_union_agg("exposures")).alias("approx_exposures"),

@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.functions.text import or_else
-from fleetsift.functions.times import EPOCH, epoch_nanos, floor_div, time_literal
+from fleetsift.functions.times import (
+    EPOCH,
+    epoch_nanos,
+    floor_div,
+    from_epoch_by_digits,
+    time_literal,
+    time_text,
+)
 from fleetsift.normalize.events import DETECTED, MITIGATED, EventKind
+from fleetsift.normalize.rejects import has_all
 from fleetsift.normalize.scanner import without_asset
 
 # Where the position of an empty log stands.
@@ -76,6 +84,18 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(size(name, rows) for name, rows in tables.items())
 
 
+def feed_count(kind: EventKind, feed: DataFrame) -> DataFrame:
+    """What a feed offers one log: its rows, how many are invalid, and their span as text."""
+    first, last = (time_text(from_epoch_by_digits(edge(kind.key))) for edge in (F.min, F.max))
+    return kind.of_type(feed).agg(
+        F.lit(kind.name).alias("log_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(~has_all(kind.required)).alias("invalid_rows"),
+        first.alias("first_event"),
+        last.alias("last_event"),
+    )
+
+
 def log_position(kind: EventKind, log: DataFrame, as_of: datetime) -> DataFrame:
     """A log's size and its newest key. An event dated in the future never moves the position."""
     key = F.col(kind.key)

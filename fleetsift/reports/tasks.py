@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetsift.functions.times import MS_PER_MINUTE, days_until, elapsed, time_literal
 from fleetsift.normalize.tasks import FAILED, PENDING_REBOOT, SUCCEEDED, WAITING
 from fleetsift.operators.dedupe import first_per_key
+from fleetsift.storage.folders import materialize
 
 REBOOT_AUDIT = {
     "endpoint_id": "bigint",
@@ -50,8 +51,16 @@ def pending_reboots(versions: DataFrame, endpoints: DataFrame, today: date) -> D
 
 def automation_outcomes(versions: DataFrame) -> DataFrame:
     """How each automation's tasks ended; the row with a null id holds the manual tasks."""
-    tasks = latest_versions(versions)
     minutes = elapsed(F.col("created_ms"), F.col("updated_ms"), MS_PER_MINUTE)
+    failure = F.when(has_status(FAILED) & (F.col("message") != ""), F.col("message"))
+    outcomes = latest_versions(versions).select(
+        "automation_id",
+        "endpoint_id",
+        "action_status",
+        F.when(has_status(SUCCEEDED), minutes).alias("minutes"),
+        failure.alias("message"),
+    )
+    tasks = materialize(outcomes, "outcomes")
     totals = tasks.groupBy("automation_id").agg(
         F.count("*").alias("tasks"),
         F.count_distinct("endpoint_id").alias("endpoints"),
@@ -60,10 +69,10 @@ def automation_outcomes(versions: DataFrame) -> DataFrame:
         F.count_if(has_status(WAITING)).alias("waiting"),
         F.count_if(~F.col("action_status").isin(SUCCEEDED, FAILED, WAITING)).alias("other"),
         F.avg(F.when(has_status(SUCCEEDED), 1).when(has_status(FAILED), 0)).alias("success_rate"),
-        F.avg(F.when(has_status(SUCCEEDED), minutes)).alias("mean_minutes"),
+        F.avg("minutes").alias("mean_minutes"),
     )
     failures = (
-        tasks.where(has_status(FAILED) & (F.col("message") != ""))
+        tasks.where(F.isnotnull("message"))
         .groupBy(F.col("automation_id").alias("failing_id"), "message")
         .count()
         .groupBy("failing_id")

@@ -59,7 +59,8 @@ def changes(pages: DataFrame, settings: Settings) -> DataFrame:
         F.lag(this).over(polls).alias("previous"),
         F.lead(this).over(polls).alias("next"),
     )
-    sides = VULNERABILITIES.flatten(answer_pages(pages, neighbours), settings).selectExpr(
+    compared_pages = answer_pages(VULNERABILITIES.keys_only(pages), neighbours)
+    sides = VULNERABILITIES.flatten(compared_pages, settings).selectExpr(
         "endpoint_hash",
         "cve",
         "stack(2, previous, this, true, this, next, false) AS (earlier, later, in_later)",

@@ -6,7 +6,7 @@ text is ``""``.
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetsift.schema import Schema, ddl
 
@@ -23,8 +23,8 @@ _DIALECT = {
 }
 
 
-def write_report(rows: DataFrame, path: str, **options: str) -> None:
-    rows.write.options(**_DIALECT, **options, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_report(writer: DataFrameWriter, path: str) -> None:
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetsift.functions.times import epoch_nanos, time_literal
-from fleetsift.schema import ddl
+from fleetsift.schema import Schema, ddl
 from fleetsift.sources.schemas import FEEDS
+from fleetsift.storage.folders import is_file
+from fleetsift.storage.positions import Position
 
 
 @dataclass(frozen=True)
@@ -30,11 +34,15 @@ class Feeds:
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed's files, oldest first. Files must land in ``seq`` order and never change."""
-        reader = self.spark.readStream.schema(ddl(FEEDS[feed]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a single file only when it is named by a pattern.
-        return self._visible(reader.parquet(f"{self.root}/{{{feed}}}.parquet"))
+        path = self.path(feed)
+        if is_file(self.spark, path):
+            # A stream takes a single file only when it is named by a pattern.
+            path = self.path(f"{{{feed}}}")
+        return self._visible(self._stream_reader(FEEDS[feed], files_per_batch).parquet(path))
+
+    def _stream_reader(self, schema: Schema, files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream.schema(ddl(schema))
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         if self.polled_until is None or "run_at" not in rows.columns:
@@ -51,13 +59,29 @@ def latest_run(feed: DataFrame, of: DataFrame | None = None) -> DataFrame:
     return feed.where(F.col("run_at") == newest)
 
 
-def latest_run_at(feed: DataFrame) -> datetime | None:
-    return feed.agg(F.max("run_at")).first()[0]
+def polled_since(feed: DataFrame, run_at: datetime) -> DataFrame:
+    return feed.where(F.col("run_at") >= time_literal(run_at))
+
+
+class Polls(NamedTuple):
+    """Whole polls of a feed, from the one at ``since`` to the position ``end``."""
 
+    rows: DataFrame
+    since: datetime
+    end: Position
 
-def polled_since(feed: DataFrame, run_at: datetime | None) -> DataFrame:
-    """The given poll and all later ones; the given one may have been incomplete when last read."""
-    return feed if run_at is None else feed.where(F.col("run_at") >= time_literal(run_at))
+
+def polls_after(feed: DataFrame, position: Position | None) -> Polls | None:
+    """The polls that hold rows beyond a position, or none if nothing new has landed.
+
+    The position's own poll is among them if it was still landing when it was read.
+    """
+    unread = feed if position is None else polled_since(feed, position.run_at)
+    if position is not None and position.seq is not None:
+        is_later = F.col("run_at") > time_literal(position.run_at)
+        unread = unread.where(is_later | (F.col("seq") > position.seq))
+    since, *end = unread.agg(F.min("run_at"), F.max("run_at"), F.max("seq")).first()
+    return None if since is None else Polls(polled_since(feed, since), since, Position(*end))
 
 
 def in_time_range(

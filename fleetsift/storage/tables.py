@@ -6,25 +6,25 @@ may write to a table; any number may read it.
 
 import re
 import secrets
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.functions.times import from_epoch_nanos, month_of
+from fleetsift.functions.times import month_of, month_of_nanos, time_literal
 from fleetsift.operators.dedupe import first_delivery
 from fleetsift.operators.merges import new_keys
 from fleetsift.schema import Schema, ddl, empty_frame, null_row
 from fleetsift.sources.csv_reports import read_report, write_report
 from fleetsift.storage import folders
+from fleetsift.storage.positions import Cursor, Position
 
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _EMPTIED = "_emptied"
-_VERSION_FOLDER = re.compile(r"v(?P<number>\d{8})(?:-(?P<run_at>\d{8}T\d{12}))?")
-_RUN_FORMAT = "%Y%m%dT%H%M%S%f"
+_VERSION_FOLDER = re.compile(r"v\d{8}")
 
 
 @dataclass(frozen=True)
@@ -51,45 +51,43 @@ class Snapshot(Table):
     """
 
     def exists(self) -> bool:
-        return self._current_version() is not None
+        return self.location() is not None
 
     def location(self) -> str | None:
         """The folder that holds the current rows."""
-        version = self._current_version()
-        return f"{self.path}/{version[0]}" if version else None
+        for version in reversed(self._versions()):
+            if folders.exists(self.spark, f"{self.path}/{version}/_SUCCESS"):
+                return f"{self.path}/{version}"
+        return None
 
-    def loaded_run(self) -> datetime | None:
-        """The poll that the last write said it had brought the table up to."""
-        version = self._current_version()
-        if not version or not version["run_at"]:
-            return None
-        return datetime.strptime(version["run_at"], _RUN_FORMAT)
+    def position(self) -> Position | None:
+        """How far the feed had been read for the current rows."""
+        location = self.location()
+        return self._cursor(location).load() if location else None
 
     def read(self) -> DataFrame:
         location = self.location()
         return self._read(location) if location else empty_frame(self.spark, self.schema)
 
-    def overwrite(self, rows: DataFrame, run_at: datetime | None = None) -> None:
-        """Replace the rows. ``run_at`` is saved in the same step, for ``loaded_run``."""
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        suffix = f"-{run_at:{_RUN_FORMAT}}" if run_at else ""
-        self._write(rows.select(*self.schema), f"{self.path}/v{number:08d}{suffix}")
+    def overwrite(self, rows: DataFrame, position: Position | None = None) -> None:
+        """Replace the rows. The ``position`` takes effect together with them, or not at all."""
+        number = max((int(version[1:]) for version in self._versions()), default=0) + 1
+        folder = f"{self.path}/v{number:08d}"
+        if position is not None:
+            self._cursor(folder).save(position)
+        self._write(rows.select(*self.schema).write.mode("append").options(**_MARK_COMPLETE), folder)
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(folder)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_MARK_COMPLETE).parquet(folder)
+    def _write(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
 
-    def _versions(self) -> list[re.Match]:
-        names = folders.child_names(self.spark, self.path)
-        return [version for version in map(_VERSION_FOLDER.fullmatch, names) if version]
+    def _versions(self) -> list[str]:
+        return list(filter(_VERSION_FOLDER.fullmatch, folders.child_names(self.spark, self.path)))
 
-    def _current_version(self) -> re.Match | None:
-        for version in reversed(self._versions()):
-            if folders.exists(self.spark, f"{self.path}/{version[0]}/_SUCCESS"):
-                return version
-        return None
+    def _cursor(self, folder: str) -> Cursor:
+        return Cursor(self.spark, f"{folder}/_position.json")
 
 
 class CsvReport(Snapshot):
@@ -98,8 +96,8 @@ class CsvReport(Snapshot):
     def _read(self, folder: str) -> DataFrame:
         return read_report(self.spark, folder, self.schema)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        write_report(rows, folder, **_MARK_COMPLETE)
+    def _write(self, writer: DataFrameWriter, folder: str) -> None:
+        write_report(writer, folder)
 
 
 @dataclass(frozen=True)
@@ -116,13 +114,14 @@ class DatedTable(Table):
     def exists(self) -> bool:
         return bool(self.dates())
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        if not self.exists():
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some dates, in which case only their files are even listed."""
+        wanted = [day for day in self.dates() if dates is None or day in dates]
+        if not wanted:
             return empty_frame(self.spark, self.schema)
         stored = {**self.schema, _EMPTIED: "boolean", self.date_column: "date"}
-        rows = self.spark.read.schema(ddl(stored)).parquet(self.path)
-        if dates is not None:
-            rows = rows.where(F.col(self.date_column).isin(list(dates)))
+        reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, wanted))
         return rows.where(F.isnull(_EMPTIED)).select(*self.schema)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
@@ -138,8 +137,11 @@ class DatedTable(Table):
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema)
 
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.date_column}={day}"
+
     def _files(self, day: date) -> list[str]:
-        return folders.child_names(self.spark, f"{self.path}/{self.date_column}={day}")
+        return folders.child_names(self.spark, self._folder(day))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -163,7 +165,7 @@ class Log(DatedTable):
     def month(self) -> Column:
         """The partition of a row."""
         time = F.col(self.keys[0])
-        return month_of(from_epoch_nanos(time) if self.schema[self.keys[0]] == "bigint" else time)
+        return month_of_nanos(time) if self.schema[self.keys[0]] == "bigint" else month_of(time)
 
     def append_new(self, deliveries: DataFrame) -> None:
         """Append the first delivery, by ``seq``, of each key that isn't stored.
@@ -172,15 +174,12 @@ class Log(DatedTable):
         """
         rows = first_delivery(deliveries, *self.keys)
         if self.exists():
-            time = self.keys[0]
-            months = deliveries.agg(F.collect_set(self.month)).first()[0]
+            months, earliest = deliveries.agg(F.collect_set(self.month), F.min(self.keys[0])).first()
             if not months:
                 return
-            nearby = self.read(months).where(F.col(time) >= deliveries.agg(F.min(time)).scalar())
-            rows = new_keys(nearby, rows, self.keys)
+            bound = time_literal(earliest) if isinstance(earliest, datetime) else earliest
+            rows = new_keys(self.read(months).where(F.col(self.keys[0]) >= bound), rows, self.keys)
         self._write(self._dated(rows), "append")
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        dated = rows.select(*self.schema, self.month.alias(self.date_column))
-        # Files in key order let readers skip row groups by time.
-        return dated.sortWithinPartitions(self.date_column, *self.keys)
+        return rows.select(*self.schema, self.month.alias(self.date_column))

@@ -10,6 +10,7 @@ from fleetsift.normalize.rejects import POLLED_REJECTS, REJECTS
 from fleetsift.normalize.staging import STAGING_SCHEMAS
 from fleetsift.reports import incidents, integrity, reconciliation, tasks, vulnerabilities
 from fleetsift.schema import Schema
+from fleetsift.storage.positions import Cursor
 from fleetsift.storage.tables import CsvReport, DatedTable, Log, Snapshot
 
 _MOMENT = {"run_at": "timestamp_ntz"}
@@ -71,7 +72,7 @@ class Warehouse:
         self.rejected_scores = self.log("quarantine/scores", POLLED_REJECTS, "run_at", "record")
         self.orphans = self.snapshot("quarantine/orphans", POLLED_REJECTS)
 
-        self.setup = self.snapshot("state/setup", _MOMENT)
+        self.setup = self.cursor("setup")
         self.failures = self.log("state/failures", FAILURES, *FAILURES)
         self.feed_positions = self.snapshot("state/feed_positions", integrity.FEED_POSITIONS)
         self.score_downloads = self.snapshot("state/score_downloads", scores.SCORE_DOWNLOADS)
@@ -93,9 +94,8 @@ class Warehouse:
     def quarantine(self, name: str) -> Log:
         return self.log(f"quarantine/{name}", POLLED_REJECTS, "run_at", "seq", "position")
 
-    def cursor(self, name: str) -> Snapshot:
-        """One row with the poll from which the next load of a log reads its feed."""
-        return self.snapshot(f"state/cursors/{name}", _MOMENT)
+    def cursor(self, name: str) -> Cursor:
+        return Cursor(self.spark, f"{self.root}/state/cursors/{name}.json")
 
     def snapshot(self, name: str, schema: Schema) -> Snapshot:
         return Snapshot(self.spark, f"{self.root}/{name}", schema)

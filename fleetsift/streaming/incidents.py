@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.functions.hosts import business_group, short_name
@@ -92,6 +92,12 @@ class OpenFindings(StreamJob):
         return self.table.read()
 
 
+def _window_ms(ms: Column) -> Column:
+    """The start of an epoch's window. All epochs that are no time share one after all others."""
+    start = floor_div(ms, WINDOW_MS) * WINDOW_MS
+    return F.when(from_epoch_ms(ms).isNull(), 2**63 - 1).otherwise(start)
+
+
 class IncidentWindows(StreamJob):
     """Detections and mitigations per business group and four-hour window.
 
@@ -106,7 +112,7 @@ class IncidentWindows(StreamJob):
 
     @cached_property
     def seen(self) -> Log:
-        return self.arrivals.add_columns({"group_name": "string"})
+        return self.arrivals.add_columns(pick(WINDOW_COUNTS, "window_ms", "group_name"))
 
     @cached_property
     def table(self) -> Snapshot:
@@ -116,20 +122,20 @@ class IncidentWindows(StreamJob):
         return self.deliveries(INCIDENTS, self.arrivals)
 
     def process(self, batch: DataFrame) -> None:
-        window_ms = floor_div(F.col("created_ms"), WINDOW_MS) * WINDOW_MS
+        window_ms = _window_ms(F.col("created_ms"))
         since = batch.agg(F.min(window_ms)).first()[0]
         if since is None:
             return
         names = self.warehouse.endpoints.read().select("endpoint_id", "endpoint_name")
         group = business_group(short_name(F.col("endpoint_name")), self.context.settings)
         named = lookup(batch, names, ["endpoint_id"], "left")
-        self.seen.append_new(named.withColumn("group_name", group))
+        self.seen.append_new(named.withColumns({"window_ms": window_ms, "group_name": group}))
         is_detection = F.col("event_type") == DETECTED
         is_critical = F.col("severity") == CRITICAL
         recounted = (
             self.seen.read()
-            .where(F.col("created_ms") >= since)
-            .groupBy(window_ms.alias("window_ms"), "group_name")
+            .where(F.col("window_ms") >= since)
+            .groupBy("window_ms", "group_name")
             .agg(
                 F.count_if(is_detection).alias("detections"),
                 F.count_if(~is_detection).alias("mitigations"),

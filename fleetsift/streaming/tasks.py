@@ -2,11 +2,11 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.concurrency import run_together
-from fleetsift.functions.times import MS_PER_HOUR, elapsed, from_epoch_nanos, month_of
+from fleetsift.functions.times import MS_PER_DAY, MS_PER_HOUR, NANOS_PER_MS, elapsed, month_of_nanos
 from fleetsift.normalize.events import INCIDENTS, TASKS
 from fleetsift.normalize.tasks import SUCCEEDED
 from fleetsift.operators.intervals import least_within
@@ -18,7 +18,7 @@ from fleetsift.streaming.job import StreamJob
 
 CONFIRMATION_MS = 72 * MS_PER_HOUR
 
-_LONGEST_MONTH_NANOS = 31 * 24 * MS_PER_HOUR * 1_000_000
+_LONGEST_MONTH_NANOS = 31 * MS_PER_DAY * NANOS_PER_MS
 
 _STATE = (
     *("updated_nano", "task_id", "endpoint_id", "automation_id"),
@@ -38,10 +38,6 @@ CONFIRMATIONS = {
 }
 
 
-def _month(nanos: str) -> Column:
-    return month_of(from_epoch_nanos(F.col(nanos)))
-
-
 class TaskProgress(StreamJob):
     """Each task's newest version and its number of versions, partitioned by month of creation."""
 
@@ -59,7 +55,7 @@ class TaskProgress(StreamJob):
         return self.deliveries(TASKS, self.seen)
 
     def process(self, batch: DataFrame) -> None:
-        month = _month("created_nano")
+        month = month_of_nanos(F.col("created_nano"))
         months, oldest = batch.agg(F.collect_set(month), F.min("created_nano")).first()
         if not months:
             return
@@ -133,7 +129,7 @@ class PatchConfirmations(StreamJob):
             lambda: self.seen_tasks.append_new(batch.where(F.isnotnull(TASKS.key))),
             lambda: self.seen_incidents.append_new(batch.where(F.isnull(TASKS.key))),
         )
-        month = _month(TASKS.key)
+        month = self.seen_tasks.month
         affected = patch_successes(self.seen_tasks.read()).where(F.col("updated_ms") >= since)
         months = affected.agg(F.collect_set(month)).first()[0]
         successes = patch_successes(self.seen_tasks.read(months))
