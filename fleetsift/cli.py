@@ -10,7 +10,7 @@ from fleetsift.functions.times import parse_day
 from fleetsift.normalize.events import EVENT_KINDS
 from fleetsift.plans import exports, inventory, logs, reconcile, runs, scanner, scores, tasks, views
 from fleetsift.session import session_builder
-from fleetsift.settings import Settings, utc_now
+from fleetsift.settings import Settings
 from fleetsift.sources.csv_reports import write_report
 from fleetsift.sources.feeds import Feeds
 from fleetsift.sources.responses import ResponseFeeds
@@ -125,7 +125,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--feeds", required=True, help="the folder in which the feeds land")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--source", choices=SOURCES, default="parquet", help="the feeds' format")
-    parser.add_argument("--as-of", type=_utc_time, default=utc_now(), help="the run's time, in UTC")
+    parser.add_argument("--as-of", type=_utc_time, help="run as at this UTC time, not now")
     parser.add_argument(
         "--groups",
         type=lambda text: tuple(text.upper().split(",")),
@@ -177,7 +177,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetsift").setLevel(logging.INFO)
-    settings = Settings(as_of=args.as_of, group_keywords=args.groups, link_base=args.link_base)
+    settings = Settings(group_keywords=args.groups, link_base=args.link_base)
     spark = session_builder().getOrCreate()
     context = JobContext.open(spark, args.feeds, args.warehouse, settings, SOURCES[args.source])
-    args.run(context, args)
+    args.run(context.at(args.as_of) if args.as_of else context, args)

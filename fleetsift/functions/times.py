@@ -92,7 +92,8 @@ def from_epoch_by_digits(epoch: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The UTC time of ``YYYY-MM-DDThh:mm:ss[.fff]`` with ``Z`` or an offset, else null."""
-    return F.when(text.rlike(_INSTANT), from_epoch_ms(F.unix_millis(text.try_cast("timestamp_ltz"))))
+    instant = F.when(text.rlike(_INSTANT), text.try_cast("timestamp_ltz"))
+    return from_epoch_ms(F.unix_millis(instant))
 
 
 def ms_between(start: Column, end: Column) -> Column:

@@ -16,7 +16,12 @@ PILOT_RING = {
     "new_products": "bigint",
     "covered_share": "double",
 }
-PROFILE_CLUSTERS = dict.fromkeys(("endpoint_id", "products", "cluster_id", "cluster_size"), "bigint")
+PROFILE_CLUSTERS = {
+    "endpoint_id": "bigint",
+    "products": "bigint",
+    "cluster_id": "bigint",
+    "cluster_size": "bigint",
+}
 
 # Covered products are broadcast up to this number, and joined by a shuffle beyond it.
 MAX_BROADCAST_PRODUCTS = 100_000

@@ -74,7 +74,7 @@ class PagedKind:
         """
 
         def zipped(struct: StructType, prefix: str) -> Column:
-            lists = (listed(prefix + field.name, field.dataType).alias(field.name) for field in struct)
+            lists = (listed(prefix + f.name, f.dataType).alias(f.name) for f in struct)
             return F.arrays_zip(*lists)
 
         def listed(path: str, data_type: DataType) -> Column:

@@ -5,13 +5,14 @@ which narrow ranges hold the middle ranks, and only the distinct values in those
 """
 
 from collections.abc import Sequence
+from sys import float_info
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.operators.joins import lookup
 
-# Ranges are about 0.4% wide, and fewer than 12,000 of them cover every bigint.
+# Ranges are about 0.4% wide, so 6,000 of them reach from a millisecond to half a year.
 RANGES_PER_E_FOLD = 256
 
 
@@ -27,7 +28,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     """
     values = rows.where(F.isnotnull(value)).select(
         F.struct(*keys).alias("_group"),
-        F.floor(F.log1p(value) * RANGES_PER_E_FOLD).alias("_range"),
+        F.floor(F.log(F.col(value) + float_info.min) * RANGES_PER_E_FOLD).alias("_range"),
         value,
     )
     count = F.count("*").alias("_count")
@@ -54,4 +55,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .withColumn("_before", F.col("_before") + F.sum("_count").over(in_range) - F.col("_count"))
     )
     lower, upper = (F.max(F.when(_covers(rank), F.col(value))) for rank in ("_lower", "_upper"))
-    return ranked.groupBy("_group").agg((lower / 2 + upper / 2).alias(name)).select("_group.*", name)
+    medians = ranked.groupBy("_group").agg((lower / 2 + upper / 2).alias(name))
+    return medians.select("_group.*", name)

@@ -7,10 +7,32 @@ from pyspark.sql import functions as F
 
 from fleetsift.operators.joins import lookup
 
+# The keys of a batch are broadcast up to this number, some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
-def new_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key isn't stored yet."""
-    return batch.join(stored.select(*keys), list(keys), "left_anti")
+
+def new_keys(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_size: int
+) -> DataFrame:
+    """The rows of a batch whose key isn't stored yet.
+
+    If the batch is small and its keys are of fixed width, the stored keys are only scanned for
+    them. Otherwise both sides are shuffled.
+    """
+    keys = list(keys)
+    known = stored.select(*keys)
+    if batch_size <= MAX_BROADCAST_KEYS and "string" not in dict(known.dtypes).values():
+        known = F.broadcast(known.join(F.broadcast(batch.select(*keys)), keys, "left_semi"))
+    return batch.join(known, keys, "left_anti")
+
+
+def keep_newest(stored: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
+    """Of two tables with one row per key, each key's row with the higher ``version``."""
+    old, new = stored.alias("old"), batch.alias("new")
+    same_key = F.col(f"old.{key}") == F.col(f"new.{key}")
+    is_newer = F.col(f"new.{version}") > F.col(f"old.{version}")
+    kept = old.join(new, same_key & is_newer, "left_anti")
+    return kept.unionByName(new.join(old, same_key & ~is_newer, "left_anti"))
 
 
 def upsert(
@@ -50,7 +72,7 @@ def update_matching(
 
 
 def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
-    """Swap all stored rows of the keys in ``groups`` for ``rows``, which may have none for a key."""
+    """Swap the stored rows of each key in ``groups`` for its ``rows``, possibly none."""
     kept = lookup(stored, groups, groups.columns, "left_anti")
     return kept.unionByName(rows).select(*stored.columns)
 

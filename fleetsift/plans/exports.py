@@ -39,5 +39,7 @@ def export_vulnerabilities(context: JobContext) -> None:
 def export_mitigation_time(context: JobContext) -> None:
     """Export the days from detection to mitigation, from the cleaned incident report."""
     warehouse = context.warehouse
+    if not warehouse.incident_report.exists():
+        raise FileNotFoundError("export the incidents first: mitigation times are read from them")
     pairs = incidents.mitigation_pairs(warehouse.incident_report.read())
     warehouse.mitigation_time_report.overwrite(pairs)

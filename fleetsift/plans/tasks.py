@@ -9,10 +9,11 @@ from fleetsift.context import JobContext
 from fleetsift.normalize.events import TASKS
 from fleetsift.normalize.tasks import WAITING
 from fleetsift.operators.joins import lookup
-from fleetsift.operators.merges import delete_where, update_matching
+from fleetsift.operators.merges import delete_where, keep_newest, update_matching
 from fleetsift.plans import views
 from fleetsift.reports import tasks
 from fleetsift.sources.feeds import in_time_range, polled_since
+from fleetsift.storage.folders import materialize
 from fleetsift.storage.positions import Position
 
 WAITING_PERIOD = timedelta(days=7)
@@ -28,8 +29,11 @@ def track_tasks(context: JobContext) -> None:
     logged = polled_since(log, tracked.run_at) if tracked else log
     run_at = logged.agg(F.max("run_at")).first()[0]
     if run_at is not None:
-        versions = states.read().union(logged.drop("run_at"))
-        states.overwrite(tasks.latest_versions(versions), Position(run_at))
+        newest = tasks.latest_versions(logged.drop("run_at"))
+        if states.exists():
+            changed = materialize(newest, "task-versions")
+            newest = keep_newest(states.read(), changed, "created_nano", TASKS.key)
+        states.overwrite(newest, Position(run_at))
 
 
 def refresh_waiting_tasks(context: JobContext) -> None:
@@ -43,7 +47,7 @@ def refresh_waiting_tasks(context: JobContext) -> None:
     recent = in_time_range(context.feeds.read(TASKS.feed), TASKS.key, cutoff, now)
     waiting = tasks.waiting_automations(stored, cutoff)
     versions = lookup(TASKS.events(recent, context.settings), waiting, ["automation_id"], "semi")
-    updates = tasks.latest_versions(versions)
+    updates = materialize(tasks.latest_versions(versions), "task-updates")
     updated = update_matching(stored, updates, "created_nano", keep=FIXED_COLUMNS)
     states.overwrite(updated, states.position())
 

@@ -30,7 +30,8 @@ def standalone(select: str) -> str:
         name = pending.pop()
         needs[name] = sorted(set(_TABLE_NAME.findall(definitions[name])) & definitions.keys())
         pending += [other for other in needs[name] if other not in needs]
-    steps = (f"{name} AS (\n{definitions[name]})" for name in TopologicalSorter(needs).static_order())
+    in_order = TopologicalSorter(needs).static_order()
+    steps = (f"{name} AS (\n{definitions[name]})" for name in in_order)
     return "WITH " + ",\n".join(steps) + "\nSELECT * FROM result"
 
 

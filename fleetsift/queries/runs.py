@@ -51,10 +51,10 @@ def incremental_sync(spark: SparkSession, feeds_path: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Refresh a warehouse that was last refreshed three days ago, and measure its tables."""
     context = scratch_context(spark, feeds_path)
-    earlier = context.at(LAST_REFRESH)
+    earlier, cumulative = context.at(LAST_REFRESH), ["endpoint_status", "patches"]
     run_together(
         spark,
-        lambda: runs.raise_failures(runs.scheduled_refresh(earlier, ["endpoint_status", "patches"])),
+        lambda: runs.raise_failures(runs.scheduled_refresh(earlier, cumulative)),
         lambda: logs.sync_log(context, TASKS, end=LAST_REFRESH),
     )
     runs.raise_failures(runs.scheduled_refresh(context))

@@ -14,7 +14,8 @@ WITH RECURSIVE hosts AS (
     FROM hosts, unnest(addresses) a(address)
     WHERE address <> '' AND address NOT LIKE '127.%'
 ), links AS (
-    SELECT DISTINCT a.node_id AS here, b.node_id AS there FROM marks a JOIN marks b USING (kind, mark)
+    SELECT DISTINCT a.node_id AS here, b.node_id AS there
+    FROM marks a JOIN marks b USING (kind, mark)
 ), reached AS (
     SELECT node_id, node_id AS other FROM hosts
     UNION

@@ -11,7 +11,8 @@ WITH per_cve AS (
 ), compared AS (
     SELECT *,
         (SELECT coalesce(sum(detections), 0) FROM daily e
-         WHERE e.publisher = d.publisher AND d.report_date - e.report_date BETWEEN 1 AND 28) AS earlier
+         WHERE e.publisher = d.publisher AND d.report_date - e.report_date BETWEEN 1 AND 28)
+            AS earlier
     FROM daily d
 )
 SELECT publisher, report_date, detections, earlier / 28 AS baseline, top_cve

@@ -10,8 +10,8 @@ SELECT
     (SELECT count(DISTINCT patch_name) FROM normalize_patch_buckets
      WHERE endpoint_hash = e.endpoint_hash AND run_at = (SELECT max(run_at) FROM patch_pages))
         AS pending_patches,
-    (SELECT count(*) FROM task_states WHERE endpoint_id = e.endpoint_id AND action_status = 'Failed')
-        AS failed_tasks,
+    (SELECT count(*) FROM task_states
+     WHERE endpoint_id = e.endpoint_id AND action_status = 'Failed') AS failed_tasks,
     (SELECT count(*) FROM sync_impersonation_events WHERE endpoint_id = e.endpoint_id)
         AS impersonation_attempts,
     lower(trim(coalesce(endpoint_name, endpoint_hash, 'unknown'), ' '))

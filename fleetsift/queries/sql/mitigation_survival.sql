@@ -12,5 +12,6 @@ WITH durations AS (
     WHERE closed_at IS NOT NULL
     GROUP BY severity, days
 )
-SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY severity ORDER BY days) AS still_open_share
+SELECT *,
+    product(1 - closed / at_risk) OVER (PARTITION BY severity ORDER BY days) AS still_open_share
 FROM steps

@@ -11,5 +11,6 @@ WHERE least(length(a), length(s)) >= 6
     AND abs(length(a) - length(s)) <= 1
     AND list_bool_or([
         left(a, i - 1) = left(s, i - 1)
-        AND substr(a, i + (length(a) >= length(s))::INT) = substr(s, i + (length(s) >= length(a))::INT)
+        AND substr(a, i + (length(a) >= length(s))::INT)
+            = substr(s, i + (length(s) >= length(a))::INT)
         FOR i IN generate_series(1, greatest(length(a), length(s)))])

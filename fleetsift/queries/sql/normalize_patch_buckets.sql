@@ -1,6 +1,7 @@
 WITH buckets AS (
     SELECT run_at, endpoint_hash, endpoint_name, b.id AS patch_name, b.children AS facts,
-        flatten([n.children FOR n IN b.children IF contains(n.name, 'externalReferenceIds')]) AS links
+        flatten([n.children FOR n IN b.children IF contains(n.name, 'externalReferenceIds')])
+            AS links
     FROM (SELECT *, unnest(patch_buckets) AS b FROM patch_answer_pages)
     WHERE b.id IS NOT NULL
 ), picked AS (

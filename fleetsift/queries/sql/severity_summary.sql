@@ -8,6 +8,7 @@ WITH named AS (
 SELECT
     severity, count(*) AS finding_count,
     ((sum(billionths) // count(billionths) + 5000000) // 10000000) / 100 AS avg_cvss,
-    coalesce(list_position(['Critical', 'High', 'Medium', 'Low'], severity), 5)::BIGINT AS sort_order
+    coalesce(list_position(['Critical', 'High', 'Medium', 'Low'], severity), 5)::BIGINT
+        AS sort_order
 FROM named
 GROUP BY severity

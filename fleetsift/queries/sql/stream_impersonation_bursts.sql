@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, created_ms - lag(created_ms) OVER (PARTITION BY endpoint_id ORDER BY created_ms) AS gap
+    SELECT *,
+        created_ms - lag(created_ms) OVER (PARTITION BY endpoint_id ORDER BY created_ms) AS gap
     FROM sync_impersonation_events
 ), numbered AS (
     SELECT *,

@@ -1,5 +1,6 @@
 WITH cve_sets AS (
-    SELECT endpoint_hash, run_at, list(DISTINCT cve) AS cves FROM normalize_active_vulns GROUP BY ALL
+    SELECT endpoint_hash, run_at, list(DISTINCT cve) AS cves
+    FROM normalize_active_vulns GROUP BY ALL
 ), compared AS (
     SELECT endpoint_hash, run_at, coalesce(cves, []) AS later,
         lag(coalesce(cves, [])) OVER polls AS earlier,

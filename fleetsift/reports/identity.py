@@ -41,7 +41,7 @@ def near_miss_hostnames(endpoints: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def _edit_patterns(keys: DataFrame, shortened: str) -> DataFrame:
-    """What is left of each key by each edit. ``shortened`` is the edit if this key is the longer."""
+    """What each edit leaves of each key. ``shortened`` names the edit if this key is longer."""
     key, place = F.col("key"), F.col("place")
     whole = "insert" if shortened == "delete" else "delete"
     rest = F.concat(F.left(key, place - 1), F.substr(key, place + 1))

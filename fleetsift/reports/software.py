@@ -1,12 +1,13 @@
 """Reports on rated applications and installed versions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.functions import text
 from fleetsift.normalize.software import HAS_PATCH, RISK_LEVELS
 from fleetsift.operators.joins import lookup
 from fleetsift.operators.ordered import numbered
+from fleetsift.storage.folders import materialize
 
 PAGE_SIZE = 500
 
@@ -74,18 +75,20 @@ def version_lag(installed: DataFrame) -> DataFrame:
         .where(written.rlike(_NUMERIC_VERSION))
         .withColumn("version", F.array(*(text.or_else(number, 0) for number in numbers)))
     )
-    # The window sees a product's distinct releases, not its installations.
-    newest_first = Window.partitionBy("product_id").orderBy(F.desc("version"))
-    label = F.array_join(F.col("version").cast("array<string>"), ".")
-    outdated = (
-        versions.select("product_id", "version")
-        .distinct()
-        .withColumn("installed_version", label)
-        .withColumn("newest_version", F.first("installed_version").over(newest_first))
-        .withColumn("versions_behind", F.count("*").over(newest_first) - 1)
-        .where(F.col("versions_behind") > 0)
-    )
+    releases = materialize(versions.select("product_id", "version").distinct(), "releases")
+    newest_first = [-F.col("version")[index] for index in range(_VERSION_PARTS)]
+    ranked = numbered(releases, ["product_id"], newest_first, "rank")
+    newest = releases.groupBy("product_id").agg(F.max("version").alias("newest"))
+    outdated = lookup(ranked.where(F.col("rank") > 1), newest, ["product_id"])
     best = versions.groupBy("endpoint_id", "product_id").agg(F.max("version").alias("version"))
     return lookup(best, outdated, ["product_id", "version"]).select(
-        "endpoint_id", "product_id", "installed_version", "newest_version", "versions_behind"
+        "endpoint_id",
+        "product_id",
+        _dotted("version").alias("installed_version"),
+        _dotted("newest").alias("newest_version"),
+        (F.col("rank") - 1).alias("versions_behind"),
     )
+
+
+def _dotted(version: str) -> Column:
+    return F.array_join(F.col(version).cast("array<string>"), ".")

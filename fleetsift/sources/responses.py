@@ -102,8 +102,8 @@ def _extract(
     if isinstance(place, str):
         return F.try_variant_get(source, f"$.{prefix}{place}", data_type.simpleString())
     if not isinstance(place, Within):
-        parts = (_extract(source, place[f.name], f.dataType, prefix).alias(f.name) for f in data_type)
-        return F.struct(*parts)
+        parts = {f.name: _extract(source, place[f.name], f.dataType, prefix) for f in data_type}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
     if not place.path:
         return _extract(source, place.content, data_type, prefix)
     path = prefix + place.path

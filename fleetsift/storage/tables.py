@@ -47,7 +47,7 @@ class Snapshot(Table):
 
     Every write goes to a new numbered folder, and readers take the newest one that Spark has
     marked as complete. So a write may read the table it replaces, and a stopped write leaves the
-    previous version in force. Older versions are left for the storage's retention policy.
+    previous version in force. Older versions are never removed here, since they may be being read.
     """
 
     def exists(self) -> bool:
@@ -75,7 +75,8 @@ class Snapshot(Table):
         folder = f"{self.path}/v{number:08d}"
         if position is not None:
             self._cursor(folder).save(position)
-        self._write(rows.select(*self.schema).write.mode("append").options(**_MARK_COMPLETE), folder)
+        writer = rows.select(*self.schema).write.mode("append").options(**_MARK_COMPLETE)
+        self._write(writer, folder)
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(folder)
@@ -174,11 +175,13 @@ class Log(DatedTable):
         """
         rows = first_delivery(deliveries, *self.keys)
         if self.exists():
-            months, earliest = deliveries.agg(F.collect_set(self.month), F.min(self.keys[0])).first()
-            if not months:
+            time = F.col(self.keys[0])
+            extent = deliveries.agg(F.collect_set(self.month), F.min(time), F.count("*"))
+            months, earliest, size = extent.first()
+            if not size:
                 return
             bound = time_literal(earliest) if isinstance(earliest, datetime) else earliest
-            rows = new_keys(self.read(months).where(F.col(self.keys[0]) >= bound), rows, self.keys)
+            rows = new_keys(self.read(months).where(time >= bound), rows, self.keys, size)
         self._write(self._dated(rows), "append")
 
     def _dated(self, rows: DataFrame) -> DataFrame:

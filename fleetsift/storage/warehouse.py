@@ -43,7 +43,9 @@ class Warehouse:
         self.task_states = self.snapshot("clean/task_states", TASKS.schema)
         self.scanner_assets = self.snapshot("clean/scanner_assets", scanner.SCANNER_ASSETS)
         self.scanner_findings = self.snapshot("clean/scanner_findings", scanner.SCANNER_FINDINGS)
-        self.exploit_scores = self.dated("clean/exploit_scores", scores.EXPLOIT_SCORES, "score_date")
+        self.exploit_scores = self.dated(
+            "clean/exploit_scores", scores.EXPLOIT_SCORES, "score_date"
+        )
 
         self.finding_counts = self.snapshot(
             "mart/finding_counts", {**reconciliation.FINDINGS, "copies": "bigint"}

@@ -45,7 +45,8 @@ def test_reach_estimates_are_close_to_the_distinct_counts(spark, feeds):
 
 def test_quantiles_are_within_their_rank_error(spark, feeds):
     groups = defaultdict(list)
-    for severity, month, hours in exact(feeds, "SELECT severity, month, hours FROM monthly_mitigations"):
+    durations = exact(feeds, "SELECT severity, month, hours FROM monthly_mitigations")
+    for severity, month, hours in durations:
         for key in {(severity, month), (severity, None)}:
             groups[key].append(hours)
     result = rows(incidents.mitigation_time_quantiles(spark, feeds))
@@ -109,7 +110,8 @@ def test_predicted_hours_beat_the_mean_and_repeat(spark, large_feeds, spark_sett
 
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, landing):
     landing.land("task_events", task(january(1), january(2), "Failed"))
-    landing.land("incident_events", mitigation(january(2), detected_ms=millis(january(1, hours=22))))
+    detected_ms = millis(january(1, hours=22))
+    landing.land("incident_events", mitigation(january(2), detected_ms=detected_ms))
     [(_, failed, score)] = rows(models.predict_task_failure(spark, landing.path))
     [(_, actual, predicted)] = rows(models.predict_mitigation_hours(spark, landing.path))
     assert (failed, score, actual, predicted) == (True, 0.5, 2.0, 24.0)

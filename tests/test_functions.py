@@ -17,7 +17,8 @@ CASES = {
     "host_key": (
         hosts.host_key,
         "string",
-        {None: "UNKNOWN", "": "UNKNOWN", "web1.corp": "WEB1", "10.0.0.1": "10", ".x": "", " é": " É"},
+        {None: "UNKNOWN", "": "UNKNOWN"}
+        | {"web1.corp": "WEB1", "10.0.0.1": "10", ".x": "", " é": " É"},
     ),
     "business_group": (
         partial(hosts.business_group, settings=Settings(group_keywords=("AA", "BB"))),

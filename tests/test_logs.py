@@ -68,7 +68,8 @@ def test_each_log_takes_its_own_types_and_rules(context, landing):
     changes = rows(warehouse.events(ASSET_EVENTS), "endpoint_name", "publisher", "product")
     assert changes == [("n/a", "Error", "Os")]
     assert values(warehouse.events(IMPERSONATION), "source_process") == ["second.exe"]
-    assert values(warehouse.quarantine("impersonation").read(), "reason") == ["missing process.name"]
+    reasons = values(warehouse.quarantine("impersonation").read(), "reason")
+    assert reasons == ["missing process.name"]
 
 
 def test_a_backfill_loads_inner_edges_once_and_outer_bounds_never(context, landing):
@@ -111,12 +112,30 @@ def test_rebuilt_cursors_ignore_the_future_and_let_the_next_sync_go_on(context,
 
 def test_a_task_without_half_of_a_pair_lacks_the_other_half_too(context, landing):
     halves = {"task_user": {"first_name": "Ana"}, "package": {"status": "Failed"}}
-    landing.land("task_events", task(january(1), january(1), "", patch={"file_name": "f"}, **halves))
+    version = task(january(1), january(1), "", patch={"file_name": "f"}, **halves)
+    landing.land("task_events", version)
     logs.sync_log(context, TASKS)
     columns = ("user_name", "action_status", "message", "patch_file_name")
     assert rows(context.warehouse.events(TASKS), *columns) == [("", "", "", "")]
 
 
+def test_task_states_follow_the_log_and_never_go_back(context, landing):
+    polls = {
+        10: [task(january(1), january(9), "Failed"), task(january(2), january(2), "Waiting")],
+        11: [task(january(3), january(3), "Waiting")],
+        12: [task(january(1), january(8), "Running"), task(january(2), january(7), "Succeeded")],
+    }
+    for day, versions in polls.items():
+        landing.land("task_events", *versions, run_at=january(day))
+        logs.sync_log(context, TASKS)
+        tasks.track_tasks(context)
+    assert rows(context.warehouse.task_states.read(), "created_at", "action_status") == [
+        (january(1), "Failed"),
+        (january(2), "Succeeded"),
+        (january(3), "Waiting"),
+    ]
+
+
 def test_only_recently_waiting_automations_are_refreshed(context, landing):
     landing.land(
         "task_events",

@@ -42,7 +42,8 @@ def one_hot_key(spark):
 
 
 def test_first_delivery_keeps_the_whole_first_row(spark):
-    table = frame(spark, "key int, seq int, a string", [(1, 2, "x"), (1, 1, None), (None, 4, "z")] * 2)
+    delivered = [(1, 2, "x"), (1, 1, None), (None, 4, "z")] * 2
+    table = frame(spark, "key int, seq int, a string", delivered)
     assert rows(first_delivery(table, "key")) == [(None, 4, "z"), (1, 1, None)]
 
 
@@ -158,13 +159,16 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     times = [-11, -1, 0, 0, 10, 21, 29, 39, 50]
     table = frame(spark, "key int, at bigint", [*((1, at) for at in times), (2, 15)])
     result = with_session_start(table, "key", "at", 10, "start")
-    assert Counter(rows(result, "key", "start")) == {(1, -11): 5, (1, 21): 3, (1, 50): 1, (2, 15): 1}
+    sizes = Counter(rows(result, "key", "start"))
+    assert sizes == {(1, -11): 5, (1, 21): 3, (1, 50): 1, (2, 15): 1}
 
 
 def test_least_within_matches_brute_force(spark):
     random = Random(4)
     probes = [(random.choice("aaab"), random.randrange(-40, 60)) for _ in range(300)]
-    events = [(random.choice("aaac"), random.randrange(-30, 30), random.random()) for _ in range(300)]
+    events = [
+        (random.choice("aaac"), random.randrange(-30, 30), random.random()) for _ in range(300)
+    ]
     result = least_within(
         frame(spark, "key string, at bigint", probes),
         frame(spark, "key string, at bigint, value double", events),
@@ -180,6 +184,15 @@ def test_least_within_matches_brute_force(spark):
     assert_same_rows(rows(result), expected)
 
 
+@pytest.mark.parametrize("size", [3, merges.MAX_BROADCAST_KEYS + 1])
+def test_new_keys_broadcasts_only_a_batch_of_checked_size(spark, spark_settings, size):
+    spark_settings(AS_ON_A_CLUSTER)
+    fresh = merges.new_keys(spark.range(100), spark.range(99, 102), ["id"], size)
+    assert values(fresh, "id") == [100, 101]
+    plan = final_plan(fresh)
+    assert ("Broadcast" in plan, "hashpartitioning" in plan) == (size == 3, size > 3)
+
+
 def test_update_matching_writes_nulls_and_never_inserts(spark):
     schema = "key int, origin string, status string"
     stored = frame(spark, schema, [(1, "first", "old"), (2, "first", "old")])

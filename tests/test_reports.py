@@ -35,7 +35,8 @@ def test_a_served_page_is_that_page_of_the_ranking(spark, sample_feeds):
 
 
 def test_patchable_applications_can_be_limited_to_one_level(spark, sample_feeds):
-    assert set(values(software.apps_with_patch(spark, sample_feeds, "Low"), "risk_level")) == {"Low"}
+    patchable = software.apps_with_patch(spark, sample_feeds, "Low")
+    assert set(values(patchable, "risk_level")) == {"Low"}
 
 
 def test_member_lists_stop_at_the_shortest(spark):

@@ -78,7 +78,8 @@ def test_keys_keep_every_digit_and_an_empty_object_is_not_a_missing_one(context,
     records = (detected(nano + n, **product, **system) for n, system in enumerate(systems))
     respond("incident_events", page(*records, None, 5))
     events = INCIDENTS.events(context.feeds.read("incident_events"), SETTINGS)
-    assert rows(events, "created_nano", "product", "patch_id") == [(nano, "", 0), (nano + 1, "App", 0)]
+    flattened = rows(events, "created_nano", "product", "patch_id")
+    assert flattened == [(nano, "", 0), (nano + 1, "App", 0)]
 
 
 def test_a_broken_response_is_a_failed_page_not_an_empty_answer(context, respond):

@@ -22,7 +22,8 @@ def test_an_upsert_overwrites_with_null_but_keeps_what_was_first(context, landin
     assert assets == [("Unknown Host", None, january(24))]
     findings = rows(warehouse.scanner_findings.read(), "cvss", "first_found", "updated_at")
     assert findings == [(7.0, january(1), january(28))]
-    for feed, reason in (("scanner_assets", "missing asset_uuid"), ("scanner_findings", "unknown asset")):
+    reasons = {"scanner_assets": "missing asset_uuid", "scanner_findings": "unknown asset"}
+    for feed, reason in reasons.items():
         assert values(warehouse.quarantine(feed).read(), "reason") == [reason] * 2
 
 
@@ -86,7 +87,7 @@ def test_reconciliation_pairs_all_matches_and_never_matches_null(spark, context,
     assert rows(context.warehouse.asset_dimension.read()) == [("KORVAL-1", "KORVAL", january(31))]
 
 
-def test_an_empty_feed_keeps_what_was_staged_and_still_reconciles(spark, context, landing, tmp_path):
+def test_an_empty_feed_leaves_its_staged_tables_in_use(spark, context, landing, tmp_path):
     landing.land("scanner_assets", asset("u", "host-1"))
     landing.land("scanner_findings", finding("u"))
     reconcile.reconcile_feeds(context)
@@ -101,9 +102,10 @@ def test_an_empty_feed_keeps_what_was_staged_and_still_reconciles(spark, context
 
 
 def test_a_run_replaces_only_its_own_date_of_the_history(spark, context, landing):
-    for poll, state in ((january(24), "OPEN"), (january(28), "OPEN"), (january(28, hours=4), "Fixed")):
+    states = {january(24): "OPEN", january(28): "OPEN", january(28, hours=4): "Fixed"}
+    for poll, state in states.items():
         landing.land("scanner_assets", asset("u"), run_at=poll)
         landing.land("scanner_findings", finding("u", vulnerability_state=state), run_at=poll)
         reconcile.reconcile_feeds(context.at(poll))
     trend = spark.table("mitigation_evolution").collect()
-    assert [(row.snapshot_date.day, row.mitigation_percentage) for row in trend] == [(24, 0), (28, 100)]
+    assert [(day.day, percentage) for day, _, percentage in trend] == [(24, 0), (28, 100)]

@@ -7,6 +7,8 @@ import os
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.plans import exports, inventory
@@ -180,6 +182,8 @@ def test_a_mitigation_pairs_with_earlier_and_later_detections(context, landing):
     events = [detection(january(1)), mitigation(january(3)), detection(january(5))]
     of_removed_host = [event | endpoint(2) for event in events]
     landing.land("incident_events", *events, again_under_a_new_key, *of_removed_host)
+    with pytest.raises(FileNotFoundError):
+        exports.export_mitigation_time(context)
     exports.export_incidents(context)
     exports.export_mitigation_time(context)
     assert values(context.warehouse.mitigation_time_report.read(), "mitigation_days") == [-2.0, 2.0]

@@ -112,7 +112,7 @@ def test_a_cursor_only_rewinds_and_survives_an_empty_file(spark, tmp_path):
     assert cursor.load() is None
 
 
-TRICKY_TEXT = st.none() | st.text("\"',;\\ \t\r\n\0#﻿ Né😀") | st.text()
+TRICKY_TEXT = st.none() | st.text("\"',;\\ \t\r\n\0#\ufeff\u2028Né😀") | st.text()
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

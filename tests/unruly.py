@@ -40,10 +40,11 @@ NEVER_NULL = {
 }
 NEVER_COPIED = {"attribute_pages", "vulnerability_pages", "patch_pages", "score_lines"}
 
-TEXTS = ["", " ", "a", "A", 'x, "y"; z', "two\r\nlines\n", "back\\slash", "é'😀", "�", "a|b"]
+TEXTS = ["", " ", "a", "A", 'x, "y"; z', "two\r\nlines\n", "back\\slash", "é'😀", "\ufffd", "a|b"]
 NAMES = [
     *("korval-web1", "KORVAL-WEB1.corp.example", " Korval-Web1 ", "korval-web2", "korval-web11"),
-    *("vespik-meztin-1", "oldrun-diseño", "oldrun-diseno", "localhost", "10.0.0.7", "", ".x", "a|b"),
+    *("vespik-meztin-1", "oldrun-diseño", "oldrun-diseno", "localhost", "10.0.0.7"),
+    *("", ".x", "a|b"),
 ]
 CVES = ["CVE-1", "CVE-1", "CVE-2", "CVE-3", "cve-1", "Error", "N/A", ""]
 STATUSES = ["Waiting", "Succeeded", "Succeeded", "Failed", "PendingReboot", "waiting", ""]
@@ -52,8 +53,8 @@ INSTANTS = [
     *("2024-01-01T00:00:00Z", "2023-12-31T23:59:59.999Z", "2024-02-30T00:00:00Z", "2024-01-20"),
     "2024-01-20T10:00:00Z\n",
 ]
-ANCHORS = [datetime(2023, 5, 30), datetime(2023, 7, 31), datetime(2023, 8, 30), datetime(2023, 9, 3)]
-ANCHORS += [datetime(2023, 10, 1), *map(january, (24, 25, 28, 31))]
+ANCHORS = [datetime(2023, 5, 30), datetime(2023, 7, 31), datetime(2023, 8, 30)]
+ANCHORS += [datetime(2023, 9, 3), datetime(2023, 10, 1), *map(january, (24, 25, 28, 31))]
 STEPS = [0, 0, 1, -1, 30 * MS_PER_MINUTE, MS_PER_HOUR + 1, 4 * MS_PER_HOUR, 72 * MS_PER_HOUR]
 TIMES = [millis(anchor) + step for anchor in ANCHORS for step in STEPS]
 NODES = [
@@ -81,12 +82,13 @@ POOLS = {
         *("NewPublisherProduct", "NewPublisherOperatingSystem", "detectedvulnerability"),
     ],
     "task_type": [
-        *("ApplyPublisherProductVersionsPatchs", "ApplyPublisherOperatingSystemVersionsPatchsLater"),
+        "ApplyPublisherProductVersionsPatchs",
+        "ApplyPublisherOperatingSystemVersionsPatchsLater",
         *("RunScript", "ActivateAgent", "ActivateAgentRunScript", "runscript", ""),
     ],
     **dict.fromkeys(("task_status", "status"), STATUSES),
     **dict.fromkeys(("name", "product_name", "os_name"), ["a", "a", "A", "b,c;", ""]),
-    "group_name": ["All Assets", "Sales", "Sales", "", "é", "😀", "�"],
+    "group_name": ["All Assets", "Sales", "Sales", "", "é", "😀", "\ufffd"],
     **dict.fromkeys(("last_seen", "first_found", "last_found"), INSTANTS),
     **dict.fromkeys(("created_ms", "updated_ms", "token_ms"), [*TIMES, -1, 0, 10**15, -(10**15)]),
     "detected_ms": [*TIMES[:30], 0, -5],
@@ -100,7 +102,11 @@ POOLS = {
     "total_count": [0, 1, 2, 3],
     "version_name": ["3.9", "3.10", "3,10,0", " 03.10.1 ", "3.1-beta", "1.2.3.4.5", "4\n", "", "٣"],
     "hashtags": ["#has_patch", "#HAS_PATCH", "#has_patch_pending", "#other"],
-    "impact_terms": ["HighVulnerabilityCVSS", "xHighVulnerabilityCVSS", "HighPredictedAttackSurface"],
+    "impact_terms": [
+        "HighVulnerabilityCVSS",
+        "xHighVulnerabilityCVSS",
+        "HighPredictedAttackSurface",
+    ],
     "exploitability_notes": ["#has_patch", "a #has_patch_b", "#new_vulnerability_published", ""],
     "patch_pages.name": NODES,
     "patch_pages.id": ["7", "007", "1700000000000", "1700000000", "9" * 19, "-1", "7\n", "P-1", ""],
@@ -138,7 +144,8 @@ def _row(random: Random, feed: str) -> dict:
         if pa.types.is_struct(data_type):
             return {field.name: value(field.name, field.type) for field in data_type}
         if pa.types.is_list(data_type):
-            return [value(name, data_type.value_type) for _ in range(random.choice((0, 1, 1, 2, 5)))]
+            length = random.choice((0, 1, 1, 2, 5))
+            return [value(name, data_type.value_type) for _ in range(length)]
         if name == "body":
             return _attribute_page(random)
         return random.choice(POOLS.get(f"{feed}.{name}") or POOLS.get(name) or BY_TYPE[data_type])
