@@ -7,7 +7,6 @@ from fleetsift.functions.text import flag_text, or_blank
 from fleetsift.functions.times import from_epoch_ms
 from fleetsift.operators.dedupe import first_delivery, first_per_key
 from fleetsift.schema import pick
-from fleetsift.sources.feeds import latest_run
 
 ENDPOINTS = {
     "endpoint_id": "bigint",
@@ -35,10 +34,6 @@ EXPLOITABILITY_FACTORS = {**_FACTOR, "description": "string"}
 IMPACT_FACTORS = {**_FACTOR, "score": "double"}
 
 
-def _listed_now(feed: DataFrame) -> DataFrame:
-    return first_delivery(latest_run(feed), "endpoint_id")
-
-
 def _with_contact(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
@@ -48,8 +43,8 @@ def _with_contact(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_endpoints(feed: DataFrame) -> DataFrame:
-    """One row per endpoint in the newest poll of ``agent_endpoints``."""
+def listed_endpoints(host_list: DataFrame) -> DataFrame:
+    """One row per endpoint in one poll of ``agent_endpoints``."""
     derived = {
         "substatus": or_blank("substatus"),
         "token_issued_at": from_epoch_ms(F.col("token_ms")),
@@ -57,7 +52,8 @@ def current_endpoints(feed: DataFrame) -> DataFrame:
         "last_contact_ms": F.col("updated_ms"),
         "deployed_at": from_epoch_ms(F.col("created_ms")),
     }
-    return _with_contact(_listed_now(feed)).withColumns(derived).select(*ENDPOINTS)
+    listed = first_delivery(host_list, "endpoint_id")
+    return _with_contact(listed).withColumns(derived).select(*ENDPOINTS)
 
 
 def status_deliveries(feed: DataFrame) -> DataFrame:
@@ -70,19 +66,19 @@ def endpoint_status(feed: DataFrame) -> DataFrame:
     return first_delivery(status_deliveries(feed), "endpoint_id", "run_at").drop("seq")
 
 
-def exploitability_factors(feed: DataFrame) -> DataFrame:
-    """One row per current endpoint and exploitability term, with the term's first description."""
-    return _factors(feed, "scores.exploitability_factors").select(*EXPLOITABILITY_FACTORS)
+def exploitability_factors(host_list: DataFrame) -> DataFrame:
+    """One row per listed endpoint and exploitability term, with the term's first description."""
+    return _factors(host_list, "scores.exploitability_factors").select(*EXPLOITABILITY_FACTORS)
 
 
-def impact_factors(feed: DataFrame) -> DataFrame:
-    """One row per current endpoint and impact term, with the term's first score."""
-    return _factors(feed, "scores.impact_factors").select(*IMPACT_FACTORS)
+def impact_factors(host_list: DataFrame) -> DataFrame:
+    """One row per listed endpoint and impact term, with the term's first score."""
+    return _factors(host_list, "scores.impact_factors").select(*IMPACT_FACTORS)
 
 
-def _factors(feed: DataFrame, factor_list: str) -> DataFrame:
+def _factors(host_list: DataFrame, factor_list: str) -> DataFrame:
     factors = (
-        _listed_now(feed)
+        first_delivery(host_list, "endpoint_id")
         .select("endpoint_id", "endpoint_name", F.posexplode(factor_list).alias("place", "factor"))
         .select("endpoint_id", "endpoint_name", "place", "factor.*")
         .where(F.isnotnull("term"))

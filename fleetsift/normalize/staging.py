@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from fleetsift.functions.arrays import first_element
 from fleetsift.functions.text import or_else
+from fleetsift.functions.times import time_literal
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.scanner import NO_CVE, recent_assets
 from fleetsift.operators.dedupe import first_delivery
 from fleetsift.operators.joins import lookup
-from fleetsift.sources.feeds import Feeds, latest_run
+from fleetsift.sources.feeds import Feeds, latest_run, newest_poll, polls_after
+from fleetsift.storage.positions import Position
 
 ALL_ASSETS = "All Assets"
 
@@ -43,10 +45,8 @@ class Staging(NamedTuple):
 
     @classmethod
     def from_feeds(cls, feeds: Feeds) -> "Staging":
-        assets = feeds.read("scanner_assets")
         return cls(
-            stage_scanner_assets(assets),
-            stage_scanner_findings(feeds.read("scanner_findings"), assets),
+            *stage_scanner(feeds.read("scanner_assets"), feeds.read("scanner_findings")),
             stage_agent_endpoints(feeds.read("agent_endpoints")),
             stage_agent_incidents(feeds.read("incident_events")),
         )
@@ -63,17 +63,26 @@ class Staging(NamedTuple):
         return joined.select("incident_id", *host, "cve", "severity", "status")
 
 
-def stage_scanner_assets(feed: DataFrame) -> DataFrame:
-    return first_delivery(recent_assets(latest_run(feed)), "asset_uuid").select(
+def stage_scanner(asset_feed: DataFrame, finding_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The assets of the newest poll that listed any, and that poll's findings, repeats too."""
+    assets, findings = asset_feed.limit(0), finding_feed.limit(0)
+    if poll := newest_poll(asset_feed):
+        assets = poll.rows
+        if since_then := polls_after(finding_feed, Position(poll.since)):
+            findings = since_then.rows.where(F.col("run_at") == time_literal(poll.since))
+    return _scanner_assets(assets), _scanner_findings(findings)
+
+
+def _scanner_assets(poll: DataFrame) -> DataFrame:
+    return first_delivery(recent_assets(poll), "asset_uuid").select(
         "asset_uuid",
         *(first_element(name).alias(name) for name in ("hostname", "fqdn", "operating_system")),
         "last_seen",
     )
 
 
-def stage_scanner_findings(feed: DataFrame, asset_feed: DataFrame) -> DataFrame:
-    """The findings of the newest poll that listed assets, repeats included."""
-    return latest_run(feed, of=asset_feed).select(
+def _scanner_findings(poll: DataFrame) -> DataFrame:
+    return poll.select(
         "asset_uuid",
         F.col("plugin_id").cast("string"),
         or_else("cve", NO_CVE).alias("cve"),

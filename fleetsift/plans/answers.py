@@ -8,7 +8,7 @@ from fleetsift.normalize.answers import ANSWER, PagedKind, answer_pages, answers
 from fleetsift.operators.merges import replace_groups
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.reports import drift
-from fleetsift.sources.feeds import polled_since, polls_after
+from fleetsift.sources.feeds import newest_poll, polled_since, polls_after
 from fleetsift.storage.folders import materialize
 
 
@@ -40,14 +40,14 @@ def sync_changed(context: JobContext, kind: PagedKind) -> None:
 def reload_all(context: JobContext, kind: PagedKind) -> None:
     """Replace the whole table with the newest poll's answers for the stored endpoints."""
     feed = context.feeds.read(kind.feed)
-    polls = polls_after(feed, None)
-    pages = polled_since(feed, polls.end.run_at) if polls else feed
+    poll = newest_poll(feed)
+    pages = poll.rows if poll else feed
 
     def replace() -> None:
         known = context.warehouse.endpoints.read().select("endpoint_hash").distinct()
         wanted = answers(pages).select(*ANSWER).join(known, "endpoint_hash", "left_semi")
         rows = kind.flatten(answer_pages(pages, wanted), context.settings)
-        context.warehouse.answered(kind).overwrite(rows, polls.end if polls else None)
+        context.warehouse.answered(kind).overwrite(rows, poll.end if poll else None)
 
     quarantine = partial(quarantine_new_polls, context, kind.feed, kind.rejects)
     run_together(context.spark, replace, quarantine)

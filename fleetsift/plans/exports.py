@@ -3,9 +3,10 @@
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.normalize import software
-from fleetsift.normalize.endpoints import current_endpoints
+from fleetsift.normalize.endpoints import listed_endpoints
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.reports import incidents, vulnerabilities
+from fleetsift.sources.feeds import latest_run
 
 
 def export_software(context: JobContext) -> None:
@@ -23,7 +24,7 @@ def export_incidents(context: JobContext) -> None:
     """Export every delivered incident as the raw report, and clean that into the final one."""
     raw, cleaned = context.warehouse.raw_incident_report, context.warehouse.incident_report
     raw.overwrite(INCIDENTS.deliveries(context.feeds.read(INCIDENTS.feed), context.settings))
-    endpoints = current_endpoints(context.feeds.read("agent_endpoints"))
+    endpoints = listed_endpoints(latest_run(context.feeds.read("agent_endpoints")))
     cleaned.overwrite(incidents.clean_report(raw.read(), endpoints))
 
 

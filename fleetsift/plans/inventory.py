@@ -9,8 +9,8 @@ from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.normalize import attributes, endpoints, groups, software
 from fleetsift.plans.logs import load_new_polls
+from fleetsift.sources.feeds import latest_run, newest_poll
 from fleetsift.storage.folders import materialize
-from fleetsift.storage.positions import Position
 
 logger = logging.getLogger(__name__)
 
@@ -23,14 +23,13 @@ def sync_endpoints(context: JobContext, resume: bool = False) -> None:
     """
     table = context.warehouse.endpoints
     feed = context.feeds.read("agent_endpoints")
-    run_at = feed.agg(F.max("run_at")).first()[0]
-    poll = Position(run_at) if run_at else None
-    listed = endpoints.current_endpoints(feed)
-    if resume and poll and table.position() == poll:
+    poll, loaded = newest_poll(feed), table.position()
+    listed = endpoints.listed_endpoints(poll.rows if poll else feed)
+    if resume and poll and loaded and loaded.run_at == poll.since:
         stored = table.read()
-        last_id = stored.agg(F.max("endpoint_id")).scalar()
+        last_id = stored.agg(F.max("endpoint_id")).first()[0]
         listed = stored.union(listed.where(F.col("endpoint_id") > last_id))
-    table.overwrite(listed, poll)
+    table.overwrite(listed, poll.end if poll else None)
 
 
 def append_endpoint_status(context: JobContext) -> None:
@@ -68,11 +67,11 @@ def sync_applications(context: JobContext) -> None:
 def sync_risk_factors(context: JobContext) -> None:
     """Replace each endpoint's exploitability and impact factors."""
     warehouse = context.warehouse
-    feed = context.feeds.read("agent_endpoints")
+    poll = latest_run(context.feeds.read("agent_endpoints"))
     run_together(
         context.spark,
-        lambda: warehouse.exploitability_factors.overwrite(endpoints.exploitability_factors(feed)),
-        lambda: warehouse.impact_factors.overwrite(endpoints.impact_factors(feed)),
+        lambda: warehouse.exploitability_factors.overwrite(endpoints.exploitability_factors(poll)),
+        lambda: warehouse.impact_factors.overwrite(endpoints.impact_factors(poll)),
     )
 
 

@@ -28,9 +28,8 @@ def _stage(context: JobContext, name: str, rows: DataFrame, only_with: DataFrame
 
 def stage_scanner_feed(context: JobContext) -> None:
     """Stage the scanner's newest poll. One without assets leaves the staged tables as they are."""
-    asset_feed = context.feeds.read("scanner_assets")
-    assets = staging.stage_scanner_assets(asset_feed)
-    findings = staging.stage_scanner_findings(context.feeds.read("scanner_findings"), asset_feed)
+    feeds = context.feeds.read("scanner_assets"), context.feeds.read("scanner_findings")
+    assets, findings = staging.stage_scanner(*feeds)
     run_together(
         context.spark,
         partial(_stage, context, "scanner_assets", assets, only_with=assets),
@@ -88,7 +87,8 @@ def backfill_history(context: JobContext) -> None:
     settled = history.dates()[:-1]
     missing = [poll for day, poll in _last_polls(context).items() if day not in settled]
     for polls in batched(sorted(missing), DATES_PER_JOB):
-        snapshots = stacked(_snapshot_at(context.at(poll)) for poll in polls)
+        plans = (partial(_snapshot_at, context.at(poll)) for poll in polls)
+        snapshots = stacked(run_together(context.spark, *plans))
         history.replace_dates(snapshots, [poll.date() for poll in polls])
     views.publish(context, views.dashboard_views)
 

@@ -12,9 +12,8 @@ from fleetsift.operators.joins import lookup
 from fleetsift.operators.merges import delete_where, keep_newest, update_matching
 from fleetsift.plans import views
 from fleetsift.reports import tasks
-from fleetsift.sources.feeds import in_time_range, polled_since
+from fleetsift.sources.feeds import in_time_range, polls_after
 from fleetsift.storage.folders import materialize
-from fleetsift.storage.positions import Position
 
 WAITING_PERIOD = timedelta(days=7)
 
@@ -25,15 +24,13 @@ FIXED_COLUMNS = ("endpoint_id", "task_id", "automation_id", "created_ms", "creat
 def track_tasks(context: JobContext) -> None:
     """Fold the versions logged since the last call into the table of each task's state."""
     states = context.warehouse.task_states
-    log, tracked = context.warehouse.event_log(TASKS).read(), states.position()
-    logged = polled_since(log, tracked.run_at) if tracked else log
-    run_at = logged.agg(F.max("run_at")).first()[0]
-    if run_at is not None:
-        newest = tasks.latest_versions(logged.drop("run_at"))
+    logged = polls_after(context.warehouse.event_log(TASKS).read(), states.position())
+    if logged:
+        newest = tasks.latest_versions(logged.rows.select(*TASKS.schema))
         if states.exists():
             changed = materialize(newest, "task-versions")
             newest = keep_newest(states.read(), changed, "created_nano", TASKS.key)
-        states.overwrite(newest, Position(run_at))
+        states.overwrite(newest, logged.end)
 
 
 def refresh_waiting_tasks(context: JobContext) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsift.context import JobContext
 from fleetsift.normalize import scanner
 from fleetsift.normalize.answers import ANSWER, PagedKind, answer_pages
-from fleetsift.normalize.endpoints import current_endpoints
+from fleetsift.normalize.endpoints import listed_endpoints
 from fleetsift.normalize.events import INCIDENTS, TASKS, EventKind
 from fleetsift.normalize.groups import group_members
 from fleetsift.normalize.scores import exploit_scores
@@ -57,7 +57,7 @@ class FlatTables:
 
     @cached_property
     def endpoints(self) -> DataFrame:
-        return current_endpoints(self.feeds.read("agent_endpoints"))
+        return listed_endpoints(latest_run(self.feeds.read("agent_endpoints")))
 
     @cached_property
     def group_members(self) -> DataFrame:

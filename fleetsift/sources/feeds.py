@@ -19,6 +19,7 @@ from fleetsift.storage.positions import Position
 class Feeds:
     """A folder in which each feed is a Parquet file or folder called ``<feed>.parquet``.
 
+    A large feed's folder is best partitioned by ``run_at``, so that old polls aren't even opened.
     ``polled_until`` hides later polls, to replay a run as it would have happened then.
     """
 
@@ -50,25 +51,38 @@ class Feeds:
         return rows.where(F.col("run_at") <= time_literal(self.polled_until))
 
 
-def latest_run(feed: DataFrame, of: DataFrame | None = None) -> DataFrame:
-    """The rows of the feed's newest poll, or of the newest poll ``of`` another feed.
+class Polls(NamedTuple):
+    """Whole polls of a feed, from the one at ``since`` to the position ``end``."""
 
-    The filter reaches the scan, which skips the older polls.
-    """
-    newest = (feed if of is None else of).agg(F.max("run_at")).scalar()
-    return feed.where(F.col("run_at") == newest)
+    rows: DataFrame
+    since: datetime
+    end: Position
 
 
 def polled_since(feed: DataFrame, run_at: datetime) -> DataFrame:
     return feed.where(F.col("run_at") >= time_literal(run_at))
 
 
-class Polls(NamedTuple):
-    """Whole polls of a feed, from the one at ``since`` to the position ``end``."""
+def _poll_index(feed: DataFrame) -> DataFrame:
+    """One row per poll with its range of arrival numbers, from a scan of two columns."""
+    return feed.groupBy("run_at").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
 
-    rows: DataFrame
-    since: datetime
-    end: Position
+
+def _polls(feed: DataFrame, since: datetime, first_seq: int, end: Position) -> Polls:
+    # The bound on `seq` excludes no further row. But Spark can't skip Parquet row groups by a
+    # timestamp without a zone, and with this bound it skips those of all earlier polls.
+    return Polls(polled_since(feed, since).where(F.col("seq") >= first_seq), since, end)
+
+
+def newest_poll(feed: DataFrame) -> Polls | None:
+    poll = _poll_index(feed).orderBy(F.desc("run_at")).first()
+    return _polls(feed, poll.run_at, poll.first, Position(poll.run_at, poll.last)) if poll else None
+
+
+def latest_run(feed: DataFrame) -> DataFrame:
+    """The rows of the feed's newest poll."""
+    poll = newest_poll(feed)
+    return poll.rows if poll else feed.limit(0)
 
 
 def polls_after(feed: DataFrame, position: Position | None) -> Polls | None:
@@ -76,12 +90,13 @@ def polls_after(feed: DataFrame, position: Position | None) -> Polls | None:
 
     The position's own poll is among them if it was still landing when it was read.
     """
-    unread = feed if position is None else polled_since(feed, position.run_at)
+    unread = _poll_index(feed if position is None else polled_since(feed, position.run_at))
     if position is not None and position.seq is not None:
         is_later = F.col("run_at") > time_literal(position.run_at)
-        unread = unread.where(is_later | (F.col("seq") > position.seq))
-    since, *end = unread.agg(F.min("run_at"), F.max("run_at"), F.max("seq")).first()
-    return None if since is None else Polls(polled_since(feed, since), since, Position(*end))
+        unread = unread.where(is_later | (F.col("last") > position.seq))
+    extent = unread.agg(F.min("run_at"), F.min("first"), F.max("run_at"), F.max("last"))
+    since, first_seq, *end = extent.first()
+    return None if since is None else _polls(feed, since, first_seq, Position(*end))
 
 
 def in_time_range(

@@ -49,8 +49,10 @@ class ResponseFeeds(Feeds):
         if feed == "score_lines":
             return read_score_files(self.spark, self.path(feed))
         responses = self.responses(feed)
-        has_history = "run_at" in FEEDS[feed]
-        return feed_rows(responses if has_history else latest_run(responses), feed)
+        if "run_at" not in FEEDS[feed]:
+            # A feed that doesn't tell its polls apart stands for the newest one.
+            responses = latest_run(responses.withColumn("seq", F.col("number")))
+        return feed_rows(responses, feed)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self._stream_reader(RESPONSES, files_per_batch)

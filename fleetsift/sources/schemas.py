@@ -2,14 +2,15 @@
 
 from fleetsift.schema import Schema, array_of, struct_of
 
-_POLL = {"seq": "bigint", "run_at": "timestamp_ntz"}
+DELIVERY = {"seq": "bigint", "run_at": "timestamp_ntz"}
+
 _ENDPOINT = {"endpoint_id": "bigint", "endpoint_name": "string", "endpoint_hash": "string"}
 _AFFECTED = struct_of(publisher_id="bigint", publisher_name="string", name="string")
 _BUCKET_NODE = {"name": "string", "id": "string"}
 
 FEEDS: dict[str, Schema] = {
     "agent_endpoints": {
-        **_POLL,
+        **DELIVERY,
         **_ENDPOINT,
         "alive": "boolean",
         "connected_by_proxy": "boolean",
@@ -59,7 +60,7 @@ FEEDS: dict[str, Schema] = {
         ),
     },
     "vulnerability_pages": {
-        **_POLL,
+        **DELIVERY,
         "endpoint_hash": "string",
         "endpoint_id": "bigint",
         "endpoint_name": "string",
@@ -85,7 +86,7 @@ FEEDS: dict[str, Schema] = {
         ),
     },
     "patch_pages": {
-        **_POLL,
+        **DELIVERY,
         "endpoint_hash": "string",
         "endpoint_name": "string",
         "page_offset": "bigint",
@@ -99,7 +100,7 @@ FEEDS: dict[str, Schema] = {
         ),
     },
     "incident_events": {
-        **_POLL,
+        **DELIVERY,
         "event_type": "string",
         "created_nano": "bigint",
         "created_ms": "bigint",
@@ -124,7 +125,7 @@ FEEDS: dict[str, Schema] = {
         ),
     },
     "task_events": {
-        **_POLL,
+        **DELIVERY,
         "task_id": "bigint",
         "created_nano": "bigint",
         "updated_nano": "bigint",
@@ -148,7 +149,7 @@ FEEDS: dict[str, Schema] = {
         "package": struct_of(status="string", message="string"),
     },
     "scanner_assets": {
-        **_POLL,
+        **DELIVERY,
         "asset_uuid": "string",
         "hostname": "array<string>",
         "fqdn": "array<string>",
@@ -157,7 +158,7 @@ FEEDS: dict[str, Schema] = {
         "last_seen": "string",
     },
     "scanner_findings": {
-        **_POLL,
+        **DELIVERY,
         "asset_uuid": "string",
         "plugin_id": "bigint",
         "plugin_name": "string",

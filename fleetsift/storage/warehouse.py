@@ -10,11 +10,11 @@ from fleetsift.normalize.rejects import POLLED_REJECTS, REJECTS
 from fleetsift.normalize.staging import STAGING_SCHEMAS
 from fleetsift.reports import incidents, integrity, reconciliation, tasks, vulnerabilities
 from fleetsift.schema import Schema
+from fleetsift.sources.schemas import DELIVERY
 from fleetsift.storage.positions import Cursor
 from fleetsift.storage.tables import CsvReport, DatedTable, Log, Snapshot
 
-_MOMENT = {"run_at": "timestamp_ntz"}
-FAILURES = {**_MOMENT, "report": "string", "error": "string"}
+FAILURES = {"run_at": "timestamp_ntz", "report": "string", "error": "string"}
 
 
 class Warehouse:
@@ -80,11 +80,11 @@ class Warehouse:
         self.score_downloads = self.snapshot("state/score_downloads", scores.SCORE_DOWNLOADS)
 
     def event_log(self, kind: EventKind) -> Log:
-        """An event log. Its rows also carry the ``run_at`` of the poll that brought them."""
-        return self.log(f"clean/{kind.name}", {**kind.schema, **_MOMENT}, kind.key)
+        """An event log. Its rows also carry the poll and arrival number of their delivery."""
+        return self.log(f"clean/{kind.name}", {**kind.schema, **DELIVERY}, kind.key)
 
     def events(self, kind: EventKind) -> DataFrame:
-        return self.event_log(kind).read().drop("run_at")
+        return self.event_log(kind).read().drop(*DELIVERY)
 
     def answered(self, kind: PagedKind) -> Snapshot:
         """The table of open vulnerabilities or of pending patches."""

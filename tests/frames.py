@@ -24,3 +24,10 @@ def final_plan(rows: DataFrame) -> str:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without shuffles and return how many rows its scan had to decode."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

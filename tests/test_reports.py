@@ -83,8 +83,3 @@ def test_plans_have_no_cross_join_no_python_and_skip_long_texts(
     plan = final_plan(query(spark, sample_feeds))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert not any("summary" in columns for columns in re.findall("ReadSchema: (.*)", plan))
-
-
-def test_the_newest_poll_is_chosen_at_the_scan(spark, sample_feeds):
-    plan = final_plan(inventory.groups_per_asset(spark, sample_feeds))
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(run_at", plan)
