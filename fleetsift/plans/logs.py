@@ -80,8 +80,8 @@ def backfill_incidents(context: JobContext, start_day: str, end_day: str) -> Dat
     if start >= end:
         raise ValueError(f"the range must end after it starts, got {start_day} to {end_day}")
     sync_log(context, INCIDENTS, start, end)
-    stored = in_time_range(context.warehouse.events(INCIDENTS), INCIDENTS.key, start, end)
-    return integrity.slice_totals(stored, start, end)
+    stored = context.warehouse.event_log(INCIDENTS).read_from(epoch_nanos(start))
+    return integrity.slice_totals(in_time_range(stored, INCIDENTS.key, start, end), start, end)
 
 
 def rebuild_cursors(context: JobContext) -> None:

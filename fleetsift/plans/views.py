@@ -11,7 +11,7 @@ from fleetsift.context import JobContext
 from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
-from fleetsift.reports import incidents, inventory, reconciliation
+from fleetsift.reports import incidents, integrity, inventory, reconciliation
 
 Views = Mapping[str, DataFrame]
 
@@ -74,10 +74,21 @@ def dashboard_views(context: JobContext) -> Views:
     }
 
 
+def quarantine_views(context: JobContext) -> Views:
+    """The view of what the loads of polled feeds have set aside."""
+    sources = [kind.name for kind in EVENT_KINDS]
+    sources += [VULNERABILITIES.feed, PATCHES.feed, "scanner_assets", "scanner_findings"]
+    quarantines = {source: context.warehouse.quarantine(source).read() for source in sources}
+    return {"quarantine_summary": integrity.quarantine_summary(quarantines)}
+
+
+ALL_GROUPS = (table_views, report_views, inventory_views, dashboard_views, quarantine_views)
+
+
 def publish(context: JobContext, *groups: Callable[[JobContext], Views]) -> Views:
     """Register the given groups of views, or all, in the session, and return them by name."""
     published = {}
-    for group in groups or (table_views, report_views, inventory_views, dashboard_views):
+    for group in groups or ALL_GROUPS:
         published.update(group(context))
     for name, view in published.items():
         view.createOrReplaceTempView(name)

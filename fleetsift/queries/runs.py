@@ -9,7 +9,7 @@ from fleetsift.concurrency import run_together
 from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS, TASKS
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
-from fleetsift.plans import inventory, logs, runs
+from fleetsift.plans import inventory, logs, runs, scanner, views
 from fleetsift.queries.support import AS_OF, scratch_context
 from fleetsift.queries.tasks import LAST_REFRESH
 from fleetsift.reports import integrity
@@ -72,6 +72,18 @@ def scheduled_refresh(spark: SparkSession, feeds_path: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """Load the polled feeds, and count the records that were set aside by source and reason."""
+    context = scratch_context(spark, feeds_path)
+    reports = ["incidents", "impersonation", "tasks", "vulnerabilities", "patches"]
+    run_together(
+        spark,
+        lambda: runs.raise_failures(runs.scheduled_refresh(context, reports)),
+        lambda: scanner.scanner_sync(context),
+    )
+    return views.publish(context, views.quarantine_views)["quarantine_summary"]
+
+
 def feed_counts(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The rows that the feeds hold for each event log, to check a load against."""
     feeds = Feeds(spark, feeds_path)

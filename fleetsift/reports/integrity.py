@@ -84,6 +84,16 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked(size(name, rows) for name, rows in tables.items())
 
 
+def quarantine_summary(quarantines: Mapping[str, DataFrame]) -> DataFrame:
+    """How many records each load has set aside for each reason, and in which polls."""
+    rejects = stacked(rows.withColumn("source", F.lit(name)) for name, rows in quarantines.items())
+    return rejects.groupBy("source", "reason").agg(
+        F.count("*").alias("records"),
+        F.min("run_at").alias("first_run_at"),
+        F.max("run_at").alias("last_run_at"),
+    )
+
+
 def feed_count(kind: EventKind, feed: DataFrame) -> DataFrame:
     """What a feed offers one log: its rows, how many are invalid, and their span as text."""
     first, last = (time_text(from_epoch_by_digits(edge(kind.key))) for edge in (F.min, F.max))

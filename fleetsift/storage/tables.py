@@ -8,13 +8,13 @@ import re
 import secrets
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.functions.times import month_of, month_of_nanos, time_literal
+from fleetsift.functions.times import EPOCH, month_of, month_of_nanos, time_literal
 from fleetsift.operators.dedupe import first_delivery
 from fleetsift.operators.merges import new_keys
 from fleetsift.schema import Schema, ddl, empty_frame, null_row
@@ -168,6 +168,12 @@ class Log(DatedTable):
         time = F.col(self.keys[0])
         return month_of_nanos(time) if self.schema[self.keys[0]] == "bigint" else month_of(time)
 
+    def read_from(self, first_key: int) -> DataFrame:
+        """The rows from a nanosecond key on. Earlier months aren't listed."""
+        first_month = (EPOCH + timedelta(microseconds=first_key // 1000)).date().replace(day=1)
+        rows = self.read([month for month in self.dates() if month >= first_month])
+        return rows.where(F.col(self.keys[0]) >= first_key)
+
     def append_new(self, deliveries: DataFrame) -> None:
         """Append the first delivery, by ``seq``, of each key that isn't stored.
 

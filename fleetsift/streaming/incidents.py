@@ -71,7 +71,7 @@ class OpenFindings(StreamJob):
             return
         self.seen.append_new(batch)
         pair, key = ["endpoint_id", "cve"], F.col("created_nano")
-        recent = self.seen.read().where((key >= since) & (F.col("cve") != MISSING))
+        recent = self.seen.read_from(since).where(F.col("cve") != MISSING)
         candidates = self.open_detections.read().where(key < since).union(detections(recent))
         fixes = mitigations(recent).groupBy(*pair).agg(F.max(key).alias("fixed_nano"))
         is_open = F.isnull("fixed_nano") | (key > F.col("fixed_nano"))
