@@ -4,6 +4,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from fleetsift.context import JobContext
 from fleetsift.functions.times import parse_day
@@ -126,13 +127,8 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--source", choices=SOURCES, default="parquet", help="the feeds' format")
     parser.add_argument("--as-of", type=_utc_time, help="run as at this UTC time, not now")
-    parser.add_argument(
-        "--groups",
-        type=lambda text: tuple(text.upper().split(",")),
-        default=Settings.group_keywords,
-        help="comma-separated business groups to look for in host names",
-    )
-    parser.add_argument("--link-base", default=Settings.link_base, help="prefix of detail links")
+    parser.add_argument("--settings", type=Path, help="a TOML file with business rules")
+    parser.add_argument("--database", help="a metastore database to show the tables in afterwards")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def job(name: str, run: Callable[[JobContext, Namespace], None]) -> ArgumentParser:
@@ -177,7 +173,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetsift").setLevel(logging.INFO)
-    settings = Settings(group_keywords=args.groups, link_base=args.link_base)
+    settings = Settings.from_toml(args.settings.read_text()) if args.settings else Settings()
     spark = session_builder().getOrCreate()
     context = JobContext.open(spark, args.feeds, args.warehouse, settings, SOURCES[args.source])
-    args.run(context.at(args.as_of) if args.as_of else context, args)
+    try:
+        args.run(context.at(args.as_of) if args.as_of else context, args)
+    finally:
+        if args.database:
+            views.publish_tables(context, args.database)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
+from fleetsift.functions.times import time_literal
 from fleetsift.normalize import staging
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.staging import Staging
@@ -21,6 +22,7 @@ DATES_PER_JOB = 8
 
 
 def _stage(context: JobContext, name: str, rows: DataFrame, only_with: DataFrame) -> None:
+    """Replace a staged table, unless ``only_with`` is empty, as after a failed fetch."""
     table = context.warehouse.staged(name)
     if not (table.exists() and only_with.isEmpty()):
         table.overwrite(rows)
@@ -54,15 +56,19 @@ def staged(context: JobContext) -> Staging:
 
 
 def load_findings(context: JobContext, counted: DataFrame) -> None:
-    context.warehouse.findings.overwrite(reconciliation.findings(counted))
+    """Replace the fact table with one row per finding, stamped with the run's time."""
+    findings, now = reconciliation.findings(counted), time_literal(context.settings.as_of)
+    context.warehouse.findings.overwrite(findings.withColumn("detection_date", now))
 
 
 def load_asset_dimension(context: JobContext, counted: DataFrame) -> None:
+    """Replace the host dimension."""
     dimension = reconciliation.asset_dimension(counted, context.settings)
     context.warehouse.asset_dimension.overwrite(dimension)
 
 
 def load_history_date(context: JobContext, counted: DataFrame) -> None:
+    """Replace the run date's rows of the mitigation history."""
     today = context.settings.as_of.date()
     snapshot = reconciliation.mitigation_snapshot(counted, today, context.settings)
     context.warehouse.mitigation_history.replace_dates(snapshot, [today])

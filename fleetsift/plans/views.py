@@ -12,32 +12,14 @@ from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.reports import incidents, integrity, inventory, reconciliation
+from fleetsift.storage import catalog
 
 Views = Mapping[str, DataFrame]
 
 
 def table_views(context: JobContext) -> Views:
     """The stored tables themselves, for SQL of one's own."""
-    warehouse = context.warehouse
-    return {
-        "endpoints": warehouse.endpoints.read(),
-        "endpoint_status": warehouse.endpoint_status.read(),
-        "attributes": warehouse.attributes.read(),
-        "exploitability_factors": warehouse.exploitability_factors.read(),
-        "impact_factors": warehouse.impact_factors.read(),
-        "groups": warehouse.groups.read(),
-        "group_members": warehouse.group_members.read(),
-        "apps": warehouse.apps.read(),
-        "task_states": warehouse.task_states.read(),
-        "stored_scanner_assets": warehouse.scanner_assets.read(),
-        "stored_scanner_findings": warehouse.scanner_findings.read(),
-        "exploit_scores": warehouse.exploit_scores.read(),
-        "findings": warehouse.findings.read(),
-        "asset_dimension": warehouse.asset_dimension.read(),
-        "mitigation_history": warehouse.mitigation_history.read(),
-        **{kind.name: warehouse.events(kind) for kind in EVENT_KINDS},
-        **{kind.name: warehouse.answered(kind).read() for kind in (VULNERABILITIES, PATCHES)},
-    }
+    return {name: table.read() for name, table in context.warehouse.published().items()}
 
 
 def report_views(context: JobContext) -> Views:
@@ -93,3 +75,10 @@ def publish(context: JobContext, *groups: Callable[[JobContext], Views]) -> View
     for name, view in published.items():
         view.createOrReplaceTempView(name)
     return published
+
+
+def publish_tables(context: JobContext, database: str) -> None:
+    """Show the tables as they are now in a metastore database, which outlives the session."""
+    context.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, table in context.warehouse.published().items():
+        catalog.register(table, f"{database}.{name}")

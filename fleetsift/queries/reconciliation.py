@@ -17,7 +17,7 @@ def reconcile_feeds(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Run the whole reconciliation and return its fact table: which feed sees each finding."""
     context = scratch_context(spark, feeds_path)
     reconcile.reconcile_feeds(context)
-    return context.warehouse.findings.read()
+    return context.warehouse.findings.read().select(*reconciliation.FINDINGS)
 
 
 def stage_scanner_feed(spark: SparkSession, feeds_path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What differs between one company's deployment and another's, and between runs."""
 
+import tomllib
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -14,7 +15,7 @@ class Settings:
 
     Attributes:
         as_of: The run's "now", in UTC without a zone. No job reads the clock itself.
-        group_keywords: Business groups, recognised in host names in this order.
+        group_keywords: Upper-case business groups, recognised in host names in this order.
         default_group: The group of hosts whose name holds no keyword.
         resolved_statuses: Lower-cased statuses that mean a finding is closed.
         link_base: Where vulnerability detail pages are served.
@@ -27,3 +28,9 @@ class Settings:
     resolved_statuses: tuple[str, ...] = ("mitigated", "fixed", "patched", "resolved")
     link_base: str = "https://vulns.example/"
     activation_task_type: str = "ActivateAgent"
+
+    @classmethod
+    def from_toml(cls, text: str) -> "Settings":
+        """The defaults, overridden by a TOML document whose keys are the attributes' names."""
+        given = tomllib.loads(text)
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})

@@ -22,8 +22,9 @@ from fleetsift.sources.csv_reports import read_report, write_report
 from fleetsift.storage import folders
 from fleetsift.storage.positions import Cursor, Position
 
+EMPTIED = "_emptied"
+
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_EMPTIED = "_emptied"
 _VERSION_FOLDER = re.compile(r"v\d{8}")
 
 
@@ -107,6 +108,10 @@ class DatedTable(Table):
 
     date_column: str
 
+    @property
+    def stored_schema(self) -> Schema:
+        return {**self.schema, EMPTIED: "boolean", self.date_column: "date"}
+
     def dates(self) -> list[date]:
         prefix = f"{self.date_column}="
         names = folders.child_names(self.spark, self.path)
@@ -120,10 +125,9 @@ class DatedTable(Table):
         wanted = [day for day in self.dates() if dates is None or day in dates]
         if not wanted:
             return empty_frame(self.spark, self.schema)
-        stored = {**self.schema, _EMPTIED: "boolean", self.date_column: "date"}
-        reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)
+        reader = self.spark.read.schema(ddl(self.stored_schema)).option("basePath", self.path)
         rows = reader.parquet(*map(self._folder, wanted))
-        return rows.where(F.isnull(_EMPTIED)).select(*self.schema)
+        return rows.where(F.isnull(EMPTIED)).select(*self.schema)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the dates that occur in ``rows``, and empty those of ``dates`` that don't."""
@@ -132,7 +136,7 @@ class DatedTable(Table):
         # Spark overwrites only partitions that receive a row, so the others get a marker row.
         emptied = [day for day, old in files_before.items() if old and old == self._files(day)]
         if emptied:
-            markers = {_EMPTIED: F.lit(True), self.date_column: F.explode(F.lit(emptied))}
+            markers = {EMPTIED: F.lit(True), self.date_column: F.explode(F.lit(emptied))}
             self._write(null_row(self.spark, self.schema).withColumns(markers), "overwrite")
 
     def _dated(self, rows: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsift.normalize import endpoints, groups, scanner, scores, software
 from fleetsift.normalize.answers import PagedKind
 from fleetsift.normalize.attributes import ATTRIBUTES
-from fleetsift.normalize.events import TASKS, EventKind
+from fleetsift.normalize.events import EVENT_KINDS, TASKS, EventKind
+from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.rejects import POLLED_REJECTS, REJECTS
 from fleetsift.normalize.staging import STAGING_SCHEMAS
+from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.reports import incidents, integrity, reconciliation, tasks, vulnerabilities
 from fleetsift.schema import Schema
 from fleetsift.sources.schemas import DELIVERY
@@ -50,7 +52,9 @@ class Warehouse:
         self.finding_counts = self.snapshot(
             "mart/finding_counts", {**reconciliation.FINDINGS, "copies": "bigint"}
         )
-        self.findings = self.snapshot("mart/findings", reconciliation.FINDINGS)
+        self.findings = self.snapshot(
+            "mart/findings", {**reconciliation.FINDINGS, "detection_date": "timestamp_ntz"}
+        )
         self.asset_dimension = self.snapshot("mart/assets", reconciliation.ASSET_DIMENSION)
         self.mitigation_history = self.dated(
             "mart/mitigation_history", reconciliation.MITIGATION_HISTORY, "snapshot_date"
@@ -79,6 +83,30 @@ class Warehouse:
         self.feed_positions = self.snapshot("state/feed_positions", integrity.FEED_POSITIONS)
         self.score_downloads = self.snapshot("state/score_downloads", scores.SCORE_DOWNLOADS)
 
+    def published(self) -> dict[str, Snapshot | DatedTable]:
+        """The tables meant for readers, by the names that they have in SQL."""
+        return {
+            "endpoints": self.endpoints,
+            "endpoint_status": self.endpoint_status,
+            "attributes": self.attributes,
+            "exploitability_factors": self.exploitability_factors,
+            "impact_factors": self.impact_factors,
+            "groups": self.groups,
+            "group_members": self.group_members,
+            "apps": self.apps,
+            "task_states": self.task_states,
+            "stored_scanner_assets": self.scanner_assets,
+            "stored_scanner_findings": self.scanner_findings,
+            "exploit_scores": self.exploit_scores,
+            "findings": self.findings,
+            "asset_dimension": self.asset_dimension,
+            "mitigation_history": self.mitigation_history,
+            "reboot_audit": self.reboot_audit,
+            "failures": self.failures,
+            **{kind.name: self.event_log(kind) for kind in EVENT_KINDS},
+            **{kind.name: self.answered(kind) for kind in (VULNERABILITIES, PATCHES)},
+        }
+
     def event_log(self, kind: EventKind) -> Log:
         """An event log. Its rows also carry the poll and arrival number of their delivery."""
         return self.log(f"clean/{kind.name}", {**kind.schema, **DELIVERY}, kind.key)

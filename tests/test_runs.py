@@ -82,7 +82,11 @@ def test_the_command_line_runs_jobs_and_queries_their_views(spark, context, land
     landing.land("scanner_assets", asset("u", "north-1"))
     landing.land("scanner_findings", finding("u"))
     where = ["--feeds", landing.path, "--warehouse", context.warehouse.root]
-    cli.main([*where, "--as-of", "2024-01-31T22:00-05:00", "--groups", "north,south", "reconcile"])
+    (tmp_path / "rules.toml").write_text('group_keywords = ["SOUTH", "NORTH"]')
+    options = ["--settings", str(tmp_path / "rules.toml"), "--database", "command_line"]
+    cli.main([*where, *options, "--as-of", "2024-01-31T22:00-05:00", "reconcile"])
+    facts = spark.newSession().table("command_line.findings")
+    assert rows(facts, "hostname", "detection_date") == [("NORTH-1", datetime(2024, 2, 1, 3))]
     statement = "SELECT string(snapshot_date), group_name FROM mitigation_history"
     cli.main([*where, "sql", statement, "--csv", str(tmp_path / "out")])
     written = read_report(spark, str(tmp_path / "out"), {"day": "string", "name": "string"})

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetsift.functions.times import epoch_nanos
-from fleetsift.storage import folders
+from fleetsift.storage import catalog, folders
 from fleetsift.storage.positions import Cursor, Position
 from fleetsift.storage.tables import CsvReport, DatedTable, Log, Snapshot
 from tests.compare import assert_same_rows, rows, values
@@ -101,6 +101,27 @@ def test_added_columns_are_null_in_older_rows(spark, log):
         wider.add_columns({"score": "string"})
 
 
+def test_a_registered_snapshot_follows_its_versions(spark, tmp_path):
+    table = Snapshot(spark, str(tmp_path / "it's a table"), {"id": "bigint"})
+    for size in (1, 2):
+        table.overwrite(spark.range(size))
+        catalog.register(table, "registered_snapshot")
+        assert spark.table("registered_snapshot").count() == size
+
+
+def test_a_registered_log_gains_months_and_columns_and_hides_emptied_ones(spark, log):
+    log.append_new(deliveries(spark, (JANUARY, "old")))
+    catalog.register(log, "registered_log")
+    wider = log.add_columns({"score": "int"})
+    wider.append_new(deliveries(spark, (FEBRUARY, "new")).withColumn("score", F.lit(7)))
+    for _ in range(2):
+        catalog.register(wider, "registered_log")
+        assert rows(spark.table("registered_log")) == [(JANUARY, "old", None), (FEBRUARY, "new", 7)]
+    wider.replace_dates(wider.read([]), [date(2024, 1, 1)])
+    catalog.register(wider, "registered_log")
+    assert values(spark.table("registered_log"), "text") == ["new"]
+
+
 def test_a_cursor_only_rewinds_and_survives_an_empty_file(spark, tmp_path):
     cursor = Cursor(spark, str(tmp_path / "cursor.json"))
     cursor.save(Position(january(5), 40))
