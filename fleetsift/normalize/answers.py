@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fleetsift.normalize.rejects import WHOLE_ROW, as_rejects, first_missing, has_all
 from fleetsift.operators.joins import lookup
@@ -66,38 +65,14 @@ class PagedKind:
         """The complete records of pages that ``answer_pages`` has chosen, page columns kept."""
         return self.derive(self._records(chosen_pages).where(has_all(self._required)), settings)
 
-    def narrowed(self, pages: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
-        """The pages with null in each field of their records whose path ``keep`` refuses.
-
-        Spark can't prune the fields of a list that is exploded. Zipping the list together from
-        one list per field lets it leave the refused ones unread and unshuffled.
-        """
-
-        def zipped(struct: StructType, prefix: str) -> Column:
-            lists = (listed(prefix + f.name, f.dataType).alias(f.name) for f in struct)
-            return F.arrays_zip(*lists)
-
-        def listed(path: str, data_type: DataType) -> Column:
-            if isinstance(data_type, StructType):
-                return zipped(data_type, f"{path}.")
-            if keep(path):
-                return F.col(f"{self.records}.{path}")
-            return F.array().cast(ArrayType(data_type))
-
-        record = pages.schema[self.records].dataType.elementType
-        return pages.withColumn(self.records, zipped(record, ""))
-
-    def keys_only(self, pages: DataFrame) -> DataFrame:
-        return self.narrowed(pages, lambda path: path in self.required)
+    def record_keys(self, pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+        """The complete records of ``answer_pages``, reading only their required fields."""
+        chosen = answer_pages(pages.withColumn(self.records, self._complete_keys()), wanted)
+        return chosen.select("*", F.inline(self.records)).drop(self.records)
 
     def sized_answers(self, pages: DataFrame) -> DataFrame:
         """``answers`` with the ``row_count`` that each really gives, found without flattening."""
-        fields = F.arrays_zip(*(F.col(f"{self.records}.{at}").alias(at) for at in self.required))
-
-        def is_complete(record: Column) -> Column:
-            return has_all([record[name] for name in self.required])
-
-        size = F.coalesce(F.array_size(F.filter(fields, is_complete)), F.lit(0))
+        size = F.coalesce(F.array_size(self._complete_keys()), F.lit(0))
         announced = F.when(F.col("page_offset") == 0, F.col("total_count"))
         return (
             _good(pages)
@@ -122,6 +97,11 @@ class PagedKind:
     def _required(self) -> list[str]:
         return [f"record.{name}" for name in self.required]
 
+    def _complete_keys(self) -> Column:
+        paths = {path.rpartition(".")[2]: f"{self.records}.{path}" for path in self.required}
+        keys = F.arrays_zip(*(F.col(path).alias(name) for name, path in paths.items()))
+        return F.filter(keys, lambda key: has_all([key[name] for name in paths]))
+
     def _records(self, pages: DataFrame) -> DataFrame:
         each = F.posexplode(self.records).alias("position", "record")
         return pages.select("*", each).drop(self.records)

@@ -54,6 +54,9 @@ def _patch(settings: Settings) -> dict[str, Column]:
 
 
 def _derive(records: DataFrame, settings: Settings) -> DataFrame:
+    if "summary" not in records.select("record.vulnerability.*").columns:
+        unread = F.col("record").withField("vulnerability.summary", F.lit(None).cast("string"))
+        records = records.withColumn("record", unread)
     return records.withColumns(_flaw(settings) | _software() | _patch(settings))
 
 

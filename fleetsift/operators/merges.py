@@ -48,11 +48,13 @@ def upsert(
     versions = batch.withColumns({"created_at": run_at, "updated_at": run_at}).unionByName(
         stored, allowMissingColumns=True
     )
-    first = ["created_at", *keep_first]
-    last = [name for name in stored.columns if name not in (*keys, *first)]
-    merged = versions.groupBy(*keys).agg(
-        F.min_by(F.struct(*first), F.struct("created_at", "seq")).alias("_first"),
-        F.max_by(F.struct(*last), F.struct("updated_at", "seq")).alias("_last"),
+    first = ["created_at", "seq", *keep_first]
+    last = ["updated_at", "seq"]
+    last += [name for name in stored.columns if name not in (*keys, *first, *last)]
+    merged = (
+        versions.select(*keys, F.struct(*first).alias("_first"), F.struct(*last).alias("_last"))
+        .groupBy(*keys)
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     )
     return merged.select(*keys, "_first.*", "_last.*").select(*stored.columns)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.functions.times import months_before
 from fleetsift.normalize.events import ASSET_EVENTS, IMPERSONATION, INCIDENTS, EventKind
-from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.plans import logs
 from fleetsift.queries.support import AS_OF, FlatTables, scratch_context
 from fleetsift.reports import exposure, incidents
@@ -62,13 +61,13 @@ def mitigated_and_active(spark: SparkSession, feeds_path: str) -> DataFrame:
     """What has been fixed and what is still open, in one table."""
     tables = FlatTables(spark, feeds_path)
     fixed = incidents.mitigations(tables.incidents)
-    return incidents.with_active(fixed, tables.answered(VULNERABILITIES))
+    return incidents.with_active(fixed, tables.active_vulnerabilities)
 
 
 def detected_mitigated_active(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Detections, mitigations and still-open vulnerabilities, in one table."""
     tables = FlatTables(spark, feeds_path)
-    return incidents.with_active(tables.incidents, tables.answered(VULNERABILITIES))
+    return incidents.with_active(tables.incidents, tables.active_vulnerabilities)
 
 
 def detection_spikes(spark: SparkSession, feeds_path: str) -> DataFrame:

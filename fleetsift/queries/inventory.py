@@ -7,7 +7,7 @@ from fleetsift.normalize.endpoints import endpoint_status
 from fleetsift.normalize.events import IMPERSONATION
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.plans import inventory as jobs
-from fleetsift.queries.support import SETTINGS, FlatTables, scratch_context
+from fleetsift.queries.support import FlatTables, scratch_context
 from fleetsift.reports import identity, inventory, posture
 from fleetsift.sources.feeds import Feeds, latest_run
 
@@ -83,13 +83,13 @@ def offline_spells(spark: SparkSession, feeds_path: str) -> DataFrame:
 def endpoint_posture(spark: SparkSession, feeds_path: str) -> DataFrame:
     """One scorecard per endpoint, drawing on every feed."""
     tables = FlatTables(spark, feeds_path)
-    patch_pages = latest_run(PATCHES.keys_only(tables.feeds.read(PATCHES.feed)))
+    pending = PATCHES.record_keys(latest_run(tables.feeds.read(PATCHES.feed)))
     return posture.endpoint_posture(
         tables.endpoints,
         members=tables.group_members,
         installed=tables.feeds.read("installed_software"),
         vulnerability_report=tables.vulnerability_report,
-        patches=PATCHES.rows(patch_pages, SETTINGS),
+        patches=pending.withColumnRenamed("id", "patch_name"),
         task_versions=tables.tasks,
         impersonation=tables.events(IMPERSONATION),
         scanner_assets=tables.scanner_assets,

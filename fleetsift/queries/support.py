@@ -17,6 +17,7 @@ from fleetsift.reports import drift, vulnerabilities
 from fleetsift.schema import empty_frame
 from fleetsift.settings import Settings
 from fleetsift.sources.feeds import Feeds, latest_run
+from fleetsift.sources.schemas import BRIEF_VULNERABILITY_PAGES
 from fleetsift.storage.folders import scratch_folder
 
 AS_OF = datetime(2024, 1, 31)
@@ -37,13 +38,6 @@ class FlatTables:
     def events(self, kind: EventKind) -> DataFrame:
         return kind.events(self.feeds.read(kind.feed), SETTINGS)
 
-    def pages(self, kind: PagedKind) -> DataFrame:
-        """A feed's pages without the long summaries of flaws, which no report shows."""
-        return kind.narrowed(self.feeds.read(kind.feed), lambda path: not path.endswith("summary"))
-
-    def newest_answers(self, kind: PagedKind) -> DataFrame:
-        return kind.rows(latest_run(self.pages(kind)), SETTINGS)
-
     def reloads(self, kind: PagedKind, pages: DataFrame) -> DataFrame:
         """Which answers the given pages leave in a table that was empty."""
         host_lists = self.feeds.read("agent_endpoints")
@@ -51,9 +45,20 @@ class FlatTables:
         nothing_stored = drift.counts_per_endpoint(empty_frame(self.spark, kind.schema))
         return drift.reloads(checked, nothing_stored)
 
-    def answered(self, kind: PagedKind) -> DataFrame:
-        stored = self.reloads(kind, self.feeds.read(kind.feed)).select(*ANSWER)
-        return kind.flatten(answer_pages(self.pages(kind), stored), SETTINGS).select(*kind.schema)
+    @cached_property
+    def vulnerability_pages(self) -> DataFrame:
+        """The pages without the flaws' summaries, which no report shows."""
+        return self.feeds.read(VULNERABILITIES.feed, BRIEF_VULNERABILITY_PAGES)
+
+    @cached_property
+    def newest_vulnerabilities(self) -> DataFrame:
+        return VULNERABILITIES.rows(latest_run(self.vulnerability_pages), SETTINGS)
+
+    @cached_property
+    def active_vulnerabilities(self) -> DataFrame:
+        pages = self.vulnerability_pages
+        stored = answer_pages(pages, self.reloads(VULNERABILITIES, pages).select(*ANSWER))
+        return VULNERABILITIES.flatten(stored, SETTINGS).select(*VULNERABILITIES.schema)
 
     @cached_property
     def endpoints(self) -> DataFrame:
@@ -73,7 +78,7 @@ class FlatTables:
 
     @cached_property
     def vulnerability_report(self) -> DataFrame:
-        raw = vulnerabilities.raw_report(self.pages(VULNERABILITIES), SETTINGS)
+        raw = vulnerabilities.raw_report(self.vulnerability_pages, SETTINGS)
         return vulnerabilities.clean_report(raw)
 
     @cached_property

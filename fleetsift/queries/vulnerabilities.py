@@ -50,10 +50,11 @@ def sync_endpoint_patches(spark: SparkSession, feeds_path: str) -> DataFrame:
 def counts_per_endpoint(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The number of vulnerability and of patch rows stored for each endpoint."""
     tables = FlatTables(spark, feeds_path)
-    return stacked(
-        drift.counts_per_endpoint(tables.answered(kind)).select(F.lit(name).alias("feed"), "*")
+    counts = stacked(
+        tables.reloads(kind, tables.feeds.read(kind.feed)).withColumn("feed", F.lit(name))
         for name, kind in _PAGED_FEEDS.items()
     )
+    return counts.where(F.col("stored_count") > 0).select("feed", "endpoint_hash", "stored_count")
 
 
 def count_drift(spark: SparkSession, feeds_path: str) -> DataFrame:
@@ -73,26 +74,25 @@ def count_drift(spark: SparkSession, feeds_path: str) -> DataFrame:
 
 def vulnerability_changes(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The CVEs that appeared on or vanished from each endpoint between its answers."""
-    return vulnerabilities.changes(Feeds(spark, feeds_path).read(VULNERABILITIES.feed), SETTINGS)
+    return vulnerabilities.changes(Feeds(spark, feeds_path).read(VULNERABILITIES.feed))
 
 
 def vulnerability_age(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The days for which each open vulnerability has been on its endpoint."""
-    current = FlatTables(spark, feeds_path).newest_answers(VULNERABILITIES)
+    current = FlatTables(spark, feeds_path).newest_vulnerabilities
     return vulnerabilities.ages(current, AS_OF.date())
 
 
 def patch_rollup(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Each endpoint's open vulnerabilities grouped by their patch, most severe first."""
-    current = FlatTables(spark, feeds_path).newest_answers(VULNERABILITIES)
+    current = FlatTables(spark, feeds_path).newest_vulnerabilities
     return vulnerabilities.patch_rollup(current)
 
 
 def patch_impact(spark: SparkSession, feeds_path: str) -> DataFrame:
     """All patches, ranked by the open exposures that each would close across the fleet."""
     tables = FlatTables(spark, feeds_path)
-    current = tables.newest_answers(VULNERABILITIES)
-    return vulnerabilities.patch_impact(current, tables.exploit_scores)
+    return vulnerabilities.patch_impact(tables.newest_vulnerabilities, tables.exploit_scores)
 
 
 def load_exploit_scores(spark: SparkSession, feeds_path: str) -> DataFrame:

@@ -44,7 +44,7 @@ def ages(vulnerabilities: DataFrame, today: date) -> DataFrame:
     )
 
 
-def changes(pages: DataFrame, settings: Settings) -> DataFrame:
+def changes(pages: DataFrame) -> DataFrame:
     """The CVEs that are new or gone since each endpoint's previous answer.
 
     Every record is sent to the two comparisons that its answer takes part in, so the pages are
@@ -59,8 +59,7 @@ def changes(pages: DataFrame, settings: Settings) -> DataFrame:
         F.lag(this).over(polls).alias("previous"),
         F.lead(this).over(polls).alias("next"),
     )
-    compared_pages = answer_pages(VULNERABILITIES.keys_only(pages), neighbours)
-    sides = VULNERABILITIES.flatten(compared_pages, settings).selectExpr(
+    sides = VULNERABILITIES.record_keys(pages, neighbours).selectExpr(
         "endpoint_hash",
         "cve",
         "stack(2, previous, this, true, this, next, false) AS (earlier, later, in_later)",

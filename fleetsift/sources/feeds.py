@@ -30,8 +30,10 @@ class Feeds:
     def path(self, feed: str) -> str:
         return f"{self.root}/{feed}.parquet"
 
-    def read(self, feed: str) -> DataFrame:
-        return self._visible(self.spark.read.schema(ddl(FEEDS[feed])).parquet(self.path(feed)))
+    def read(self, feed: str, schema: Schema | None = None) -> DataFrame:
+        """The feed's rows, with all fields or with those of a narrower ``schema``."""
+        reader = self.spark.read.schema(ddl(schema or FEEDS[feed]))
+        return self._visible(reader.parquet(self.path(feed)))
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed's files, oldest first. Files must land in ``seq`` order and never change."""

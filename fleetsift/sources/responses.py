@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fleetsift.functions.times import from_epoch_ms
-from fleetsift.schema import ddl
+from fleetsift.schema import Schema, ddl
 from fleetsift.sources.api_fields import RESOURCES, Fields, Within
 from fleetsift.sources.feeds import Feeds, latest_run
 from fleetsift.sources.schemas import FEEDS
@@ -45,14 +45,14 @@ class ResponseFeeds(Feeds):
         reader = self.spark.read.schema(ddl(RESPONSES))
         return self._polled(reader.json(self.path(feed), mode="FAILFAST"))
 
-    def read(self, feed: str) -> DataFrame:
+    def read(self, feed: str, schema: Schema | None = None) -> DataFrame:
         if feed == "score_lines":
             return read_score_files(self.spark, self.path(feed))
         responses = self.responses(feed)
         if "run_at" not in FEEDS[feed]:
             # A feed that doesn't tell its polls apart stands for the newest one.
             responses = latest_run(responses.withColumn("seq", F.col("number")))
-        return feed_rows(responses, feed)
+        return feed_rows(responses, feed, schema)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self._stream_reader(RESPONSES, files_per_batch)
@@ -66,7 +66,7 @@ class ResponseFeeds(Feeds):
         return self._visible(responses.withColumn("run_at", from_epoch_ms(F.col("run_ms"))))
 
 
-def feed_rows(responses: DataFrame, feed: str) -> DataFrame:
+def feed_rows(responses: DataFrame, feed: str, schema: Schema | None = None) -> DataFrame:
     """Turn responses into rows of a feed. A missing field, or one of the wrong type, is null."""
     resource = RESOURCES[feed]
     parsed = responses.withColumn("document", _document())
@@ -86,7 +86,8 @@ def feed_rows(responses: DataFrame, feed: str) -> DataFrame:
             places.append(F.col(resource.request[name]).try_cast(data_type))
         return F.coalesce(*places).alias(name) if places else F.col(name)
 
-    return rows.select(*(column(f.name, f.dataType) for f in StructType.fromDDL(ddl(FEEDS[feed]))))
+    fields = StructType.fromDDL(ddl(schema or FEEDS[feed]))
+    return rows.select(*(column(field.name, field.dataType) for field in fields))
 
 
 def _document() -> Column:

@@ -8,6 +8,40 @@ _ENDPOINT = {"endpoint_id": "bigint", "endpoint_name": "string", "endpoint_hash"
 _AFFECTED = struct_of(publisher_id="bigint", publisher_name="string", name="string")
 _BUCKET_NODE = {"name": "string", "id": "string"}
 
+
+def _vulnerability_pages(**texts: str) -> Schema:
+    return {
+        **DELIVERY,
+        "endpoint_hash": "string",
+        "endpoint_id": "bigint",
+        "endpoint_name": "string",
+        "page_offset": "bigint",
+        "total_count": "bigint",
+        "records": array_of(
+            vulnerability=struct_of(
+                id="bigint",
+                cve="string",
+                severity="string",
+                base_score="double",
+                exploitability="double",
+                **texts,
+            ),
+            product_name="string",
+            os_name="string",
+            raw_entry_name="string",
+            version_name="string",
+            sub_version="string",
+            patch=struct_of(id="bigint", name="string", release_date="bigint"),
+            created_ms="bigint",
+            updated_ms="bigint",
+        ),
+    }
+
+
+# Spark can't prune the fields of a list that is exploded, so to leave the long summaries unread
+# the pages must be read without them.
+BRIEF_VULNERABILITY_PAGES = _vulnerability_pages()
+
 FEEDS: dict[str, Schema] = {
     "agent_endpoints": {
         **DELIVERY,
@@ -59,32 +93,7 @@ FEEDS: dict[str, Schema] = {
             exploitability_notes="array<string>",
         ),
     },
-    "vulnerability_pages": {
-        **DELIVERY,
-        "endpoint_hash": "string",
-        "endpoint_id": "bigint",
-        "endpoint_name": "string",
-        "page_offset": "bigint",
-        "total_count": "bigint",
-        "records": array_of(
-            vulnerability=struct_of(
-                id="bigint",
-                cve="string",
-                severity="string",
-                base_score="double",
-                exploitability="double",
-                summary="string",
-            ),
-            product_name="string",
-            os_name="string",
-            raw_entry_name="string",
-            version_name="string",
-            sub_version="string",
-            patch=struct_of(id="bigint", name="string", release_date="bigint"),
-            created_ms="bigint",
-            updated_ms="bigint",
-        ),
-    },
+    "vulnerability_pages": _vulnerability_pages(summary="string"),
     "patch_pages": {
         **DELIVERY,
         "endpoint_hash": "string",
