@@ -1,4 +1,4 @@
-"""Searches in lists that may be null, be empty or hold nulls."""
+"""Working with lists that may be null, be empty or hold nulls."""
 
 from collections.abc import Callable
 
@@ -17,3 +17,11 @@ def last_match(array: Column | str, matches: Callable[[Column], Column]) -> Colu
 def concatenated(arrays: Column) -> Column:
     """The elements of a list of lists, in order; ``flatten`` alone is null if any list is."""
     return F.flatten(F.array_compact(arrays))
+
+
+def evaluated_once(**columns: Column) -> Column:
+    """Costly columns to select, as a one-row generator.
+
+    Spark repeats a plainly selected expression in every later filter that uses it.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

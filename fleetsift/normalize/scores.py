@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsift.functions.arrays import evaluated_once
 from fleetsift.functions.text import strip
 from fleetsift.normalize.rejects import as_rejects
 from fleetsift.operators.dedupe import first_delivery
@@ -26,8 +27,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     """The lines with their date, their three fields and whether those make a score."""
     line = F.col("line_text")
     fields = F.when(line.rlike(_SCORE_LINE), F.split(line, ","))
-    # A one-row generator keeps Spark from repeating the parsing in each later filter.
-    once = F.inline(F.array(F.struct(_score_date().alias("score_date"), fields.alias("fields"))))
+    once = evaluated_once(score_date=_score_date(), fields=fields)
     cve, epss, percentile = (F.col("fields")[index] for index in range(3))
     numbers = {"epss": epss.cast("double"), "percentile": percentile.cast("double")}
     is_score = F.isnotnull("fields") & (F.greatest(*numbers.values()) <= 1)

@@ -19,6 +19,10 @@ class Within:
 
 
 Fields = Mapping[str, str | Within]
+Place = str | Within | Fields
+
+# The step of a path that goes to the first element of a list.
+FIRST = "0"
 
 
 @dataclass(frozen=True)
@@ -148,7 +152,7 @@ _APPLICATIONS = {
 
 _VULNERABILITY_PAGES = {
     **_endpoint(
-        "serverResponseObject[0].organizationEndpointVulnerabilitiesEndpoint",
+        "serverResponseObject.0.organizationEndpointVulnerabilitiesEndpoint",
         "endpoint_id",
         "endpoint_name",
     ),

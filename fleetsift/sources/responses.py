@@ -10,13 +10,17 @@ describes one request and holds its response, unparsed:
 ``body``         the response text, whatever it was
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from fleetsift.functions.arrays import evaluated_once, first_element
+from fleetsift.functions.json import parse_object
 from fleetsift.functions.times import from_epoch_ms
-from fleetsift.schema import Schema, ddl
-from fleetsift.sources.api_fields import RESOURCES, Fields, Within
+from fleetsift.schema import Schema, ddl, struct_of
+from fleetsift.sources.api_fields import FIRST, RESOURCES, Place, Resource, Within
 from fleetsift.sources.feeds import Feeds, latest_run
 from fleetsift.sources.schemas import FEEDS
 from fleetsift.sources.score_files import read_score_files
@@ -33,6 +37,10 @@ RESPONSES = {
 # Arrival numbers reserved for each response; the APIs' pages hold a few thousand records at most.
 SEQ_PER_RESPONSE = 1_000_000
 
+# The outline of a JSON value: an object's fields, a list's one element, or a leaf. Leaves are
+# parsed as text and converted afterwards.
+Shape = dict[str, "Shape"] | list["Shape"] | str
+
 
 class ResponseFeeds(Feeds):
     """Feeds parsed from saved responses on every read. ``score_lines`` holds gzip score files."""
@@ -60,7 +68,7 @@ class ResponseFeeds(Feeds):
 
     def broken_responses(self, feed: str) -> DataFrame:
         """The responses that hold no list of records: errors, cut-off text and the like."""
-        return self.responses(feed).where(_list(_document(), RESOURCES[feed].records).isNull())
+        return self.responses(feed).where(_record_texts(RESOURCES[feed]).isNull())
 
     def _polled(self, responses: DataFrame) -> DataFrame:
         return self._visible(responses.withColumn("run_at", from_epoch_ms(F.col("run_ms"))))
@@ -68,15 +76,21 @@ class ResponseFeeds(Feeds):
 
 def feed_rows(responses: DataFrame, feed: str, schema: Schema | None = None) -> DataFrame:
     """Turn responses into rows of a feed. A missing field, or one of the wrong type, is null."""
-    resource = RESOURCES[feed]
-    parsed = responses.withColumn("document", _document())
-    records = _list(F.col("document"), resource.records)
-    if resource.keeps_pages:
-        page = F.when(records.isNotNull(), F.col("document"))
-        rows = parsed.withColumns({"seq": F.col("number"), "source": page})
+    resource, columns = RESOURCES[feed], StructType.fromDDL(ddl(schema or FEEDS[feed]))
+    shape = _shape(resource.fields, columns)
+    if not resource.keeps_pages:
+        # Records are parsed one by one, so that a malformed one doesn't spoil its page.
+        records = responses.select("*", F.posexplode(_record_texts(resource)).alias("at", "text"))
+        seq = F.col("number") * SEQ_PER_RESPONSE + F.col("at")
+        parsed = F.from_json("text", _json_type(shape))
+        rows = records.select("*", evaluated_once(source=parsed)).withColumn("seq", seq)
+    elif shape:
+        parsed = parse_object(F.col("body"), {name: _json_type(s) for name, s in shape.items()})
+        page = F.when(F.col("parsed")[resource.records].isNotNull(), F.col("parsed"))
+        pages = responses.select("*", evaluated_once(parsed=parsed))
+        rows = pages.withColumns({"seq": F.col("number"), "source": page})
     else:
-        rows = parsed.select("*", F.posexplode(records).alias("place", "source"))
-        rows = rows.withColumn("seq", F.col("number") * SEQ_PER_RESPONSE + F.col("place"))
+        rows = responses.withColumn("seq", F.col("number"))
 
     def column(name: str, data_type: DataType) -> Column:
         places = []
@@ -86,36 +100,61 @@ def feed_rows(responses: DataFrame, feed: str, schema: Schema | None = None) ->
             places.append(F.col(resource.request[name]).try_cast(data_type))
         return F.coalesce(*places).alias(name) if places else F.col(name)
 
-    fields = StructType.fromDDL(ddl(schema or FEEDS[feed]))
-    return rows.select(*(column(field.name, field.dataType) for field in fields))
+    return rows.select(*(column(field.name, field.dataType) for field in columns))
+
+
+def _record_texts(resource: Resource) -> Column:
+    return parse_object(F.col("body"), {resource.records: "array<string>"})[resource.records]
+
+
+def _shape(place: Place, data_type: DataType) -> Shape:
+    """What must be parsed to find the value at ``place``."""
+    is_list = isinstance(data_type, ArrayType)
+    if isinstance(place, str):
+        path, shape = place, ["string"] if is_list else "string"
+    elif isinstance(place, Within):
+        inner = _shape(place.content, data_type.elementType if is_list else data_type)
+        path, shape = place.path, [inner] if is_list else inner
+    else:
+        parts = (_shape(place[f.name], f.dataType) for f in data_type if f.name in place)
+        return reduce(_merged, parts, {})
+    for step in reversed(_steps(path)):
+        shape = [shape] if step == FIRST else {step: shape}
+    return shape
 
 
-def _document() -> Column:
-    return F.try_parse_json("body")
+def _merged(left: Shape, right: Shape) -> Shape:
+    if isinstance(left, list):
+        return [_merged(left[0], right[0])]
+    shared = {name: _merged(left[name], right[name]) for name in left if name in right}
+    return left | right | shared
 
 
-def _list(source: Column, path: str) -> Column:
-    return F.try_variant_get(source, f"$.{path}", "array<variant>")
+def _json_type(shape: Shape) -> str:
+    if isinstance(shape, dict):
+        return struct_of(**{name: _json_type(inner) for name, inner in shape.items()})
+    return f"array<{_json_type(shape[0])}>" if isinstance(shape, list) else shape
 
 
-def _extract(
-    source: Column, place: str | Within | Fields, data_type: DataType, prefix: str = ""
-) -> Column:
-    """The value that ``place`` describes below the path ``prefix``, as the feed's type."""
+def _extract(source: Column, place: Place, data_type: DataType) -> Column:
+    """The value at ``place`` in parsed JSON, as the feed's type."""
     if isinstance(place, str):
-        return F.try_variant_get(source, f"$.{prefix}{place}", data_type.simpleString())
+        return _descend(source, place).try_cast(data_type)
     if not isinstance(place, Within):
-        parts = {f.name: _extract(source, place[f.name], f.dataType, prefix) for f in data_type}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
-    if not place.path:
-        return _extract(source, place.content, data_type, prefix)
-    path = prefix + place.path
+        parts = (_extract(source, place[f.name], f.dataType).alias(f.name) for f in data_type)
+        return F.struct(*parts)
+    inner = _descend(source, place.path)
     if isinstance(data_type, ArrayType):
-        element_type = data_type.elementType
-        return F.transform(_list(source, path), lambda e: _extract(e, place.content, element_type))
-    value = _extract(source, place.content, data_type, f"{path}.")
-    if isinstance(data_type, StructType):
-        # An object without fields is still an object, and some rules tell that from none.
-        is_object = F.try_variant_get(source, f"$.{path}", "struct<>").isNotNull()
-        return F.when(is_object, value)
-    return value
+        return F.transform(inner, lambda item: _extract(item, place.content, data_type.elementType))
+    # An object without fields is still an object, and some rules tell that from none.
+    return F.when(inner.isNotNull(), _extract(inner, place.content, data_type))
+
+
+def _descend(source: Column, path: str) -> Column:
+    for step in _steps(path):
+        source = first_element(source) if step == FIRST else source[step]
+    return source
+
+
+def _steps(path: str) -> list[str]:
+    return path.split(".") if path else []
