@@ -37,7 +37,8 @@ def answer_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame
     """
     wanted = answers(pages).select(*ANSWER) if wanted is None else wanted
     last_fetches = _good(pages).groupBy(*ANSWER, "page_offset").agg(F.max("seq").alias("seq"))
-    return pages.join(lookup(last_fetches, wanted, ANSWER).drop(*ANSWER, "page_offset"), "seq")
+    chosen = lookup(last_fetches, wanted, ANSWER).drop(*ANSWER, "page_offset")
+    return pages.join(chosen, "seq", "left_semi" if chosen.columns == ["seq"] else "inner")
 
 
 @dataclass(frozen=True)

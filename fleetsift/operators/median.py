@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.operators.joins import lookup
+from fleetsift.storage.folders import materialize
 
 # Ranges are about 0.4% wide, so 6,000 of them reach from a millisecond to half a year.
 RANGES_PER_E_FOLD = 256
@@ -47,6 +48,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         .where(_covers("_lower") | _covers("_upper"))
         .drop("_count")
     )
+    # Written out so that Spark knows how small it is, and doesn't broadcast the values instead.
+    middle_ranges = materialize(middle_ranges, "middle-ranges")
     in_range = Window.partitionBy("_group", "_range").orderBy(value)
     ranked = (
         lookup(values, middle_ranges, ["_group", "_range"])

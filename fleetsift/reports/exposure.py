@@ -136,17 +136,16 @@ def group_kpis(mitigation_hours: DataFrame, memberships: DataFrame) -> DataFrame
     groups = memberships.select("endpoint_id", "group_name").dropna().distinct()
     joined = materialize(lookup(_monthly(mitigation_hours), groups, ["endpoint_id"]), "mitigations")
     levels = "stack(3, false, month, severity, false, month, NULL, true, NULL, NULL)"
-    rows = (
-        joined.selectExpr(
-            "group_name", f"{levels} AS (is_total, month, severity)", "endpoint_id", "hours"
-        )
-        .where(F.col("is_total") | F.isnotnull("month"))
-        .withColumn("cell", F.struct("group_name", "month", "severity"))
-    )
-    totals = rows.groupBy("cell").agg(
+    cell = ["group_name", "month", "severity"]
+    rows = joined.selectExpr(
+        "group_name", f"{levels} AS (is_total, month, severity)", "endpoint_id", "hours"
+    ).where(F.col("is_total") | F.isnotnull("month"))
+    totals = rows.groupBy(*cell).agg(
         F.count("*").alias("mitigations"),
         F.count_distinct("endpoint_id").alias("endpoints"),
         F.avg("hours").alias("mean_hours"),
     )
-    cells = totals.join(exact_median(rows, ["cell"], "hours", "median_hours"), "cell")
-    return cells.select("cell.*", *cells.columns[1:])
+    # Unlike their columns, structs are equal when they hold the same nulls.
+    key = F.struct(*cell).alias("cell")
+    medians = exact_median(rows, cell, "hours", "median_hours").select(key, "median_hours")
+    return totals.select(key, "*").join(medians, "cell").drop("cell")
