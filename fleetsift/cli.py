@@ -15,9 +15,8 @@ from fleetsift.settings import Settings
 from fleetsift.sources.csv_reports import write_report
 from fleetsift.sources.feeds import Feeds
 from fleetsift.sources.responses import ResponseFeeds
-from fleetsift.streaming.incidents import ImpersonationBursts, IncidentWindows, OpenFindings
 from fleetsift.streaming.ingest import IncidentIngest, TaskIngest
-from fleetsift.streaming.tasks import PatchConfirmations, TaskProgress
+from fleetsift.streaming.live import LIVE_TABLES
 
 SOURCES = {"parquet": Feeds, "responses": ResponseFeeds}
 LOGS = {kind.name: kind for kind in EVENT_KINDS}
@@ -27,18 +26,7 @@ EXPORTS = {
     "vulnerabilities": exports.export_vulnerabilities,
     "mitigation_time": exports.export_mitigation_time,
 }
-STREAMS = {
-    job.name: job
-    for job in (
-        IncidentIngest,
-        TaskIngest,
-        TaskProgress,
-        OpenFindings,
-        IncidentWindows,
-        ImpersonationBursts,
-        PatchConfirmations,
-    )
-}
+STREAMS = {job.name: job for job in (IncidentIngest, TaskIngest, *LIVE_TABLES)}
 
 # Jobs that take no options.
 PLAIN_JOBS = {

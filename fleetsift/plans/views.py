@@ -13,13 +13,19 @@ from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.reports import incidents, integrity, inventory, reconciliation
 from fleetsift.storage import catalog
+from fleetsift.storage.tables import DatedTable, Snapshot
+from fleetsift.streaming.live import LIVE_TABLES
 
 Views = Mapping[str, DataFrame]
 
 
+def _tables(context: JobContext) -> dict[str, Snapshot | DatedTable]:
+    return context.warehouse.published() | {job.name: job(context).table for job in LIVE_TABLES}
+
+
 def table_views(context: JobContext) -> Views:
     """The stored tables themselves, for SQL of one's own."""
-    return {name: table.read() for name, table in context.warehouse.published().items()}
+    return {name: table.read() for name, table in _tables(context).items()}
 
 
 def report_views(context: JobContext) -> Views:
@@ -80,5 +86,5 @@ def publish(context: JobContext, *groups: Callable[[JobContext], Views]) -> View
 def publish_tables(context: JobContext, database: str) -> None:
     """Show the tables as they are now in a metastore database, which outlives the session."""
     context.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, table in context.warehouse.published().items():
+    for name, table in _tables(context).items():
         catalog.register(table, f"{database}.{name}")

@@ -47,9 +47,10 @@ class Landing:
         landed_at = next(self._clock)
         file = Path(self.path, f"{feed}.parquet", f"{landed_at}.parquet")
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(numbered, arrow_schema(feed)), file)
-        os.utime(file, (landed_at, landed_at))
-        return file
+        hidden = file.with_name("_landing")
+        pq.write_table(pa.Table.from_pylist(numbered, arrow_schema(feed)), hidden)
+        os.utime(hidden, (landed_at, landed_at))
+        return hidden.rename(file)
 
 
 def endpoint(number: int, **fields) -> dict:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from fleetsift.plans import views
 from fleetsift.plans.inventory import sync_endpoints
 from fleetsift.queries.definitions import sql_of
 from fleetsift.sources.feeds import Feeds
@@ -91,6 +92,18 @@ def test_a_confirmation_may_arrive_long_after_its_success(context, landing):
     assert values(PatchConfirmations(context).catch_up(), "delay_hours") == [72.0]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, context, landing):
+    query = TaskProgress(context).start(every="100 milliseconds")
+    try:
+        for day, status in ((2, "Succeeded"), (1, "Waiting")):
+            landing.land("task_events", task(january(1), january(day), status))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    views.publish(context, views.table_views)
+    assert rows(spark.table("task_progress"), "action_status", "versions") == [("Succeeded", 2)]
+
+
 def test_a_stream_over_a_missing_feed_fails(spark, context, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         TaskProgress(replace(context, feeds=Feeds(spark, str(tmp_path / "typo")))).catch_up()
