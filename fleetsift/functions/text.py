@@ -19,6 +19,7 @@ FALLBACK_PUBLISHER = {",": ""}
 
 
 def scrub(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Apply one of the replacement tables above to the whole text."""
     for old, new in replacements.items():
         text = F.replace(text, F.lit(old), F.lit(new))
     return text

@@ -47,6 +47,7 @@ def recent_assets(feed: DataFrame) -> DataFrame:
 
 
 def rejected_assets(feed: DataFrame) -> DataFrame:
+    """The rows without an id or a readable ``last_seen``. Stale ones are merely left out."""
     unreadable = F.when(parse_instant(F.col("last_seen")).isNull(), "unreadable last_seen")
     reason = F.coalesce(first_missing(["asset_uuid"]), unreadable)
     return as_rejects(feed.where(reason.isNotNull()), reason)
@@ -82,6 +83,7 @@ def without_asset(findings: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def rejected_findings(feed: DataFrame, assets: DataFrame) -> DataFrame:
+    """The rows without a plugin, or whose asset wasn't stored by the time of their poll."""
     reason = F.coalesce(first_missing(["plugin_id"]), F.when(~_has_asset(), "unknown asset"))
     rejected = _with_asset_age(feed, assets).where(reason.isNotNull())
     return as_rejects(rejected, reason, F.to_json(F.struct(*feed.columns)))

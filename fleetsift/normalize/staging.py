@@ -38,6 +38,8 @@ STAGING_SCHEMAS = {
 
 
 class Staging(NamedTuple):
+    """The four staged tables, either as stored or as plans over the feeds."""
+
     scanner_assets: DataFrame
     scanner_findings: DataFrame
     agent_endpoints: DataFrame
@@ -92,6 +94,7 @@ def _scanner_findings(poll: DataFrame) -> DataFrame:
 
 
 def stage_agent_endpoints(feed: DataFrame) -> DataFrame:
+    """The endpoints of the newest host list."""
     return first_delivery(latest_run(feed), "endpoint_id").select(
         F.col("endpoint_id").cast("string").alias("asset_id"),
         F.col("endpoint_name").alias("hostname"),
@@ -102,6 +105,7 @@ def stage_agent_endpoints(feed: DataFrame) -> DataFrame:
 
 
 def stage_agent_incidents(feed: DataFrame) -> DataFrame:
+    """The first delivery of every detection and mitigation, from all polls."""
     return first_delivery(INCIDENTS.valid(feed), INCIDENTS.key).select(
         F.col("created_nano").cast("string").alias("incident_id"),
         F.col("endpoint_id").cast("string").alias("asset_id"),

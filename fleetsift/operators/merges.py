@@ -1,6 +1,7 @@
 """Table maintenance as pure functions from the stored rows and a batch to the next rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from fleetsift.operators.joins import lookup
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
 def new_keys(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_size: int
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.functions.times import epoch_nanos, from_epoch_nanos, parse_day
 from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS, EventKind
+from fleetsift.operators.merges import stacked
 from fleetsift.reports import integrity
 from fleetsift.sources.feeds import in_time_range, polls_after
 from fleetsift.storage.positions import Position
@@ -89,7 +90,7 @@ def rebuild_cursors(context: JobContext) -> None:
     warehouse, as_of = context.warehouse, context.settings.as_of
     logs = [integrity.log_position(kind, warehouse.events(kind), as_of) for kind in EVENT_KINDS]
     endpoints = integrity.endpoint_position(warehouse.endpoints.read())
-    warehouse.feed_positions.overwrite(integrity.stacked([*logs, endpoints]))
+    warehouse.feed_positions.overwrite(stacked([*logs, endpoints]))
     run_together(context.spark, *(partial(_restore_cursor, context, kind) for kind in EVENT_KINDS))
 
 

@@ -13,9 +13,9 @@ from fleetsift.functions.times import time_literal
 from fleetsift.normalize import staging
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.staging import Staging
+from fleetsift.operators.merges import stacked
 from fleetsift.plans import views
 from fleetsift.reports import reconciliation
-from fleetsift.reports.integrity import stacked
 
 # How many missed dates of the history are computed in one Spark job.
 DATES_PER_JOB = 8

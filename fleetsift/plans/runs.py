@@ -104,6 +104,7 @@ def scheduled_refresh(context: JobContext, reports: Sequence[str] = REFRESHED) -
 
 
 def raise_failures(failures: Failures) -> None:
+    """Turn a run's failed reports, if there are any, into one error."""
     if failures:
         raise ExceptionGroup(f"failed reports: {', '.join(failures)}", list(failures.values()))
 

@@ -13,6 +13,7 @@ from fleetsift.normalize import scanner
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.rejects import as_rejects
 from fleetsift.operators.joins import lookup
+from fleetsift.operators.merges import stacked
 from fleetsift.plans import views
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.reports import integrity
@@ -68,7 +69,7 @@ def scanner_sync(context: JobContext) -> DataFrame:
         "unified_agent": unified.where(F.col("source") == AGENT),
         "unified_scanner": unified.where(F.col("source") == SCANNER),
     }
-    return integrity.stacked(
+    return stacked(
         rows.agg(F.lit(name).alias("measure"), F.count("*").alias("row_count"))
         for name, rows in measured.items()
     )

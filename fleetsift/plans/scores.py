@@ -1,7 +1,10 @@
 """Loading the history of exploit scores."""
 
+from pyspark.sql import functions as F
+
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
+from fleetsift.functions.times import time_literal
 from fleetsift.normalize import scores
 from fleetsift.schema import small_frame
 from fleetsift.sources.score_files import read_score_files
@@ -21,6 +24,10 @@ def load_exploit_scores(context: JobContext, files_path: str | None = None) -> N
         for row in scores.latest_downloads(lines).collect()
         if row.score_date not in loaded or row > loaded[row.score_date]
     }
+    if loaded:
+        newest_loaded = max(row.fetched_at for row in loaded.values())
+        since = min([newest_loaded, *(row.fetched_at for row in due.values())])
+        lines = lines.where(F.col("fetched_at") >= time_literal(since))
 
     def replace_due_dates() -> None:
         if due:

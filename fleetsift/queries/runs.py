@@ -9,6 +9,7 @@ from fleetsift.concurrency import run_together
 from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS, TASKS
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
+from fleetsift.operators.merges import stacked
 from fleetsift.plans import inventory, logs, runs, scanner, views
 from fleetsift.queries.support import AS_OF, scratch_context
 from fleetsift.queries.tasks import LAST_REFRESH
@@ -42,7 +43,7 @@ def incremental_sync(spark: SparkSession, feeds_path: str) -> DataFrame:
     context = scratch_context(spark, feeds_path)
     for run in (context.at(LAST_LOG_SYNC), context):
         runs.raise_failures(runs.incremental_sync(run))
-    return integrity.stacked(
+    return stacked(
         integrity.arrivals(kind, context.warehouse.event_log(kind).read(), LAST_LOG_SYNC)
         for kind in (INCIDENTS, TASKS)
     )
@@ -88,7 +89,7 @@ def feed_counts(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The rows that the feeds hold for each event log, to check a load against."""
     feeds = Feeds(spark, feeds_path)
     counts = (integrity.feed_count(kind, feeds.read(kind.feed)) for kind in EVENT_KINDS)
-    return integrity.stacked(counts)
+    return stacked(counts)
 
 
 def rebuild_cursors(spark: SparkSession, feeds_path: str) -> DataFrame:

@@ -25,6 +25,7 @@ SETTINGS = Settings(as_of=AS_OF)
 
 
 def scratch_context(spark: SparkSession, feeds_path: str) -> JobContext:
+    """A context whose warehouse is new and empty, and lasts until Spark exits."""
     return JobContext.open(spark, feeds_path, scratch_folder(spark, "warehouse"), SETTINGS)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fleetsift.normalize.answers import PagedKind, answers
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
+from fleetsift.operators.merges import stacked
 from fleetsift.plans import runs, scores
 from fleetsift.plans.answers import sync_changed
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.queries.support import AS_OF, SETTINGS, FlatTables, scratch_context
 from fleetsift.reports import drift, vulnerabilities
-from fleetsift.reports.integrity import stacked
 from fleetsift.sources.feeds import Feeds
 
 _PAGED_FEEDS = {"vulnerabilities": VULNERABILITIES, "patches": PATCHES}

@@ -39,6 +39,7 @@ def mitigations(incidents: DataFrame) -> DataFrame:
 
 
 def enriched(incidents: DataFrame) -> DataFrame:
+    """The incidents with the band of their score, which may differ from the feed's severity."""
     return incidents.withColumn("severity_band", severity_band(F.col("base_score")))
 
 

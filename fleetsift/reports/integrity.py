@@ -1,8 +1,7 @@
 """Checks on the loads themselves: what is stored, what came late and what points nowhere."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from fleetsift.functions.times import (
 from fleetsift.normalize.events import DETECTED, MITIGATED, EventKind
 from fleetsift.normalize.rejects import has_all
 from fleetsift.normalize.scanner import without_asset
+from fleetsift.operators.merges import stacked
 
 # Where the position of an empty log stands.
 BEGINNING = datetime(2022, 1, 1)
@@ -40,10 +40,6 @@ FEED_POSITIONS = {
 }
 
 
-def stacked(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
 def unknown_hosts(
     findings: DataFrame, assets: DataFrame, incidents: DataFrame, endpoints: DataFrame
 ) -> DataFrame:
@@ -114,6 +110,7 @@ def log_position(kind: EventKind, log: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def endpoint_position(endpoints: DataFrame) -> DataFrame:
+    """The inventory's size and its range of ids, above which a stopped fetch resumes."""
     lowest, highest = F.min("endpoint_id"), or_else(F.max("endpoint_id"), 0)
     return endpoints.agg(F.lit("endpoints"), F.count("*"), lowest, highest).toDF(*FEED_POSITIONS)
 

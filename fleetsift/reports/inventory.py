@@ -36,6 +36,7 @@ def unified_assets(endpoints: DataFrame, assets: DataFrame, settings: Settings)
 
 
 def assets_per_source(unified: DataFrame) -> DataFrame:
+    """The number of host records of each feed."""
     return unified.groupBy("source").agg(F.count("*").alias("asset_count")).orderBy("source")
 
 

@@ -105,11 +105,13 @@ def mitigation_snapshot(counted: DataFrame, day: date, settings: Settings) -> Da
 
 
 def mitigation_evolution(history: DataFrame) -> DataFrame:
+    """Each group's resolved percentage, in date order."""
     columns = ("snapshot_date", "group_name")
     return history.select(*columns, "mitigation_percentage").orderBy(*columns)
 
 
 def security_gap(findings: DataFrame) -> DataFrame:
+    """Every finding with the feeds that saw it. Nothing is filtered, not even resolved ones."""
     return findings.select(*_PAIR, "severity", "source_detection")
 
 

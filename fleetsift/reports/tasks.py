@@ -27,6 +27,7 @@ def created_after(cutoff: datetime) -> Column:
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
+    """The state of each task, which is its newest version."""
     return first_per_key(versions, ["created_nano"], F.desc("updated_nano"))
 
 

@@ -97,6 +97,7 @@ def patch_rollup(vulnerabilities: DataFrame) -> DataFrame:
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
+    """Each CVE's score on the last date that has one for it."""
     return scores.groupBy("cve").agg(
         F.max_by("epss", "score_date").alias("epss"), F.max("score_date").alias("score_date")
     )

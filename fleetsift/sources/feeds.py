@@ -77,6 +77,7 @@ def _polls(feed: DataFrame, since: datetime, first_seq: int, end: Position) -> P
 
 
 def newest_poll(feed: DataFrame) -> Polls | None:
+    """The poll with the greatest ``run_at``, or none if the feed is empty."""
     poll = _poll_index(feed).orderBy(F.desc("run_at")).first()
     return _polls(feed, poll.run_at, poll.first, Position(poll.run_at, poll.last)) if poll else None
 

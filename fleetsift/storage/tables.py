@@ -30,6 +30,8 @@ _VERSION_FOLDER = re.compile(r"v\d{8}")
 
 @dataclass(frozen=True)
 class Table:
+    """A folder of files that are always read with the declared schema."""
+
     spark: SparkSession
     path: str
     schema: Schema

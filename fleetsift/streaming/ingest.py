@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.normalize.events import EVENT_KINDS, TASKS, EventKind
+from fleetsift.operators.merges import stacked
 from fleetsift.plans.logs import store_events
-from fleetsift.reports.integrity import stacked
 from fleetsift.streaming.job import StreamJob
 
 
@@ -45,11 +45,15 @@ class FeedIngest(StreamJob):
 
 
 class IncidentIngest(FeedIngest):
+    """Fills the logs of incidents, inventory changes and impersonation attempts."""
+
     name = "incident_ingest"
     feed = "incident_events"
 
 
 class TaskIngest(FeedIngest):
+    """Fills the log of task versions."""
+
     name = "task_ingest"
     feed = "task_events"
 

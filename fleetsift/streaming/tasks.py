@@ -76,6 +76,7 @@ class TaskProgress(StreamJob):
 
 
 def patch_successes(versions: DataFrame) -> DataFrame:
+    """The task versions that report a named patch as installed for a named product."""
     is_patch = (F.col("patch_name") != "") & (F.col("product") != "")
     return versions.where(has_status(SUCCEEDED) & is_patch)
 

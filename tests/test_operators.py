@@ -128,6 +128,7 @@ def test_numbering_spreads_a_hot_key(one_hot_key, spark_settings):
     spark_settings(AS_ON_A_CLUSTER)
     result = numbered(one_hot_key, ["key"], [F.col("seq")], "position")
     assert largest_task_share(result.where(F.col("position") > 0)) < 0.4
+    assert "from_json" not in final_plan(result), "the cut points must not be parsed for each row"
 
 
 def test_exact_median_matches_brute_force(spark):
