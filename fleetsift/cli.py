@@ -104,6 +104,12 @@ def _sql(context: JobContext, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _list_superseded(context: JobContext, _: Namespace) -> None:
+    """Print the folders of old table versions, for a retention job to remove."""
+    for folder in context.warehouse.superseded():
+        print(folder)
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -151,6 +157,7 @@ def _parser() -> ArgumentParser:
     options = job("sql", _sql)
     options.add_argument("statement")
     options.add_argument("--csv", help="a new folder for the result")
+    job("list-superseded", _list_superseded)
     for name, plain in PLAIN_JOBS.items():
         options = jobs.add_parser(name, help=plain.__doc__.splitlines()[0])
         options.set_defaults(run=lambda context, _, plain=plain: plain(context))

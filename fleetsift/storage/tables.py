@@ -63,6 +63,12 @@ class Snapshot(Table):
                 return f"{self.path}/{version}"
         return None
 
+    def superseded(self) -> list[str]:
+        """The folders before the current one. Later ones may belong to a write in progress."""
+        current = self.location() or ""
+        versions = (f"{self.path}/{version}" for version in self._versions())
+        return [folder for folder in versions if folder < current]
+
     def position(self) -> Position | None:
         """How far the feed had been read for the current rows."""
         location = self.location()

@@ -13,6 +13,7 @@ from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.reports import incidents, integrity, reconciliation, tasks, vulnerabilities
 from fleetsift.schema import Schema
 from fleetsift.sources.schemas import DELIVERY
+from fleetsift.storage.folders import child_names
 from fleetsift.storage.positions import Cursor
 from fleetsift.storage.tables import CsvReport, DatedTable, Log, Snapshot
 
@@ -22,8 +23,9 @@ FAILURES = {"run_at": "timestamp_ntz", "report": "string", "error": "string"}
 class Warehouse:
     """The tables under one root folder.
 
-    ``clean`` holds the flattened feeds, ``staging`` and ``mart`` the reconciliation, ``exports``
-    the CSV reports, ``quarantine`` the rejected input and ``state`` what jobs resume from.
+    ``clean`` holds the flattened feeds, ``staging`` and ``mart`` the reconciliation, ``live`` the
+    streams' tables, ``exports`` the CSV reports, ``quarantine`` the rejected input and ``state``
+    what jobs resume from.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -107,6 +109,13 @@ class Warehouse:
             **{kind.name: self.answered(kind) for kind in (VULNERABILITIES, PATCHES)},
         }
 
+    def superseded(self) -> list[str]:
+        """The folders of all old table versions, which may be removed once nothing reads them."""
+        layers = ["clean", "staging", "mart", "live", "exports", "quarantine", "state"]
+        layers += self._contents("state/streams")
+        tables = (self.snapshot(name, {}) for layer in layers for name in self._contents(layer))
+        return [folder for table in tables for folder in table.superseded()]
+
     def event_log(self, kind: EventKind) -> Log:
         """An event log. Its rows also carry the poll and arrival number of their delivery."""
         return self.log(f"clean/{kind.name}", {**kind.schema, **DELIVERY}, kind.key)
@@ -136,5 +145,8 @@ class Warehouse:
     def log(self, name: str, schema: Schema, *keys: str) -> Log:
         return Log(self.spark, f"{self.root}/{name}", schema, keys=keys)
 
+    def _contents(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in child_names(self.spark, f"{self.root}/{folder}")]
+
     def _csv(self, name: str, schema: Schema) -> CsvReport:
         return CsvReport(self.spark, f"{self.root}/exports/{name}", schema)

@@ -1,6 +1,7 @@
 """The scheduled runs, and that loading poll by poll equals loading everything at once."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -93,6 +94,15 @@ def test_the_command_line_runs_jobs_and_queries_their_views(spark, context, land
     assert rows(written) == [("2024-02-01", "NORTH")]
 
 
+def test_only_versions_before_the_current_one_are_listed_as_superseded(context, landing, capsys):
+    table = context.warehouse.apps
+    for _ in range(2):
+        table.overwrite(table.read())
+    Path(table.path, "v00000003").mkdir()
+    cli.main(["--feeds", landing.path, "--warehouse", context.warehouse.root, "list-superseded"])
+    assert capsys.readouterr().out.splitlines() == [f"{table.path}/v00000001"]
+
+
 @pytest.mark.parametrize(
     "command",
     [
