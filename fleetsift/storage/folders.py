@@ -1,12 +1,16 @@
 """Folders on whichever file system the session can reach: local, HDFS or an object store."""
 
 import tempfile
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Store = Callable[[DataFrame], DataFrame]
 
 
 def _locate(spark: SparkSession, path: str):
@@ -60,8 +64,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetsift-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -79,7 +82,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives the optimiser
     the table's real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed when the block ends.
+
+    Inside the block Spark also drops each step's shuffle files once the step is written, so a job
+    of many steps needs the disk of its largest step and not of their sum.
+    """
+    folder = scratch_folder(spark, purpose)
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
