@@ -53,7 +53,7 @@ def tied_positions(regions: DataFrame, length: int, store: Store) -> DataFrame:
     """Runs ``region, position, count`` of the positions whose next ``length`` bytes recur.
 
     ``regions`` holds stretches of bytes, ``content``, whose first byte has the position ``region``.
-    Their positions must not overlap. No match crosses the end of a region.
+    Their positions must neither overlap nor adjoin. No match crosses the end of a region.
     """
     ranked = min(SEED_BYTES, max(length // 4, 1))
     ranks = store(_rerank(_seed_pieces(regions, ranked), partial(_prefix_labels, ranked)))

@@ -171,17 +171,16 @@ def _cut_regions(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         heads, lengths = runs(row, first - before[:-1])
         row, first = row[heads], first[heads]
         sizes = before[heads + lengths] - before[heads] + min_bytes - 1
-        placed = bounds_of(sizes)
-        content = binary_array(data[ranges(bounds[row] + first, sizes)], placed)
+        content = binary_array(data[ranges(bounds[row] + first, sizes)], bounds_of(sizes))
         yield pa.record_batch(
             {
-                "region": next_position + placed[:-1],
+                "region": next_position + bounds_of(sizes + 1)[:-1],
                 "digest": batch["digest"].take(row),
                 "offset": batch["base"].to_numpy()[row] + first,
                 "content": content.cast(pa.binary()),
             }
         )
-        next_position += placed[-1]
+        next_position += (sizes + 1).sum()
 
 
 def _kept_pieces(whole_characters: bool = False) -> Column:
