@@ -87,15 +87,16 @@ class SlotModel:
         ``sightings`` counts the updates of each row. A row's steps shrink with the root of that
         count, as in AdaGrad, so frequent and rare features both learn at a fitting pace.
         """
-        columns = np.arange(CHOICES)
+        # Scattering is the slow step, and as complex numbers the weights take half as many.
+        weight_pairs, columns = self.weights.view(np.complex64).reshape(-1), np.arange(CHOICES // 2)
         for _, rows, gradients, chosen in self._softmaxes(features, slots):
             gradients[np.arange(len(chosen)), chosen] -= 1
             np.add.at(sightings, rows.reshape(-1), 1.0)
             steps = _LEARNING_RATE / np.sqrt(sightings[rows] + _PRIOR_SIGHTINGS)
             for row, step in zip(rows, steps.astype(np.float32)):
-                cells = (row[:, np.newaxis] * CHOICES + columns).reshape(-1)
-                change = (gradients * step[:, np.newaxis]).reshape(-1)
-                np.subtract.at(self.weights.reshape(-1), cells, change)
+                cells = row[:, np.newaxis] * len(columns) + columns
+                change = (gradients * step[:, np.newaxis]).view(np.complex64)
+                np.subtract.at(weight_pairs, cells.reshape(-1), change.reshape(-1))
 
     def _softmaxes(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
         """For each minibatch and factor: the tokens, their rows, the distribution and the truth."""
