@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.llm.banding import Banding, tune_banding
-from fleetsift.llm.corpus import digest_of, literal_table, merged_spans, text_or_empty
+from fleetsift.llm.corpus import digest_of, merged_spans, text_or_empty
 from fleetsift.llm.license_templates import TEMPLATES, Template
 from fleetsift.operators.joins import lookup
+from fleetsift.schema import small_frame
 from fleetsift.storage.folders import materialize
 
 SHINGLE_WORDS = 5
@@ -84,7 +85,7 @@ def _library(spark: SparkSession, templates: Sequence[Template], shingle_words:
     last = F.size("words") - F.col("width")
     shingles = F.transform(F.sequence(F.lit(0), last), lambda at: _shingle(at, F.col("width")))
     return (
-        literal_table(spark, rows, "template int, license string, text string")
+        small_frame(spark, {"template": "int", "license": "string", "text": "string"}, rows)
         .select("template", "license", _words())
         .where(F.size("words") > 0)
         .withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
@@ -100,8 +101,8 @@ def _scales(library: DataFrame, min_containment: float, max_miss: float) -> Data
     for width, stride, size in smallest.collect():
         banding = window_banding(stride, size, min_containment, max_miss)
         rows.append((width, stride, int(min_containment * size), banding.bands, banding.rows))
-    schema = "width int, stride int, least_shared int, bands int, rows int"
-    return literal_table(library.sparkSession, rows, schema)
+    schema = dict.fromkeys(["width", "stride", "least_shared", "bands", "rows"], "int")
+    return small_frame(library.sparkSession, schema, rows)
 
 
 def _known_shingles(docs: DataFrame, library: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.llm import mixing, warc
-from fleetsift.llm.corpus import literal_table, text_or_empty, word_count
+from fleetsift.llm.corpus import text_or_empty, word_count
 from fleetsift.llm.decontamination import contamination
 from fleetsift.llm.language_model import score_texts, train_language_model
 from fleetsift.llm.license_scan import scan_licenses
@@ -17,6 +17,7 @@ from fleetsift.llm.quality import judge_quality, learn_quality_rules
 from fleetsift.llm.suffix_dedup import repeated_spans
 from fleetsift.llm.token_flow import Source, capped_targets
 from fleetsift.llm.url_filter import ALLOW, BLOCK, flagged_domains, judge_urls
+from fleetsift.schema import small_frame
 from fleetsift.storage.folders import materialize, scratch_folder
 
 # The weights that the sources get in turn, in name order, and the mix's size against the corpus.
@@ -63,7 +64,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     inventory = mixing.take_inventory(sized, size=F.col("size"))
     targets = mix_targets(inventory)
     sources = [(name, size, targets[name]) for name, size in inventory.source_sizes.items()]
-    sources = literal_table(spark, sources, "source string, source_size bigint, target double")
+    schema = {"source": "string", "source_size": "bigint", "target": "double"}
+    sources = small_frame(spark, schema, sources)
     copies = F.size("credits").cast("bigint")
     return (
         mixing.allot(inventory, targets)
@@ -120,7 +122,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES`` and the corpus's flagged domains."""
     pages = read_table(spark, sf_dir, "pages")
-    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    rules = small_frame(spark, dict.fromkeys(["host", "path", "verdict"], "string"), URL_RULES)
     return judge_urls(pages, rules, flagged_domains(pages))
 
 
