@@ -168,25 +168,32 @@ def _verify(
     templates = library.select("template", "license", F.col("shingles").alias("wanted"))
     matches = (
         candidates.join(F.broadcast(templates), "template")
-        .withColumn("shared", F.array_intersect("shingles", "wanted"))
+        .withColumn("shared", F.array_intersect("wanted", "shingles"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
         .where(F.col("containment") >= min_containment)
         .drop("wanted")
     )
     places = F.filter("places", lambda place: F.array_contains("shared", place["shingle"]))
     matched = lookup(windows, matches, ["stride", "shingles"])
-    return matched.withColumn("start", F.explode(places["at"]))
+    return matched.withColumn("places", F.sort_array(places))
 
 
-def _best_notices(matched_shingles: DataFrame) -> DataFrame:
-    """Matched shingles that share words form one notice, which goes to its best template."""
+def _best_notices(matches: DataFrame) -> DataFrame:
+    """Matches that share words form one notice, which goes to its best template."""
+
+    def span(place: Column, index: Column) -> Column:
+        # A span bridges an edit if the next shingle comes later in the template too. It ends at
+        # its last word and not after it, so notices that only touch stay apart.
+        following = F.get("places", index + 1)
+        own, other = (F.array_position("shared", each["shingle"]) for each in (place, following))
+        end = F.greatest(place["at"] + F.col("width") - 1, F.when(other > own, following["at"]))
+        return F.struct(place["at"].alias("start"), end.alias("end"))
+
     merit = F.struct("containment", F.size("shared").alias("n_shared"), "license")
-    # Shortened by a word, spans that only touch stay apart.
-    last_word = (F.col("start") + F.col("width") - 1).alias("end")
-    shortened = matched_shingles.select("digest", "start", last_word, merit.alias("merit"))
+    spans = matches.select("digest", F.inline(F.transform("places", span)), merit.alias("merit"))
     notice = F.struct("start", (F.col("end") + 1).alias("end"), "best.license", "best.containment")
     return (
-        merged_spans(shortened, F.max("merit").alias("best"))
+        merged_spans(spans, F.max("merit").alias("best"))
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(notice)).alias("notices"))
     )
