@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsift.schema import small_frame
+
 # Rows of each side in one cell of a many-to-many join, which thus emits about a million pairs.
 CELL_ROWS = 1_000
 
@@ -13,6 +15,12 @@ CELL_ROWS = 1_000
 MAX_GRID_KEYS = 10_000
 MAX_GRID_SIDE = 10_000
 
+# Cells are dealt out by hash. With several tasks per cell, few tasks draw more than one.
+TASKS_PER_CELL = 4
+MAX_GRID_TASKS = 20_000
+
+_GRIDS = dict.fromkeys(["_key", "_row", "_column"], "bigint")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has few rows per key, leaving Spark free to split hot keys.
@@ -22,7 +30,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     shuffles of its own, not one that shares its partitioning with a neighbouring aggregate or
     window. Joining on a hash of the keys as well keeps the two apart.
     """
-    route = F.xxhash64(*keys)
+    route = _key_hash(rows, table, keys)
     routed = rows.withColumn("_route", route)
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
@@ -30,16 +38,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as many times as its positive column ``copies`` says.
 
-    A large count is first cut into pieces, which are dealt out over the cluster.
+    A large count is first cut into pieces, which are dealt out over the cluster. The other rows
+    are repeated where they are.
     """
     total = F.col(copies)
     pieces = F.when(total > CELL_ROWS, F.floor(F.sqrt(total))).otherwise(1)
-    dealt = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1))).repartition(
-        rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_piece"
-    )
+    cut = rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    dealt = cut.where(total > CELL_ROWS).repartition(task_count(rows.sparkSession), *cut.columns)
     # Piece p stands for the copies p, p + pieces, p + 2 * pieces and so on.
     copy = F.explode(F.sequence("_piece", total - 1, pieces))
-    return dealt.withColumn("_copy", copy).drop(copies, "_piece", "_copy")
+    every_piece = cut.where(total <= CELL_ROWS).union(dealt)
+    return every_piece.withColumn("_copy", copy).drop(copies, "_piece", "_copy")
 
 
 def grid_join(
@@ -48,36 +57,60 @@ def grid_join(
     """An inner many-to-many join in which no task gets all the pairs of a heavy key.
 
     The left rows of such a key are dealt to the rows of a grid and its right rows to the columns.
-    Each is copied along its own line, so every pair meets in exactly one cell.
+    Each is copied along its own line, so every pair meets in exactly one cell. The number of tasks
+    is stated, since Spark would go by the size of the input and merge the cells again.
     """
-    key = F.xxhash64(*keys)
+    key = _key_hash(left, right, keys)
 
     def lines(count: str) -> Column:
         return F.least(F.ceil(F.col(count) / cell_rows), F.lit(MAX_GRID_SIDE))
 
-    grids = F.broadcast(
+    heavy = (
         left.select(key.alias("_key"), F.lit(True).alias("is_left"))
         .union(right.select(key, F.lit(False)))
         .groupBy("_key")
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
         .where(F.greatest("lefts", "rights") > cell_rows)
         .orderBy(((F.col("lefts") + 1.0) * (F.col("rights") + 1.0)).desc(), "_key")
-        .limit(MAX_GRID_KEYS)
-        .select("_key", lines("lefts").alias("_row"), lines("rights").alias("_column"))
+        .select("_key", lines("lefts"), lines("rights"))
+        .take(MAX_GRID_KEYS)
     )
+    if not heavy:
+        return left.join(right, list(keys))
+    spark = left.sparkSession
+    grids = F.broadcast(small_frame(spark, _GRIDS, heavy))
+    n_cells = sum(n_rows * n_columns for _, n_rows, n_columns in heavy)
+    tasks = max(task_count(spark), min(TASKS_PER_CELL * n_cells, MAX_GRID_TASKS))
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
-        own_lines, other_lines = (F.coalesce(name, F.lit(1)) for name in (own, other))
+        own_lines, other_lines = (F.greatest(name, F.lit(1)) for name in (own, other))
         return (
             side.withColumn("_key", key)
             .join(grids, "_key", "left")
             .select(
                 *side.columns,
+                "_key",
                 F.pmod(F.xxhash64(*side.columns), own_lines).alias(own),
                 F.explode(F.sequence(F.lit(0), other_lines - 1)).alias(other),
             )
+            .repartition(tasks, *keys, *_GRIDS)
         )
 
-    cell = [*keys, "_row", "_column"]
+    cell = [*keys, *_GRIDS]
     pairs = in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell)
-    return pairs.drop("_row", "_column")
+    return pairs.drop(*_GRIDS)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which is set for the data, or one per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash depends on its input's type, so keys of different types are cast to a common one."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if all(key in left_types and left_types[key] == right_types.get(key) for key in keys):
+        return F.xxhash64(*keys)
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))

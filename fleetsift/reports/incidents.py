@@ -29,6 +29,9 @@ MITIGATION_TIME_REPORT = {
 # Two to the 14th registers estimate a distinct count with a standard error below 1%.
 _SKETCH_BITS = 14
 
+# Up to this many memberships per hash, tasks of equal input also have output of a similar size.
+_FEW_MEMBERSHIPS = 32
+
 
 def detections(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("event_type") == DETECTED)
@@ -62,9 +65,14 @@ def mitigation_hours(incidents: DataFrame) -> DataFrame:
 
 
 def by_group(incidents: DataFrame, members: DataFrame) -> DataFrame:
-    """Every incident once for each group of its endpoint."""
-    groups = members.select("endpoint_hash", "group_id", "group_name")
-    joined = lookup(incidents, groups, ["endpoint_hash"])
+    """Every incident once for each group of its endpoint.
+
+    Cloned hosts can share a hash. Its incidents then pair with the memberships of them all.
+    """
+    key = ["endpoint_hash"]
+    groups = members.select(*key, "group_id", "group_name").dropna(subset=key)
+    shared = groups.groupBy(*key).count().where(F.col("count") > _FEW_MEMBERSHIPS)
+    joined = (lookup if shared.isEmpty() else grid_join)(incidents, groups, key)
     return joined.select("group_id", "group_name", *incidents.columns).drop("detected_ms")
 
 

@@ -93,12 +93,13 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     of many steps needs the disk of its largest step and not of their sum.
     """
     folder = scratch_folder(spark, purpose)
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_cleaning = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+        if not was_cleaning:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)

@@ -10,6 +10,8 @@ from fleetsift.session import session_builder
 from tests.landing import Landing
 from tests.unruly import land_unruly_feeds
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,7 +22,10 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        # The tests run many short queries, on which the optimising compiler is wasted.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

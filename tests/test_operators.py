@@ -1,6 +1,7 @@
 """The generic operators against brute force, on data in which one key holds most rows."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from random import Random
 from statistics import median
 
@@ -17,7 +18,8 @@ from fleetsift.operators.ordered import MIN, SUM, KeyOrder, numbered
 from tests.compare import assert_same_rows, rows, values
 from tests.frames import final_plan, frame
 
-AS_ON_A_CLUSTER = {
+# Makes small tables behave like large ones, which are neither broadcast nor merged into one task.
+AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -59,8 +61,14 @@ def test_lookup_is_a_plain_join(spark, how):
     assert rows(lookup(facts, table, ["key"], how)) == rows(facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize("join", [lookup, partial(grid_join, cell_rows=1)])
+def test_keys_of_different_types_still_match(spark, join):
+    narrow = spark.range(10).selectExpr("int(id % 5) AS key")
+    assert join(narrow, spark.range(5).toDF("key"), ["key"]).count() == 10
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_aggregates(one_hot_key, spark_settings):
-    spark_settings(AS_ON_A_CLUSTER)
+    spark_settings(AS_IF_LARGE)
     table = one_hot_key.groupBy("key").count()
 
     def is_split(joined) -> bool:
@@ -77,6 +85,11 @@ def test_repeat_rows_is_exact_and_spreads_a_large_count(spark):
     assert largest_task_share(repeated) < 2 / spark.sparkContext.defaultParallelism
 
 
+def test_repeat_rows_leaves_small_counts_in_their_task(spark):
+    light = spark.range(100, numPartitions=1).withColumn("copies", F.col("id") + 1)
+    assert largest_task_share(repeat_rows(light, "copies")) == 1
+
+
 def test_grid_join_meets_every_pair_once(spark):
     random = Random(1)
     left, right = (
@@ -86,10 +99,13 @@ def test_grid_join_meets_every_pair_once(spark):
     assert rows(grid_join(left, right, ["key"], cell_rows=7)) == rows(left.join(right, "key"))
 
 
-def test_grid_join_spreads_the_pairs_of_one_key(spark, spark_settings):
-    spark_settings(AS_ON_A_CLUSTER)
-    left, right = (spark.range(400).selectExpr("id div 1000 AS key", f"id AS {n}") for n in "ab")
-    assert largest_task_share(grid_join(left, right, ["key"], cell_rows=40)) < 0.3
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}])
+def test_grid_join_spreads_the_pairs_of_one_key(spark, spark_settings, settings):
+    spark_settings(settings)
+    left, right = (spark.range(4000).selectExpr("id div 9999 AS key", f"id AS {n}") for n in "ab")
+    pairs = grid_join(left, right, ["key"])
+    sizes = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 16_000_000 and max(sizes) < 0.3 * sum(sizes)
 
 
 @pytest.mark.parametrize("size", [0, 10, 1500])
