@@ -1,12 +1,11 @@
 """Planning patch roll-outs from what is installed where."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.operators.joins import lookup
-from fleetsift.schema import empty_frame, small_frame
+from fleetsift.models.kmeans import cluster_sets
+from fleetsift.operators.joins import lookup, task_count
+from fleetsift.schema import small_frame
 from fleetsift.storage.folders import materialize
 
 PILOT_RING = {
@@ -26,11 +25,6 @@ PROFILE_CLUSTERS = {
 # Covered products are broadcast up to this number, and joined by a shuffle beyond it.
 MAX_BROADCAST_PRODUCTS = 100_000
 
-# Clusters are told apart by the most widespread products; rarer ones barely move a mean.
-PROFILE_PRODUCTS = 1_024
-PROFILES_PER_PARTITION = 500_000
-MIN_PROFILE_PARTITIONS = 8
-
 
 def _installations(installed: DataFrame) -> DataFrame:
     return installed.select("endpoint_id", "product_id").dropna().distinct()
@@ -46,8 +40,7 @@ def pilot_ring(installed: DataFrame, endpoints: DataFrame, size: int = 20) -> Da
     weights = current.groupBy("product_id").agg(F.count("*").alias("weight"))
     weighted = materialize(lookup(current, weights, ["product_id"]), "installations")
     # Cached by endpoint, gains add up without a shuffle. An endpoint has a product at most once.
-    cores = installed.sparkSession.sparkContext.defaultParallelism
-    by_endpoint = weighted.repartition(cores, "endpoint_id").persist()
+    by_endpoint = weighted.repartition(task_count(installed.sparkSession), "endpoint_id").persist()
     total, picks, chosen, covered_weight, covered_products = weighted.count(), [], [], 0, 0
     try:
         while len(picks) < size and covered_weight < total:
@@ -71,31 +64,17 @@ def pilot_ring(installed: DataFrame, endpoints: DataFrame, size: int = 20) -> Da
 
 
 def profile_clusters(installed: DataFrame, clusters: int = 8) -> DataFrame:
-    """Group endpoints with similar software by k-means. A cluster is named by its least id."""
-    pairs = materialize(_installations(installed), "installations")
-    widespread = pairs.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    vocabulary = [str(row.product_id) for row in widespread.take(PROFILE_PRODUCTS)]
-    if not vocabulary:
-        return empty_frame(installed.sparkSession, PROFILE_CLUSTERS)
-    terms = small_frame(installed.sparkSession, {"term": "string"}, zip(vocabulary))
+    """Group endpoints with similar software by k-means. A cluster is named by its least id.
+
+    Every product counts, however rare, and endpoints with equal software share a cluster.
+    """
     profiles = (
-        pairs.join(F.broadcast(terms), F.col("product_id") == F.col("term").cast("bigint"), "left")
+        _installations(installed)
         .groupBy("endpoint_id")
-        .agg(F.count("*").alias("products"), F.sort_array(F.collect_list("term")).alias("terms"))
+        .agg(F.count("*").alias("products"), F.collect_list("product_id").alias("items"))
     )
-    profiles = materialize(profiles, "profiles")
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    model = KMeans(k=clusters, seed=1, initSteps=3, tol=1e-3).fit(
-        vectorizer.transform(_in_fixed_order(profiles))
-    )
-    members = model.transform(vectorizer.transform(profiles))
-    totals = members.groupBy("prediction").agg(
+    members = cluster_sets(profiles, clusters)
+    totals = members.groupBy("cluster").agg(
         F.min("endpoint_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return members.join(F.broadcast(totals), "prediction").select(*PROFILE_CLUSTERS)
-
-
-def _in_fixed_order(profiles: DataFrame) -> DataFrame:
-    """Lay rows out by their content alone, since k-means draws its first centres by position."""
-    partitions = max(MIN_PROFILE_PARTITIONS, profiles.count() // PROFILES_PER_PARTITION)
-    return profiles.repartition(partitions, "endpoint_id").sortWithinPartitions("endpoint_id")
+    return members.join(F.broadcast(totals), "cluster").select(*PROFILE_CLUSTERS)

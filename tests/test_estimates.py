@@ -140,3 +140,19 @@ def test_endpoints_with_equal_software_share_a_cluster(spark, landing):
     landing.land("installed_software", *(endpoint(e, product_id=p) for e, p in installed))
     clusters = rows(models.software_profile_clusters(spark, landing.path))
     assert clusters == [(1, 1, 1, 2), (2, 1, 1, 2), (3, 2, 3, 1)]
+
+
+@pytest.mark.parametrize("missing", [0, 1])
+def test_rare_products_form_clusters_beside_many_widespread_ones(spark, landing, missing):
+    def products(number: int) -> list[int]:
+        own = range(2000 + 50 * (number % 8), 2050 + 50 * (number % 8))
+        return [*range(number), *range(number + missing, 1024), *own]
+
+    installed = ({"endpoint_id": n, "product_id": p} for n in range(256) for p in products(n))
+    landing.land("installed_software", *installed)
+    found = rows(models.software_profile_clusters(spark, landing.path), "endpoint_id", "cluster_id")
+    assert found == [(number, number % 8) for number in range(256)]
+
+
+def test_a_fleet_without_software_has_no_clusters(spark, landing):
+    assert rows(models.software_profile_clusters(spark, landing.path)) == []
