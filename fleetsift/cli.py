@@ -6,10 +6,13 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from fleetsift.context import JobContext
 from fleetsift.functions.times import parse_day
 from fleetsift.normalize.events import EVENT_KINDS
 from fleetsift.plans import exports, inventory, logs, reconcile, runs, scanner, scores, tasks, views
+from fleetsift.plans.deadlines import audit_deadlines
 from fleetsift.session import session_builder
 from fleetsift.settings import Settings
 from fleetsift.sources.csv_reports import write_report
@@ -20,12 +23,6 @@ from fleetsift.streaming.live import LIVE_TABLES
 
 SOURCES = {"parquet": Feeds, "responses": ResponseFeeds}
 LOGS = {kind.name: kind for kind in EVENT_KINDS}
-EXPORTS = {
-    "software": exports.export_software,
-    "incidents": exports.export_incidents,
-    "vulnerabilities": exports.export_vulnerabilities,
-    "mitigation_time": exports.export_mitigation_time,
-}
 STREAMS = {job.name: job for job in (IncidentIngest, TaskIngest, *LIVE_TABLES)}
 
 # Jobs that take no options.
@@ -52,7 +49,7 @@ def _refresh(context: JobContext, args: Namespace) -> None:
 
 def _resume_endpoints(context: JobContext, _: Namespace) -> None:
     """Add the endpoints that have landed since an incomplete host list was loaded."""
-    inventory.sync_endpoints(context, resume=True)
+    inventory.resume_endpoints(context)
 
 
 def _scanner(context: JobContext, _: Namespace) -> None:
@@ -84,9 +81,29 @@ def _scores(context: JobContext, args: Namespace) -> None:
 
 
 def _export(context: JobContext, args: Namespace) -> None:
-    """Write CSV reports, in the order given."""
-    for name in args.names:
-        EXPORTS[name](context)
+    """Write the named CSV reports, or the ten for an external BI tool."""
+    if "software" in args.names:
+        exports.export_software(context)
+    exports.export_reports(context, set(args.names) - {"software"} if args.names else None)
+
+
+def _report(context: JobContext, args: Namespace) -> None:
+    """Show standard reports from the stored tables, or write them as CSV."""
+    for name, rows in views.select(context, args.name or views.STANDARD_REPORTS).items():
+        print(name)
+        _deliver(rows, args.csv and f"{args.csv}/{name}")
+
+
+def _deadlines(context: JobContext, args: Namespace) -> None:
+    """Store the exposures that missed their deadline, and show or write the totals."""
+    _deliver(audit_deadlines(context), args.csv)
+
+
+def _deliver(rows: DataFrame, csv_folder: str | None) -> None:
+    if csv_folder:
+        write_report(rows.write, csv_folder)
+    else:
+        rows.show(truncate=False)
 
 
 def _stream(context: JobContext, args: Namespace) -> None:
@@ -97,11 +114,7 @@ def _stream(context: JobContext, args: Namespace) -> None:
 def _sql(context: JobContext, args: Namespace) -> None:
     """Query the tables and views, and show the first rows or write them all as CSV."""
     views.publish(context)
-    result = context.spark.sql(args.statement)
-    if args.csv:
-        write_report(result.write, args.csv)
-    else:
-        result.show(truncate=False)
+    _deliver(context.spark.sql(args.statement), args.csv)
 
 
 def _list_superseded(context: JobContext, _: Namespace) -> None:
@@ -122,7 +135,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--source", choices=SOURCES, default="parquet", help="the feeds' format")
     parser.add_argument("--as-of", type=_utc_time, help="run as at this UTC time, not now")
     parser.add_argument("--settings", type=Path, help="a TOML file with business rules")
-    parser.add_argument("--database", help="a metastore database to show the tables in afterwards")
+    parser.add_argument("--database", help="a metastore database for the tables and views")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def job(name: str, run: Callable[[JobContext, Namespace], None]) -> ArgumentParser:
@@ -149,7 +162,11 @@ def _parser() -> ArgumentParser:
     options.add_argument("created_after", type=_utc_time)
     options.add_argument("--automation", type=int)
     job("scores", _scores).add_argument("--files")
-    job("export", _export).add_argument("names", nargs="+", choices=EXPORTS)
+    job("export", _export).add_argument("names", nargs="*")
+    options = job("report", _report)
+    options.add_argument("--name", action="append", choices=views.STANDARD_REPORTS)
+    options.add_argument("--csv", help="a folder in which each report gets a new one")
+    job("deadlines", _deadlines).add_argument("--csv", help="a new folder for the totals")
     options = job("stream", _stream)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--every", help='an interval such as "4 hours"')
@@ -175,4 +192,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(context.at(args.as_of) if args.as_of else context, args)
     finally:
         if args.database:
-            views.publish_tables(context, args.database)
+            views.publish_lasting(context, args.database)

@@ -33,6 +33,10 @@ def epoch_nanos(moment: datetime) -> int:
     return (moment - EPOCH) // _UNITS["MICROSECOND"] * 1000
 
 
+def first_of_month(nanos: int) -> date:
+    return (EPOCH + timedelta(microseconds=nanos // 1000)).date().replace(day=1)
+
+
 def parse_day(text: str) -> datetime:
     """Midnight of a date written ``YYYY-MM-DD``; any other form is a ``ValueError``."""
     if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text, re.ASCII):

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.functions.json import parse_object
-from fleetsift.normalize.rejects import WHOLE_ROW, first_missing
+from fleetsift.normalize.pages import parse_pages
 from fleetsift.operators.dedupe import first_per_key
 from fleetsift.schema import struct_of
 
@@ -36,31 +35,8 @@ _FIELDS = {
 
 
 def parse_attribute_pages(pages: DataFrame) -> DataFrame:
-    """One row per record of a good page and one per bad page, in a single pass over the JSON.
-
-    Rows to quarantine have a ``reason`` and their raw text as ``record``. Records are first cut
-    out as text and then parsed one by one, so a field of the wrong type spoils only its own.
-    """
-    body = parse_object(F.col("body"), {"serverResponseObject": "array<string>"})
-    is_broken = F.isnull("texts")
-    records = (
-        pages.withColumn("texts", body["serverResponseObject"])
-        .select(
-            "seq",
-            is_broken.alias("is_broken"),
-            F.posexplode(F.coalesce("texts", F.array("body"))).alias("position", "text"),
-        )
-        .withColumn("parsed", F.from_json(F.when(~F.col("is_broken"), F.col("text")), _RECORD))
-        .withColumns({name: F.col(f"parsed.{path}") for name, path in _FIELDS.items()})
-    )
-    reason = F.when(F.col("is_broken"), "bad page").otherwise(first_missing(list(_FIELDS)))
-    return records.select(
-        "seq",
-        F.when(F.col("is_broken"), WHOLE_ROW).otherwise(F.col("position")).alias("position"),
-        *ATTRIBUTES,
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("text")).alias("record"),
-    )
+    """``parse_pages`` for attributes, which need all their fields."""
+    return parse_pages(pages, _RECORD, _FIELDS, required=list(_FIELDS))
 
 
 def attributes(parsed: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ Unlike the full tables they fill no gaps: a host without a name and an agent eve
 stay null, so that they can't match anything by a placeholder.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.functions.arrays import first_element
@@ -46,11 +48,12 @@ class Staging(NamedTuple):
     agent_incidents: DataFrame
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds) -> "Staging":
+    def from_feeds(cls, feeds: Feeds, incidents: DataFrame | None = None) -> "Staging":
+        """Plans over the feeds, except for the ``incidents`` if the caller has them at hand."""
         return cls(
-            *stage_scanner(feeds.read("scanner_assets"), feeds.read("scanner_findings")),
-            stage_agent_endpoints(feeds.read("agent_endpoints")),
-            stage_agent_incidents(feeds.read("incident_events")),
+            *stage_scanner(feeds.recent("scanner_assets"), feeds.read("scanner_findings")),
+            stage_agent_endpoints(feeds.recent("agent_endpoints")),
+            stage_agent_incidents(feeds.read(INCIDENTS.feed)) if incidents is None else incidents,
         )
 
     def scanner_rows(self) -> DataFrame:
@@ -106,10 +109,33 @@ def stage_agent_endpoints(feed: DataFrame) -> DataFrame:
 
 def stage_agent_incidents(feed: DataFrame) -> DataFrame:
     """The first delivery of every detection and mitigation, from all polls."""
-    return first_delivery(INCIDENTS.valid(feed), INCIDENTS.key).select(
-        F.col("created_nano").cast("string").alias("incident_id"),
-        F.col("endpoint_id").cast("string").alias("asset_id"),
-        "vulnerability.cve",
-        "vulnerability.severity",
-        F.col("event_type").alias("status"),
+    incident_id = F.col("created_nano").cast("string").alias("incident_id")
+    return first_delivery(INCIDENTS.valid(feed), INCIDENTS.key).select(incident_id, *_details())
+
+
+def incident_counts_by_cutoff(feed: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+    """What ``stage_agent_incidents`` would have given at each of some times, in one pass.
+
+    Equal incidents are folded into a number of ``copies``. A row holds from the cutoff with the
+    index ``since`` up to, but not at, that with the index ``until``. It ends early only where a
+    later poll brings an earlier delivery of its key.
+    """
+    run_at, seq = F.col("run_at"), F.col("seq")
+    times = F.array(*map(time_literal, cutoffs))
+    since = F.size(F.filter(times, lambda cutoff: cutoff < run_at)).alias("since")
+    deliveries = INCIDENTS.valid(feed).select(INCIDENTS.key, "seq", since, *_details())
+    in_time = Window.partitionBy(INCIDENTS.key).orderBy("since")
+    return (
+        first_delivery(deliveries, INCIDENTS.key, "since")
+        .withColumn("wins", seq == F.min(seq).over(in_time))
+        .where("wins")
+        .withColumn("until", F.lead("since", default=len(cutoffs)).over(in_time))
+        .groupBy("asset_id", "cve", "severity", "status", "since", "until")
+        .agg(F.count("*").alias("copies"))
     )
+
+
+def _details() -> list[Column | str]:
+    asset_id = F.col("endpoint_id").cast("string").alias("asset_id")
+    status = F.col("event_type").alias("status")
+    return [asset_id, "vulnerability.cve", "vulnerability.severity", status]

@@ -29,6 +29,9 @@ def sync_changed(context: JobContext, kind: PagedKind) -> None:
         stored = table.read()
         checked = drift.of_listed_endpoints(kind.sized_answers(pages), host_lists)
         reloads = materialize(drift.reloads(checked, drift.counts_per_endpoint(stored)), "reloads")
+        if table.exists() and reloads.isEmpty():
+            table.advance(polls.end)
+            return
         fresh = kind.flatten(answer_pages(pages, reloads.select(*ANSWER)), context.settings)
         merged = replace_groups(stored, reloads.select("endpoint_hash"), fresh.select(*kind.schema))
         table.overwrite(merged, polls.end)
@@ -39,7 +42,7 @@ def sync_changed(context: JobContext, kind: PagedKind) -> None:
 
 def reload_all(context: JobContext, kind: PagedKind) -> None:
     """Replace the whole table with the newest poll's answers for the stored endpoints."""
-    feed = context.feeds.read(kind.feed)
+    feed = context.feeds.recent(kind.feed)
     poll = newest_poll(feed)
     pages = poll.rows if poll else feed
 

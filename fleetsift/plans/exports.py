@@ -1,46 +1,99 @@
-"""The CSV reports for tools outside the warehouse."""
+"""The CSV reports for tools outside the warehouse. A rerun replaces a report."""
+
+from collections.abc import Callable, Iterable
+from functools import partial
+from graphlib import TopologicalSorter
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.normalize import software
 from fleetsift.normalize.endpoints import listed_endpoints
-from fleetsift.normalize.events import INCIDENTS
+from fleetsift.normalize.events import INCIDENTS, TASKS
+from fleetsift.normalize.patches import PATCHES
+from fleetsift.normalize.vulnerabilities import VULNERABILITIES
+from fleetsift.plans import intake
 from fleetsift.reports import incidents, vulnerabilities
 from fleetsift.sources.feeds import latest_run
+from fleetsift.storage.tables import CsvReport
+
+
+class Export(NamedTuple):
+    """Where a report is written, how its rows are made, and the report that they are made from."""
+
+    files: CsvReport
+    rows: Callable[..., DataFrame]
+    source: str | None = None
+
+
+def handover_reports(context: JobContext) -> dict[str, Export]:
+    """The ten reports that an external BI tool takes over.
+
+    Those of endpoints, members, tasks and patches show the stored tables. The raw reports of
+    incidents and vulnerabilities show every delivery, and therefore come from the feeds.
+    """
+    warehouse, settings = context.warehouse, context.settings
+    patches = warehouse.answered(PATCHES)
+
+    def patch_counts() -> DataFrame:
+        return vulnerabilities.patch_counts(warehouse.endpoints.read(), patches.read())
+
+    def delivered_incidents() -> DataFrame:
+        return INCIDENTS.deliveries(intake.read(context, INCIDENTS.feed), settings)
+
+    def clean_incidents(raw: DataFrame) -> DataFrame:
+        host_list = latest_run(intake.read_whole_list(context, "agent_endpoints"))
+        return incidents.clean_report(raw, listed_endpoints(host_list))
+
+    def newest_vulnerabilities() -> DataFrame:
+        return vulnerabilities.raw_report(context.feeds.recent(VULNERABILITIES.feed), settings)
+
+    return {
+        "endpoints": Export(warehouse.endpoint_report, warehouse.endpoints.read),
+        "group_members": Export(warehouse.member_report, warehouse.group_members.read),
+        "tasks": Export(warehouse.task_report, partial(warehouse.events, TASKS)),
+        "patches": Export(warehouse.patch_report, patches.read),
+        "patch_counts": Export(warehouse.patch_count_report, patch_counts),
+        "incidents": Export(warehouse.raw_incident_report, delivered_incidents),
+        "incidents_clean": Export(warehouse.incident_report, clean_incidents, "incidents"),
+        "mitigation_time": Export(
+            warehouse.mitigation_time_report, incidents.mitigation_pairs, "incidents_clean"
+        ),
+        "vulnerabilities": Export(warehouse.raw_vulnerability_report, newest_vulnerabilities),
+        "vulnerabilities_clean": Export(
+            warehouse.vulnerability_report, vulnerabilities.clean_report, "vulnerabilities"
+        ),
+    }
+
+
+def export_reports(context: JobContext, names: Iterable[str] | None = None) -> None:
+    """Write the named ``handover_reports``, or all, each after the one that it is made from."""
+    reports = handover_reports(context)
+    wanted = set(reports if names is None else names)
+    if unknown := wanted - reports.keys():
+        raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(reports)}")
+
+    def write(name: str) -> None:
+        files, rows, source = reports[name]
+        if source and not reports[source].files.exists():
+            raise FileNotFoundError(f"export {source} first: {name} is made from it")
+        files.overwrite(rows(reports[source].files.read()) if source else rows())
+
+    order = TopologicalSorter({name: wanted & {reports[name].source} for name in wanted})
+    order.prepare()
+    while ready := order.get_ready():
+        run_together(context.spark, *(partial(write, name) for name in ready))
+        order.done(*ready)
 
 
 def export_software(context: JobContext) -> None:
     """Export every installation, and quarantine the incomplete ones."""
     warehouse = context.warehouse
-    feed = context.feeds.read("installed_software")
+    feed = intake.read(context, "installed_software")
     run_together(
         context.spark,
         lambda: warehouse.software_report.overwrite(software.installations(feed)),
         lambda: warehouse.rejected_software.overwrite(software.rejected_installations(feed)),
     )
-
-
-def export_incidents(context: JobContext) -> None:
-    """Export every delivered incident as the raw report, and clean that into the final one."""
-    raw, cleaned = context.warehouse.raw_incident_report, context.warehouse.incident_report
-    raw.overwrite(INCIDENTS.deliveries(context.feeds.read(INCIDENTS.feed), context.settings))
-    endpoints = listed_endpoints(latest_run(context.feeds.read("agent_endpoints")))
-    cleaned.overwrite(incidents.clean_report(raw.read(), endpoints))
-
-
-def export_vulnerabilities(context: JobContext) -> None:
-    """Export the newest poll's records as the raw report, and clean that into the final one."""
-    warehouse = context.warehouse
-    raw, cleaned = warehouse.raw_vulnerability_report, warehouse.vulnerability_report
-    pages = context.feeds.read("vulnerability_pages")
-    raw.overwrite(vulnerabilities.raw_report(pages, context.settings))
-    cleaned.overwrite(vulnerabilities.clean_report(raw.read()))
-
-
-def export_mitigation_time(context: JobContext) -> None:
-    """Export the days from detection to mitigation, from the cleaned incident report."""
-    warehouse = context.warehouse
-    if not warehouse.incident_report.exists():
-        raise FileNotFoundError("export the incidents first: mitigation times are read from them")
-    pairs = incidents.mitigation_pairs(warehouse.incident_report.read())
-    warehouse.mitigation_time_report.overwrite(pairs)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
-from fleetsift.normalize import attributes, endpoints, groups, software
+from fleetsift.normalize import attributes, endpoints, groups, software, tags
+from fleetsift.plans import intake
 from fleetsift.plans.logs import load_new_polls
 from fleetsift.sources.feeds import latest_run, newest_poll
 from fleetsift.storage.folders import materialize
@@ -15,21 +16,34 @@ from fleetsift.storage.folders import materialize
 logger = logging.getLogger(__name__)
 
 
-def sync_endpoints(context: JobContext, resume: bool = False) -> None:
-    """Replace the inventory with the agent's newest host list.
+def sync_endpoints(context: JobContext) -> None:
+    """Replace the inventory with the agent's newest host list."""
+    feed = intake.read_whole_list(context, "agent_endpoints")
+    poll = newest_poll(feed)
+    listed = endpoints.listed_endpoints(poll.rows if poll else feed)
+    context.warehouse.endpoints.overwrite(listed, poll.end if poll else None)
+
+
+def resume_endpoints(context: JobContext) -> int | None:
+    """Finish loading a host list, and return the id above which the load went on.
 
-    The list is fetched in id order. If the fetch stopped partway and has since gone on, ``resume``
-    keeps what is stored of that poll and reads only the ids above it.
+    The list is fetched in id order, so a load that stopped has stored the lowest ids. The others
+    are added to the inventory and the status history, and stored rows never change. If the
+    inventory is empty, or from an earlier poll, the whole list is loaded and the result is none.
     """
     table = context.warehouse.endpoints
-    feed = context.feeds.read("agent_endpoints")
-    poll, loaded = newest_poll(feed), table.position()
-    listed = endpoints.listed_endpoints(poll.rows if poll else feed)
-    if resume and poll and loaded and loaded.run_at == poll.since:
-        stored = table.read()
-        last_id = stored.agg(F.max("endpoint_id")).first()[0]
-        listed = stored.union(listed.where(F.col("endpoint_id") > last_id))
-    table.overwrite(listed, poll.end if poll else None)
+    poll = newest_poll(intake.read_whole_list(context, "agent_endpoints"))
+    stored, loaded = table.read(), table.position()
+    if poll and loaded and loaded.run_at != poll.since:
+        stored = stored.limit(0)
+    last_id = stored.agg(F.max("endpoint_id")).first()[0]
+    if poll:
+        rest = poll.rows if last_id is None else poll.rows.where(F.col("endpoint_id") > last_id)
+        if not rest.isEmpty():
+            # The history goes first: once the inventory is whole, a rerun finds nothing to add.
+            context.warehouse.endpoint_status.append_new(endpoints.status_deliveries(rest))
+            table.overwrite(stored.union(endpoints.listed_endpoints(rest)), poll.end)
+    return last_id
 
 
 def append_endpoint_status(context: JobContext) -> None:
@@ -44,7 +58,7 @@ def append_endpoint_status(context: JobContext) -> None:
 def sync_groups(context: JobContext) -> int:
     """Replace the groups, counting members among the stored endpoints. Returns the counts' sum."""
     warehouse = context.warehouse
-    feed = context.feeds.read("endpoint_groups")
+    feed = intake.read_whole_list(context, "endpoint_groups")
     warehouse.groups.overwrite(groups.groups(feed, warehouse.endpoints.read()))
     memberships = warehouse.groups.read().agg(F.sum("asset_count")).first()[0] or 0
     logger.info("The groups have %d members in all", memberships)
@@ -54,20 +68,38 @@ def sync_groups(context: JobContext) -> int:
 def sync_group_members(context: JobContext) -> None:
     """Replace the memberships of the stored endpoints."""
     warehouse = context.warehouse
-    feed = context.feeds.read("endpoint_groups")
+    feed = intake.read_whole_list(context, "endpoint_groups")
     warehouse.group_members.overwrite(groups.group_members(feed, warehouse.endpoints.read()))
 
 
 def sync_applications(context: JobContext) -> None:
     """Replace the rated applications."""
-    feed = context.feeds.read("applications")
+    feed = intake.read_whole_list(context, "applications")
     context.warehouse.apps.overwrite(software.rated_applications(feed))
 
 
+def sync_catalogue(context: JobContext) -> None:
+    """Replace the applications of every risk level, unusual ones included."""
+    feed = intake.read_whole_list(context, "applications")
+    context.warehouse.catalogue.overwrite(software.catalogue(feed))
+
+
+def sync_patch_tags(context: JobContext) -> None:
+    """Replace the products' tags, and quarantine broken pages and incomplete records."""
+    warehouse = context.warehouse
+    catalogue = software.catalogue(intake.read_whole_list(context, "applications"))
+    records = materialize(tags.tag_records(context.feeds), "tags")
+    run_together(
+        context.spark,
+        lambda: warehouse.patch_tags.overwrite(tags.patch_tags(records, catalogue)),
+        lambda: warehouse.rejected_tags.overwrite(records.where(F.isnotnull("reason"))),
+    )
+
+
 def sync_risk_factors(context: JobContext) -> None:
     """Replace each endpoint's exploitability and impact factors."""
     warehouse = context.warehouse
-    poll = latest_run(context.feeds.read("agent_endpoints"))
+    poll = latest_run(intake.read_whole_list(context, "agent_endpoints"))
     run_together(
         context.spark,
         lambda: warehouse.exploitability_factors.overwrite(endpoints.exploitability_factors(poll)),

@@ -12,6 +12,7 @@ from fleetsift.context import JobContext
 from fleetsift.functions.times import epoch_nanos, from_epoch_nanos, parse_day
 from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS, EventKind
 from fleetsift.operators.merges import stacked
+from fleetsift.plans import intake
 from fleetsift.reports import integrity
 from fleetsift.sources.feeds import in_time_range, polls_after
 from fleetsift.storage.positions import Position
@@ -32,7 +33,7 @@ def load_new_polls(
 ) -> None:
     """Hand ``load`` the polls beyond the named cursor, if there are any, and then move it."""
     cursor = context.warehouse.cursor(name)
-    polls = polls_after(context.feeds.read(feed), cursor.load())
+    polls = polls_after(intake.read(context, feed), cursor.load())
     if polls:
         load(polls.rows)
         cursor.save(polls.end)
@@ -57,14 +58,14 @@ def sync_log(
     if start is None and end is None:
         load_new_polls(context, kind.name, kind.feed, partial(store_events, context, kind))
     else:
-        feed = context.feeds.read(kind.feed)
+        feed = intake.read(context, kind.feed)
         store_events(context, kind, in_time_range(feed, kind.key, start, end))
 
 
 def start_log(context: JobContext, kind: EventKind, start: datetime) -> None:
     """Fill a log from ``start`` up to now, and set its cursor so that syncs go on from there."""
     now = context.settings.as_of
-    feed = context.feeds.read(kind.feed)
+    feed = intake.read(context, kind.feed)
     store_events(context, kind, in_time_range(feed, kind.key, start, now))
     left_for_later = F.when(F.col(kind.key) >= epoch_nanos(now), F.col("run_at"))
     resume_at = feed.agg(F.coalesce(F.min(left_for_later), F.max("run_at"))).first()[0]

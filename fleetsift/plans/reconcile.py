@@ -1,5 +1,6 @@
 """The start-up run: stage both feeds, reconcile them and load the mart."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 from itertools import batched
@@ -14,8 +15,9 @@ from fleetsift.normalize import staging
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.staging import Staging
 from fleetsift.operators.merges import stacked
-from fleetsift.plans import views
+from fleetsift.plans import intake, views
 from fleetsift.reports import reconciliation
+from fleetsift.storage.folders import materialize
 
 # How many missed dates of the history are computed in one Spark job.
 DATES_PER_JOB = 8
@@ -30,8 +32,8 @@ def _stage(context: JobContext, name: str, rows: DataFrame, only_with: DataFrame
 
 def stage_scanner_feed(context: JobContext) -> None:
     """Stage the scanner's newest poll. One without assets leaves the staged tables as they are."""
-    feeds = context.feeds.read("scanner_assets"), context.feeds.read("scanner_findings")
-    assets, findings = staging.stage_scanner(*feeds)
+    listed = intake.read_whole_list(context, "scanner_assets")
+    assets, findings = staging.stage_scanner(listed, intake.read(context, "scanner_findings"))
     run_together(
         context.spark,
         partial(_stage, context, "scanner_assets", assets, only_with=assets),
@@ -41,7 +43,8 @@ def stage_scanner_feed(context: JobContext) -> None:
 
 def stage_agent_feed(context: JobContext) -> None:
     """Stage the newest host list and all incidents. An empty feed leaves its table as it is."""
-    hosts, events = context.feeds.read("agent_endpoints"), context.feeds.read(INCIDENTS.feed)
+    hosts = intake.read_whole_list(context, "agent_endpoints")
+    events = intake.read(context, INCIDENTS.feed)
     endpoints = staging.stage_agent_endpoints(hosts)
     incidents = staging.stage_agent_incidents(events)
     run_together(
@@ -74,29 +77,36 @@ def load_history_date(context: JobContext, counted: DataFrame) -> None:
     context.warehouse.mitigation_history.replace_dates(snapshot, [today])
 
 
-def reconcile_feeds(context: JobContext) -> None:
-    """Stage, reconcile, load the fact, dimension and history, and publish the dashboard."""
+def reconcile_findings(context: JobContext, *also: Callable[[JobContext, DataFrame], None]) -> None:
+    """Stage and reconcile both feeds, and load the fact table and whatever ``also`` loads."""
     spark, counts = context.spark, context.warehouse.finding_counts
     run_together(spark, partial(stage_scanner_feed, context), partial(stage_agent_feed, context))
     counts.overwrite(reconciliation.counted_findings(staged(context), context.settings))
-    loads = (load_findings, load_asset_dimension, load_history_date)
-    run_together(spark, *(partial(load, context, counts.read()) for load in loads))
-    views.publish(context, views.dashboard_views)
+    run_together(spark, *(partial(load, context, counts.read()) for load in (load_findings, *also)))
+
+
+def reconcile_feeds(context: JobContext) -> None:
+    """Stage, reconcile, load the fact, dimension and history, and publish the dashboard."""
+    reconcile_findings(context, load_asset_dimension, load_history_date)
+    views.publish(context, views.DASHBOARD_VIEWS)
 
 
 def backfill_history(context: JobContext) -> None:
     """Give each scanner date a snapshot, reconciled from what had been polled by its last poll.
 
-    Stored dates are left alone, except the newest, which may since have had another poll.
+    Stored dates are left alone, except the newest, which may since have had another poll. The
+    incidents, by far the largest feed, are read once for all dates.
     """
     history = context.warehouse.mitigation_history
     settled = history.dates()[:-1]
-    missing = [poll for day, poll in _last_polls(context).items() if day not in settled]
-    for polls in batched(sorted(missing), DATES_PER_JOB):
-        plans = (partial(_snapshot_at, context.at(poll)) for poll in polls)
-        snapshots = stacked(run_together(context.spark, *plans))
-        history.replace_dates(snapshots, [poll.date() for poll in polls])
-    views.publish(context, views.dashboard_views)
+    missing = sorted(poll for day, poll in _last_polls(context).items() if day not in settled)
+    if missing:
+        counts = staging.incident_counts_by_cutoff(intake.read(context, INCIDENTS.feed), missing)
+        snapshot_at = partial(_snapshot_at, context, materialize(counts, "incident-counts"))
+        for polls in batched(enumerate(missing), DATES_PER_JOB):
+            snapshots = run_together(context.spark, *(partial(snapshot_at, *at) for at in polls))
+            history.replace_dates(stacked(snapshots), [poll.date() for _, poll in polls])
+    views.publish(context, views.DASHBOARD_VIEWS)
 
 
 def _last_polls(context: JobContext) -> dict[date, datetime]:
@@ -104,7 +114,8 @@ def _last_polls(context: JobContext) -> dict[date, datetime]:
     return dict(polls.groupBy(F.col("run_at").cast("date")).agg(F.max("run_at")).collect())
 
 
-def _snapshot_at(context: JobContext) -> DataFrame:
-    settings = context.settings
-    counted = reconciliation.counted_findings(Staging.from_feeds(context.feeds), settings)
-    return reconciliation.mitigation_snapshot(counted, settings.as_of.date(), settings)
+def _snapshot_at(context: JobContext, counts: DataFrame, index: int, poll: datetime) -> DataFrame:
+    incidents = counts.where((F.col("since") <= index) & (F.col("until") > index))
+    tables = Staging.from_feeds(context.at(poll).feeds, incidents)
+    counted = reconciliation.counted_findings(tables, context.settings, F.col("copies"))
+    return reconciliation.mitigation_snapshot(counted, poll.date(), context.settings)

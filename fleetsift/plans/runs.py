@@ -7,6 +7,7 @@ returns its failures by report name, so that the caller can alert on them.
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ REPORTS: dict[str, Report] = {
     "groups": inventory.sync_groups,
     "group_members": inventory.sync_group_members,
     "apps": inventory.sync_applications,
+    "catalogue": inventory.sync_catalogue,
+    "patch_tags": inventory.sync_patch_tags,
     "attributes": inventory.sync_attributes,
     "risk_factors": inventory.sync_risk_factors,
     "vulnerabilities": partial(answers.sync_changed, kind=VULNERABILITIES),
@@ -50,8 +53,8 @@ REPORTS: dict[str, Report] = {
     "waiting_tasks": _catch_up_on_tasks,
 }
 
-# Other reports read what these two store, so they finish before the rest start.
-_PREREQUISITES = ("endpoints", "tasks")
+# Reports run stage by stage. Most read the stored endpoints, and the waiting tasks read the log.
+_STAGES = {"endpoints": -1, "waiting_tasks": 1}
 _SNAPSHOTS = ("endpoints", "endpoint_status", "groups", "group_members", "apps")
 
 REFRESHED = (*_SNAPSHOTS, "patches", "waiting_tasks")
@@ -119,13 +122,14 @@ def _run(context: JobContext, reports: Mapping[str, Report]) -> Failures:
             logger.exception("The report %s failed", name)
             failures[name] = error
 
-    first = [name for name in reports if name in _PREREQUISITES]
-    rest = [name for name in reports if name not in _PREREQUISITES]
-    for stage in (first, rest):
+    def stage_of(name: str) -> int:
+        return _STAGES.get(name, 0)
+
+    for _, stage in groupby(sorted(reports, key=stage_of), stage_of):
         run_together(context.spark, *(partial(attempt, name) for name in stage))
     if failures:
         _record(context, failures)
-    views.publish(context, views.report_views)
+    views.publish(context, views.REPORT_VIEWS)
     return failures
 
 

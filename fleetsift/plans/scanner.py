@@ -14,7 +14,7 @@ from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.rejects import as_rejects
 from fleetsift.operators.joins import lookup
 from fleetsift.operators.merges import stacked
-from fleetsift.plans import views
+from fleetsift.plans import intake, views
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.reports import integrity
 from fleetsift.reports.inventory import AGENT, SCANNER
@@ -62,7 +62,7 @@ def scanner_sync(context: JobContext) -> DataFrame:
     """Merge assets, then findings, publish the unified inventory and count what is stored."""
     upsert_assets(context)
     upsert_findings(context)
-    unified = views.publish(context, views.inventory_views)["unified_assets"]
+    unified = views.publish(context, views.INVENTORY_VIEWS)["unified_assets"]
     measured = {
         "assets": context.warehouse.scanner_assets.read(),
         "findings": context.warehouse.scanner_findings.read(),
@@ -78,12 +78,17 @@ def scanner_sync(context: JobContext) -> DataFrame:
 def delete_unreported_assets(context: JobContext) -> None:
     """Delete the assets that the last merged poll didn't report, and their findings.
 
-    Findings go first, so a stop in between leaves none without its asset.
+    Findings go first, so a stop in between leaves none without its asset. A poll that lacks a page
+    is refused, and so is one that has grown since it was merged.
     """
     assets, findings = context.warehouse.scanner_assets, context.warehouse.scanner_findings
     position = assets.position()
     if position is None:
         return
+    intake.require_whole_poll(context, "scanner_assets", position.run_at)
+    unmerged = polls_after(context.feeds.read("scanner_assets"), position)
+    if unmerged and unmerged.since == position.run_at:
+        raise intake.IncompletePollError(f"merge the rest of the poll of {position.run_at} first")
     is_gone = F.col("updated_at") < time_literal(position.run_at)
     gone = assets.read().where(is_gone).select("asset_uuid")
     if gone.isEmpty():
@@ -96,8 +101,8 @@ def delete_unreported_assets(context: JobContext) -> None:
 def quarantine_orphans(context: JobContext) -> None:
     """List the hosts that findings name but the stored inventories lack, and keep those rows."""
     warehouse = context.warehouse
-    findings = context.feeds.read("scanner_findings")
-    incidents = INCIDENTS.of_type(context.feeds.read(INCIDENTS.feed))
+    findings = intake.read(context, "scanner_findings")
+    incidents = INCIDENTS.of_type(intake.read(context, INCIDENTS.feed))
     assets, endpoints = warehouse.scanner_assets.read(), warehouse.endpoints.read()
     unknown = integrity.unknown_hosts(findings, assets, incidents, endpoints)
     warehouse.unknown_hosts.overwrite(unknown)

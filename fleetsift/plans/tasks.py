@@ -10,7 +10,7 @@ from fleetsift.normalize.events import TASKS
 from fleetsift.normalize.tasks import WAITING
 from fleetsift.operators.joins import lookup
 from fleetsift.operators.merges import delete_where, keep_newest, update_matching
-from fleetsift.plans import views
+from fleetsift.plans import intake, views
 from fleetsift.reports import tasks
 from fleetsift.sources.feeds import in_time_range, polls_after
 from fleetsift.storage.folders import materialize
@@ -41,7 +41,7 @@ def refresh_waiting_tasks(context: JobContext) -> None:
     states, now = context.warehouse.task_states, context.settings.as_of
     cutoff = now - WAITING_PERIOD
     stored = states.read()
-    recent = in_time_range(context.feeds.read(TASKS.feed), TASKS.key, cutoff, now)
+    recent = in_time_range(intake.read(context, TASKS.feed), TASKS.key, cutoff, now)
     waiting = tasks.waiting_automations(stored, cutoff)
     versions = lookup(TASKS.events(recent, context.settings), waiting, ["automation_id"], "semi")
     updates = materialize(tasks.latest_versions(versions), "task-updates")
@@ -80,4 +80,4 @@ def audit_reboots(context: JobContext) -> None:
     warehouse, today = context.warehouse, context.settings.as_of.date()
     pending = tasks.pending_reboots(warehouse.events(TASKS), warehouse.endpoints.read(), today)
     warehouse.reboot_audit.overwrite(pending)
-    views.publish(context, views.dashboard_views)
+    views.publish(context, views.DASHBOARD_VIEWS)

@@ -1,90 +1,113 @@
-"""The SQL views that dashboards query, defined over the stored tables.
+"""The views that dashboards query, defined over the stored tables.
 
-A view shows the tables as they were when it was published, so each run publishes anew.
+A metastore keeps a view as text, so each is a file of Spark SQL in ``sql``. There ``{name}`` stands
+for a table or an earlier view, and ``{now}`` for the time of the run that publishes it.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
 from fleetsift.context import JobContext
-from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS
+from fleetsift.normalize.events import EVENT_KINDS
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
-from fleetsift.reports import incidents, integrity, inventory, reconciliation
-from fleetsift.storage import catalog
+from fleetsift.plans.intake import broken_responses_table
+from fleetsift.reports import integrity
+from fleetsift.sources.api_fields import RESOURCES
+from fleetsift.storage.folders import qualified
 from fleetsift.storage.tables import DatedTable, Snapshot
 from fleetsift.streaming.live import LIVE_TABLES
 
-Views = Mapping[str, DataFrame]
-
-
-def _tables(context: JobContext) -> dict[str, Snapshot | DatedTable]:
-    return context.warehouse.published() | {job.name: job(context).table for job in LIVE_TABLES}
-
-
-def table_views(context: JobContext) -> Views:
-    """The stored tables themselves, for SQL of one's own."""
-    return {name: table.read() for name, table in _tables(context).items()}
-
+REPORT_VIEWS = (
+    "groups_with_all_assets",
+    "incidents_enriched",
+    "incidents_by_group",
+    "mitigation_hours",
+    "detected_mitigated_active",
+    "mitigated_and_active",
+)
+INVENTORY_VIEWS = ("unified_assets",)
+DASHBOARD_VIEWS = ("security_gap", "no_cve_by_severity", "mitigation_evolution", "pending_reboots")
+STANDARD_REPORTS = (
+    "top_vulnerable_assets",
+    "severity_summary",
+    "assets_in_both_feeds",
+    "open_critical_cves",
+    "app_risk_counts",
+)
+VIEWS = (*REPORT_VIEWS, *INVENTORY_VIEWS, *DASHBOARD_VIEWS, *STANDARD_REPORTS, "apps_with_patch")
+
+
+def select(context: JobContext, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The named views or tables as the warehouse holds them now. No feed is read."""
+    tables, found = _tables(context), {}
+
+    def rows(name: str) -> DataFrame:
+        if name in found:
+            return found[name]
+        if name in tables:
+            return found.setdefault(name, tables[name].read())
+        text = _definition(context, name)
+        sources = {source: rows(source) for source in re.findall(r"\{(\w+)\}", text)}
+        return found.setdefault(name, context.spark.sql(text, **sources))
+
+    return {name: rows(name) for name in names}
+
+
+def publish(context: JobContext, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Make views, by default all views and tables, available to this session's SQL.
+
+    They show the tables as they are now, so each run publishes anew.
+    """
+    published = select(context, names or [*_tables(context), *VIEWS])
+    if not names:
+        published["quarantine_summary"] = quarantine_summary(context)
+    for name, view in published.items():
+        view.createOrReplaceTempView(name)
+    return published
 
-def report_views(context: JobContext) -> Views:
-    """The views of the agent's tables."""
-    warehouse = context.warehouse
-    log = warehouse.events(INCIDENTS)
-    active = warehouse.answered(VULNERABILITIES).read()
-    members, endpoints = warehouse.group_members.read(), warehouse.endpoints.read()
-    return {
-        "groups_with_all_assets": inventory.groups_with_all_assets(members, endpoints),
-        "incidents_enriched": incidents.enriched(log),
-        "incidents_by_group": incidents.by_group(log, members),
-        "mitigation_hours": incidents.mitigation_hours(log),
-        "mitigated_and_active": incidents.with_active(incidents.mitigations(log), active),
-        "detected_mitigated_active": incidents.with_active(log, active),
-    }
 
+def publish_lasting(context: JobContext, database: str, names: Sequence[str] | None = None) -> None:
+    """Put views and what they read, by default all views and tables, in a metastore database.
 
-def inventory_views(context: JobContext) -> Views:
-    """The view of both feeds' hosts."""
-    endpoints, assets = context.warehouse.endpoints.read(), context.warehouse.scanner_assets.read()
-    return {"unified_assets": inventory.unified_assets(endpoints, assets, context.settings)}
+    They outlive the session, and later loads keep them current. As with any Spark table, a session
+    that has already read one needs ``REFRESH TABLE`` to see those loads.
+    """
+    spark, tables, done = context.spark, _tables(context), set()
+    location = {"folder": qualified(spark, f"{context.warehouse.root}/database")}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", location)
 
+    def create(name: str) -> str:
+        if name not in done and name in tables:
+            context.warehouse.register(tables[name], f"{database}.{name}")
+        elif name not in done:
+            text = re.sub(r"\{(\w+)\}", lambda match: create(match[1]), _definition(context, name))
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {text}")
+        done.add(name)
+        return f"{database}.{name}"
 
-def dashboard_views(context: JobContext) -> Views:
-    """The four views of the reconciliation dashboard."""
-    warehouse = context.warehouse
-    findings, history = warehouse.findings.read(), warehouse.mitigation_history.read()
-    return {
-        "security_gap": reconciliation.security_gap(findings),
-        "no_cve_by_severity": reconciliation.no_cve_by_severity(warehouse.finding_counts.read()),
-        "mitigation_evolution": reconciliation.mitigation_evolution(history),
-        "pending_reboots": warehouse.reboot_audit.read(),
-    }
+    for name in names or [*tables, *VIEWS]:
+        create(name)
 
 
-def quarantine_views(context: JobContext) -> Views:
-    """The view of what the loads of polled feeds have set aside."""
+def quarantine_summary(context: JobContext) -> DataFrame:
+    """What the loads of polled feeds have set aside."""
     sources = [kind.name for kind in EVENT_KINDS]
     sources += [VULNERABILITIES.feed, PATCHES.feed, "scanner_assets", "scanner_findings"]
+    sources += map(broken_responses_table, RESOURCES)
     quarantines = {source: context.warehouse.quarantine(source).read() for source in sources}
-    return {"quarantine_summary": integrity.quarantine_summary(quarantines)}
-
+    return integrity.quarantine_summary(quarantines)
 
-ALL_GROUPS = (table_views, report_views, inventory_views, dashboard_views, quarantine_views)
 
-
-def publish(context: JobContext, *groups: Callable[[JobContext], Views]) -> Views:
-    """Register the given groups of views, or all, in the session, and return them by name."""
-    published = {}
-    for group in groups or ALL_GROUPS:
-        published.update(group(context))
-    for name, view in published.items():
-        view.createOrReplaceTempView(name)
-    return published
+def _tables(context: JobContext) -> dict[str, Snapshot | DatedTable]:
+    return context.warehouse.published() | {job.name: job(context).table for job in LIVE_TABLES}
 
 
-def publish_tables(context: JobContext, database: str) -> None:
-    """Show the tables as they are now in a metastore database, which outlives the session."""
-    context.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, table in _tables(context).items():
-        catalog.register(table, f"{database}.{name}")
+def _definition(context: JobContext, name: str) -> str:
+    if name not in VIEWS:
+        raise ValueError(f"unknown view {name}; choose from {VIEWS}")
+    text = (files("fleetsift.plans") / "sql" / f"{name}.sql").read_text("utf-8")
+    return text.replace("{now}", f"TIMESTAMP_NTZ '{context.settings.as_of}'")

@@ -1,8 +1,10 @@
 """Queries that write a CSV report and return it as read back from its files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetsift.plans import exports
+from fleetsift.operators.merges import stacked
+from fleetsift.plans import exports, runs
 from fleetsift.queries.support import scratch_context
 
 
@@ -16,20 +18,36 @@ def software_report(spark: SparkSession, feeds_path: str) -> DataFrame:
 def clean_incident_report(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The incidents, without duplicates and without those of hosts that have left."""
     context = scratch_context(spark, feeds_path)
-    exports.export_incidents(context)
+    exports.export_reports(context, ["incidents", "incidents_clean"])
     return context.warehouse.incident_report.read()
 
 
 def clean_vulnerability_report(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The open vulnerabilities, one line per endpoint and CVE."""
     context = scratch_context(spark, feeds_path)
-    exports.export_vulnerabilities(context)
+    exports.export_reports(context, ["vulnerabilities", "vulnerabilities_clean"])
     return context.warehouse.vulnerability_report.read()
 
 
 def mitigation_time_report(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The days between each detection and each mitigation of a CVE on an endpoint."""
     context = scratch_context(spark, feeds_path)
-    exports.export_incidents(context)
-    exports.export_mitigation_time(context)
+    exports.export_reports(context, ["incidents", "incidents_clean", "mitigation_time"])
     return context.warehouse.mitigation_time_report.read()
+
+
+def export_reports(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """Write the ten reports for an external BI tool, and count each one's records and hosts."""
+    context = scratch_context(spark, feeds_path)
+    loads = ["endpoints", "group_members", "tasks", "patches"]
+    runs.raise_failures(runs.scheduled_refresh(context, loads))
+    exports.export_reports(context)
+    return stacked(
+        report.files.read().agg(
+            F.lit(name).alias("report_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("endpoint_name").alias("host_names"),
+            F.count_if(F.isnull("endpoint_name")).alias("nameless_rows"),
+        )
+        for name, report in exports.handover_reports(context).items()
+    )

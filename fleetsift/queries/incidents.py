@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.functions.times import months_before
 from fleetsift.normalize.events import ASSET_EVENTS, IMPERSONATION, INCIDENTS, EventKind
-from fleetsift.plans import logs
+from fleetsift.plans import deadlines, logs, runs
 from fleetsift.queries.support import AS_OF, FlatTables, scratch_context
 from fleetsift.reports import exposure, incidents
 from fleetsift.reports.inventory import groups_with_all_assets
@@ -106,3 +106,11 @@ def group_mitigation_kpis(spark: SparkSession, feeds_path: str) -> DataFrame:
     tables = FlatTables(spark, feeds_path)
     memberships = groups_with_all_assets(tables.group_members, tables.endpoints)
     return exposure.group_kpis(incidents.mitigation_hours(tables.incidents), memberships)
+
+
+def remediation_deadlines(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """The exposures that were or still are open past their deadline, by group and month."""
+    context = scratch_context(spark, feeds_path)
+    loads = ["endpoints", "group_members", "incidents"]
+    runs.raise_failures(runs.scheduled_refresh(context, loads))
+    return deadlines.audit_deadlines(context)

@@ -83,7 +83,7 @@ def offline_spells(spark: SparkSession, feeds_path: str) -> DataFrame:
 def endpoint_posture(spark: SparkSession, feeds_path: str) -> DataFrame:
     """One scorecard per endpoint, drawing on every feed."""
     tables = FlatTables(spark, feeds_path)
-    pending = PATCHES.record_keys(latest_run(tables.feeds.read(PATCHES.feed)))
+    pending = PATCHES.record_keys(latest_run(tables.feeds.recent(PATCHES.feed)))
     return posture.endpoint_posture(
         tables.endpoints,
         members=tables.group_members,
@@ -105,5 +105,5 @@ def near_miss_hostnames(spark: SparkSession, feeds_path: str) -> DataFrame:
 def asset_identity_clusters(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Both feeds' newest host records, grouped into machines by shared names and addresses."""
     tables = FlatTables(spark, feeds_path)
-    scanner_poll = latest_run(tables.feeds.read("scanner_assets"))
+    scanner_poll = latest_run(tables.feeds.recent("scanner_assets"))
     return identity.identity_clusters(tables.endpoints, scanner_poll)

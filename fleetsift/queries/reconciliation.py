@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.normalize.staging import Staging
 from fleetsift.plans import reconcile, views
-from fleetsift.queries.support import SETTINGS, scratch_context
+from fleetsift.queries.support import SETTINGS, FlatTables, scratch_context
 from fleetsift.reports import reconciliation
 from fleetsift.sources.feeds import Feeds
 
@@ -50,7 +50,7 @@ def security_gap(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Store the reconciled findings and return the dashboard's view of who saw each."""
     context = scratch_context(spark, feeds_path)
     reconcile.load_findings(context, _counted_findings(context.feeds))
-    return views.publish(context, views.dashboard_views)["security_gap"]
+    return views.publish(context, views.DASHBOARD_VIEWS)["security_gap"]
 
 
 def asset_dimension(spark: SparkSession, feeds_path: str) -> DataFrame:
@@ -68,3 +68,10 @@ def no_cve_by_severity(spark: SparkSession, feeds_path: str) -> DataFrame:
 def feed_status_conflicts(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The hosts and CVEs that one feed reports as fixed while the other still sees them."""
     return reconciliation.status_conflicts(Staging.from_feeds(Feeds(spark, feeds_path)), SETTINGS)
+
+
+def cve_fleet_exposure(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """Each CVE's hosts over both feeds, those that still have it, and its exploit probability."""
+    tables = FlatTables(spark, feeds_path)
+    staging = Staging.from_feeds(tables.feeds)
+    return reconciliation.fleet_exposure(staging, tables.exploit_scores, SETTINGS)

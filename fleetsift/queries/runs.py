@@ -82,7 +82,7 @@ def quarantine_summary(spark: SparkSession, feeds_path: str) -> DataFrame:
         lambda: runs.raise_failures(runs.scheduled_refresh(context, reports)),
         lambda: scanner.scanner_sync(context),
     )
-    return views.publish(context, views.quarantine_views)["quarantine_summary"]
+    return views.quarantine_summary(context)
 
 
 def feed_counts(spark: SparkSession, feeds_path: str) -> DataFrame:

@@ -67,7 +67,7 @@ def orphan_findings(spark: SparkSession, feeds_path: str) -> DataFrame:
 def unified_assets(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Store both inventories and return the view that lists them under a common id."""
     context = _with_both_inventories(spark, feeds_path)
-    return views.publish(context, views.inventory_views)["unified_assets"]
+    return views.publish(context, views.INVENTORY_VIEWS)["unified_assets"]
 
 
 def assets_per_source(spark: SparkSession, feeds_path: str) -> DataFrame:

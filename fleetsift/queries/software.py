@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.normalize.software import catalogue, rated_applications
+from fleetsift.normalize.tags import tag_records
 from fleetsift.plans import inventory
 from fleetsift.queries.support import scratch_context
 from fleetsift.reports import software
@@ -16,18 +17,25 @@ def sync_applications(spark: SparkSession, feeds_path: str) -> DataFrame:
     return context.warehouse.apps.read()
 
 
+def sync_patch_tags(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """Load the tags of each endpoint's products, matched to the applications by product hash."""
+    context = scratch_context(spark, feeds_path)
+    inventory.sync_patch_tags(context)
+    return context.warehouse.patch_tags.read()
+
+
 def app_risk_counts(spark: SparkSession, feeds_path: str) -> DataFrame:
     """The number of applications at each risk level, in all and with a patch available."""
     feeds = Feeds(spark, feeds_path)
     applications = catalogue(feeds.read("applications"))
-    return software.risk_counts(applications, feeds.read("installed_software"))
+    return software.risk_counts(applications, tag_records(feeds))
 
 
 def apps_with_patch(spark: SparkSession, feeds_path: str, level: str | None = None) -> DataFrame:
     """The rated applications for which a patch is available on some endpoint."""
     feeds = Feeds(spark, feeds_path)
     rated = rated_applications(feeds.read("applications"))
-    return software.apps_with_patch(rated, feeds.read("installed_software"), level)
+    return software.apps_with_patch(rated, tag_records(feeds), level)
 
 
 def apps_by_risk_score(spark: SparkSession, feeds_path: str) -> DataFrame:

@@ -51,9 +51,13 @@ class FlatTables:
         """The pages without the flaws' summaries, which no report shows."""
         return self.feeds.read(VULNERABILITIES.feed, BRIEF_VULNERABILITY_PAGES)
 
+    @cached_property
+    def recent_vulnerability_pages(self) -> DataFrame:
+        return self.feeds.recent(VULNERABILITIES.feed, BRIEF_VULNERABILITY_PAGES)
+
     @cached_property
     def newest_vulnerabilities(self) -> DataFrame:
-        return VULNERABILITIES.rows(latest_run(self.vulnerability_pages), SETTINGS)
+        return VULNERABILITIES.rows(latest_run(self.recent_vulnerability_pages), SETTINGS)
 
     @cached_property
     def active_vulnerabilities(self) -> DataFrame:
@@ -63,7 +67,7 @@ class FlatTables:
 
     @cached_property
     def endpoints(self) -> DataFrame:
-        return listed_endpoints(latest_run(self.feeds.read("agent_endpoints")))
+        return listed_endpoints(latest_run(self.feeds.recent("agent_endpoints")))
 
     @cached_property
     def group_members(self) -> DataFrame:
@@ -79,7 +83,7 @@ class FlatTables:
 
     @cached_property
     def vulnerability_report(self) -> DataFrame:
-        raw = vulnerabilities.raw_report(self.vulnerability_pages, SETTINGS)
+        raw = vulnerabilities.raw_report(self.recent_vulnerability_pages, SETTINGS)
         return vulnerabilities.clean_report(raw)
 
     @cached_property

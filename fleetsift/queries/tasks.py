@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetsift.concurrency import run_together
 from fleetsift.normalize.events import TASKS
+from fleetsift.normalize.patches import PATCHES
 from fleetsift.plans import tasks as jobs
 from fleetsift.plans.inventory import sync_endpoints
 from fleetsift.plans.logs import sync_log
 from fleetsift.queries.support import AS_OF, FlatTables, scratch_context
 from fleetsift.reports import tasks
+from fleetsift.sources.feeds import latest_run
 
 LAST_REFRESH = AS_OF - timedelta(days=3)
 WAITING_CUTOFF = AS_OF - jobs.WAITING_PERIOD
@@ -62,3 +64,10 @@ def waiting_automations(spark: SparkSession, feeds_path: str) -> DataFrame:
 def automation_outcomes(spark: SparkSession, feeds_path: str) -> DataFrame:
     """How each automation's tasks ended, and how long the successful ones took."""
     return tasks.automation_outcomes(FlatTables(spark, feeds_path).tasks)
+
+
+def pending_patch_attempts(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """Whether each pending patch was tried, how that ended, and whether it installs elsewhere."""
+    tables = FlatTables(spark, feeds_path)
+    pending = PATCHES.record_keys(latest_run(tables.feeds.recent(PATCHES.feed)))
+    return tasks.patch_attempts(pending.withColumnRenamed("id", "patch_name"), tables.tasks)

@@ -11,7 +11,7 @@ from fleetsift.plans import runs, scores
 from fleetsift.plans.answers import sync_changed
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.queries.support import AS_OF, SETTINGS, FlatTables, scratch_context
-from fleetsift.reports import drift, vulnerabilities
+from fleetsift.reports import audits, drift, vulnerabilities
 from fleetsift.sources.feeds import Feeds
 
 _PAGED_FEEDS = {"vulnerabilities": VULNERABILITIES, "patches": PATCHES}
@@ -112,3 +112,20 @@ def score_at_detection(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Each detection with the exploit probability known at the time, and the latest one."""
     tables = FlatTables(spark, feeds_path)
     return vulnerabilities.score_at_detection(tables.incidents, tables.exploit_scores)
+
+
+def refetch_plan(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """The answers, and the stretches within answers, that each poll has to fetch again."""
+    feeds = Feeds(spark, feeds_path)
+    host_lists = feeds.read("agent_endpoints")
+    plans = {
+        name: audits.refetch_plan(kind, feeds.read(kind.feed), host_lists)
+        for name, kind in _PAGED_FEEDS.items()
+    }
+    return stacked(plan.select(F.lit(name).alias("feed"), "*") for name, plan in plans.items())
+
+
+def audit_incident_log(spark: SparkSession, feeds_path: str) -> DataFrame:
+    """Where the log, replayed up to each poll, disagrees with what the endpoints reported then."""
+    tables = FlatTables(spark, feeds_path)
+    return audits.log_mismatches(tables.vulnerability_pages, tables.incidents)

@@ -19,9 +19,17 @@ from fleetsift.operators.joins import lookup
 from fleetsift.operators.median import exact_median
 from fleetsift.operators.ordered import MIN, KeyOrder
 from fleetsift.reports.incidents import by_month_and_overall
+from fleetsift.settings import Settings
 from fleetsift.storage.folders import materialize
 
 QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
+LATE_EXPOSURES = {
+    "endpoint_id": "bigint",
+    "cve": "string",
+    "severity": "string",
+    **dict.fromkeys(["opened_at", "due_at", "closed_at"], "timestamp_ntz"),
+    "days_late": "double",
+}
 
 # The reciprocal of the rank error of the approximate quantiles.
 _QUANTILE_ACCURACY = 2_000
@@ -33,6 +41,7 @@ def _timeline(incidents: DataFrame) -> tuple[DataFrame, KeyOrder]:
     events = incidents.where(F.col("cve") != MISSING).select(
         *_PAIR, "created_nano", "created_at", "severity", "event_type"
     )
+    events = materialize(events, "timeline")
     return events, KeyOrder.of(events, _PAIR, ["created_nano"])
 
 
@@ -149,3 +158,39 @@ def group_kpis(mitigation_hours: DataFrame, memberships: DataFrame) -> DataFrame
     key = F.struct(*cell).alias("cell")
     medians = exact_median(rows, cell, "hours", "median_hours").select(key, "median_hours")
     return totals.select(key, "*").join(medians, "cell").drop("cell")
+
+
+def with_deadlines(episodes: DataFrame, settings: Settings) -> DataFrame:
+    """The dated episodes with ``deadline_days``, ``due_at`` and, if they missed it, ``days_late``.
+
+    A reopening starts afresh, and an open episode is judged as of now.
+    """
+    severity = F.col("severity")
+    by_severity = (F.when(severity == name, days) for name, days in settings.deadline_days.items())
+    allowed = F.coalesce(*by_severity, F.lit(settings.default_deadline_days)).cast("bigint")
+    due, end = F.col("due_at"), F.coalesce("closed_at", time_literal(settings.as_of))
+    return (
+        episodes.where(F.isnotnull("opened_at"))
+        .withColumn("deadline_days", allowed)
+        .withColumn("due_at", F.col("opened_at") + F.make_dt_interval(allowed.cast("int")))
+        .withColumn("days_late", F.when(end > due, ms_between(due, end) / MS_PER_DAY))
+    )
+
+
+def missed_deadlines(with_deadlines: DataFrame, memberships: DataFrame) -> DataFrame:
+    """How many episodes were or are late, and by how much, per group, month and severity."""
+    groups = memberships.select("endpoint_id", "group_name").dropna().distinct()
+    is_late, month = F.isnotnull("days_late"), month_of(F.col("opened_at")).alias("month")
+    return (
+        lookup(with_deadlines, groups, ["endpoint_id"])
+        .groupBy("group_name", month, "severity", "deadline_days")
+        .agg(
+            F.count("*").alias("exposures"),
+            F.count_if(is_late & F.isnotnull("closed_at")).alias("closed_late"),
+            F.count_if(is_late & F.isnull("closed_at")).alias("open_late"),
+            F.count_distinct(F.when(is_late, F.col("endpoint_id"))).alias("late_endpoints"),
+            F.avg(is_late.cast("int")).alias("late_share"),
+            F.avg("days_late").alias("mean_days_late"),
+            F.max("days_late").alias("max_days_late"),
+        )
+    )

@@ -11,7 +11,7 @@ from fleetsift.functions.times import (
     EPOCH,
     epoch_nanos,
     floor_div,
-    from_epoch_by_digits,
+    from_epoch_nanos,
     time_literal,
     time_text,
 )
@@ -92,7 +92,7 @@ def quarantine_summary(quarantines: Mapping[str, DataFrame]) -> DataFrame:
 
 def feed_count(kind: EventKind, feed: DataFrame) -> DataFrame:
     """What a feed offers one log: its rows, how many are invalid, and their span as text."""
-    first, last = (time_text(from_epoch_by_digits(edge(kind.key))) for edge in (F.min, F.max))
+    first, last = (time_text(from_epoch_nanos(edge(kind.key))) for edge in (F.min, F.max))
     return kind.of_type(feed).agg(
         F.lit(kind.name).alias("log_name"),
         F.count("*").alias("row_count"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.functions.hosts import UNKNOWN_HOST_KEY, business_group, host_key
@@ -12,8 +12,9 @@ from fleetsift.functions.times import time_literal
 from fleetsift.normalize.events import MITIGATED
 from fleetsift.normalize.scanner import NO_CVE
 from fleetsift.normalize.staging import Staging
-from fleetsift.operators.joins import repeat_rows
+from fleetsift.operators.joins import lookup, repeat_rows
 from fleetsift.reports.inventory import AGENT, SCANNER
+from fleetsift.reports.vulnerabilities import latest_scores
 from fleetsift.settings import Settings
 
 # The values of `source_detection` that dashboards filter on.
@@ -51,19 +52,24 @@ def _scanner_side(staging: Staging) -> DataFrame:
 
 
 def _agent_side(staging: Staging) -> DataFrame:
-    keyed = staging.agent_rows().withColumn("hostname", host_key(F.col("hostname")))
+    named = lookup(staging.agent_incidents, staging.agent_endpoints, ["asset_id"])
+    keyed = named.withColumn("hostname", host_key(F.col("hostname")))
     return keyed.withColumnRenamed("cve", "cve_id")
 
 
-def counted_findings(staging: Staging, settings: Settings) -> DataFrame:
+def counted_findings(
+    staging: Staging, settings: Settings, incident_copies: Column | int = 1
+) -> DataFrame:
     """The reconciled findings, with equal ones folded into a number of ``copies``.
 
     This is a full outer join on host and CVE, which Spark can't split when a pair is hot (nameless
     hosts share one key). Each side is therefore first counted by the few values it contributes,
-    so any pair joins as a handful of rows however often it was reported.
+    so any pair joins as a handful of rows however often it was reported. A staged incident
+    stands for ``incident_copies`` equal ones.
     """
     scanner = _scanner_side(staging).groupBy(*_PAIR, "risk", "status").count().alias("scanner")
-    agent = _agent_side(staging).groupBy(*_PAIR, "severity", "status").count().alias("agent")
+    count = F.sum(F.lit(incident_copies)).alias("count")
+    agent = _agent_side(staging).groupBy(*_PAIR, "severity", "status").agg(count).alias("agent")
     source = (
         F.when(F.isnull("agent.count"), SCANNER_ONLY)
         .when(F.isnull("scanner.count"), AGENT_ONLY)
@@ -121,13 +127,10 @@ def no_cve_by_severity(counted: DataFrame) -> DataFrame:
     return without_cve.groupBy("severity").agg(F.sum("copies").alias("finding_count"))
 
 
-def status_conflicts(staging: Staging, settings: Settings) -> DataFrame:
-    """The named hosts and CVEs that one feed calls fixed while the other still sees them.
-
-    The agent's verdict is its latest event; the scanner's needs all its rows to be resolved.
-    """
+def _agent_verdicts(staging: Staging) -> DataFrame:
+    """The agent calls a host and CVE fixed if its latest event is a mitigation."""
     event_key = F.col("incident_id").cast("bigint")
-    agent = (
+    return (
         _agent_side(staging)
         .groupBy(*_PAIR)
         .agg(
@@ -136,7 +139,11 @@ def status_conflicts(staging: Staging, settings: Settings) -> DataFrame:
             F.count("*").alias("agent_rows"),
         )
     )
-    scanner = (
+
+
+def _scanner_verdicts(staging: Staging, settings: Settings) -> DataFrame:
+    """The scanner calls a host and CVE fixed if all its rows are resolved."""
+    return (
         _scanner_side(staging)
         .groupBy(*_PAIR)
         .agg(
@@ -144,10 +151,36 @@ def status_conflicts(staging: Staging, settings: Settings) -> DataFrame:
             F.count("*").alias("scanner_rows"),
         )
     )
+
+
+def status_conflicts(staging: Staging, settings: Settings) -> DataFrame:
+    """The named hosts and CVEs that one feed calls fixed while the other still sees them."""
     return (
-        agent.join(scanner, _PAIR)
+        _agent_verdicts(staging)
+        .join(_scanner_verdicts(staging, settings), _PAIR)
         .where(F.col("hostname") != UNKNOWN_HOST_KEY)
         .where(F.col("agent_fixed") != F.col("scanner_fixed"))
         .withColumn("fixed_by", F.when(F.col("agent_fixed"), AGENT).otherwise(SCANNER))
         .select(*_PAIR, "fixed_by", "last_agent_nano", "agent_rows", "scanner_rows")
     )
+
+
+def fleet_exposure(staging: Staging, scores: DataFrame, settings: Settings) -> DataFrame:
+    """For each CVE: the hosts that it reached, those that still have it, and its latest score."""
+    for_agent, for_scanner = (~or_else(f"{feed}_fixed", True) for feed in ("agent", "scanner"))
+    open_group = F.when(for_agent | for_scanner, business_group(F.col("hostname"), settings))
+    reach = (
+        _agent_verdicts(staging)
+        .join(_scanner_verdicts(staging, settings), _PAIR, "full_outer")
+        .where(~F.col("cve_id").isin("", NO_CVE))
+        .groupBy(F.col("cve_id").alias("cve"))
+        .agg(
+            F.count("*").alias("hosts"),
+            F.count_if(for_agent).alias("agent_open"),
+            F.count_if(for_scanner).alias("scanner_open"),
+            F.count_if(for_agent | for_scanner).alias("open_hosts"),
+            F.size(F.collect_set(open_group)).cast("bigint").alias("open_groups"),
+        )
+    )
+    scored = reach.join(latest_scores(scores).select("cve", "epss"), "cve", "left")
+    return scored.withColumnRenamed("cve", "cve_id")

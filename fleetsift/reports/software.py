@@ -15,21 +15,20 @@ _VERSION_PARTS = 4
 _NUMERIC_VERSION = r"\A\d{1,9}(\.\d{1,9}){0,3}\z"
 
 
-def _patchable_products(installed: DataFrame) -> DataFrame:
-    tagged = installed.where(F.array_contains("hashtags", HAS_PATCH))
-    return tagged.select("product_hash").distinct()
+def _patchable_products(tags: DataFrame) -> DataFrame:
+    return tags.where(F.col("tag") == HAS_PATCH).select("product_hash").distinct()
 
 
-def apps_with_patch(apps: DataFrame, installed: DataFrame, level: str | None = None) -> DataFrame:
+def apps_with_patch(apps: DataFrame, tags: DataFrame, level: str | None = None) -> DataFrame:
     """The applications, of one risk level or all, for which some endpoint has a patch on offer."""
     if level is not None:
         apps = apps.where(F.col("risk_level") == level)
-    return apps.join(_patchable_products(installed), "product_hash", "left_semi")
+    return apps.join(_patchable_products(tags), "product_hash", "left_semi")
 
 
-def risk_counts(catalogue: DataFrame, installed: DataFrame) -> DataFrame:
+def risk_counts(catalogue: DataFrame, tags: DataFrame) -> DataFrame:
     """The applications whose level contains each level's name, in all and with a patch."""
-    patchable = _patchable_products(installed).withColumn("has_patch", F.lit(True))
+    patchable = _patchable_products(tags).withColumn("has_patch", F.lit(True))
 
     def counts(level: str) -> Column:
         at_level = F.col("risk_level").contains(level)
@@ -57,9 +56,10 @@ def risk_ranking(apps: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 
 def risk_page(apps: DataFrame, level: str, offset: int = 0, size: int = PAGE_SIZE) -> DataFrame:
-    """One page of a level's ranking, found as a top-k without ranking the rest."""
-    at_level = apps.where(F.col("risk_level") == level)
-    return at_level.orderBy(*_riskiest_first()).offset(offset).limit(size)
+    """One page of a level's ranking. Only that page is gathered, however deep it lies."""
+    ranked = numbered(apps.where(F.col("risk_level") == level), [], _riskiest_first(), "position")
+    page = ranked.where(F.col("position").between(offset + 1, offset + size))
+    return page.orderBy("position").limit(size).select(*apps.columns)
 
 
 def version_lag(installed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetsift.functions.times import MS_PER_MINUTE, days_until, elapsed, time_literal
 from fleetsift.normalize.tasks import FAILED, PENDING_REBOOT, SUCCEEDED, WAITING
 from fleetsift.operators.dedupe import first_per_key
+from fleetsift.operators.joins import lookup
 from fleetsift.storage.folders import materialize
 
 REBOOT_AUDIT = {
@@ -81,3 +82,35 @@ def automation_outcomes(versions: DataFrame) -> DataFrame:
     )
     same_automation = F.col("automation_id").eqNullSafe(F.col("failing_id"))
     return totals.join(failures, same_automation, "left").drop("failing_id")
+
+
+def patch_attempts(pending: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each pending ``endpoint_hash, patch_name``: its tasks, and its successes elsewhere."""
+    pair, created = ["endpoint_hash", "patch_name"], F.col("created_nano")
+    outcome = ["created_nano", "created_at", "action_status", "message", "updated_at"]
+    named = (F.col("endpoint_hash") != "") & (F.col("patch_name") != "")
+    tasks = materialize(latest_versions(versions).where(named).select(*pair, *outcome), "attempts")
+    successes = tasks.where(has_status(SUCCEEDED)).groupBy(*pair).agg(F.max(created).alias("last"))
+    spread = successes.groupBy("patch_name").agg(F.count("*").alias("succeeded_on"))
+    is_recent = F.isnull("last") | (created > F.col("last"))
+    history = (
+        lookup(tasks, successes, pair, "left")
+        .groupBy(*pair)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(has_status(FAILED)).alias("failures"),
+            F.count_if(has_status(FAILED) & is_recent).alias("failures_since_success"),
+            F.min_by("created_at", created).alias("first_tried_at"),
+            F.max_by("action_status", created).alias("last_status"),
+            F.max_by("message", created).alias("last_message"),
+            F.max_by("updated_at", created).alias("last_updated_at"),
+            F.max(F.isnotnull("last").cast("bigint")).alias("succeeded_here"),
+        )
+    )
+    explained = pending.select(*pair).distinct().join(history, pair, "left")
+    return (
+        lookup(explained, spread, ["patch_name"], "left")
+        .fillna(0)
+        .withColumn("succeeded_elsewhere", F.col("succeeded_on") - F.col("succeeded_here"))
+        .select(*explained.drop("succeeded_here").columns, "succeeded_elsewhere")
+    )

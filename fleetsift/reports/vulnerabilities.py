@@ -20,6 +20,7 @@ from fleetsift.storage.folders import materialize
 
 VULNERABILITY_REPORT = without(VULNERABILITIES.schema, "run_at")
 RAW_VULNERABILITY_REPORT = {**VULNERABILITY_REPORT, "page_offset": "bigint", "position": "int"}
+PATCH_COUNTS = {"endpoint_id": "bigint", "endpoint_name": "string", "patch_count": "bigint"}
 
 
 def raw_report(pages: DataFrame, settings: Settings) -> DataFrame:
@@ -96,6 +97,13 @@ def patch_rollup(vulnerabilities: DataFrame) -> DataFrame:
     return in_order.select(*patches.columns, "install_order")
 
 
+def patch_counts(endpoints: DataFrame, patches: DataFrame) -> DataFrame:
+    """Every endpoint with the number of patches that are pending on it."""
+    counts = patches.groupBy("endpoint_hash").agg(F.count("*").alias("patch_count"))
+    counted = lookup(endpoints, counts, ["endpoint_hash"], "left")
+    return counted.select(*PATCH_COUNTS).fillna({"patch_count": 0})
+
+
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Each CVE's score on the last date that has one for it."""
     return scores.groupBy("cve").agg(

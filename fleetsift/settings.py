@@ -20,6 +20,8 @@ class Settings:
         resolved_statuses: Lower-cased statuses that mean a finding is closed.
         link_base: Where vulnerability detail pages are served.
         activation_task_type: Marks the tasks that switch an agent on.
+        deadline_days: The days allowed for mending a flaw, by its severity.
+        default_deadline_days: The days allowed at any other severity.
     """
 
     as_of: datetime = field(default_factory=utc_now)
@@ -28,6 +30,10 @@ class Settings:
     resolved_statuses: tuple[str, ...] = ("mitigated", "fixed", "patched", "resolved")
     link_base: str = "https://vulns.example/"
     activation_task_type: str = "ActivateAgent"
+    deadline_days: dict[str, int] = field(
+        default_factory=lambda: {"Critical": 7, "High": 14, "Medium": 30}, hash=False
+    )
+    default_deadline_days: int = 90
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from fleetsift.schema import without
-from fleetsift.sources.schemas import FEEDS
+from fleetsift.sources.schemas import FEEDS, TAG_PAGES
 
 
 @dataclass(frozen=True)
@@ -121,10 +121,6 @@ _INSTALLATIONS = {
         "organizationEndpointPublisherProductVersionsOperatingSystemFamily",
         "operatingSystemFamilyName",
     ),
-    # Tags are a resource of their own; the collector nests an installation's tags here.
-    "hashtags": Within(
-        "hashtags", "organizationEndpointPublisherProductHashtagsHashtag.hashtagTag"
-    ),
 }
 
 _APPLICATIONS = {
@@ -286,12 +282,12 @@ def _same_names(feed: str) -> dict[str, str]:
 
 
 _PER_ENDPOINT = {"endpoint_hash": "parent", "page_offset": "offset"}
+_UNPARSED_PAGES = Resource({}, request={"page_offset": "offset", "body": "body"}, keeps_pages=True)
 
 RESOURCES = {
     "agent_endpoints": Resource(_ENDPOINTS),
-    "attribute_pages": Resource(
-        {}, request={"page_offset": "offset", "body": "body"}, keeps_pages=True
-    ),
+    "attribute_pages": _UNPARSED_PAGES,
+    TAG_PAGES: _UNPARSED_PAGES,
     "endpoint_groups": Resource(_GROUPS, request={"group_id": "parent"}),
     "installed_software": Resource(_INSTALLATIONS),
     "applications": Resource(_APPLICATIONS),

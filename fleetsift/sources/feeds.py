@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetsift.functions.times import epoch_nanos, time_literal
 from fleetsift.schema import Schema, ddl
-from fleetsift.sources.schemas import FEEDS
-from fleetsift.storage.folders import is_file
+from fleetsift.sources.schemas import ALL_FEEDS
+from fleetsift.storage.folders import child_names, is_file
 from fleetsift.storage.positions import Position
 
+# A stream caches each batch, so it takes only this much of its backlog at a time for every core.
+BATCH_BYTES_PER_CORE = 32 << 20
+
 
 @dataclass(frozen=True)
 class Feeds:
@@ -32,20 +36,39 @@ class Feeds:
 
     def read(self, feed: str, schema: Schema | None = None) -> DataFrame:
         """The feed's rows, with all fields or with those of a narrower ``schema``."""
-        reader = self.spark.read.schema(ddl(schema or FEEDS[feed]))
+        reader = self.spark.read.schema(ddl(schema or ALL_FEEDS[feed]))
         return self._visible(reader.parquet(self.path(feed)))
 
+    def recent(self, feed: str, schema: Schema | None = None) -> DataFrame:
+        """Like ``read``, for callers that want the newest poll: earlier folders are left out."""
+        return self._from_newest_folder(feed, self.read(feed, schema))
+
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed's files, oldest first. Files must land in ``seq`` order and never change."""
         path = self.path(feed)
         if is_file(self.spark, path):
             # A stream takes a single file only when it is named by a pattern.
             path = self.path(f"{{{feed}}}")
-        return self._visible(self._stream_reader(FEEDS[feed], files_per_batch).parquet(path))
+        return self._visible(self._stream_reader(ALL_FEEDS[feed], files_per_batch).parquet(path))
 
     def _stream_reader(self, schema: Schema, files_per_batch: int | None) -> DataStreamReader:
         reader = self.spark.readStream.schema(ddl(schema))
-        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+        if files_per_batch:
+            return reader.option("maxFilesPerTrigger", files_per_batch)
+        cores = self.spark.sparkContext.defaultParallelism
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+
+    def _from_newest_folder(self, feed: str, rows: DataFrame) -> DataFrame:
+        polls = filter(None, map(self._folder_time, child_names(self.spark, self.path(feed))))
+        for run_at in sorted(polls, reverse=True):
+            is_visible = self.polled_until is None or run_at <= self.polled_until
+            if is_visible and not polled_since(rows, run_at).isEmpty():
+                return polled_since(rows, run_at)
+        return rows
+
+    def _folder_time(self, name: str) -> datetime | None:
+        column, _, value = name.partition("=")
+        return datetime.fromisoformat(unquote(value)) if column == "run_at" else None
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         if self.polled_until is None or "run_at" not in rows.columns:

@@ -10,6 +10,7 @@ describes one request and holds its response, unparsed:
 ``body``         the response text, whatever it was
 """
 
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +19,11 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fleetsift.functions.arrays import evaluated_once, first_element
 from fleetsift.functions.json import parse_object
-from fleetsift.functions.times import from_epoch_ms
+from fleetsift.functions.times import EPOCH, from_epoch_ms
 from fleetsift.schema import Schema, ddl, struct_of
 from fleetsift.sources.api_fields import FIRST, RESOURCES, Place, Resource, Within
 from fleetsift.sources.feeds import Feeds, latest_run
-from fleetsift.sources.schemas import FEEDS
+from fleetsift.sources.schemas import ALL_FEEDS, DELIVERY
 from fleetsift.sources.score_files import read_score_files
 
 RESPONSES = {
@@ -53,44 +54,63 @@ class ResponseFeeds(Feeds):
         reader = self.spark.read.schema(ddl(RESPONSES))
         return self._polled(reader.json(self.path(feed), mode="FAILFAST"))
 
+    def newest_responses(self, feed: str) -> DataFrame:
+        return latest_run(self._from_newest_folder(feed, self.responses(feed)))
+
     def read(self, feed: str, schema: Schema | None = None) -> DataFrame:
         if feed == "score_lines":
             return read_score_files(self.spark, self.path(feed))
-        responses = self.responses(feed)
-        if "run_at" not in FEEDS[feed]:
-            # A feed that doesn't tell its polls apart stands for the newest one.
-            responses = latest_run(responses.withColumn("seq", F.col("number")))
-        return feed_rows(responses, feed, schema)
+        # A feed that doesn't tell its polls apart stands for the newest one.
+        polls = self.responses if "run_at" in ALL_FEEDS[feed] else self.newest_responses
+        return feed_rows(polls(feed), feed, schema)
+
+    def recent(self, feed: str, schema: Schema | None = None) -> DataFrame:
+        has_polls = "run_at" in ALL_FEEDS[feed]
+        return super().recent(feed, schema) if has_polls else self.read(feed, schema)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self._stream_reader(RESPONSES, files_per_batch)
         return feed_rows(self._polled(reader.json(self.path(feed), mode="FAILFAST")), feed)
 
-    def broken_responses(self, feed: str) -> DataFrame:
-        """The responses that hold no list of records: errors, cut-off text and the like."""
-        return self.responses(feed).where(_record_texts(RESOURCES[feed]).isNull())
-
     def _polled(self, responses: DataFrame) -> DataFrame:
-        return self._visible(responses.withColumn("run_at", from_epoch_ms(F.col("run_ms"))))
+        delivery = {"run_at": from_epoch_ms(F.col("run_ms")), "seq": F.col("number")}
+        return self._visible(responses.withColumns(delivery))
+
+    def _folder_time(self, name: str) -> datetime | None:
+        column, _, value = name.partition("=")
+        return EPOCH + timedelta(milliseconds=int(value)) if column == "run_ms" else None
+
+
+def is_broken(feed: str) -> Column:
+    """Whether a response holds no list of records: an error, cut-off text and the like."""
+    return _record_texts(RESOURCES[feed]).isNull()
+
+
+def failed_requests(responses: DataFrame, feed: str) -> DataFrame:
+    """The requests to which every response of their poll is broken."""
+    requests = responses.groupBy("run_at", "parent", "offset")
+    return requests.agg(F.every(is_broken(feed)).alias("failed")).where("failed").drop("failed")
 
 
 def feed_rows(responses: DataFrame, feed: str, schema: Schema | None = None) -> DataFrame:
     """Turn responses into rows of a feed. A missing field, or one of the wrong type, is null."""
-    resource, columns = RESOURCES[feed], StructType.fromDDL(ddl(schema or FEEDS[feed]))
+    resource, columns = RESOURCES[feed], StructType.fromDDL(ddl(schema or ALL_FEEDS[feed]))
     shape = _shape(resource.fields, columns)
     if not resource.keeps_pages:
         # Records are parsed one by one, so that a malformed one doesn't spoil its page.
         records = responses.select("*", F.posexplode(_record_texts(resource)).alias("at", "text"))
-        seq = F.col("number") * SEQ_PER_RESPONSE + F.col("at")
+        too_long = F.raise_error(f"a response has more than {SEQ_PER_RESPONSE} records")
+        at = F.when(F.col("at") < SEQ_PER_RESPONSE, F.col("at")).otherwise(too_long)
+        seq = F.col("number") * SEQ_PER_RESPONSE + at
         parsed = F.from_json("text", _json_type(shape))
         rows = records.select("*", evaluated_once(source=parsed)).withColumn("seq", seq)
     elif shape:
         parsed = parse_object(F.col("body"), {name: _json_type(s) for name, s in shape.items()})
         page = F.when(F.col("parsed")[resource.records].isNotNull(), F.col("parsed"))
         pages = responses.select("*", evaluated_once(parsed=parsed))
-        rows = pages.withColumns({"seq": F.col("number"), "source": page})
+        rows = pages.withColumn("source", page)
     else:
-        rows = responses.withColumn("seq", F.col("number"))
+        rows = responses
 
     def column(name: str, data_type: DataType) -> Column:
         places = []
@@ -98,7 +118,9 @@ def feed_rows(responses: DataFrame, feed: str, schema: Schema | None = None) ->
             places.append(_extract(F.col("source"), resource.fields[name], data_type))
         if name in resource.request:
             places.append(F.col(resource.request[name]).try_cast(data_type))
-        return F.coalesce(*places).alias(name) if places else F.col(name)
+        if name in DELIVERY:
+            places.append(F.col(name))
+        return F.coalesce(*places or [F.lit(None).cast(data_type)]).alias(name)
 
     return rows.select(*(column(field.name, field.dataType) for field in columns))
 

@@ -186,3 +186,8 @@ FEEDS: dict[str, Schema] = {
         "line_text": "string",
     },
 }
+
+# Product tags come as ``hashtags`` of the installations, as unparsed pages of their own, or both.
+TAG_PAGES = "tag_pages"
+
+ALL_FEEDS = FEEDS | {TAG_PAGES: FEEDS["attribute_pages"]}

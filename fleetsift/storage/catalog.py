@@ -6,19 +6,19 @@ from fleetsift.storage.tables import EMPTIED, DatedTable, Snapshot, Table
 
 
 def register(table: Snapshot | DatedTable, name: str) -> None:
-    """Make ``name`` show the table's current rows. A table that was never written is skipped.
+    """Make ``name`` show the table's current rows, which are none if it was never written.
 
     The entry is an external table, so dropping it removes no file.
     """
-    if not table.exists():
-        return
     if isinstance(table, Snapshot):
-        _point_at(Table(table.spark, table.location(), table.schema), name)
+        location = table.location() or f"{table.path}/unwritten"
+        _point_at(Table(table.spark, location, table.schema), name)
         return
     files = f"{name}_files"
     stored = Table(table.spark, table.path, table.stored_schema)
     _point_at(stored, files, f"PARTITIONED BY ({table.date_column})")
-    table.spark.catalog.recoverPartitions(files)
+    if table.exists():
+        table.spark.catalog.recoverPartitions(files)
     rows = f"SELECT {', '.join(table.schema)} FROM {files} WHERE {EMPTIED} IS NULL"
     table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
 

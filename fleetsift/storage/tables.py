@@ -6,15 +6,15 @@ may write to a table; any number may read it.
 
 import re
 import secrets
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.functions.times import EPOCH, month_of, month_of_nanos, time_literal
+from fleetsift.functions.times import first_of_month, month_of, month_of_nanos, time_literal
 from fleetsift.operators.dedupe import first_delivery
 from fleetsift.operators.merges import new_keys
 from fleetsift.schema import Schema, ddl, empty_frame, null_row
@@ -35,6 +35,7 @@ class Table:
     spark: SparkSession
     path: str
     schema: Schema
+    after_write: Callable[["Table"], None] = field(default=lambda _: None, kw_only=True)
 
     def add_columns(self, columns: Schema) -> Self:
         """The table with the columns that it lacks added. Stored rows read them as null."""
@@ -86,6 +87,11 @@ class Snapshot(Table):
             self._cursor(folder).save(position)
         writer = rows.select(*self.schema).write.mode("append").options(**_MARK_COMPLETE)
         self._write(writer, folder)
+        self.after_write(self)
+
+    def advance(self, position: Position) -> None:
+        """Record that the current rows also hold for the feed up to a later position."""
+        self._cursor(self.location()).save(position)
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(folder)
@@ -157,10 +163,13 @@ class DatedTable(Table):
         return folders.child_names(self.spark, self._folder(day))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        # Otherwise every task would write a file for every date. Spark still splits a large date.
+        rows = rows.hint("rebalance", self.date_column)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         # Under a shared attempt number, Hadoop would also commit what a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(self.date_column).parquet(self.path)
+        self.after_write(self)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -182,8 +191,7 @@ class Log(DatedTable):
 
     def read_from(self, first_key: int) -> DataFrame:
         """The rows from a nanosecond key on. Earlier months aren't listed."""
-        first_month = (EPOCH + timedelta(microseconds=first_key // 1000)).date().replace(day=1)
-        rows = self.read([month for month in self.dates() if month >= first_month])
+        rows = self.read([month for month in self.dates() if month >= first_of_month(first_key)])
         return rows.where(F.col(self.keys[0]) >= first_key)
 
     def append_new(self, deliveries: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsift.normalize import endpoints, groups, scanner, scores, software
+from fleetsift.normalize import endpoints, groups, scanner, scores, software, tags
 from fleetsift.normalize.answers import PagedKind
 from fleetsift.normalize.attributes import ATTRIBUTES
 from fleetsift.normalize.events import EVENT_KINDS, TASKS, EventKind
@@ -10,12 +10,13 @@ from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.rejects import POLLED_REJECTS, REJECTS
 from fleetsift.normalize.staging import STAGING_SCHEMAS
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
-from fleetsift.reports import incidents, integrity, reconciliation, tasks, vulnerabilities
+from fleetsift.reports import exposure, incidents, integrity, reconciliation, tasks, vulnerabilities
 from fleetsift.schema import Schema
 from fleetsift.sources.schemas import DELIVERY
-from fleetsift.storage.folders import child_names
+from fleetsift.storage import catalog
+from fleetsift.storage.folders import child_names, read_text, write_text
 from fleetsift.storage.positions import Cursor
-from fleetsift.storage.tables import CsvReport, DatedTable, Log, Snapshot
+from fleetsift.storage.tables import CsvReport, DatedTable, Log, Snapshot, Table
 
 FAILURES = {"run_at": "timestamp_ntz", "report": "string", "error": "string"}
 
@@ -44,6 +45,8 @@ class Warehouse:
         self.groups = self.snapshot("clean/groups", groups.GROUPS)
         self.group_members = self.snapshot("clean/group_members", groups.GROUP_MEMBERS)
         self.apps = self.snapshot("clean/apps", software.APPLICATIONS)
+        self.catalogue = self.snapshot("clean/catalogue", software.APPLICATIONS)
+        self.patch_tags = self.snapshot("clean/patch_tags", tags.PATCH_TAGS)
         self.task_states = self.snapshot("clean/task_states", TASKS.schema)
         self.scanner_assets = self.snapshot("clean/scanner_assets", scanner.SCANNER_ASSETS)
         self.scanner_findings = self.snapshot("clean/scanner_findings", scanner.SCANNER_FINDINGS)
@@ -62,21 +65,28 @@ class Warehouse:
             "mart/mitigation_history", reconciliation.MITIGATION_HISTORY, "snapshot_date"
         )
         self.reboot_audit = self.snapshot("mart/reboot_audit", tasks.REBOOT_AUDIT)
+        self.late_exposures = self.snapshot("mart/late_exposures", exposure.LATE_EXPOSURES)
         self.unknown_hosts = self.snapshot("mart/unknown_hosts", integrity.UNKNOWN_HOSTS)
 
+        self.endpoint_report = self._csv("endpoints", endpoints.ENDPOINTS)
+        self.member_report = self._csv("group_members", groups.GROUP_MEMBERS)
+        self.task_report = self._csv("tasks", TASKS.schema)
+        self.patch_report = self._csv("patches", PATCHES.schema)
+        self.patch_count_report = self._csv("patch_counts", vulnerabilities.PATCH_COUNTS)
         self.software_report = self._csv("software", software.SOFTWARE)
-        self.raw_incident_report = self._csv("incidents_raw", incidents.RAW_INCIDENT_REPORT)
-        self.incident_report = self._csv("incidents", incidents.INCIDENT_REPORT)
+        self.raw_incident_report = self._csv("incidents", incidents.RAW_INCIDENT_REPORT)
+        self.incident_report = self._csv("incidents_clean", incidents.INCIDENT_REPORT)
         self.mitigation_time_report = self._csv("mitigation_time", incidents.MITIGATION_TIME_REPORT)
         self.raw_vulnerability_report = self._csv(
-            "vulnerabilities_raw", vulnerabilities.RAW_VULNERABILITY_REPORT
+            "vulnerabilities", vulnerabilities.RAW_VULNERABILITY_REPORT
         )
         self.vulnerability_report = self._csv(
-            "vulnerabilities", vulnerabilities.VULNERABILITY_REPORT
+            "vulnerabilities_clean", vulnerabilities.VULNERABILITY_REPORT
         )
 
         self.rejected_attributes = self.snapshot("quarantine/attributes", REJECTS)
         self.rejected_software = self.snapshot("quarantine/software", REJECTS)
+        self.rejected_tags = self.snapshot("quarantine/tags", REJECTS)
         self.rejected_scores = self.log("quarantine/scores", POLLED_REJECTS, "run_at", "record")
         self.orphans = self.snapshot("quarantine/orphans", POLLED_REJECTS)
 
@@ -96,11 +106,15 @@ class Warehouse:
             "groups": self.groups,
             "group_members": self.group_members,
             "apps": self.apps,
+            "catalogue": self.catalogue,
+            "patch_tags": self.patch_tags,
             "task_states": self.task_states,
             "stored_scanner_assets": self.scanner_assets,
             "stored_scanner_findings": self.scanner_findings,
             "exploit_scores": self.exploit_scores,
             "findings": self.findings,
+            "finding_counts": self.finding_counts,
+            "late_exposures": self.late_exposures,
             "asset_dimension": self.asset_dimension,
             "mitigation_history": self.mitigation_history,
             "reboot_audit": self.reboot_audit,
@@ -109,6 +123,11 @@ class Warehouse:
             **{kind.name: self.answered(kind) for kind in (VULNERABILITIES, PATCHES)},
         }
 
+    def register(self, table: Snapshot | DatedTable, name: str) -> None:
+        """Show a table in the metastore, now and after every later load by any job."""
+        catalog.register(table, name)
+        write_text(self.spark, self._registration(table), name)
+
     def superseded(self) -> list[str]:
         """The folders of all old table versions, which may be removed once nothing reads them."""
         layers = ["clean", "staging", "mart", "live", "exports", "quarantine", "state"]
@@ -137,13 +156,23 @@ class Warehouse:
         return Cursor(self.spark, f"{self.root}/state/cursors/{name}.json")
 
     def snapshot(self, name: str, schema: Schema) -> Snapshot:
-        return Snapshot(self.spark, f"{self.root}/{name}", schema)
+        return Snapshot(self.spark, f"{self.root}/{name}", schema, after_write=self._reregister)
 
     def dated(self, name: str, schema: Schema, date_column: str) -> DatedTable:
-        return DatedTable(self.spark, f"{self.root}/{name}", schema, date_column)
+        path = f"{self.root}/{name}"
+        return DatedTable(self.spark, path, schema, date_column, after_write=self._reregister)
 
     def log(self, name: str, schema: Schema, *keys: str) -> Log:
-        return Log(self.spark, f"{self.root}/{name}", schema, keys=keys)
+        path = f"{self.root}/{name}"
+        return Log(self.spark, path, schema, keys=keys, after_write=self._reregister)
+
+    def _registration(self, table: Table) -> str:
+        return f"{self.root}/state/registered{table.path.removeprefix(self.root)}"
+
+    def _reregister(self, table: Table) -> None:
+        name = read_text(self.spark, self._registration(table))
+        if name and self.spark.catalog.tableExists(name):
+            catalog.register(table, name)
 
     def _contents(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in child_names(self.spark, f"{self.root}/{folder}")]

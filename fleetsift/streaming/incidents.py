@@ -4,150 +4,201 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetsift.functions.hosts import business_group, short_name
 from fleetsift.functions.severity import CRITICAL
-from fleetsift.functions.times import MS_PER_HOUR, MS_PER_MINUTE, floor_div, from_epoch_ms
+from fleetsift.functions.text import or_else
+from fleetsift.functions.times import (
+    MS_PER_HOUR,
+    MS_PER_MINUTE,
+    NANOS_PER_MS,
+    first_of_month,
+    floor_div,
+    from_epoch_ms,
+    month_of_nanos,
+)
 from fleetsift.normalize.events import DETECTED, IMPERSONATION, INCIDENTS, MISSING
 from fleetsift.operators.intervals import with_session_start
 from fleetsift.operators.joins import lookup
 from fleetsift.reports.incidents import detections, mitigations
 from fleetsift.schema import pick
-from fleetsift.storage.tables import Log, Snapshot
-from fleetsift.streaming.job import StreamJob
+from fleetsift.storage.tables import Snapshot
+from fleetsift.streaming.job import LiveTable, Revision, Touched
+from fleetsift.streaming.ledger import Ledger
 
 WINDOW_MS = 4 * MS_PER_HOUR
 BURST_GAP_MS = 30 * MS_PER_MINUTE
 
-OPEN_FINDINGS = {
-    **pick(INCIDENTS.schema, "endpoint_id", "cve", "severity"),
-    "open_since": "timestamp_ntz",
-    "last_detected_at": "timestamp_ntz",
-    "detections": "bigint",
-}
-WINDOW_COUNTS = {
-    "window_ms": "bigint",
-    "window_start": "timestamp_ntz",
-    "group_name": "string",
-    "detections": "bigint",
-    "mitigations": "bigint",
-    "critical_detections": "bigint",
-}
-BURSTS = {
-    "endpoint_id": "bigint",
-    "started_ms": "bigint",
-    "ended_ms": "bigint",
-    "started_at": "timestamp_ntz",
-    "ended_at": "timestamp_ntz",
-    "attempts": "bigint",
-    "processes": "bigint",
-}
-
-
-class OpenFindings(StreamJob):
-    """The CVEs open on each endpoint: those whose last event, by event time, is a detection."""
+_LATEST = 2**63 - 1
+_LATEST_MS = _LATEST // NANOS_PER_MS
 
-    name = "open_findings"
 
-    @cached_property
-    def seen(self) -> Log:
-        return self.ledger(INCIDENTS, "endpoint_id", "cve", "event_type", "severity", "created_at")
+def _month_of_ms(ms: Column) -> Column:
+    """A month for any epoch: those beyond the years 1970 to 2262 go to the first or last."""
+    within = F.greatest(F.least(ms, F.lit(_LATEST_MS)), F.lit(0))
+    return month_of_nanos(within * NANOS_PER_MS)
 
-    @cached_property
-    def open_detections(self) -> Snapshot:
-        """Kept one by one, because a late mitigation may close only some of a finding's."""
-        return self.warehouse.snapshot(f"state/streams/{self.name}/open", self.seen.schema)
+
+def _time_range(time: str) -> list[Column]:
+    return [F.min(time).alias("first"), F.max(time).alias("last")]
+
+
+class OpenFindings(LiveTable):
+    """The CVEs open on each endpoint: those whose last event, by event time, is a detection."""
+
+    name = "open_findings"
+    feeds = (INCIDENTS.feed,)
+    row_key = ("endpoint_id", "cve")
+    schema = {
+        **pick(INCIDENTS.schema, *row_key, "severity"),
+        "open_since": "timestamp_ntz",
+        "last_detected_at": "timestamp_ntz",
+        "detections": "bigint",
+        "first_nano": "bigint",
+        "last_nano": "bigint",
+    }
 
     @cached_property
-    def table(self) -> Snapshot:
-        return self.warehouse.snapshot(f"live/{self.name}", OPEN_FINDINGS)
+    def seen(self) -> Ledger:
+        columns = (*self.row_key, "event_type", "severity", "created_at")
+        return self.ledger(INCIDENTS, "created_nano", *columns)
 
     def source(self) -> DataFrame:
         return self.deliveries(INCIDENTS, self.seen)
 
-    def process(self, batch: DataFrame) -> None:
-        since = batch.agg(F.min("created_nano")).first()[0]
-        if since is None:
-            return
-        self.seen.append_new(batch)
-        pair, key = ["endpoint_id", "cve"], F.col("created_nano")
-        recent = self.seen.read_from(since).where(F.col("cve") != MISSING)
-        candidates = self.open_detections.read().where(key < since).union(detections(recent))
-        fixes = mitigations(recent).groupBy(*pair).agg(F.max(key).alias("fixed_nano"))
-        is_open = F.isnull("fixed_nano") | (key > F.col("fixed_nano"))
-        self.open_detections.overwrite(lookup(candidates, fixes, pair, "left").where(is_open))
-        findings = (
-            self.open_detections.read()
+    def record(self, batch: DataFrame) -> DataFrame:
+        events = self.seen.add(batch).where(F.col("cve") != MISSING)
+        return events.groupBy(*self.row_key).agg(*_time_range("created_nano"))
+
+    def rebuild(self) -> DataFrame:
+        return self._findings(self.seen.read().where(F.col("cve") != MISSING), self.table.read([]))
+
+    def revise(self, touched: Touched) -> Revision:
+        """A stored finding stands in for its detections, unless an event lands among them."""
+        pair = list(self.row_key)
+        stored = self.table.read().join(touched.keys, pair)
+        is_earlier = F.col("last_nano") < F.col("first")
+        since = (
+            touched.keys.select(*pair, "first")
+            .union(stored.where(~is_earlier).select(*pair, "first_nano"))
             .groupBy(*pair)
-            .agg(
-                F.max_by("severity", key).alias("severity"),
-                F.min_by("created_at", key).alias("open_since"),
-                F.max_by("created_at", key).alias("last_detected_at"),
-                F.count("*").alias("detections"),
-            )
+            .agg(F.min("first").alias("since"))
         )
-        self.table.overwrite(findings)
+        events = lookup(self.seen.between(since.agg(F.min("since")).first()[0]), since, pair)
+        events = events.where(F.col("created_nano") >= F.col("since"))
+        return Revision(self._findings(events, stored.where(is_earlier)), stored)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
+        return self.table.read().drop("first_nano", "last_nano", "month")
 
-def _window_ms(ms: Column) -> Column:
-    """The start of an epoch's window. All epochs that are no time share one after all others."""
-    start = floor_div(ms, WINDOW_MS) * WINDOW_MS
-    return F.when(from_epoch_ms(ms).isNull(), 2**63 - 1).otherwise(start)
+    def _findings(self, events: DataFrame, earlier: DataFrame) -> DataFrame:
+        pair, key = self.row_key, F.col("created_nano")
+        singles = detections(events).select(
+            *pair, "severity", "created_at", "created_at", F.lit(1), key, key
+        )
+        fixes = mitigations(events).groupBy(*pair).agg(F.max(key).alias("fixed_nano"))
+        return (
+            lookup(earlier.select(*self.schema).union(singles), fixes, pair, "left")
+            .where(F.isnull("fixed_nano") | (F.col("last_nano") > F.col("fixed_nano")))
+            .groupBy(*pair)
+            .agg(
+                F.max_by("severity", "last_nano").alias("severity"),
+                F.min_by("open_since", "first_nano").alias("open_since"),
+                F.max_by("last_detected_at", "last_nano").alias("last_detected_at"),
+                F.sum("detections").alias("detections"),
+                F.min("first_nano").alias("first_nano"),
+                F.max("last_nano").alias("last_nano"),
+            )
+            .withColumn("month", month_of_nanos(F.col("first_nano")))
+        )
 
 
-class IncidentWindows(StreamJob):
+class IncidentWindows(LiveTable):
     """Detections and mitigations per business group and four-hour window.
 
-    An event's group follows from its endpoint's name in the stored inventory when it arrives.
+    An event's group follows from its endpoint's name in the stored inventory. When that changes,
+    the endpoint's windows are counted again with the next batch, or when the stream next starts.
     """
 
     name = "incident_windows"
+    feeds = (INCIDENTS.feed,)
+    row_key = ("window_ms",)
+    schema = {
+        "window_ms": "bigint",
+        "window_start": "timestamp_ntz",
+        "group_name": "string",
+        "detections": "bigint",
+        "mitigations": "bigint",
+        "critical_detections": "bigint",
+    }
 
     @cached_property
-    def arrivals(self) -> Log:
-        return self.ledger(INCIDENTS, "created_ms", "endpoint_id", "event_type", "severity")
-
-    @cached_property
-    def seen(self) -> Log:
-        return self.arrivals.add_columns(pick(WINDOW_COUNTS, "window_ms", "group_name"))
+    def seen(self) -> Ledger:
+        columns = ("created_ms", "endpoint_id", "event_type", "severity")
+        return self.ledger(INCIDENTS, "window_ms", *columns)
 
     @cached_property
-    def table(self) -> Snapshot:
-        return self.warehouse.snapshot(f"live/{self.name}", WINDOW_COUNTS)
+    def counted_groups(self) -> Snapshot:
+        """The endpoints that the table counts in another group than the default one."""
+        schema = {"endpoint_id": "bigint", "group_name": "string"}
+        return self.warehouse.snapshot(f"{self.state_folder}/groups", schema)
 
     def source(self) -> DataFrame:
-        return self.deliveries(INCIDENTS, self.arrivals)
+        # All epochs that are no time share one window after all others.
+        ms = F.col("created_ms")
+        start = floor_div(ms, WINDOW_MS) * WINDOW_MS
+        window_ms = F.when(from_epoch_ms(ms).isNull(), _LATEST).otherwise(start)
+        return self.deliveries(INCIDENTS, self.seen).withColumn("window_ms", window_ms)
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        if self.table.exists():
+            self.process(self.seen.log.read([]))
+        return super().start(every)
 
     def process(self, batch: DataFrame) -> None:
-        window_ms = _window_ms(F.col("created_ms"))
-        since = batch.agg(F.min(window_ms)).first()[0]
-        if since is None:
-            return
-        names = self.warehouse.endpoints.read().select("endpoint_id", "endpoint_name")
-        group = business_group(short_name(F.col("endpoint_name")), self.context.settings)
-        named = lookup(batch, names, ["endpoint_id"], "left")
-        self.seen.append_new(named.withColumns({"window_ms": window_ms, "group_name": group}))
-        is_detection = F.col("event_type") == DETECTED
+        settings, before = self.context.settings, self.counted_groups.read()
+        group = business_group(short_name(F.col("endpoint_name")), settings)
+        grouped = self.warehouse.endpoints.read().where(group != settings.default_group)
+        self._groups = grouped.select("endpoint_id", group.alias("group_name"))
+        changes = self._groups.union(before).groupBy(*before.columns).count().where("count = 1")
+        self._moved = None if changes.isEmpty() else changes
+        super().process(batch)
+        if self._moved is not None:
+            self.counted_groups.overwrite(self._groups)
+
+    def record(self, batch: DataFrame) -> DataFrame:
+        events = self.seen.add(batch)
+        if self._moved is not None:
+            of_moved = lookup(self.seen.read(), self._moved, ["endpoint_id"], "semi")
+            events = events.unionByName(of_moved)
+        return events.groupBy("window_ms").agg(*_time_range("window_ms"))
+
+    def rebuild(self) -> DataFrame:
+        return self._counts(self.seen.read())
+
+    def revise(self, touched: Touched) -> Revision:
+        events = self.seen.between(touched.first, touched.last)
+        return Revision(self._counts(lookup(events, touched.keys, ["window_ms"], "semi")))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("window_ms", "month")
+
+    def _counts(self, events: DataFrame) -> DataFrame:
+        window_ms, is_detection = F.col("window_ms"), F.col("event_type") == DETECTED
         is_critical = F.col("severity") == CRITICAL
-        recounted = (
-            self.seen.read()
-            .where(F.col("window_ms") >= since)
-            .groupBy("window_ms", "group_name")
+        group = or_else("group_name", self.context.settings.default_group)
+        return (
+            lookup(events, self._groups, ["endpoint_id"], "left")
+            .groupBy(window_ms, group.alias("group_name"))
             .agg(
                 F.count_if(is_detection).alias("detections"),
                 F.count_if(~is_detection).alias("mitigations"),
                 F.count_if(is_detection & is_critical).alias("critical_detections"),
             )
-            .withColumn("window_start", from_epoch_ms(F.col("window_ms")))
+            .withColumn("window_start", from_epoch_ms(window_ms))
+            .withColumn("month", _month_of_ms(window_ms))
         )
-        settled = self.table.read().where(F.col("window_ms") < since)
-        self.table.overwrite(settled.unionByName(recounted))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("window_ms")
 
 
 def bursts(attempts: DataFrame) -> DataFrame:
@@ -159,35 +210,49 @@ def bursts(attempts: DataFrame) -> DataFrame:
         F.count_distinct(F.lower("source_process")).alias("processes"),
     )
     times = {f"{edge}_at": from_epoch_ms(F.col(f"{edge}_ms")) for edge in ("started", "ended")}
-    return totals.withColumns(times)
+    return totals.withColumns(times | {"month": _month_of_ms(F.col("ended_ms"))})
 
 
-class ImpersonationBursts(StreamJob):
+class ImpersonationBursts(LiveTable):
     """One alert per burst of impersonation attempts. A late attempt can extend or join bursts."""
 
     name = "impersonation_bursts"
+    feeds = (IMPERSONATION.feed,)
+    row_key = ("endpoint_id", "started_ms")
+    schema = {
+        **dict.fromkeys(["endpoint_id", "started_ms", "ended_ms"], "bigint"),
+        **dict.fromkeys(["started_at", "ended_at"], "timestamp_ntz"),
+        **dict.fromkeys(["attempts", "processes"], "bigint"),
+    }
 
     @cached_property
-    def seen(self) -> Log:
+    def seen(self) -> Ledger:
         return self.ledger(IMPERSONATION, "created_ms", "endpoint_id", "source_process")
 
-    @cached_property
-    def table(self) -> Snapshot:
-        return self.warehouse.snapshot(f"live/{self.name}", BURSTS)
-
     def source(self) -> DataFrame:
         return self.deliveries(IMPERSONATION, self.seen)
 
-    def process(self, batch: DataFrame) -> None:
-        earliest = batch.agg(F.min("created_ms")).first()[0]
-        if earliest is None:
-            return
-        self.seen.append_new(batch)
-        stored = self.table.read()
-        in_reach = F.col("ended_ms") >= earliest - BURST_GAP_MS
-        since = stored.where(in_reach).agg(F.least(F.min("started_ms"), F.lit(earliest))).first()[0]
-        rebuilt = bursts(self.seen.read().where(F.col("created_ms") >= since))
-        self.table.overwrite(stored.where(~in_reach).unionByName(rebuilt.where(in_reach)))
+    def record(self, batch: DataFrame) -> DataFrame:
+        return self.seen.add(batch).groupBy("endpoint_id").agg(*_time_range("created_ms"))
+
+    def rebuild(self) -> DataFrame:
+        return bursts(self.seen.read())
+
+    def revise(self, touched: Touched) -> Revision:
+        """An endpoint's bursts are formed anew from the first that a new attempt can reach."""
+        reach = min(max(touched.first - BURST_GAP_MS, 0), _LATEST_MS) * NANOS_PER_MS
+        months = [month for month in self.table.dates() if month >= first_of_month(reach)]
+        stored = lookup(self.table.read(months), touched.keys, ["endpoint_id"])
+        in_reach = stored.where(F.col("ended_ms") >= F.col("first") - BURST_GAP_MS)
+        since = (
+            touched.keys.select("endpoint_id", "first")
+            .union(in_reach.select("endpoint_id", "started_ms"))
+            .groupBy("endpoint_id")
+            .agg(F.min("first").alias("since"))
+        )
+        attempts = self.seen.between(since.agg(F.min("since")).first()[0])
+        attempts = lookup(attempts, since, ["endpoint_id"])
+        return Revision(bursts(attempts.where(F.col("created_ms") >= F.col("since"))), in_reach)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("started_ms", "ended_ms")
+        return self.table.read().drop("started_ms", "ended_ms", "month")

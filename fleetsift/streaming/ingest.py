@@ -16,14 +16,12 @@ from fleetsift.streaming.job import StreamJob
 class FeedIngest(StreamJob):
     """Appends one feed's events to the warehouse's logs, in place of their batch syncs."""
 
-    feed: str
-
     @property
     def kinds(self) -> list[EventKind]:
-        return [kind for kind in EVENT_KINDS if kind.feed == self.feed]
+        return [kind for kind in EVENT_KINDS if kind.feed in self.feeds]
 
     def source(self) -> DataFrame:
-        return self.context.feeds.stream(self.feed, self.files_per_batch)
+        return self.context.feeds.stream(*self.feeds, self.files_per_batch)
 
     def process(self, batch: DataFrame) -> None:
         loads = (partial(store_events, self.context, kind, batch) for kind in self.kinds)
@@ -48,14 +46,14 @@ class IncidentIngest(FeedIngest):
     """Fills the logs of incidents, inventory changes and impersonation attempts."""
 
     name = "incident_ingest"
-    feed = "incident_events"
+    feeds = ("incident_events",)
 
 
 class TaskIngest(FeedIngest):
     """Fills the log of task versions."""
 
     name = "task_ingest"
-    feed = "task_events"
+    feeds = ("task_events",)
 
 
 def ingest_events(context: JobContext, files_per_batch: int | None = None) -> DataFrame:

@@ -3,25 +3,36 @@
 Events come again, or for the first time, weeks after they happened, and must count exactly once.
 A watermark would drop them, and a state store without one would grow for ever. So each job keeps
 its memory in the warehouse: a narrow, month-partitioned ledger of the events it has seen. A batch
-adds its new keys to the ledger and recomputes only the stretch of the result that it can affect.
-Both steps are idempotent, which turns Spark's at-least-once batches into exact results.
+adds its new events to the ledger and recomputes only the keys that they touch. Both steps are
+idempotent, which turns Spark's at-least-once batches into exact results.
 """
 
 from abc import ABC, abstractmethod
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsift.context import JobContext
 from fleetsift.normalize.events import EventKind
-from fleetsift.schema import pick
-from fleetsift.storage.tables import Log
+from fleetsift.operators.joins import lookup
+from fleetsift.plans.intake import quarantine_broken_responses
+from fleetsift.schema import Schema, pick
+from fleetsift.storage import folders
+from fleetsift.storage.tables import DatedTable
+from fleetsift.streaming.ledger import Ledger
 
 
 class StreamJob(ABC):
-    """A restartable stream from landed feed files to a warehouse table."""
+    """A restartable stream from landed feed files to a warehouse table.
+
+    A batch is ``files_per_batch`` files, or by default a bounded number of bytes.
+    """
 
     name: str
+    feeds: tuple[str, ...]
 
     def __init__(self, context: JobContext, files_per_batch: int | None = None):
         self.context = context
@@ -40,13 +51,17 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    @property
+    def state_folder(self) -> str:
+        return f"state/streams/{self.name}"
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, and look for new files at an interval like ``4 hours``.
 
         Without an interval the stream ends when it has read the files that are there.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = f"{self.warehouse.root}/state/streams/{self.name}/checkpoint"
+        checkpoint = f"{self.warehouse.root}/{self.state_folder}/checkpoint"
         writer = self.source().writeStream.option("checkpointLocation", checkpoint)
         return writer.trigger(**trigger).foreachBatch(self._process_cached).start()
 
@@ -55,19 +70,91 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.read()
 
-    def ledger(self, kind: EventKind, *columns: str) -> Log:
-        """This job's own record of the events of one kind, with just the columns it needs."""
-        schema = pick(kind.schema, kind.key, *columns)
-        return self.warehouse.log(f"state/streams/{self.name}/{kind.name}", schema, kind.key)
-
-    def deliveries(self, kind: EventKind, ledger: Log) -> DataFrame:
-        """The stream of valid events of one kind, cut down to the ledger's columns at the scan."""
-        feed = self.context.feeds.stream(kind.feed, self.files_per_batch)
-        return kind.deliveries(feed, self.context.settings).select(*ledger.schema, "seq")
-
     def _process_cached(self, batch: DataFrame, _batch_id: int) -> None:
+        for feed in self.feeds:
+            quarantine_broken_responses(self.context, feed)
         batch.persist()
         try:
             self.process(batch)
         finally:
             batch.unpersist()
+
+
+class Touched(NamedTuple):
+    """Keys that need recomputing, each with its ``first`` and ``last`` time, and those overall."""
+
+    keys: DataFrame
+    first: int
+    last: int
+
+
+class Revision(NamedTuple):
+    """New rows of a live table, and the stored rows to remove besides those of the same keys."""
+
+    rows: DataFrame
+    outdated: DataFrame | None = None
+
+
+class LiveTable(StreamJob):
+    """A stream that keeps one table current. Only months with changed rows are rewritten."""
+
+    schema: Schema
+    row_key: tuple[str, ...]
+
+    @abstractmethod
+    def record(self, batch: DataFrame) -> DataFrame:
+        """Add a batch to the ledgers, and return the ``Touched.keys`` of its new events."""
+
+    @abstractmethod
+    def rebuild(self) -> DataFrame:
+        """All rows of the table, from the whole ledgers."""
+
+    @abstractmethod
+    def revise(self, touched: Touched) -> Revision:
+        """What changes in the table for the touched keys."""
+
+    @cached_property
+    def table(self) -> DatedTable:
+        return self.warehouse.dated(f"live/{self.name}", {**self.schema, "month": "date"}, "month")
+
+    def ledger(self, kind: EventKind, time: str, *columns: str) -> Ledger:
+        """This job's record of the events of one kind, with just the columns it needs."""
+        schema = {**pick(kind.schema, kind.key, *columns), time: "bigint", "seq": "bigint"}
+        log = self.warehouse.log(f"{self.state_folder}/{kind.name}", schema, kind.key)
+        return Ledger(log, time)
+
+    def deliveries(self, kind: EventKind, ledger: Ledger) -> DataFrame:
+        """The stream of valid events of one kind, cut down to the ledger's columns at the scan."""
+        feed = self.context.feeds.stream(kind.feed, self.files_per_batch)
+        events = kind.deliveries(feed, self.context.settings)
+        return events.select(*(name for name in ledger.log.schema if name in events.columns))
+
+    def process(self, batch: DataFrame) -> None:
+        keys = self.record(batch)
+        if not folders.read_text(self.context.spark, self._intact_file):
+            self._replace(self.rebuild(), self.table.dates())
+            return
+        with folders.working_tables(self.context.spark, "revision") as store:
+            keys = store(keys)
+            touched = Touched(keys, *keys.agg(F.min("first"), F.max("last")).first())
+            if touched.first is None:
+                return
+            rows, outdated = self.revise(touched)
+            rows = store(rows.select(*self.table.schema))
+            replaced = rows.select(*self.row_key, "month")
+            if outdated is not None:
+                replaced = store(replaced.union(outdated.select(*replaced.columns)))
+            months = replaced.agg(F.collect_set("month")).first()[0]
+            if months:
+                kept = lookup(self.table.read(months), replaced, self.row_key, "anti")
+                self._replace(kept.unionByName(rows), months)
+
+    @property
+    def _intact_file(self) -> str:
+        return f"{self.warehouse.root}/{self.state_folder}/intact"
+
+    def _replace(self, rows: DataFrame, months: list) -> None:
+        """Replacing months isn't atomic, so after a stop in the middle the table is rebuilt."""
+        folders.write_text(self.context.spark, self._intact_file, "")
+        self.table.replace_dates(rows, months)
+        folders.write_text(self.context.spark, self._intact_file, "yes")

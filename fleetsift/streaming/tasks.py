@@ -6,75 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.concurrency import run_together
-from fleetsift.functions.times import MS_PER_DAY, MS_PER_HOUR, NANOS_PER_MS, elapsed, month_of_nanos
+from fleetsift.functions.times import MS_PER_HOUR, elapsed, month_of_nanos
 from fleetsift.normalize.events import INCIDENTS, TASKS
 from fleetsift.normalize.tasks import SUCCEEDED
 from fleetsift.operators.intervals import least_within
+from fleetsift.operators.joins import lookup
 from fleetsift.reports.incidents import mitigations
 from fleetsift.reports.tasks import has_status
 from fleetsift.schema import pick
-from fleetsift.storage.tables import DatedTable, Log
-from fleetsift.streaming.job import StreamJob
+from fleetsift.streaming.job import LiveTable, Revision, Touched
+from fleetsift.streaming.ledger import Ledger
 
 CONFIRMATION_MS = 72 * MS_PER_HOUR
 
-_LONGEST_MONTH_NANOS = 31 * MS_PER_DAY * NANOS_PER_MS
-
 _STATE = (
     *("updated_nano", "task_id", "endpoint_id", "automation_id"),
     *("task_type", "action_status", "message", "updated_at"),
 )
-TASK_PROGRESS = {
-    **pick(TASKS.schema, "created_nano", *_STATE),
-    "versions": "bigint",
-    "month": "date",
-}
-CONFIRMATIONS = {
-    **pick(TASKS.schema, "updated_nano", "endpoint_id", "product", "patch_name"),
-    "confirmed_nano": "bigint",
-    "cve": "string",
-    "delay_hours": "double",
-    "month": "date",
-}
-
-
-class TaskProgress(StreamJob):
+_TARGET = ("endpoint_id", "product")
+
+
+class TaskProgress(LiveTable):
     """Each task's newest version and its number of versions, partitioned by month of creation."""
 
     name = "task_progress"
+    feeds = (TASKS.feed,)
+    row_key = ("created_nano",)
+    schema = {**pick(TASKS.schema, "created_nano", *_STATE), "versions": "bigint"}
 
     @cached_property
-    def seen(self) -> Log:
+    def seen(self) -> Ledger:
         return self.ledger(TASKS, "created_nano", *_STATE)
 
-    @cached_property
-    def table(self) -> DatedTable:
-        return self.warehouse.dated(f"live/{self.name}", TASK_PROGRESS, "month")
-
     def source(self) -> DataFrame:
         return self.deliveries(TASKS, self.seen)
 
-    def process(self, batch: DataFrame) -> None:
-        month = month_of_nanos(F.col("created_nano"))
-        months, oldest = batch.agg(F.collect_set(month), F.min("created_nano")).first()
-        if not months:
-            return
-        self.seen.append_new(batch)
-        # The plain bound is implied by the months, but only it can skip row groups.
-        touched = (F.col("created_nano") > oldest - _LONGEST_MONTH_NANOS) & month.isin(months)
-        progress = (
-            self.seen.read()
-            .where(touched)
-            .groupBy("created_nano")
-            .agg(F.max(F.struct(*_STATE)).alias("newest"), F.count("*").alias("versions"))
-            .select("created_nano", "newest.*", "versions", month.alias("month"))
-        )
-        self.table.replace_dates(progress)
+    def record(self, batch: DataFrame) -> DataFrame:
+        tasks = self.seen.add(batch).select("created_nano").distinct()
+        return tasks.withColumns(dict.fromkeys(["first", "last"], F.col("created_nano")))
+
+    def rebuild(self) -> DataFrame:
+        return _progress(self.seen.read())
+
+    def revise(self, touched: Touched) -> Revision:
+        versions = self.seen.between(touched.first, touched.last)
+        return Revision(_progress(lookup(versions, touched.keys, self.row_key, "semi")))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")
 
 
+def _progress(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy("created_nano")
+        .agg(F.max(F.struct(*_STATE)).alias("newest"), F.count("*").alias("versions"))
+        .select("created_nano", "newest.*", "versions")
+        .withColumn("month", month_of_nanos(F.col("created_nano")))
+    )
+
+
 def patch_successes(versions: DataFrame) -> DataFrame:
     """The task versions that report a named patch as installed for a named product."""
     is_patch = (F.col("patch_name") != "") & (F.col("product") != "")
@@ -83,60 +73,73 @@ def patch_successes(versions: DataFrame) -> DataFrame:
 
 def confirmations(successes: DataFrame, incidents: DataFrame) -> DataFrame:
     """Each success with the first mitigation on its endpoint and product in the next 72 hours."""
-    keys = ["endpoint_id", "product"]
     fixes = mitigations(incidents).select(
-        *keys,
+        *_TARGET,
         F.col("created_ms").alias("updated_ms"),
         F.struct("created_nano", "created_ms", "cve").alias("fix"),
     )
-    return least_within(successes, fixes, keys, "updated_ms", CONFIRMATION_MS, "fix").select(
-        *("updated_nano", *keys, "patch_name"),
+    return least_within(successes, fixes, _TARGET, "updated_ms", CONFIRMATION_MS, "fix").select(
+        *("updated_nano", *_TARGET, "patch_name"),
         F.col("fix.created_nano").alias("confirmed_nano"),
         "fix.cve",
         elapsed(F.col("updated_ms"), F.col("fix.created_ms"), MS_PER_HOUR).alias("delay_hours"),
+        month_of_nanos(F.col("updated_nano")).alias("month"),
     )
 
 
-class PatchConfirmations(StreamJob):
+class PatchConfirmations(LiveTable):
     """Whether a mitigation follows each successful patch task. Either may arrive first."""
 
     name = "patch_confirmations"
+    feeds = (TASKS.feed, INCIDENTS.feed)
+    row_key = ("updated_nano",)
+    schema = {
+        **pick(TASKS.schema, "updated_nano", *_TARGET, "patch_name"),
+        "confirmed_nano": "bigint",
+        "cve": "string",
+        "delay_hours": "double",
+    }
 
     @cached_property
-    def seen_tasks(self) -> Log:
-        columns = ("updated_ms", "endpoint_id", "product", "patch_name", "action_status")
-        return self.ledger(TASKS, *columns)
-
-    @cached_property
-    def seen_incidents(self) -> Log:
-        return self.ledger(INCIDENTS, "created_ms", "endpoint_id", "product", "cve", "event_type")
+    def seen_tasks(self) -> Ledger:
+        return self.ledger(TASKS, "updated_ms", *_TARGET, "patch_name", "action_status")
 
     @cached_property
-    def table(self) -> DatedTable:
-        return self.warehouse.dated(f"live/{self.name}", CONFIRMATIONS, "month")
+    def seen_incidents(self) -> Ledger:
+        return self.ledger(INCIDENTS, "created_ms", *_TARGET, "cve", "event_type")
 
     def source(self) -> DataFrame:
         incidents = self.deliveries(INCIDENTS, self.seen_incidents)
         tasks = self.deliveries(TASKS, self.seen_tasks)
         return tasks.unionByName(incidents, allowMissingColumns=True)
 
-    def process(self, batch: DataFrame) -> None:
-        reach = F.coalesce("updated_ms", F.col("created_ms") - CONFIRMATION_MS)
-        since = batch.agg(F.min(reach)).first()[0]
-        if since is None:
-            return
-        run_together(
+    def record(self, batch: DataFrame) -> DataFrame:
+        """The times are those of the successes that are new, or that a new mitigation follows."""
+        versions, incidents = run_together(
             self.context.spark,
-            lambda: self.seen_tasks.append_new(batch.where(F.isnotnull(TASKS.key))),
-            lambda: self.seen_incidents.append_new(batch.where(F.isnull(TASKS.key))),
+            lambda: self.seen_tasks.add(batch.where(F.isnotnull(TASKS.key))),
+            lambda: self.seen_incidents.add(batch.where(F.isnull(TASKS.key))),
         )
-        month = self.seen_tasks.month
-        affected = patch_successes(self.seen_tasks.read()).where(F.col("updated_ms") >= since)
-        months = affected.agg(F.collect_set(month)).first()[0]
-        successes = patch_successes(self.seen_tasks.read(months))
-        first_success = successes.agg(F.min("updated_ms")).scalar()
-        incidents = self.seen_incidents.read().where(F.col("created_ms") >= first_success)
-        self.table.replace_dates(confirmations(successes, incidents).withColumn("month", month))
+        fixed = F.col("created_ms")
+        return (
+            mitigations(incidents)
+            .select(*_TARGET, (fixed - CONFIRMATION_MS).alias("first"), fixed.alias("last"))
+            .union(patch_successes(versions).select(*_TARGET, "updated_ms", "updated_ms"))
+            .groupBy(*_TARGET)
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        )
+
+    def rebuild(self) -> DataFrame:
+        return confirmations(patch_successes(self.seen_tasks.read()), self.seen_incidents.read())
+
+    def revise(self, touched: Touched) -> Revision:
+        def in_reach(ledger: Ledger, beyond: int) -> DataFrame:
+            events = ledger.between(touched.first, touched.last + beyond)
+            is_near = F.col(ledger.time).between(F.col("first"), F.col("last") + beyond)
+            return lookup(events, touched.keys, _TARGET).where(is_near)
+
+        successes = patch_successes(in_reach(self.seen_tasks, 0))
+        return Revision(confirmations(successes, in_reach(self.seen_incidents, CONFIRMATION_MS)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")

@@ -1,12 +1,19 @@
 """Choosing polls, and how much of a feed that reads."""
 
+from dataclasses import replace
+from datetime import datetime
+
 import pytest
 
+from fleetsift.plans.inventory import sync_endpoints
+from fleetsift.plans.reconcile import backfill_history
+from fleetsift.queries.definitions import sql_of
+from fleetsift.queries.runs import feed_counts
 from fleetsift.sources.feeds import Feeds, latest_run, newest_poll, polls_after
 from fleetsift.storage.positions import Position
-from tests.compare import values
+from tests.compare import assert_matches_sql, rows, values
 from tests.frames import rows_scanned
-from tests.landing import endpoint, january
+from tests.landing import asset, detection, endpoint, finding, january
 
 
 @pytest.fixture
@@ -35,7 +42,7 @@ def test_polls_go_by_their_time_even_if_arrival_numbers_disagree(context, landin
     assert values(polls_after(feed, Position(january(1), 5)).rows, "endpoint_id") == [1, 2]
 
 
-def test_old_partitions_of_a_feed_are_not_opened(spark, ten_polls, tmp_path):
+def test_old_partitions_of_a_feed_are_not_opened(spark, context, ten_polls, tmp_path):
     folder = tmp_path / "partitioned" / "agent_endpoints.parquet"
     ten_polls.write.partitionBy("run_at").parquet(str(folder))
     # Deliberately corrupted for the test: opening the first poll would fail the read.
@@ -44,3 +51,35 @@ def test_old_partitions_of_a_feed_are_not_opened(spark, ten_polls, tmp_path):
     feed = Feeds(spark, str(folder.parent)).read("agent_endpoints")
     polls = polls_after(feed, Position(january(9), 450))
     assert set(values(polls.rows, "run_at")) == {january(10)}
+    partitioned = replace(context, feeds=Feeds(spark, str(folder.parent)))
+    for run, newest in ((partitioned, january(10)), (partitioned.at(january(4)), january(4))):
+        sync_endpoints(run)
+        assert context.warehouse.endpoints.position().run_at == newest
+
+
+def test_a_feeds_span_includes_events_of_any_age(spark, landing):
+    landing.land("incident_events", detection(datetime(2000, 1, 1)), detection(january(2)))
+    counts = feed_counts(spark, landing.path).where("log_name = 'incidents'")
+    span = "2000-01-01 00:00:00.000", "2024-01-02 00:00:00.000"
+    assert rows(counts, "first_event", "last_event") == [span]
+
+
+def test_ten_dates_of_history_read_the_incidents_once(spark, context, landing, spark_settings):
+    landing.land("agent_endpoints", endpoint(1), run_at=january(1))
+    for day in range(1, 11):
+        landing.land("scanner_assets", asset("u", "host-1"), run_at=january(day))
+        fixed = finding("u", "CVE-5", vulnerability_state="FIXED")
+        landing.land("scanner_findings", fixed, run_at=january(day))
+        # One key comes again each day with another CVE, at times under a lower arrival number.
+        again = detection(january(20), f"CVE-{day}", seq=1000 + day * (-1) ** day)
+        landing.land("incident_events", detection(january(day)), again, run_at=january(day))
+    spark_settings({"spark.sql.maxMetadataStringLength": "10000"})
+    history = spark._jsparkSession.sharedState().statusStore()
+    backfill_history(context)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = history.executionsList().takeRight(200)
+    plans = [executions.apply(n).physicalPlanDescription() for n in range(executions.size())]
+    assert sum(plan.count(context.feeds.path("incident_events")) for plan in plans) == 1
+    stored = context.warehouse.mitigation_history.read()
+    assert stored.count() == 10
+    assert_matches_sql(stored, sql_of("mitigation_history"), landing.path)

@@ -4,15 +4,19 @@ import json
 from itertools import count
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fleetsift import JobContext
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.groups import groups
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
+from fleetsift.plans import inventory, runs, scanner, views
+from fleetsift.plans.intake import IncompletePollError, broken_responses_table
 from fleetsift.plans.reconcile import reconcile_feeds
 from fleetsift.queries.support import SETTINGS
+from fleetsift.sources import responses
 from fleetsift.sources.feeds import polled_since
-from fleetsift.sources.responses import ResponseFeeds
+from fleetsift.sources.responses import ResponseFeeds, is_broken
 from fleetsift.streaming.tasks import TaskProgress
 from tests.compare import rows, values
 from tests.landing import january, millis
@@ -41,6 +45,10 @@ def page(*records) -> dict:
     return {"serverResponseCount": len(records), "serverResponseObject": records}
 
 
+def quarantined(context: JobContext, feed: str) -> list[str]:
+    return values(context.warehouse.quarantine(broken_responses_table(feed)).read(), "record")
+
+
 def detected(nano: int, **fields) -> dict:
     cve = {"vulnerabilityExternalReference": {"externalReferenceExternalId": "CVE-1"}}
     return fields | {
@@ -102,7 +110,7 @@ def test_a_broken_response_is_a_failed_page_not_an_empty_answer(context, respond
     totals = dict(rows(pages, "endpoint_hash", "total_count"))
     assert totals == {"full": 1, "empty": 0, "cut": None, "refused": None}
     assert rows(VULNERABILITIES.rows(pages, SETTINGS), "endpoint_id", "cve") == [(7, "CVE-1")]
-    broken = context.feeds.broken_responses("vulnerability_pages")
+    broken = context.feeds.responses("vulnerability_pages").where(is_broken("vulnerability_pages"))
     assert values(broken, "parent") == ["cut", "refused"]
 
 
@@ -133,4 +141,80 @@ def test_responses_can_be_streamed(context, respond):
         "taskEndpointsEventTask": script | {"taskTaskStatus": {"taskStatusName": "Failed"}},
     }
     respond("task_events", page(version))
+    respond("task_events", "Bad gateway")
     assert values(TaskProgress(context).catch_up(), "action_status") == ["Failed"]
+    assert quarantined(context, "task_events") == ["Bad gateway"]
+
+
+def test_a_cut_off_asset_page_is_quarantined_and_deletes_nothing(context, respond):
+    def listing(uuid: str) -> str:
+        return json.dumps({"assets": [{"id": uuid, "last_seen": "2024-01-29T00:00:00Z"}]})
+
+    for offset, uuid in enumerate(["listed", "on the lost page", "gone"]):
+        respond("scanner_assets", listing(uuid), 30, offset=offset)
+        respond("scanner_findings", {"vulnerabilities": [{"plugin_id": 1}]}, 30, parent=uuid)
+    respond("scanner_assets", listing("listed"))
+    respond("scanner_assets", listing("on the lost page")[:-5], offset=1)
+    scanner.scanner_sync(context)
+    assert quarantined(context, "scanner_assets") == [listing("on the lost page")[:-5]]
+    with pytest.raises(IncompletePollError, match="offset 1"):
+        scanner.delete_unreported_assets(context)
+
+    respond("scanner_assets", listing("on the lost page"), offset=1)
+    with pytest.raises(IncompletePollError, match="merge the rest"):
+        scanner.delete_unreported_assets(context)
+    findings = context.warehouse.scanner_findings
+    assert findings.read().count() == 3
+    scanner.upsert_assets(context)
+    scanner.delete_unreported_assets(context)
+    assert values(findings.read(), "asset_uuid") == ["listed", "on the lost page"]
+
+
+def test_an_incomplete_host_list_leaves_the_inventory_but_not_the_logs(context, respond):
+    respond("agent_endpoints", page({"endpointId": 1}, {"endpointId": 2}), 30)
+    inventory.sync_endpoints(context)
+    respond("agent_endpoints", page({"endpointId": 1}))
+    respond("agent_endpoints", "<html>", offset=1)
+    respond("incident_events", page(detected(1)))
+    respond("incident_events", "", offset=1)
+    assert list(runs.scheduled_refresh(context, ["endpoints", "incidents"])) == ["endpoints"]
+    assert values(context.warehouse.endpoints.read(), "endpoint_id") == [1, 2]
+    assert context.warehouse.events(INCIDENTS).count() == 1
+    assert quarantined(context, "agent_endpoints") == ["<html>"]
+    assert quarantined(context, "incident_events") == [""]
+
+
+def test_the_newest_host_list_is_found_without_opening_older_ones(context, respond, tmp_path):
+    for day in (30, 31):
+        respond("agent_endpoints", page({"endpointId": day}), day)
+    # Deliberately corrupted for the test: opening this poll would fail the read.
+    (tmp_path / "agent_endpoints" / f"run_ms={millis(january(30))}" / "1.jsonl").write_text("{")
+    inventory.sync_endpoints(context)
+    assert values(context.warehouse.endpoints.read(), "endpoint_id") == [31]
+
+
+def test_a_response_too_long_for_its_arrival_numbers_fails(context, respond, monkeypatch):
+    monkeypatch.setattr(responses, "SEQ_PER_RESPONSE", 2)
+    respond("incident_events", page(*map(detected, range(3))))
+    with pytest.raises(PySparkException, match="more than 2 records"):
+        values(context.feeds.read("incident_events"), "seq")
+
+
+def test_patch_tags_load_from_pages_of_their_own(context, respond):
+    def tagged(product: str | None, tag: str) -> dict:
+        hashtag = {"organizationEndpointPublisherProductHashtagsHashtag": {"hashtagTag": tag}}
+        return {"publisherProductHash": product} | hashtag
+
+    level = {"organizationPublisherProductsScoresSensitivityLevel": {"sensitivityLevelName": "Low"}}
+    rated = {"organizationPublisherProductsOrganizationPublisherProductsScores": level}
+    respond("applications", page(*({"publisherProductHash": name} | rated for name in "ab")))
+    tags = tagged("a", "#has_patch"), tagged("b", "#HAS_PATCH"), tagged("c", ""), tagged(None, "x")
+    respond("tag_pages", page(*tags, tags[0]))
+    respond("tag_pages", "Bad gateway", offset=5)
+    assert runs.scheduled_refresh(context, ["apps", "patch_tags"]) == {}
+    stored = rows(context.warehouse.patch_tags.read(), "product_hash", "has_patch", "in_catalogue")
+    assert stored == [("a", True, True), ("b", False, True), ("c", False, False)]
+    rejected = dict(rows(context.warehouse.rejected_tags.read(), "reason", "record"))
+    assert rejected.pop("bad page") == "Bad gateway" and list(rejected) == ["missing product_hash"]
+    [patchable] = views.select(context, ["apps_with_patch"]).values()
+    assert values(patchable, "product_hash") == ["a"]

@@ -1,6 +1,8 @@
 """The scheduled runs, and that loading poll by poll equals loading everything at once."""
 
+import time
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from fleetsift.queries.definitions import sql_of
 from fleetsift.queries.support import SETTINGS
 from fleetsift.sources.csv_reports import read_report
 from tests.compare import assert_matches_sql, rows, values
-from tests.landing import asset, detection, endpoint, finding, january, task
+from tests.landing import answer, asset, detection, endpoint, finding, january, task
 
 
 def test_the_first_sync_looks_back_and_later_ones_resume(spark, context, landing):
@@ -62,6 +64,30 @@ def test_a_refresh_can_run_one_report_or_all(context, landing):
         runs.scheduled_refresh(context, ["weather"])
 
 
+def test_endpoints_load_before_any_other_report_starts(context, monkeypatch):
+    steps = []
+
+    def note(name: str, _: JobContext) -> None:
+        steps.append(name)
+        time.sleep(0.05)
+        steps.append(name)
+
+    monkeypatch.setattr(runs, "REPORTS", {name: partial(note, name) for name in runs.REPORTS})
+    runs.scheduled_refresh(context, list(runs.REPORTS)[::-1])
+    assert steps[:2] == ["endpoints"] * 2 and steps[-2:] == ["waiting_tasks"] * 2
+
+
+def test_a_poll_that_changes_no_count_rewrites_nothing(context, landing):
+    table, locations = context.warehouse.answered(VULNERABILITIES), set()
+    for day in (30, 31):
+        landing.land("agent_endpoints", endpoint(1), run_at=january(day))
+        landing.land("vulnerability_pages", answer(1, "CVE-1"), run_at=january(day))
+        sync_changed(context, VULNERABILITIES)
+        assert table.position().run_at == january(day)
+        locations.add(table.location())
+    assert len(locations) == 1
+
+
 def test_merging_poll_by_poll_equals_merging_at_once(spark, unruly_feeds, tmp_path):
     context = JobContext.open(spark, unruly_feeds, str(tmp_path), SETTINGS)
     for day in (22, 28, 31):
@@ -88,6 +114,7 @@ def test_the_command_line_runs_jobs_and_queries_their_views(spark, context, land
     cli.main([*where, *options, "--as-of", "2024-01-31T22:00-05:00", "reconcile"])
     facts = spark.newSession().table("command_line.findings")
     assert rows(facts, "hostname", "detection_date") == [("NORTH-1", datetime(2024, 2, 1, 3))]
+    assert values(spark.newSession().table("command_line.security_gap"), "cve_id") == ["CVE-1"]
     statement = "SELECT string(snapshot_date), group_name FROM mitigation_history"
     cli.main([*where, "sql", statement, "--csv", str(tmp_path / "out")])
     written = read_report(spark, str(tmp_path / "out"), {"day": "string", "name": "string"})
@@ -113,7 +140,10 @@ def test_only_versions_before_the_current_one_are_listed_as_superseded(context,
         "backfill 2024-01-01 2024-01-31",
         "delete-tasks 2024-01-24 --automation 3",
         "scores",
-        "export software incidents vulnerabilities mitigation_time",
+        "export software incidents incidents_clean mitigation_time",
+        "export",
+        "report",
+        "deadlines",
         "stream patch_confirmations",
         "backfill-history",
         "delete-unreported-assets",

@@ -23,10 +23,13 @@ def test_a_resumed_endpoint_load_adds_only_higher_ids_of_the_same_poll(context,
     landing.land("agent_endpoints", endpoint(2), run_at=january(30))
     inventory.sync_endpoints(context)
     landing.land("agent_endpoints", endpoint(1), endpoint(3), run_at=january(30))
-    inventory.sync_endpoints(context, resume=True)
+    assert inventory.resume_endpoints(context) == 2
     assert values(table.read(), "endpoint_id") == [2, 3]
+    assert values(context.warehouse.endpoint_status.read(), "endpoint_id") == [3]
+    finished = table.location()
+    assert inventory.resume_endpoints(context) == 3 and table.location() == finished
     landing.land("agent_endpoints", endpoint(1), run_at=january(31))
-    inventory.sync_endpoints(context, resume=True)
+    assert inventory.resume_endpoints(context) is None
     assert values(table.read(), "endpoint_id") == [1]
 
 
@@ -183,7 +186,7 @@ def test_a_mitigation_pairs_with_earlier_and_later_detections(context, landing):
     of_removed_host = [event | endpoint(2) for event in events]
     landing.land("incident_events", *events, again_under_a_new_key, *of_removed_host)
     with pytest.raises(FileNotFoundError):
-        exports.export_mitigation_time(context)
-    exports.export_incidents(context)
-    exports.export_mitigation_time(context)
+        exports.export_reports(context, ["mitigation_time"])
+    exports.export_reports(context, ["incidents_clean", "incidents"])
+    exports.export_reports(context, ["mitigation_time"])
     assert values(context.warehouse.mitigation_time_report.read(), "mitigation_days") == [-2.0, 2.0]

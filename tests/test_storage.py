@@ -101,6 +101,20 @@ def test_added_columns_are_null_in_older_rows(spark, log):
         wider.add_columns({"score": "string"})
 
 
+def test_a_load_writes_no_file_per_task_and_month(spark, log, spark_settings):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keys = [month + step for month in (JANUARY, FEBRUARY) for step in range(100)]
+    log.append_new(deliveries(spark, *((key, "text") for key in keys)))
+    assert len(log.read().inputFiles()) == 2
+
+
+def test_working_tables_are_removed_with_their_block(spark):
+    with folders.working_tables(spark, "test") as store:
+        [file] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert folders.exists(spark, file)
+    assert not folders.exists(spark, file)
+
+
 def test_a_registered_snapshot_follows_its_versions(spark, tmp_path):
     table = Snapshot(spark, str(tmp_path / "it's a table"), {"id": "bigint"})
     for size in (1, 2):

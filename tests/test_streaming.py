@@ -1,7 +1,9 @@
 """The streams give the batch result however their input is split, stopped or replayed."""
 
 from dataclasses import replace
+from datetime import datetime
 from itertools import batched
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +13,12 @@ from fleetsift.plans import views
 from fleetsift.plans.inventory import sync_endpoints
 from fleetsift.queries.definitions import sql_of
 from fleetsift.sources.feeds import Feeds
+from fleetsift.storage.tables import DatedTable
 from fleetsift.streaming.incidents import ImpersonationBursts, IncidentWindows, OpenFindings
 from fleetsift.streaming.ingest import ingest_events
 from fleetsift.streaming.tasks import PatchConfirmations, TaskProgress
 from tests.compare import assert_matches_sql, rows, values
-from tests.landing import attempt, detection, january, mitigation, task
+from tests.landing import attempt, detection, endpoint, january, mitigation, task
 
 JOBS = {
     "stream_task_updates": TaskProgress,
@@ -100,10 +103,99 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, context, landing):
             query.processAllAvailable()
     finally:
         query.stop()
-    views.publish(context, views.table_views)
+    views.publish(context, ["task_progress"])
     assert rows(spark.table("task_progress"), "action_status", "versions") == [("Succeeded", 2)]
 
 
 def test_a_stream_over_a_missing_feed_fails(spark, context, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         TaskProgress(replace(context, feeds=Feeds(spark, str(tmp_path / "typo")))).catch_up()
+
+
+def land_a_bit_of_everything(landing, at: datetime, number: int) -> None:
+    events = detection(at, number=number), attempt(at, number=number)
+    landing.land("incident_events", *events)
+    landing.land("task_events", task(at, at, "Succeeded", number))
+
+
+@pytest.mark.parametrize("job", JOBS.values())
+def test_a_batch_reads_and_rewrites_only_the_months_of_its_new_events(context, landing, job):
+    def stored_files() -> set[Path]:
+        return set(Path(job(context).table.path).rglob("*.parquet"))
+
+    old = datetime(2023, 6, 15)
+    land_a_bit_of_everything(landing, old, 1)
+    job(context).start().awaitTermination()
+    before = stored_files()
+    land_a_bit_of_everything(landing, old, 1)
+    job(context).start().awaitTermination()
+    assert stored_files() == before
+
+    # Deliberately corrupted for the test: reading June of the table or a ledger would fail.
+    for file in Path(context.warehouse.root).rglob("month=2023-06-01/*.parquet"):
+        file.write_bytes(b"not parquet")
+    land_a_bit_of_everything(landing, january(15), 1)
+    if job is OpenFindings:
+        # A finding may have been open since any month, so its table is always searched.
+        job(context).table.replace_dates(job(context).table.read([]), [old.date().replace(day=1)])
+        before = stored_files()
+    job(context).start().awaitTermination()
+    assert {file.parent.name for file in stored_files() ^ before} == {"month=2024-01-01"}
+
+
+def test_a_late_event_recomputes_only_its_own_finding(context, landing):
+    class Watched(OpenFindings):
+        def revise(self, touched):
+            self.revision = super().revise(touched)
+            self.recomputed = rows(self.revision.rows, "endpoint_id", "detections")
+            return self.revision
+
+    landing.land("incident_events", *(detection(january(n), number=n) for n in range(5, 25)))
+    job = Watched(context)
+    job.catch_up()
+    landing.land("incident_events", detection(january(1), number=7), detection(january(9)))
+    assert job.catch_up().count() == 20
+    assert job.recomputed == [(7, 2)]
+
+
+def test_a_stop_while_months_are_replaced_is_repaired(context, landing, monkeypatch):
+    replace_dates = DatedTable.replace_dates
+
+    def lose_the_months(table, rows, dates):
+        replace_dates(table, rows.limit(0), dates)
+        raise RuntimeError("stopped halfway")
+
+    landing.land("incident_events", detection(january(1), "untouched"))
+    OpenFindings(context).catch_up()
+    landing.land("incident_events", detection(january(2), "new"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="halfway"):
+        patch.setattr(DatedTable, "replace_dates", lose_the_months)
+        OpenFindings(context).catch_up()
+    assert values(OpenFindings(context).catch_up(), "cve") == ["new", "untouched"]
+
+
+def test_windows_follow_a_host_into_its_group(context, landing):
+    def groups_after(name: str, day: int) -> list[tuple]:
+        landing.land("agent_endpoints", endpoint(1, endpoint_name=name), run_at=january(day))
+        sync_endpoints(context)
+        return rows(IncidentWindows(context).catch_up(), "group_name", "detections")
+
+    landing.land("incident_events", detection(january(1)))
+    assert values(IncidentWindows(context).catch_up(), "group_name") == ["OTROS"]
+    landing.land("incident_events", detection(january(1, minutes=1)))
+    assert groups_after("korval-1", 1) == [("KORVAL", 2)]
+    assert groups_after("renamed", 2) == [("OTROS", 2)]
+
+
+def test_a_backlog_is_taken_in_bounded_batches(context, landing, monkeypatch):
+    class Counting(OpenFindings):
+        sizes = []
+
+        def process(self, batch) -> None:
+            self.sizes.append(batch.count())
+
+    monkeypatch.setattr("fleetsift.sources.feeds.BATCH_BYTES_PER_CORE", 1)
+    for day in (1, 2):
+        landing.land("incident_events", detection(january(day)))
+    Counting(context).catch_up()
+    assert Counting.sizes == [0, 1, 1]
