@@ -63,7 +63,7 @@ WITH rules(domain, prefix, verdict) AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
            nullif(regexp_extract(host,
-               '(?:^|\.)((?:[^.]*-)?(?:ads|adult|bets|betting|casino|pills|porn|spam|xxx)'
+               '^(?:.*\.)?((?:[^.]*-)?(?:ads|adult|bets|betting|casino|pills|porn|spam|xxx)'
                || '(?:[-.].*)?)$', 1), '') AS listed_domain
     FROM pages
 )

@@ -67,7 +67,7 @@ def train_language_model(
     The documents are dealt to ``steps`` shares. For each share, every task descends from the same
     weights through its documents, and Spark averages the changes, weighing each row of weights by
     how often the task saw it. The weights thus depend a little on how the input is partitioned.
-    ``weight_rows`` and ``frequent_words`` bound what the driver holds and broadcasts.
+    ``weight_rows`` and ``frequent_words`` bound what is collected and broadcast.
 
     Tokens are the lower-cased runs between ASCII white space and one end mark, which is all that a
     null or empty text has. Repeated rows count each time. Without documents, every text scores 0.

@@ -36,7 +36,7 @@ def learn_quality_rules(
     """Rules that pick out the documents whose label ``quality`` is 0 rather than 1.
 
     They are fitted on a seeded sample of at most ``max_examples`` labelled documents, and only the
-    sample's features reach the driver. Documents of fewer than ``MIN_WORDS`` are left out, since
+    sample's features are collected. Documents of fewer than ``MIN_WORDS`` are left out, since
     they are rejected anyway. Labels with a null are ignored, and an id with several takes the
     majority, good on a tie. Without examples of both kinds the list is empty.
     """

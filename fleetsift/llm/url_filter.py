@@ -33,15 +33,16 @@ def url_path(url: Column) -> Column:
 def flagged_domains(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """A block list for when there is no curated one: each ``domain`` named after such a word.
 
-    The word must be the domain's first label, or a part of it between hyphens.
+    The word must be the domain's first label, or a part of it between hyphens. Domains below a
+    flagged one aren't listed again.
     """
-    hosts = pages.select(url_host(text_or_empty("url")).alias("host")).distinct()
-    name_parts = F.split(F.substring_index("domain", ".", 1), "-")
-    return (
-        hosts.select(F.explode(_domains()).alias("domain"))
-        .where(F.arrays_overlap(name_parts, F.lit(list(words)).cast("array<string>")))
-        .distinct()
-    )
+    unwanted = F.lit(list(words)).cast("array<string>")
+    labels = F.reverse(F.split("host", r"\."))
+    flags = F.transform(labels, lambda label: F.arrays_overlap(F.split(label, "-"), unwanted))
+    n_labels = F.array_position(flags, True).cast("int")
+    domain = F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
+    hosts = pages.select(url_host(text_or_empty("url")).alias("host"))
+    return hosts.select(domain.alias("domain")).where(F.col("domain") != "").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def _judge(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame) -> Da
         F.struct("*").alias("page"), url_host(url).alias("host"), url_path(url).alias("path")
     )
     entries = _entries(rules, blocked_domains)
-    shapes = entries.select("kind", F.length("path")).distinct().collect()
-    probes = _probes(sorted(map(tuple, shapes)))
+    shapes = entries.select("kind", F.size(F.split("domain", r"\.")), F.length("path")).distinct()
+    probes = _probes(sorted(map(tuple, shapes.collect())))
     cascade = build_cascade(
         listed=entries.select(_key(F.struct("*"))),
         universe=parsed.select(F.explode(probes).alias("probe")).select(_key(F.col("probe"))),
@@ -93,32 +94,21 @@ def _key(entry: Column) -> Column:
     return F.concat_ws("/", entry["kind"], entry["domain"], entry["path"]).alias("key")
 
 
-def _domains() -> Column:
-    """The host and every domain above it."""
-    depths = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
-    return F.transform(
-        depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
-    )
-
+def _probes(shapes: list[tuple[str, int, int]]) -> Column:
+    """The entry that would fit the URL, for each kind, number of labels and length of path."""
 
-def _probes(shapes: list[tuple[str, int]]) -> Column:
-    """Every entry that would fit the URL, for each kind and length of path that entries have."""
-
-    def of_domain(domain: Column) -> Column:
-        return F.array(
-            *(
-                F.struct(
-                    (F.length(domain) + F.least(F.length("path"), F.lit(length))).alias("length"),
-                    F.length(domain).alias("domain_length"),
-                    F.lit(kind).alias("kind"),
-                    domain.alias("domain"),
-                    F.substring("path", 1, length).alias("path"),
-                )
-                for kind, length in shapes or [(_LISTED, 0)]
-            )
+    def probe(kind: str, n_labels: int, path_length: int) -> Column:
+        domain = F.substring_index("host", ".", -n_labels)
+        path = F.substring("path", 1, path_length)
+        return F.struct(
+            (F.length(domain) + F.length(path)).alias("length"),
+            F.length(domain).alias("domain_length"),
+            F.lit(kind).alias("kind"),
+            domain.alias("domain"),
+            path.alias("path"),
         )
 
-    return F.flatten(F.transform(_domains(), of_domain))
+    return F.array(*(probe(*shape) for shape in shapes or [(_LISTED, 1, 0)]))
 
 
 def _with_verdicts(parsed: DataFrame, probes: Column, cascade: BloomCascade) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, rows, values
 from tests.llm.corpora import pages, passed_through, runs_python, table
 
 LONG_PATH = "/es/" + "x" * 200_000
+LONG_HOST = "ads." * 100_000 + "bad.com"
 
 # Made-up URLs, with the host, path, rule and verdict that each should get.
 CASES = [
@@ -20,6 +21,7 @@ CASES = [
     (f"ftp://example.org{LONG_PATH}", "example.org", LONG_PATH, "example.org/es/", "block"),
     ("http://a.bad.com/fr/", "a.bad.com", "/fr/", "com/fr/", "allow"),
     ("http://a.bad.com/en/", "a.bad.com", "/en/", None, "block"),
+    (f"http://{LONG_HOST}", LONG_HOST, "", None, "block"),
     ("http://notbad.com/en/", "notbad.com", "/en/", None, "allow"),
     ("http://É.com:80/de/", "É.com:80", "/de/", None, "allow"),
     ("x://tie.net/a://org/\n", "tie.net", "/a://org/\n", "tie.net/a", "block"),
@@ -67,8 +69,8 @@ def test_the_longest_rule_decides_and_otherwise_the_list(spark, lists):
 
 def test_domains_are_flagged_by_whole_words(spark):
     urls = "http://m.big-casino.example/", "http://roads.example/", "http://x.example/casino", None
-    flagged = flagged_domains(pages(spark, [(1, url, None) for url in urls]))
-    assert values(flagged, "domain") == ["big-casino.example"]
+    flagged = flagged_domains(pages(spark, [(1, url, None) for url in (*urls, f"://{LONG_HOST}")]))
+    assert values(flagged, "domain") == ["ads.bad.com", "big-casino.example"]
 
 
 def test_any_table_may_be_empty(spark, lists):
