@@ -116,11 +116,6 @@ def mitigation_evolution(history: DataFrame) -> DataFrame:
     return history.select(*columns, "mitigation_percentage").orderBy(*columns)
 
 
-def security_gap(findings: DataFrame) -> DataFrame:
-    """Every finding with the feeds that saw it. Nothing is filtered, not even resolved ones."""
-    return findings.select(*_PAIR, "severity", "source_detection")
-
-
 def no_cve_by_severity(counted: DataFrame) -> DataFrame:
     """Count the findings without a CVE, which are mostly matters of configuration."""
     without_cve = counted.where(F.isnull("cve_id") | (F.col("cve_id") == NO_CVE))
