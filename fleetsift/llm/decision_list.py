@@ -2,12 +2,13 @@
 
 This follows incremental reduced-error pruning (Fürnkranz and Widmer 1994; Cohen 1995). Each rule
 is grown on two thirds of the examples that no earlier rule covers, and pruned on the other third.
+At the end every threshold is set again in the light of the whole list.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 import numpy as np
 
@@ -50,7 +51,21 @@ def learn_rules(
     Learning stops at the first rule that covers fewer than ``min_support`` positives, or among
     whose examples they are less than ``min_precision``. The examples must be in random order.
     """
-    rules = []
+    rules = list(_cover(features, positive, min_precision, min_support, max_conditions))
+    for index in range(len(rules)):
+        others = (rule.covers(features) for rule in rules[:index] + rules[index + 1 :])
+        left = ~reduce(or_, others, np.zeros_like(positive))
+        rules[index] = _refit(rules[index], _subset(features, left), positive[left])
+    return rules
+
+
+def _cover(
+    features: Mapping[str, np.ndarray],
+    positive: np.ndarray,
+    min_precision: float,
+    min_support: int,
+    max_conditions: int,
+) -> Iterator[Rule]:
     while positive.any() and not positive.all():
         held_back = _every_third(positive)
         rule = _grow(_subset(features, ~held_back), positive[~held_back], max_conditions)
@@ -60,9 +75,8 @@ def learn_rules(
         covered = rule.covers(features)
         if positive[covered].sum() < max(min_support, min_precision * covered.sum()):
             break
-        rules.append(rule)
+        yield rule
         features, positive = _subset(features, ~covered), positive[~covered]
-    return rules
 
 
 def _subset(features: Mapping[str, np.ndarray], rows: np.ndarray) -> dict[str, np.ndarray]:
@@ -110,3 +124,22 @@ def _prune(rule: Rule, features: Mapping[str, np.ndarray], positive: np.ndarray)
     """The shortest start of the rule that makes the fewest errors on the held-back examples."""
     starts = [Rule(rule.conditions[:length]) for length in range(1, len(rule.conditions) + 1)]
     return min(starts, key=lambda start: np.count_nonzero(start.covers(features) != positive))
+
+
+def _refit(rule: Rule, features: Mapping[str, np.ndarray], positive: np.ndarray) -> Rule:
+    """Choose each threshold again on the examples that only it decides.
+
+    An early rule reaches as far as it can, up to the edge of the negatives. Once later rules take
+    over the positives out there, it can draw back to a wider margin.
+    """
+    conditions = list(rule.conditions)
+    for index, old in enumerate(rule.conditions):
+        others = (other.holds(features) for other in conditions[:index] + conditions[index + 1 :])
+        decided = reduce(and_, others, np.ones_like(positive))
+        values, truth = features[old.feature][decided], positive[decided]
+        if truth.any() and not truth.all() and values.min() < values.max():
+            _, new = _best_split(old.feature, values, truth, old.above)
+            conditions[index] = min(
+                new, old, key=lambda each: (each.holds({old.feature: values}) != truth).sum()
+            )
+    return Rule(tuple(conditions))

@@ -44,6 +44,12 @@ def test_covering_recovers_two_planted_rules_from_noisy_labels():
     assert len(rules) <= 4
 
 
+def test_a_threshold_draws_back_once_a_later_rule_covers_its_borderline_cases():
+    examples = [(0, 0, False)] * 30 + [(10, 0, True)] * 30 + [(0, 1, True), (1, 1, True)] * 9
+    a, b, positive = map(np.array, zip(*examples))
+    assert list(map(str, learn_rules({"a": a, "b": b}, positive))) == ["a > 5", "b > 0.5"]
+
+
 def test_examples_that_no_feature_tells_apart_give_no_rule():
     assert learn_rules({"a": np.ones(30)}, np.arange(30) % 2 == 0) == []
 
