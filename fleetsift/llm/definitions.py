@@ -6,11 +6,19 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 4], ' ')
-        FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM split
+), shingled AS (
+    SELECT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w,
+                             lead(word, 3) OVER w, lead(word, 4) OVER w) AS shingle
+    FROM placed
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 5, 0)
+), sets AS (
+    SELECT doc_id, list_distinct(list(shingle)) AS shingles
+    FROM documents LEFT JOIN shingled USING (doc_id)
+    GROUP BY doc_id
 ), entries AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), links AS (
