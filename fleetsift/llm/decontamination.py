@@ -46,7 +46,8 @@ def contamination(
 
     Null and empty texts have no words: such documents are clean and such items match nothing.
     Repeated rows get the same result each. Items that share an id count once, and an item with a
-    null id hits words but isn't listed.
+    null id hits words but isn't listed. Long texts are searched whole and other columns are
+    ignored. Without documents the result is empty, and without items all documents are clean.
     """
     items = materialize(_item_prints(benchmark, window_words), "benchmark-prints")
     spans = [row.span for row in items.select("span").distinct().collect()]

@@ -95,7 +95,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of the smoothed
     word counts alone. ``n_known`` tokens were seen in training. Each row is scored by its text
-    alone, so ids may be null or repeated; a null text is empty.
+    alone, so ids may be null and rows repeated. A null text is empty and a long one is scored
+    whole. Other columns are ignored, and an empty table gives an empty result.
     """
     total = _smoothed_total(model.n_tokens, model.n_distinct)
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, vars(model.slot_model)))

@@ -50,7 +50,8 @@ def scan_licenses(
     from 0, ``license`` and ``containment``; ``licenses`` are their sorted distinct names.
 
     Null and empty texts have no notices, and templates without words match nothing. Repeated rows
-    get the same result each.
+    get the same result each, whatever their ids, and a full tie goes to the greater licence name.
+    A long text is scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_CHARACTERS} characters")

@@ -32,7 +32,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = document_similarit
     links lead to, and ``kept`` says that it is the row's own.
 
     A null, empty or blank text has no shingles and links to nothing. Repeated rows get the same
-    result each. A null id counts as greater than any other, and as equal to itself.
+    result each. A null id counts as greater than any other, and as equal to itself. A long text is
+    compared whole, other columns are ignored, and an empty table gives an empty result.
     """
     component_id = F.when(F.col("cluster").isNull(), F.col("doc_id")).otherwise(F.col("first.id"))
     members = _members(docs, similarity)

@@ -39,7 +39,8 @@ def repeated_paragraphs(
 
     A null text stays null and has, like an empty one, no paragraphs. Rows that agree in id and
     text are one document and get the same result each. Texts that share an id are ordered by
-    their digests.
+    their digests. A long paragraph is compared whole, other columns are ignored, and an empty
+    table gives an empty result.
     """
     found = _with_removals(docs.select("doc_id", "text"), similarity, min_words)
     n_paragraphs = F.size(F.array_remove(_paragraphs("doc.text"), "")).cast("bigint")

@@ -73,8 +73,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Words are runs between ASCII white space. A text fails the base rules with fewer than
     ``MIN_WORDS``, or with over ``MAX_REPEAT_PERCENT`` of them in three-word runs that it repeats.
     ``rule`` spells out the first learned rule that covers it, and ``kept`` says that neither kind
-    objects. A null or empty text counts 0 of everything and fails. Each row is judged alone,
-    without a shuffle.
+    objects. A null or empty text counts 0 of everything and fails. Each row is judged alone, on
+    its whole text and without a shuffle, so ids may be null and rows repeated. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     judged = _judged(_measured(docs, F.struct("doc_id")), rules)
     return judged.select("row.doc_id", *STATISTICS, "base_failed", "rule", "kept")

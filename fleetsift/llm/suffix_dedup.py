@@ -48,7 +48,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     and ``kept_bytes`` is the rest, which may hold parts of characters.
 
     A null text is empty. Every row is a document, whatever its id, so repeated rows of
-    ``min_bytes`` or more lose all their text.
+    ``min_bytes`` or more lose all their text. A long text is searched whole, other columns are
+    ignored, and an empty table gives an empty result.
     """
     found = with_findings(docs.select("doc_id", "text"), _spans_by_text(docs, min_bytes))
     content = _content("doc.text")

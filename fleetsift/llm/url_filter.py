@@ -53,7 +53,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame) -
     no rule fits, a URL is blocked if its host is in or below a ``domain`` of ``blocked_domains``.
 
     A null URL, or one without ``://``, has an empty host and path. A rule's null path is empty, and
-    rules and domains with another null are ignored. Repeated rows get the same result each.
+    rules and domains with another null are ignored. Repeated rows get the same result each. A URL
+    may be of any length and other columns are ignored. Without pages the result is empty, and
+    without rules and domains everything is allowed.
     """
     judged = _judge(pages.select("page_id", "url"), rules, blocked_domains)
     return judged.select("page.page_id", "host", "path", "rule", "verdict", "listed_domain")

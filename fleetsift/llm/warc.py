@@ -67,7 +67,8 @@ def write_archive(
 
     A null ``html`` is empty, and a null id or URL has no header. Characters that a URL mustn't
     hold are percent-encoded. Record identifiers derive from the content, so repeated rows of the
-    same type share theirs.
+    same type share theirs. A record longer than ``frame_bytes`` gets a frame of its own, other
+    columns are ignored, and an empty table gives an archive without bundles.
 
     Every attempt of a task writes bundles under new names, and only those in the table ``index``
     belong to the archive. Spark commits that table, so a lost executor leaves no record twice.
