@@ -1,10 +1,14 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
-``documents``, ``labels`` and ``benchmark``. An empty input gives an empty output, and columns that
-a stage doesn't read pass through it unchanged.
+``documents``, ``labels`` and ``benchmark``. In every stage an empty input gives an empty output,
+long texts are handled whole, ids may be null, and other columns pass through whatever their names.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +18,23 @@ from fleetsift.llm.near_dedup import drop_near_duplicates
 from fleetsift.llm.quality import drop_low_quality, learn_quality_rules
 from fleetsift.llm.queries import mix_targets, read_table
 from fleetsift.llm.suffix_dedup import remove_repeated_spans
+from fleetsift.session import session_builder
 from fleetsift.storage.folders import materialize, working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the rules learned from the labels reject, null texts included."""
+    """Drop what the base rules or the rules learned from the labels reject.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of exact and near copies.
 
-    Texts without words belong to no group and stay.
+    A null id loses to any other, and of repeated rows one stays. Null and empty texts belong to no
+    group and all stay.
     """
     return drop_near_duplicates(docs)
 
@@ -33,7 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes that occurs twice, and count ``n_chars`` anew.
 
-    Every row stays, even if nothing is left of its text. A null text stays null.
+    Every row stays, even if nothing is left of its text, as with repeated rows. Null stays null.
     """
     cut = remove_repeated_spans(docs)
     if "n_chars" not in docs.columns:
@@ -42,12 +51,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text. Null texts stay."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that the mix takes a document. It takes none without words."""
+    """A row for each time that the mix takes a document, numbered by ``mix_epoch``.
+
+    Null and empty texts aren't taken, null is a source too, and repeated rows are taken alike.
+    """
     inventory = take_inventory(docs)
     return mix(inventory, mix_targets(inventory))
 
@@ -69,3 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), "training-mix")
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
