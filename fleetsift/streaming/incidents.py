@@ -133,6 +133,10 @@ class IncidentWindows(LiveTable):
         "critical_detections": "bigint",
     }
 
+    # For the batch in hand: the groups by the current inventory, and any endpoints that changed.
+    _groups: DataFrame
+    _moved: DataFrame | None
+
     @cached_property
     def seen(self) -> Ledger:
         columns = ("created_ms", "endpoint_id", "event_type", "severity")
