@@ -2,42 +2,46 @@
 
 Documents are summed by the set of sources that they belong to, their pattern. A min-cost flow
 decides how many tokens each pattern gives to each source. A seeded hash deals every pattern's
-documents to lots, and whole lots are chosen to meet the flow. The plan is thus small whatever the
-corpus, and applying it neither sorts nor shuffles a document.
+documents to lots, and whole lots are chosen to meet the flow. The plan thus doesn't grow with the
+corpus, and no source's documents are ever sorted or gathered, however large it is.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetsift.llm.corpus import word_count
 from fleetsift.llm.token_flow import Pattern, Source, route_tokens
+from fleetsift.operators.joins import lookup
+from fleetsift.storage.folders import materialize
 
 MAX_EPOCHS = 2
 LOTS = 512
 
-# The plan has a row per pattern and lot. It is collected and broadcast, so its size is checked.
-MAX_PLAN_ROWS = 2_000_000
+# The flow is solved in one process, with a node per pattern, so their number is checked.
+MAX_PATTERNS = 500_000
+
+# The plan has a row per pattern and lot. Up to this many it is broadcast, and beyond, shuffled.
+MAX_BROADCAST_LOTS = 500_000
 
 _NAMES = pa.list_(pa.string())
+_FLOWS = pa.schema({"pattern": _NAMES, "sources": _NAMES, "amounts": pa.list_(pa.int64())})
 _PLAN = pa.schema({"pattern": _NAMES, "lot": pa.int64(), "credits": _NAMES})
 
 
 @dataclass(frozen=True)
 class Inventory:
-    """Documents as ``doc, pattern, lot, size``, and the tokens in each lot of each pattern."""
+    """Documents as ``doc, pattern, size, lot``, and the tokens of each pattern and its lots."""
 
     dealt: DataFrame
-    lots: dict[Pattern, dict[int, int]]
-
-    @property
-    def pattern_sizes(self) -> dict[Pattern, int]:
-        return {pattern: sum(lots.values()) for pattern, lots in self.lots.items()}
+    lots: DataFrame
+    pattern_sizes: dict[Pattern, int]
 
     @property
     def source_sizes(self) -> dict[Source, int]:
@@ -60,7 +64,7 @@ def take_inventory(
     ``sources`` is an array of names, by default just the column ``source``. Null is a source like
     any other, and a null array is empty. ``size`` is the number of tokens, by default the words of
     ``text``; null counts 0. Rows that agree in ``doc_id`` and size share a lot, and so their fate.
-    More than ``MAX_PLAN_ROWS`` filled lots are an error; use fewer ``lots`` then.
+    More than ``MAX_PATTERNS`` different sets of sources are an error.
     """
     sources = F.array("source") if sources is None else sources
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
@@ -68,14 +72,18 @@ def take_inventory(
     dealt = docs.select(F.struct("*").alias("doc"), pattern.alias("pattern"), size.alias("size"))
     draw = F.xxhash64(F.lit(seed), "doc.doc_id", "size")
     dealt = dealt.withColumn("lot", F.pmod(draw, F.lit(lots)))
-    filled = dealt.groupBy("pattern", "lot").sum("size").take(MAX_PLAN_ROWS + 1)
-    if len(filled) > MAX_PLAN_ROWS:
-        raise ValueError(f"patterns times lots exceed {MAX_PLAN_ROWS}; use fewer lots")
-    filled.sort(key=lambda row: ([*map(_source_order, row.pattern)], row.lot))
-    by_pattern = {}
-    for names, lot, tokens in filled:
-        by_pattern.setdefault(tuple(names), {})[lot] = tokens
-    return Inventory(dealt, by_pattern)
+    filled = (
+        dealt.groupBy("pattern", "lot")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("pattern")
+        .agg(F.sum("size").alias("size"), F.collect_list(F.array("lot", "size")).alias("lots"))
+    )
+    filled = materialize(filled, "lots")
+    patterns = filled.select("pattern", "size").take(MAX_PATTERNS + 1)
+    if len(patterns) > MAX_PATTERNS:
+        raise ValueError(f"the documents have more than {MAX_PATTERNS} different sets of sources")
+    patterns.sort(key=lambda row: [*map(_source_order, row.pattern)])
+    return Inventory(dealt, filled, {tuple(names): tokens for names, tokens in patterns})
 
 
 def allot(
@@ -85,17 +93,21 @@ def allot(
 
     No document is taken more than ``max_epochs`` times, and the documents of a pattern differ by
     at most one copy. Targets that can't be met under that limit are met as far as possible.
-    Documents without tokens or without a wanted source get no copies. Reruns agree.
+    Documents without tokens or without a wanted source get no copies, and a long one is taken
+    whole or not at all. An empty table gives an empty result. Reruns agree.
     """
     flows = route_tokens(inventory.pattern_sizes, targets, max_epochs)
     rows = [
-        {"pattern": pattern, "lot": lot, "credits": credits}
+        {"pattern": pattern, "sources": list(flow), "amounts": list(flow.values())}
         for pattern, flow in flows.items()
-        for lot, credits in _credit_lots(inventory.lots[pattern], flow)
     ]
-    plan = inventory.dealt.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _PLAN))
+    routed = inventory.lots.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _FLOWS))
+    plan = inventory.lots.join(routed, "pattern").mapInArrow(_plan_lots, from_arrow_schema(_PLAN))
+    plan = materialize(plan, "mix-plan")
+    if plan.count() <= MAX_BROADCAST_LOTS:
+        plan = F.broadcast(plan)
     credits = F.coalesce(F.when(F.col("size") > 0, F.col("credits")), F.array())
-    allotted = inventory.dealt.join(F.broadcast(plan), ["pattern", "lot"], "left")
+    allotted = lookup(inventory.dealt, plan, ["pattern", "lot"], "left")
     return allotted.select("doc", "size", credits.alias("credits"))
 
 
@@ -104,7 +116,7 @@ def mix(
 ) -> DataFrame:
     """A row per copy that ``allot`` grants: the document's columns, ``mix_epoch, mix_source``.
 
-    Input columns of those two names are replaced.
+    Input columns of those two names are replaced, and all others pass through.
     """
     copies = allot(inventory, targets, max_epochs).select("doc", F.posexplode("credits"))
     doc = F.col("doc").withField("mix_epoch", F.col("pos")).withField("mix_source", F.col("col"))
@@ -115,6 +127,13 @@ def _source_order(source: str | None) -> tuple[bool, str]:
     return source is None, source or ""
 
 
+def _plan_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        chosen = _credit_lots(dict(sorted(row["lots"])), dict(zip(row["sources"], row["amounts"])))
+        rows = [{"pattern": row["pattern"], "lot": lot, "credits": names} for lot, names in chosen]
+        yield pa.RecordBatch.from_pylist(rows, _PLAN)
+
+
 def _credit_lots(
     lots: Mapping[int, int], flow: Mapping[Source, int]
 ) -> Iterator[tuple[int, list[Source]]]:

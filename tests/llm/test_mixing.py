@@ -10,6 +10,7 @@ from fleetsift.llm import mixing, queries
 from fleetsift.llm.mixing import allot, mix, take_inventory
 from fleetsift.llm.token_flow import STEPS_PER_EPOCH, capped_targets, route_tokens
 from tests.compare import rows
+from tests.frames import final_plan
 from tests.llm.corpora import ODD_TEXTS, table, with_clashes, words
 
 
@@ -98,7 +99,17 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix(inventory, queries.mix_targets(inventory)).collect() == []
 
 
-def test_a_plan_beyond_its_bound_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PLAN_ROWS", 2)
-    with pytest.raises(ValueError, match="fewer lots"):
+def test_a_plan_too_large_to_broadcast_gives_the_same_mix(spark, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inventory = take_inventory(sourced(spark, [(n, "word " * n, "a") for n in range(40)]))
+    small = mix(inventory, {"a": 1000})
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_LOTS", 2)
+    large = mix(inventory, {"a": 1000})
+    assert "Broadcast" in final_plan(small) and "Broadcast" not in final_plan(large)
+    assert rows(small) == rows(large)
+
+
+def test_too_many_patterns_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PATTERNS", 2)
+    with pytest.raises(ValueError, match="sets of sources"):
         take_inventory(sourced(spark, [(n, "word", str(n)) for n in range(3)]))
