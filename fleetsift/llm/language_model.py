@@ -13,7 +13,7 @@ from itertools import batched, groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.llm.corpus import schema_after
@@ -76,18 +76,27 @@ def train_language_model(
     with working_tables(docs.sparkSession, "language-model"):
         partial_counts = texts.mapInArrow(_count_tokens, "word binary, count bigint")
         counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
-        counts = materialize(counts, "word-counts")
-        n_distinct, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        lexicon = _lexicon(counts, frequent_words)
-        total = _smoothed_total(n_tokens, n_distinct)
-        masses = np.bincount(lexicon["slot"], lexicon["count"] + SMOOTHING, SLOTS).astype(float)
-        masses[RARE_SLOT] = max(total - masses.sum(), SMOOTHING)
-        model = SlotModel(np.zeros((weight_rows, CHOICES), np.float32), masses / total)
+        weights = np.zeros((weight_rows, CHOICES), np.float32)
+        model = _model(materialize(counts, "word-counts"), frequent_words, weights)
         sightings = np.zeros(weight_rows)
         for step in range(steps):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-            _descend(share, lexicon, model, sightings)
-    return LanguageModel(counts, n_tokens, n_distinct, lexicon, model)
+            _descend(share, model.lexicon, model.slot_model, sightings)
+    return model
+
+
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Write the model to a new folder, for scoring in later sessions."""
+    model.counts.write.parquet(f"{folder}/counts")
+    weights, frequent_words = model.slot_model.weights.tobytes(), len(model.lexicon["hash"])
+    parameters = pa.table({"weights": [weights], "frequent_words": [frequent_words]})
+    model.counts.sparkSession.createDataFrame(parameters).write.parquet(f"{folder}/parameters")
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    saved = spark.read.parquet(f"{folder}/parameters").first()
+    weights = np.frombuffer(saved.weights, np.float32).reshape(-1, CHOICES)
+    return _model(spark.read.parquet(f"{folder}/counts"), saved.frequent_words, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,6 +140,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _model(counts: DataFrame, frequent_words: int, weights: np.ndarray) -> LanguageModel:
+    n_distinct, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    lexicon, total = _lexicon(counts, frequent_words), _smoothed_total(n_tokens, n_distinct)
+    masses = np.bincount(lexicon["slot"], lexicon["count"] + SMOOTHING, SLOTS).astype(float)
+    masses[RARE_SLOT] = max(total - masses.sum(), SMOOTHING)
+    return LanguageModel(counts, n_tokens, n_distinct, lexicon, SlotModel(weights, masses / total))
+
+
 def _smoothed_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + SMOOTHING * (n_distinct + 1)
 

@@ -8,7 +8,12 @@ import pytest
 
 from fleetsift.llm import queries
 from fleetsift.llm.kernels.maxent import CHOICES, CONTEXTS, SLOTS, SlotModel
-from fleetsift.llm.language_model import score_texts, train_language_model
+from fleetsift.llm.language_model import (
+    load_language_model,
+    save_language_model,
+    score_texts,
+    train_language_model,
+)
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words
 
@@ -48,13 +53,15 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, sample_corpus)
     assert sum(row.score > row.base_score for row in held_out) >= 0.9 * len(held_out)
 
 
-def test_word_order_is_learned_and_rare_words_keep_their_counts(spark):
+def test_a_saved_model_knows_word_order_and_the_counts_of_rare_words(spark, tmp_path):
     rng = random.Random(5)
     in_order = " ".join(f"w{n}" for n in range(40))
     training = [(n, f"{in_order} {prose(rng, 10)}") for n in range(60)]
     training += [(None, text) for text in ODD_TEXTS] + [(7, prose(rng, 100_000))] + training[:1]
     docs = [*training, (-1, in_order), (-2, " ".join(in_order.split()[::-1])), (-3, "unseen")]
     model = train_language_model(documents(spark, training), steps=2, frequent_words=200)
+    save_language_model(model, str(tmp_path))
+    model = load_language_model(spark, str(tmp_path))
     assert len(model.lexicon["hash"]) <= 200 < model.n_distinct
     found = score_texts(documents(spark, docs), model).collect()
     assert_same_rows([row[:4] for row in found], unigram_rows(docs, training))
