@@ -11,8 +11,8 @@ from collections.abc import Hashable, Mapping
 from fractions import Fraction
 from math import ceil
 
-type Source = Hashable
-type Pattern = tuple[Source, ...]
+Source = Hashable
+Pattern = tuple[Source, ...]
 
 # The cost of a token rises with every such part of an epoch that its pattern has already given.
 STEPS_PER_EPOCH = 16
