@@ -5,6 +5,7 @@ are thus examined once, and ids may be null or repeated.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,15 +51,17 @@ def schema_after(rows: DataFrame, column: str, added: str) -> str:
     return f"{rows.select(column).schema.toNullable().toDDL()}, {added}"
 
 
-def merged_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
-    """Join the spans ``digest, start, end`` of each text that touch or overlap."""
-    in_order = Window.partitionBy("digest").orderBy("start", "end")
+def merged_spans(
+    spans: DataFrame, *aggregates: Column, keys: Sequence[str] = ("digest",)
+) -> DataFrame:
+    """Join the spans ``start, end`` that have the same keys and touch or overlap."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reached.isNull() | (F.col("start") > reached), F.col("start"))
     return (
         spans.withColumn("opens", opens)
         .withColumn("opened", F.max("opens").over(in_order))
-        .groupBy("digest", F.col("opened").alias("start"))
+        .groupBy(*keys, F.col("opened").alias("start"))
         .agg(F.max("end").alias("end"), *aggregates)
     )
 

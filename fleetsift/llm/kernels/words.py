@@ -44,18 +44,29 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     """Words are the runs between ASCII ``separators``. Only A to Z are lower-cased."""
     data, text_bounds = flat_bytes(texts)
     content = data.tobytes()
-    in_word = ~among(content, separators)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[text_bounds] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
+    starts, ends = _extents(content, text_bounds, separators)
     letters = content.translate(_LOWER_CASE if lower else None, separators)
-    encoded = binary_array(letters, bounds_of(lengths)).dictionary_encode()
+    encoded = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)
     return Words(encoded.dictionary, codes, np.searchsorted(starts, text_bounds))
 
 
+def word_extents(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``split_words`` starts and ends, in bytes from the start of its text."""
+    data, text_bounds = flat_bytes(texts)
+    starts, ends = _extents(data.tobytes(), text_bounds, WHITE_SPACE)
+    origins = np.repeat(text_bounds[:-1], np.diff(np.searchsorted(starts, text_bounds)))
+    return starts - origins, ends - origins
+
+
+def _extents(content: bytes, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, ...]:
+    in_word = ~among(content, separators)
+    continues = np.zeros(len(content) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[bounds] = False
+    return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct runs of ``width`` words, and their number per text.
 

@@ -1,4 +1,8 @@
-"""Paragraphs that recur, exactly or nearly, found by MinHash banding."""
+"""Paragraphs that recur, exactly or nearly, found by MinHash banding.
+
+A passage may also lie inside a longer paragraph, or run over several short ones, and then no two
+paragraphs are similar. So what the paragraphs leave is searched again for long shared runs of words.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetsift.llm.banding import tune_banding
 from fleetsift.llm.corpus import digest_of, least_id, text_or_empty
 from fleetsift.llm.kernels.sketches import minhash
+from fleetsift.llm.passages import shared_passages, without_cuts
 from fleetsift.llm.similarity import Similarity, cluster_texts
 from fleetsift.operators.joins import lookup
 from fleetsift.storage.folders import materialize, working_tables
@@ -13,6 +18,9 @@ from fleetsift.storage.folders import materialize, working_tables
 # Shorter paragraphs, such as headings, greetings and licence lines, recur for good reasons.
 MIN_WORDS = 20
 
+# A run of this many words is a repeat even where it isn't a paragraph.
+PASSAGE_WORDS = 50
+
 
 def paragraph_similarity(
     shingle_words: int = 5, threshold: float = 0.75, max_miss: float = 1e-4, max_bands: int = 20
@@ -27,38 +35,76 @@ def paragraph_similarity(
 
 
 def repeated_paragraphs(
-    docs: DataFrame, similarity: Similarity = paragraph_similarity(), min_words: int = MIN_WORDS
+    docs: DataFrame,
+    similarity: Similarity = paragraph_similarity(),
+    min_words: int = MIN_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
-    """``doc_id, n_paragraphs, n_repeated, removed, text`` for every row.
+    """``doc_id, n_paragraphs, n_repeated, removed, n_passages, cuts, removed_chars, text`` per row.
 
     Paragraphs are the lines of a text. Those of ``min_words`` or more are clustered by the
     components of their verified links, and each cluster keeps its first occurrence: that with the
     least ``doc_id`` (null last), then the earliest in the text. ``n_repeated`` counts the
     paragraphs whose cluster occurs more than once. ``removed`` lists the others' ``position``, from
-    0, with the ``kept_in`` id of the document that keeps the cluster, and ``text`` is what is left.
+    0, with the ``kept_in`` id of the document that keeps the cluster.
+
+    In the remaining lines, a run of ``passage_words`` that several documents have stays only in the
+    first. ``n_passages`` counts the stretches of such runs, kept or not. ``cuts`` lists those that
+    go, from byte ``start`` up to ``end`` of the remaining lines, also with ``kept_in``. ``text`` is
+    what is left after both steps, and is shorter by ``removed_chars``.
 
     A null text stays null and has, like an empty one, no paragraphs. Rows that agree in id and
     text are one document and get the same result each. Texts that share an id are ordered by
     their digests. A long paragraph is compared whole, other columns are ignored, and an empty
     table gives an empty result.
     """
-    found = _with_removals(docs.select("doc_id", "text"), similarity, min_words)
-    n_paragraphs = F.size(F.array_remove(_paragraphs("doc.text"), "")).cast("bigint")
+    found = _deduplicated(docs.select("doc_id", "text"), similarity, min_words, passage_words)
+    cuts = F.transform(
+        "cuts",
+        lambda cut: cut.withField("kept_in", cut["keeper"]["doc_id"]["id"]).dropFields("keeper"),
+    )
     return found.select(
         "doc.doc_id",
-        n_paragraphs.alias("n_paragraphs"),
+        "n_paragraphs",
         F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
         F.coalesce("removed", F.array()).alias("removed"),
-        _remaining_text().alias("text"),
+        F.coalesce("n_passages", F.lit(0)).alias("n_passages"),
+        F.coalesce(cuts, F.array()).alias("cuts"),
+        (F.col("n_chars") - F.length(text_or_empty())).alias("removed_chars"),
+        "text",
     )
 
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, similarity: Similarity = paragraph_similarity(), min_words: int = MIN_WORDS
+    docs: DataFrame,
+    similarity: Similarity = paragraph_similarity(),
+    min_words: int = MIN_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """All rows and columns, with ``text`` as ``repeated_paragraphs`` leaves it."""
-    edited = F.col("doc").withField("text", _remaining_text()).alias("doc")
-    return _with_removals(docs, similarity, min_words).select(edited).select("doc.*")
+    edited = F.col("doc").withField("text", F.col("text")).alias("doc")
+    return _deduplicated(docs, similarity, min_words, passage_words).select(edited).select("doc.*")
+
+
+def _deduplicated(
+    docs: DataFrame, similarity: Similarity, min_words: int, passage_words: int
+) -> DataFrame:
+    """Each row as ``doc``, less its text, beside the findings and the ``text`` that is left."""
+    remaining = _with_removals(docs, similarity, min_words).select(
+        F.col("doc").withField("text", F.lit("")).alias("doc"),
+        F.monotonically_increasing_id().alias("row"),
+        "document",
+        F.length(text_or_empty("doc.text")).cast("bigint").alias("n_chars"),
+        F.size(F.array_remove(_paragraphs("doc.text"), "")).cast("bigint").alias("n_paragraphs"),
+        "n_repeated",
+        "removed",
+        _remaining_text().alias("text"),
+    )
+    with working_tables(docs.sparkSession, "paragraphs"):
+        remaining = materialize(remaining, "remaining-paragraphs")
+    passages = shared_passages(remaining.select("row", "document", "text"), passage_words)
+    text = without_cuts(F.col("text"), F.col("cuts"))
+    return remaining.join(passages, "row", "left").withColumn("text", text)
 
 
 def _paragraphs(column: str) -> Column:

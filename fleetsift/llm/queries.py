@@ -45,14 +45,16 @@ def mix_targets(inventory: mixing.Inventory) -> dict[Source, float]:
 
 
 def paragraph_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's repeated paragraphs, those that it loses, and a digest of what is left."""
+    """Each document's repeated paragraphs and passages, what it loses, and a digest of the rest."""
+    n_repeated = F.col("n_repeated") + F.col("n_passages")
     return repeated_paragraphs(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_paragraphs",
-        "n_repeated",
-        F.size("removed").cast("bigint").alias("n_removed"),
+        n_repeated.alias("n_repeated"),
+        (F.size("removed") + F.size("cuts")).cast("bigint").alias("n_removed"),
+        "removed_chars",
         F.col("removed.position").alias("removed_positions"),
-        F.col("removed.kept_in").alias("kept_in"),
+        F.concat("removed.kept_in", "cuts.kept_in").alias("kept_in"),
         F.sha2(text_or_empty(), 256).alias("kept_sha256"),
     )
 

@@ -1,8 +1,15 @@
 import random
+import re
+from collections import defaultdict
 
 import pytest
 
-from fleetsift.llm.paragraph_dedup import MIN_WORDS, remove_repeated_paragraphs, repeated_paragraphs
+from fleetsift.llm.paragraph_dedup import (
+    MIN_WORDS,
+    PASSAGE_WORDS,
+    remove_repeated_paragraphs,
+    repeated_paragraphs,
+)
 from tests.compare import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, edited, nulls_last, passed_through, prose
@@ -21,11 +28,16 @@ def docs() -> list[tuple]:
     texts = ["\n".join(paragraph() for _ in range(rng.randint(1, 6))) for _ in range(40)]
     twice, long = prose(rng, 30), prose(rng, 100_000)
     texts += [*ODD_TEXTS, f"{twice}\n{twice}", f"{long}\n{shared[2]}\n{edited(rng, long, 50)}"]
-    repeated_row = 99, prose(rng, 25)
+    for n_words in (PASSAGE_WORDS - 1, PASSAGE_WORDS, 130):
+        passage = prose(rng, n_words)
+        texts += [f"{prose(rng, 70)} a{n} {passage} z{n} {prose(rng, 70)}" for n in range(2)]
+        texts.append(passage.replace(" ", "\n"))
+    texts += ["la\n" * 200, "la\n" * 60, "only here\n" * 90]
+    repeated_row = 99, prose(rng, 75)
     return [*enumerate(texts), (None, f"{twice}\nend"), repeated_row, repeated_row]
 
 
-def expected_rows(docs: list[tuple]) -> list[tuple]:
+def paragraph_rows(docs: list[tuple]) -> list[tuple]:
     in_order = sorted(set(docs), key=lambda doc: nulls_last(doc[0]))
     lines = {doc: (doc[1] or "").split("\n") for doc in in_order}
     places = [(doc, at) for doc in in_order for at in range(len(lines[doc]))]
@@ -42,20 +54,56 @@ def expected_rows(docs: list[tuple]) -> list[tuple]:
     return result
 
 
-def test_each_cluster_keeps_its_first_paragraph(spark, docs):
+def runs_of(text: str | None) -> list[tuple]:
+    """Each run's words, and the bytes at which it starts and ends."""
+    found = list(re.finditer(rb"\S+", corpora.lower(text).encode()))
+    words = [word[0] for word in found]
+    return [
+        (tuple(words[at : at + PASSAGE_WORDS]), found[at].start(), last.end())
+        for at, last in enumerate(found[PASSAGE_WORDS - 1 :])
+    ]
+
+
+def expected_rows(docs: list[tuple]) -> list[tuple]:
+    rows, holders = paragraph_rows(docs), defaultdict(set)
+    for doc_id, *_, text in rows:
+        for run, _, _ in runs_of(text):
+            holders[run].add(doc_id)
+    result = []
+    for (doc_id, original), (*findings, text) in zip(docs, rows):
+        kept, cuts = [], []
+        for run, start, end in runs_of(text):
+            if len(holders[run]) > 1:
+                keeper = min(holders[run], key=nulls_last)
+                spans = kept if keeper == doc_id else cuts
+                if spans and start <= spans[-1][1]:
+                    start, _, earlier = spans.pop()
+                    keeper = min(keeper, earlier, key=nulls_last)
+                spans.append((start, end, keeper))
+        for start, end, _ in reversed(cuts):
+            text = (text.encode()[:start] + text.encode()[end:]).decode()
+        lost = len(original or "") - len(text or "")
+        result.append((*findings, len(kept + cuts), tuple(cuts), lost, text))
+    return result
+
+
+def test_each_cluster_and_each_passage_keeps_its_first_occurrence(spark, docs):
     found = [
-        (*row[:3], tuple(map(tuple, row.removed)), row.text)
+        tuple(tuple(map(tuple, value)) if isinstance(value, list) else value for value in row)
         for row in repeated_paragraphs(documents(spark, docs)).collect()
     ]
     assert_same_rows(found, expected_rows(docs))
     assert sum(len(row[3]) for row in found) > 20
+    assert sum(len(row[5]) for row in found) >= 5
 
 
 def test_removal_changes_only_the_text(spark):
     shared = prose(random.Random(2), 50)
-    frame = documents(spark, [(2, f"a\n{shared} more\n\nb"), (1, shared), (3, shared), (4, None)])
+    before, after = prose(random.Random(3), 40), prose(random.Random(4), 40)
+    texts = [shared, f"a\n{shared} more\n\nb", shared, None, f"{before} {shared} {after}"]
+    frame = documents(spark, enumerate(texts))
     left = passed_through(remove_repeated_paragraphs(frame), frame)
-    assert_same_rows(left, [(1, shared), (2, "a\n\nb"), (3, ""), (4, None)])
+    assert_same_rows(left, list(enumerate([shared, "a\n\nb", "", None, f"{before}  {after}"])))
 
 
 def test_an_empty_table_has_no_paragraphs(spark):
