@@ -7,7 +7,7 @@ source up to its quota.
 """
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterator, Mapping
 from fractions import Fraction
 from math import ceil
 
@@ -56,10 +56,14 @@ def route_tokens(
 
 
 class _Network:
+    """A path is searched from source to source, so its cost doesn't grow with the patterns."""
+
     def __init__(self, quotas: Mapping[Source, float]):
         self.room = Counter({source: round(quota) for source, quota in quotas.items()})
         self.inflow: dict[Source, Counter] = defaultdict(Counter)
         self.dead_ends: set[Source] = set()
+        # The patterns that have given to the first source and also belong to the second.
+        self.bridges: dict[Source, dict[Source, list[Pattern]]] = defaultdict(dict)
 
     def push(self, pattern: Pattern, tokens: int) -> None:
         while tokens and (path := self._path_from(pattern)):
@@ -68,25 +72,40 @@ class _Network:
             limits = (self.inflow[source][giver] for giver, source in handovers)
             amount = min(tokens, self.room[last], *limits)
             for giver, source in path:
-                self.inflow[source][giver] += amount
+                self._give(giver, source, amount)
             for giver, source in handovers:
                 self.inflow[source][giver] -= amount
             self.room[last] -= amount
             tokens -= amount
 
+    def _give(self, pattern: Pattern, source: Source, tokens: int) -> None:
+        if not self.inflow[source][pattern]:
+            for other in pattern:
+                if other != source:
+                    self.bridges[source].setdefault(other, []).append(pattern)
+        self.inflow[source][pattern] += tokens
+
+    def _exits(self, source: Source) -> Iterator[tuple[Pattern, Source]]:
+        """One arc to each other source, from a pattern that has tokens in this one."""
+        for other, givers in self.bridges[source].items():
+            while givers and not self.inflow[source][givers[-1]]:
+                givers.pop()
+            if givers:
+                yield givers[-1], other
+
     def _path_from(self, pattern: Pattern) -> list[tuple[Pattern, Source]]:
         """Arcs to a source with room. A full source passes tokens on by releasing another giver."""
         seen: set[Source] = set()
-        pending = deque([(pattern, [])])
+        pending = deque([([], ((pattern, source) for source in pattern))])
         while pending:
-            giver, path = pending.popleft()
-            for source in giver:
+            path, arcs = pending.popleft()
+            for giver, source in arcs:
                 if source in seen or source in self.dead_ends:
                     continue
                 seen.add(source)
                 longer = [*path, (giver, source)]
                 if self.room[source] > 0:
                     return longer
-                pending.extend((other, longer) for other in +self.inflow[source])
+                pending.append((longer, self._exits(source)))
         self.dead_ends |= seen
         return []

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -49,6 +49,21 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(seed):
     assert merit(found) == max(merit(dict(zip(arcs, amounts))) for amounts in choices)
 
 
+def test_tokens_are_handed_on_along_a_chain_of_full_sources():
+    links = list(pairwise(range(30)))
+    flows = route_tokens(dict.fromkeys([*links, (0,)], 1), dict.fromkeys(range(30), 1), 1)
+    assert flows == {link: {link[1]: 1} for link in links} | {(0,): {0: 1}}
+
+
+def test_thousands_of_patterns_fill_tight_quotas_without_a_repeat():
+    sizes = dict.fromkeys(combinations(range(16), 5), 160)
+    # Patterns try their first source first, so most tokens have to be moved again.
+    quotas = Counter()
+    for pattern, size in sizes.items():
+        quotas[pattern[-1]] += size
+    assert route_tokens(sizes, quotas, 2) == {pattern: {pattern[-1]: 160} for pattern in sizes}
+
+
 def test_overlapping_sources_meet_their_targets_without_needless_repeats(spark):
     rng = random.Random(2)
     patterns = ["web"], ["web"], ["web", "code"], ["code", "web", "code"], ["books"], [], None
