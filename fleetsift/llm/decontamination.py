@@ -163,7 +163,7 @@ def _scan_documents(
         passes = [_winnow(words, hashes, span) for span in spans or [window_words]]
         text, at, fingerprint = map(np.concatenate, zip(*passes))
         bit = fingerprint % SIEVE_BITS
-        marked = sieve.value[bit >> 6] >> (bit & 63) & 1 == 1
+        marked = ((sieve.value[bit >> 6] >> (bit & 63)) & 1) == 1
         prints = _with_context(words, text[marked], at[marked], fingerprint[marked], window_words)
         found = {"n_words": words.counts, "prints": prints}
         yield pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"]} | found)

@@ -55,7 +55,7 @@ def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     The choice depends only on what is in the window, so equal windows choose alike. Hashes are
     ordered by their upper halves, which leaves the lower half to carry the position.
     """
-    keys = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+    keys = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < window:
         step = min(covered, window - covered)

@@ -111,7 +111,7 @@ class SlotModel:
             yield part, *self._softmax(with_class, slot_logits[classes]), within
 
     def _softmax(self, features: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = ((features >> 32) * len(self.weights) >> 32).view(np.int64)
+        rows = (((features >> 32) * len(self.weights)) >> 32).view(np.int64)
         for row in rows:
             logits = logits + self.weights.take(row, axis=0)
         # The logits are near log probabilities, so clipping them is enough to avoid overflow.

@@ -34,12 +34,12 @@ def fast_similarity_sketch(elements: np.ndarray, sizes: np.ndarray, length: int)
             break
         draws = mix(elements, seed=turn)
         if turn < length:
-            bins = ((draws & 0xFFFFFFFF) * length >> 32).view(np.int64)
+            bins = (((draws & 0xFFFFFFFF) * length) >> 32).view(np.int64)
         else:
             bins = turn - length
-        values = draws >> 64 - _DRAW_BITS | np.uint64(turn << _DRAW_BITS)
+        values = (draws >> (64 - _DRAW_BITS)) | np.uint64(turn << _DRAW_BITS)
         np.minimum.at(sketches.reshape(-1), owner * length + bins, values)
-        if turn & turn + 1 == 0:
+        if (turn & (turn + 1)) == 0:
             # Looking costs more than a round, so finished sets leave after rounds 1, 2, 4, 8, ...
             unfinished = (sketches.max(axis=1) == _UNFILLED)[owner]
             elements, owner = elements[unfinished], owner[unfinished]

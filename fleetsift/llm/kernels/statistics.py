@@ -53,16 +53,16 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     text = owners(np.diff(bounds))[has_word]
     codes = lines.dictionary_encode().indices.to_numpy()[has_word]
     n_lines = np.bincount(text, minlength=len(texts))
-    n_distinct = np.bincount(dense_codes(text << 32 | codes)[1] >> 32, minlength=len(texts))
+    n_distinct = np.bincount(dense_codes((text << 32) | codes)[1] >> 32, minlength=len(texts))
     return {"n_lines": n_lines, "n_dup_lines": n_lines - n_distinct}
 
 
 def _repetition(words: Words) -> dict[str, np.ndarray]:
     """The distinct words, and the words inside a run of three that the text has twice or more."""
-    own_word, distinct = dense_codes(owners(words.counts) << 32 | words.codes)
+    own_word, distinct = dense_codes((owners(words.counts) << 32) | words.codes)
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - 2, 0))
-    pairs, _ = dense_codes(own_word[starts] << 32 | own_word[starts + 1])
-    triples, _ = dense_codes(pairs << 32 | own_word[starts + 2])
+    pairs, _ = dense_codes((own_word[starts] << 32) | own_word[starts + 1])
+    triples, _ = dense_codes((pairs << 32) | own_word[starts + 2])
     repeated = starts[np.bincount(triples)[triples] > 1]
     covered = np.zeros(len(own_word), bool)
     covered[np.concatenate([repeated, repeated + 1, repeated + 2])] = True

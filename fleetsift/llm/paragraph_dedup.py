@@ -1,7 +1,7 @@
 """Paragraphs that recur, exactly or nearly, found by MinHash banding.
 
 A passage may also lie inside a longer paragraph, or run over several short ones, and then no two
-paragraphs are similar. So what the paragraphs leave is searched again for long shared runs of words.
+paragraphs are similar. So what the paragraphs leave is searched for long shared runs of words.
 """
 
 from pyspark.sql import Column, DataFrame
