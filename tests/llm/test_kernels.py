@@ -8,7 +8,7 @@ from fleetsift.llm.banding import tune_banding
 from fleetsift.llm.kernels.hashing import byte_gram_hashes, mix, window_minima
 from fleetsift.llm.kernels.ragged import whole_groups
 from fleetsift.llm.kernels.sketches import band_hashes, fast_similarity_sketch, minhash
-from fleetsift.llm.kernels.words import shingle_sets, split_words
+from fleetsift.llm.kernels.words import shingle_sets, split_words, word_extents
 from tests.llm.corpora import lower, shingles, words
 
 TEXTS = st.lists(st.none() | st.text("aB é\n\t\x1c\x85", max_size=30), max_size=6)
@@ -25,6 +25,15 @@ def test_words_and_shingles_match_a_regular_expression(texts):
     assert shingle_sets(sliced, 3)[1].tolist() == [len(shingles(text, 3)) for text in texts]
 
 
+@given(TEXTS)
+@settings(deadline=None)
+def test_extents_cut_each_word_out_of_its_own_text(texts):
+    starts, ends = word_extents(pa.array(["ignored", *texts], pa.string())[1:])
+    expected = [(text, word) for text in texts for word in words(text)]
+    for (text, word), start, end in zip(expected, starts, ends, strict=True):
+        assert text.encode()[start:end] == word.encode()
+
+
 @given(st.text("ab", max_size=80), st.integers(1, 20))
 @settings(deadline=None)
 def test_grams_have_equal_hashes_exactly_if_they_are_equal(text, width):

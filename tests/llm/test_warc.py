@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fleetsift.llm import warc
 from fleetsift.llm.kernels.bundles import BundleReader, BundleWriter
@@ -80,6 +82,19 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert warc.read_archive(spark, str(tmp_path)).collect() == []
 
 
+@given(st.lists(st.tuples(st.text(), st.binary(min_size=1))), st.integers(1, 40))
+@settings(deadline=None)
+def test_a_bundle_gives_back_any_record_in_any_order(records, frame_bytes):
+    stream = io.BytesIO()
+    writer = BundleWriter(stream, frame_bytes)
+    for record_id, record in records:
+        writer.add(record_id, record)
+    writer.finish()
+    reader = BundleReader(stream)
+    last_first = [(name, reader.record(*place)) for name, *place in reversed(reader.index())]
+    assert last_first == records[::-1]
+
+
 def test_frames_are_independent_and_damage_is_noticed():
     stream = io.BytesIO()
     writer = BundleWriter(stream, frame_bytes=10)
