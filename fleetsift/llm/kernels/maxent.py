@@ -67,6 +67,28 @@ def history_features(tokens: Words, hashes: np.ndarray) -> np.ndarray:
     return np.stack(features)
 
 
+def subtract_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """``np.subtract.at(table, rows, changes)`` for an even number of float32 columns, but faster.
+
+    That goes cell by cell. Here each row's first change is applied to the row as a whole, and only
+    its further changes by cells, two at a time as complex numbers.
+    """
+    places = np.arange(len(rows))
+    first = np.empty(len(table), places.dtype)
+    first[rows] = len(rows)
+    np.minimum.at(first, rows, places)
+    first = first.take(rows)
+    changed = table.take(rows, axis=0)
+    changed -= changes.take(first, axis=0)
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, changed.view(whole_row))
+    further = np.flatnonzero(first != places)
+    pairs = table.view(np.complex64)
+    cells = rows.take(further)[:, np.newaxis] * pairs.shape[1] + np.arange(pairs.shape[1])
+    rest = changes.take(further, axis=0).view(np.complex64)
+    np.subtract.at(pairs.reshape(-1), cells.reshape(-1), rest.reshape(-1))
+
+
 @dataclass(frozen=True)
 class SlotModel:
     """``weights`` has ``CHOICES`` columns; ``priors`` is the unigram probability of each slot."""
@@ -87,16 +109,14 @@ class SlotModel:
         ``sightings`` counts the updates of each row. A row's steps shrink with the root of that
         count, as in AdaGrad, so frequent and rare features both learn at a fitting pace.
         """
-        # Scattering is the slow step, and as complex numbers the weights take half as many.
-        weight_pairs, columns = self.weights.view(np.complex64).reshape(-1), np.arange(CHOICES // 2)
+        # An unpickled array has a dtype object of its own, with which `add.at` is 20 times slower.
+        counter = sightings.view(sightings.dtype.type)
         for _, rows, gradients, chosen in self._softmaxes(features, slots):
             gradients[np.arange(len(chosen)), chosen] -= 1
-            np.add.at(sightings, rows.reshape(-1), 1.0)
-            steps = _LEARNING_RATE / np.sqrt(sightings[rows] + _PRIOR_SIGHTINGS)
+            np.add.at(counter, rows.reshape(-1), 1.0)
+            steps = _LEARNING_RATE / np.sqrt(counter.take(rows) + _PRIOR_SIGHTINGS)
             for row, step in zip(rows, steps.astype(np.float32)):
-                cells = row[:, np.newaxis] * len(columns) + columns
-                change = (gradients * step[:, np.newaxis]).view(np.complex64)
-                np.subtract.at(weight_pairs, cells.reshape(-1), change.reshape(-1))
+                subtract_rows(self.weights, row, gradients * step[:, np.newaxis])
 
     def _softmaxes(self, features: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
         """For each minibatch and factor: the tokens, their rows, the distribution and the truth."""
@@ -108,13 +128,15 @@ class SlotModel:
             classes, within = np.divmod(slots[part], CHOICES)
             with_class = mix(features[:, part] + classes.view(np.uint64))
             yield part, *self._softmax(features[:, part], class_logits), classes
-            yield part, *self._softmax(with_class, slot_logits[classes]), within
+            yield part, *self._softmax(with_class, slot_logits.take(classes, axis=0)), within
 
     def _softmax(self, features: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = (((features >> 32) * len(self.weights)) >> 32).view(np.int64)
-        for row in rows:
-            logits = logits + self.weights.take(row, axis=0)
+        scores = self.weights.take(rows[0], axis=0)
+        scores += logits
+        for row in rows[1:]:
+            scores += self.weights.take(row, axis=0)
         # The logits are near log probabilities, so clipping them is enough to avoid overflow.
-        scores = np.exp(logits.clip(-60, 60))
+        np.exp(scores.clip(-60, 60, out=scores), out=scores)
         scores /= (scores @ np.ones(CHOICES, np.float32))[:, np.newaxis]
         return rows, scores

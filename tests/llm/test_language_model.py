@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 from collections import Counter
 from zlib import crc32
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from fleetsift.llm import queries
-from fleetsift.llm.kernels.maxent import CHOICES, CONTEXTS, SLOTS, SlotModel
+from fleetsift.llm.kernels.maxent import CHOICES, CONTEXTS, SLOTS, SlotModel, subtract_rows
 from fleetsift.llm.language_model import (
     load_language_model,
     save_language_model,
@@ -41,6 +42,26 @@ def test_the_slots_probabilities_sum_to_one_whatever_the_weights():
     assert (priors * 10**lift).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("n_rows", [1, 50, 5000])
+def test_subtracting_whole_rows_gives_the_bits_of_subtracting_cell_by_cell(n_rows):
+    rng = np.random.default_rng(5)
+    table, changes = (rng.normal(size=(n, CHOICES)).astype(np.float32) for n in (n_rows, 300))
+    chosen, expected = rng.integers(n_rows, size=len(changes)), table.copy()
+    np.subtract.at(expected, chosen, changes)
+    subtract_rows(table, chosen, changes)
+    assert table.tobytes() == expected.tobytes()
+
+
+def test_learning_counts_every_sighting_in_an_array_that_was_sent_to_a_task():
+    rng = np.random.default_rng(5)
+    weights, sightings = pickle.loads(pickle.dumps((np.zeros((64, CHOICES), "f4"), np.zeros(64))))
+    history = rng.integers(2**63, size=(len(CONTEXTS), 100), dtype=np.uint64)
+    model, slots = SlotModel(weights, np.full(SLOTS, 1 / SLOTS)), np.full(100, 7)
+    model.learn(history, slots, sightings)
+    assert sightings.sum() == 2 * history.size
+    assert (model.log10_lift(history, slots) > 0).all()
+
+
 def test_the_model_beats_word_counts_on_held_out_documents(spark, sample_corpus):
     docs = rows(queries.read_table(spark, sample_corpus, "documents"), "doc_id", "text")
     training = [doc for doc in docs if crc32(str(doc[0]).encode()) % 10]
