@@ -12,7 +12,7 @@ from fleetsift.llm.corpus import digest_of, least_id, text_or_empty
 from fleetsift.llm.kernels.sketches import minhash
 from fleetsift.llm.passages import shared_passages, without_cuts
 from fleetsift.llm.similarity import Similarity, cluster_texts
-from fleetsift.operators.joins import lookup
+from fleetsift.operators.joins import lookup, sieve
 from fleetsift.storage.folders import materialize, working_tables
 
 # Shorter paragraphs, such as headings, greetings and licence lines, recur for good reasons.
@@ -104,7 +104,9 @@ def _deduplicated(
         remaining = materialize(remaining, "remaining-paragraphs")
     passages = shared_passages(remaining.select("row", "document", "text"), passage_words)
     text = without_cuts(F.col("text"), F.col("cuts"))
-    return remaining.join(passages, "row", "left").withColumn("text", text)
+    likely, untouched = sieve(remaining, passages, ["row"])
+    cut = likely.join(passages, "row", "left").withColumn("text", text)
+    return cut.unionByName(untouched, allowMissingColumns=True)
 
 
 def _paragraphs(column: str) -> Column:

@@ -17,7 +17,7 @@ from fleetsift.llm.corpus import merged_spans, schema_after
 from fleetsift.llm.kernels.hashing import gram_hashes, window_minima
 from fleetsift.llm.kernels.ragged import flat_list, owners, ranges, runs, small_batches
 from fleetsift.llm.kernels.words import split_words, word_extents
-from fleetsift.operators.joins import lookup
+from fleetsift.operators.joins import lookup, sieve
 from fleetsift.storage.folders import Store, materialize, working_tables
 
 
@@ -32,7 +32,9 @@ def shared_passages(texts: DataFrame, run_words: int) -> DataFrame:
     if run_words < 1:
         raise ValueError("a passage needs at least one word")
     with working_tables(texts.sparkSession, "passages") as store:
-        suspects = texts.join(_colliding_runs(texts, run_words, store), "row")
+        colliding = _colliding_runs(texts, run_words, store)
+        likely, _ = sieve(texts, colliding, ["row"])
+        suspects = likely.join(colliding, "row")
         added = "row bigint, run bigint, start int, end int"
         hashed = store(
             suspects.select("row", "document", "text", "starts").mapInArrow(
@@ -74,8 +76,9 @@ def _colliding_runs(texts: DataFrame, run_words: int, store: Store) -> DataFrame
         )
         collides = (F.min("row") < F.max("row")).alias("collides")
         buckets = store_briefly(sketches.groupBy("bucket").agg(collides).where("collides"))
+        likely, _ = sieve(sketches, buckets, ["bucket"])
         return store(
-            lookup(sketches, buckets, ["bucket"], "semi")
+            lookup(likely, buckets, ["bucket"], "semi")
             .groupBy("row")
             .agg(F.collect_list(F.struct("first", "count")).alias("starts"))
         )

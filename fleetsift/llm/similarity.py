@@ -35,7 +35,7 @@ from fleetsift.llm.kernels.ragged import (
 from fleetsift.llm.kernels.sketches import band_hashes
 from fleetsift.llm.kernels.words import shingle_sets
 from fleetsift.operators.components import connected_components
-from fleetsift.operators.joins import lookup
+from fleetsift.operators.joins import lookup, sieve
 from fleetsift.storage.folders import Store, materialize, working_tables
 
 # Shingles on each side of one tile of exact comparisons.
@@ -164,7 +164,8 @@ def _viable(
     A text's overlap with such a partner is at most the number of its shingles that occur outside
     its component. The partner is no smaller than that overlap or the bucket's smallest set.
     """
-    suspects = sets.join(unsettled.select("node", "component").distinct(), "node")
+    likely, _ = sieve(sets, unsettled, ["node"])
+    suspects = likely.join(unsettled.select("node", "component").distinct(), "node")
     shingles = suspects.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     overlap, size = F.col("overlap"), F.col("size")
     hopeful = store(
@@ -211,8 +212,9 @@ def _compare_in_tiles(viable: DataFrame, sets: DataFrame, similarity: Similarity
         .distinct()
         .select(F.xxhash64("members").alias("tile"), F.inline("members"))
     )
+    likely, _ = sieve(sets, viable, ["node"])
     return (
-        lookup(tiles, sets, ["node"])
+        lookup(tiles, likely, ["node"])
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, similarity), "node bigint, neighbour bigint")

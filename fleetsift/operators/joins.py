@@ -19,6 +19,9 @@ MAX_GRID_SIDE = 10_000
 TASKS_PER_CELL = 4
 MAX_GRID_TASKS = 20_000
 
+# The 64-bit words of a sieve. With a million keys in it, it lets about 1% of the others through.
+SIEVE_WORDS = 1 << 18
+
 _GRIDS = dict.fromkeys(["_key", "_row", "_column"], "bigint")
 
 
@@ -35,6 +38,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return routed.join(table.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may be in a table and the rest.
+
+    A join that matches few of many wide rows then needs to shuffle only the first part. The keys
+    are broadcast as a Bloom filter of bounded size, so a larger table only makes that part larger.
+    """
+    code = _key_hash(rows, table, keys)
+    word = F.pmod(code, F.lit(SIEVE_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (F.shiftright(code, shift) for shift in (40, 48, 56))
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as many times as its positive column ``copies`` says.
 

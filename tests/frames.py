@@ -1,5 +1,8 @@
 """Small DataFrames and plans for tests."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,3 +34,18 @@ def rows_scanned(rows: DataFrame) -> int:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return the bytes that all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)

@@ -11,6 +11,7 @@ from fleetsift.llm.paragraph_dedup import (
     repeated_paragraphs,
 )
 from tests.compare import assert_same_rows
+from tests.frames import bytes_shuffled
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, edited, nulls_last, passed_through, prose
 
@@ -108,3 +109,17 @@ def test_removal_changes_only_the_text(spark):
 
 def test_an_empty_table_has_no_paragraphs(spark):
     assert repeated_paragraphs(documents(spark, [])).collect() == []
+
+
+def test_cutting_passages_does_not_shuffle_the_texts_that_have_none(spark, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(5)
+    # Made-up words of random digits, which a shuffle can't compress.
+    texts = [rng.randbytes(12_000).hex(" ", 200) for _ in range(100)]
+    passage = prose(rng, PASSAGE_WORDS)
+    texts += [f"{prose(rng, 70)} {passage} {prose(rng, 70)}" for _ in range(2)]
+    frame, found = documents(spark, enumerate(texts)), []
+    shuffled = bytes_shuffled(spark, lambda: found.extend(repeated_paragraphs(frame).collect()))
+    assert len(found) == len(texts) and [row.doc_id for row in found if row.cuts] == [101]
+    # The paragraph step shuffles the texts twice; a third time would be the passage step's.
+    assert 0 < shuffled < 2.2 * sum(map(len, texts))

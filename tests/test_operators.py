@@ -8,11 +8,11 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from fleetsift.operators import merges
+from fleetsift.operators import joins, merges
 from fleetsift.operators.components import connected_components
 from fleetsift.operators.dedupe import first_delivery
 from fleetsift.operators.intervals import least_within, with_session_start
-from fleetsift.operators.joins import grid_join, lookup, repeat_rows
+from fleetsift.operators.joins import grid_join, lookup, repeat_rows, sieve
 from fleetsift.operators.median import exact_median
 from fleetsift.operators.ordered import MIN, SUM, KeyOrder, numbered
 from tests.compare import assert_same_rows, rows, values
@@ -221,3 +221,15 @@ def test_update_matching_writes_nulls_and_never_inserts(spark):
 def test_delete_where_spares_rows_whose_condition_is_null(spark):
     stored = frame(spark, "n int", [(1,), (2,), (None,)])
     assert values(merges.delete_where(stored, F.col("n") == 1), "n") == [None, 2]
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(joins.SIEVE_WORDS, 110), (8, 400)])
+def test_a_sieve_loses_no_row_and_passes_every_match(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    given = [(key,) for key in [*range(2000), 20, 21, None]]
+    wanted = [(key,) for key in range(0, 2000, 20)]
+    parts = sieve(frame(spark, "key int", given), frame(spark, "key bigint", wanted), ["key"])
+    likely, rest = map(rows, parts)
+    assert_same_rows(likely + rest, given)
+    assert not set(wanted) & set(rest)
+    assert len(likely) <= most_passing
