@@ -84,7 +84,8 @@ def _export(context: JobContext, args: Namespace) -> None:
     """Write the named CSV reports, or the ten for an external BI tool."""
     if "software" in args.names:
         exports.export_software(context)
-    exports.export_reports(context, set(args.names) - {"software"} if args.names else None)
+    names = set(args.names) - {"software"} if args.names else None
+    exports.export_reports(context, names, args.compression)
 
 
 def _report(context: JobContext, args: Namespace) -> None:
@@ -162,7 +163,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("created_after", type=_utc_time)
     options.add_argument("--automation", type=int)
     job("scores", _scores).add_argument("--files")
-    job("export", _export).add_argument("names", nargs="*")
+    export = job("export", _export)
+    export.add_argument("names", nargs="*")
+    export.add_argument("--compression", choices=["gzip", "none"], default="gzip")
     options = job("report", _report)
     options.add_argument("--name", action="append", choices=views.STANDARD_REPORTS)
     options.add_argument("--csv", help="a folder in which each report gets a new one")

@@ -1,6 +1,7 @@
 """The CSV reports for tools outside the warehouse. A rerun replaces a report."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from functools import partial
 from graphlib import TopologicalSorter
 from typing import NamedTuple
@@ -68,8 +69,14 @@ def handover_reports(context: JobContext) -> dict[str, Export]:
     }
 
 
-def export_reports(context: JobContext, names: Iterable[str] | None = None) -> None:
-    """Write the named ``handover_reports``, or all, each after the one that it is made from."""
+def export_reports(
+    context: JobContext, names: Iterable[str] | None = None, compression: str = "gzip"
+) -> None:
+    """Write the named ``handover_reports``, or all, each after the one that it is made from.
+
+    Every line repeats its names and summaries, so as plain text the reports are many times the size
+    of the feeds. For a tool that can't read ``.csv.gz``, ``compression`` may be ``"none"``.
+    """
     reports = handover_reports(context)
     wanted = set(reports if names is None else names)
     if unknown := wanted - reports.keys():
@@ -79,6 +86,7 @@ def export_reports(context: JobContext, names: Iterable[str] | None = None) -> N
         files, rows, source = reports[name]
         if source and not reports[source].files.exists():
             raise FileNotFoundError(f"export {source} first: {name} is made from it")
+        files = replace(files, compression=compression)
         files.overwrite(rows(reports[source].files.read()) if source else rows())
 
     order = TopologicalSorter({name: wanted & {reports[name].source} for name in wanted})

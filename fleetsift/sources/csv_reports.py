@@ -24,7 +24,8 @@ _DIALECT = {
 }
 
 
-def write_report(writer: DataFrameWriter, path: str) -> None:
+def write_report(writer: DataFrameWriter, path: str, compression: str = "none") -> None:
+    writer = writer.option("compression", compression).option("zlib.compress.level", "BEST_SPEED")
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 

@@ -106,14 +106,20 @@ class Snapshot(Table):
         return Cursor(self.spark, f"{folder}/_position.json")
 
 
+@dataclass(frozen=True)
 class CsvReport(Snapshot):
-    """A snapshot kept as CSV files, for tools outside the warehouse."""
+    """A snapshot kept as CSV files, for tools outside the warehouse.
+
+    ``compression`` applies to writes. Reads go by the files' extension.
+    """
+
+    compression: str = "none"
 
     def _read(self, folder: str) -> DataFrame:
         return read_report(self.spark, folder, self.schema)
 
     def _write(self, writer: DataFrameWriter, folder: str) -> None:
-        write_report(writer, folder)
+        write_report(writer, folder, self.compression)
 
 
 @dataclass(frozen=True)

@@ -190,3 +190,16 @@ def test_a_mitigation_pairs_with_earlier_and_later_detections(context, landing):
     exports.export_reports(context, ["incidents_clean", "incidents"])
     exports.export_reports(context, ["mitigation_time"])
     assert values(context.warehouse.mitigation_time_report.read(), "mitigation_days") == [-2.0, 2.0]
+
+
+def test_a_compressed_report_holds_the_lines_of_the_plain_one_in_far_fewer_bytes(context, landing):
+    landing.land("incident_events", *(detection(january(1, days=n)) for n in range(200)))
+    report = context.warehouse.raw_incident_report
+    exports.export_reports(context, ["incidents"])
+    [packed] = [file.read_bytes() for file in Path(report.location()).glob("*.csv.gz")]
+    exports.export_reports(context, ["incidents"], compression="none")
+    [plain] = [file.read_bytes() for file in Path(report.location()).glob("*.csv")]
+    assert gzip.decompress(packed) == plain
+    assert 3 * len(packed) < len(plain)
+    header, *lines = csv.reader(plain.decode().splitlines())
+    assert header == list(report.schema) and len(lines) == report.read().count() == 200
