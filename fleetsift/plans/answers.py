@@ -5,6 +5,7 @@ from functools import partial
 from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.normalize.answers import ANSWER, PagedKind, answer_pages, answers
+from fleetsift.operators.joins import sieve
 from fleetsift.operators.merges import replace_groups
 from fleetsift.plans.logs import quarantine_new_polls
 from fleetsift.reports import drift
@@ -32,7 +33,8 @@ def sync_changed(context: JobContext, kind: PagedKind) -> None:
         if table.exists() and reloads.isEmpty():
             table.advance(polls.end)
             return
-        fresh = kind.flatten(answer_pages(pages, reloads.select(*ANSWER)), context.settings)
+        needed, _ = sieve(pages, reloads, ANSWER)
+        fresh = kind.flatten(answer_pages(needed, reloads.select(*ANSWER)), context.settings)
         merged = replace_groups(stored, reloads.select("endpoint_hash"), fresh.select(*kind.schema))
         table.overwrite(merged, polls.end)
 

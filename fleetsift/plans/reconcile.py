@@ -14,7 +14,6 @@ from fleetsift.functions.times import time_literal
 from fleetsift.normalize import staging
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.staging import Staging
-from fleetsift.operators.merges import stacked
 from fleetsift.plans import intake, views
 from fleetsift.reports import reconciliation
 from fleetsift.storage.folders import materialize
@@ -102,10 +101,10 @@ def backfill_history(context: JobContext) -> None:
     missing = sorted(poll for day, poll in _last_polls(context).items() if day not in settled)
     if missing:
         counts = staging.incident_counts_by_cutoff(intake.read(context, INCIDENTS.feed), missing)
-        snapshot_at = partial(_snapshot_at, context, materialize(counts, "incident-counts"))
+        counts = materialize(counts, "incident-counts")
         for polls in batched(enumerate(missing), DATES_PER_JOB):
-            snapshots = run_together(context.spark, *(partial(snapshot_at, *at) for at in polls))
-            history.replace_dates(stacked(snapshots), [poll.date() for _, poll in polls])
+            snapshots = _snapshots(context, counts, dict(polls))
+            history.replace_dates(snapshots, [poll.date() for _, poll in polls])
     views.publish(context, views.DASHBOARD_VIEWS)
 
 
@@ -114,8 +113,10 @@ def _last_polls(context: JobContext) -> dict[date, datetime]:
     return dict(polls.groupBy(F.col("run_at").cast("date")).agg(F.max("run_at")).collect())
 
 
-def _snapshot_at(context: JobContext, counts: DataFrame, index: int, poll: datetime) -> DataFrame:
-    incidents = counts.where((F.col("since") <= index) & (F.col("until") > index))
-    tables = Staging.from_feeds(context.at(poll).feeds, incidents)
-    counted = reconciliation.counted_findings(tables, context.settings, F.col("copies"))
-    return reconciliation.mitigation_snapshot(counted, poll.date(), context.settings)
+def _snapshots(context: JobContext, counts: DataFrame, polls: dict[int, datetime]) -> DataFrame:
+    incidents = counts.where((F.col("since") <= max(polls)) & (F.col("until") > min(polls)))
+    stage = (partial(Staging.from_feeds, context.at(at).feeds, incidents) for at in polls.values())
+    stagings = dict(zip(polls, run_together(context.spark, *stage)))
+    counted = reconciliation.counted_findings_by_cutoff(stagings, context.settings)
+    days = F.map_from_arrays(F.lit(list(polls)), F.lit([poll.date() for poll in polls.values()]))
+    return reconciliation.mitigation_snapshot(counted, days[F.col("cutoff")], context.settings)

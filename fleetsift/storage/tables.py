@@ -4,6 +4,7 @@ Each table has a declared schema and reads as empty until it is first written. O
 may write to a table; any number may read it.
 """
 
+import math
 import re
 import secrets
 from collections.abc import Callable, Collection, Iterable
@@ -11,11 +12,12 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.functions.times import first_of_month, month_of, month_of_nanos, time_literal
 from fleetsift.operators.dedupe import first_delivery
+from fleetsift.operators.joins import MAX_GRID_TASKS, TASKS_PER_CELL, task_count
 from fleetsift.operators.merges import new_keys
 from fleetsift.schema import Schema, ddl, empty_frame, null_row
 from fleetsift.sources.csv_reports import read_report, write_report
@@ -24,6 +26,12 @@ from fleetsift.storage.positions import Cursor, Position
 
 EMPTIED = "_emptied"
 
+# A load cuts each month of a log into slices of about this many rows, which a task sorts in memory.
+SLICE_ROWS = 250_000
+
+# Deliveries are counted in this many lots per month, by key. A hot key shows as an oversized lot.
+_LOTS = 256
+
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_FOLDER = re.compile(r"v\d{8}")
 
@@ -152,12 +160,12 @@ class DatedTable(Table):
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the dates that occur in ``rows``, and empty those of ``dates`` that don't."""
         files_before = {day: self._files(day) for day in dates}
-        self._write(self._dated(rows), "overwrite")
+        self._replace(self._dated(rows))
         # Spark overwrites only partitions that receive a row, so the others get a marker row.
         emptied = [day for day, old in files_before.items() if old and old == self._files(day)]
         if emptied:
             markers = {EMPTIED: F.lit(True), self.date_column: F.explode(F.lit(emptied))}
-            self._write(null_row(self.spark, self.schema).withColumns(markers), "overwrite")
+            self._replace(null_row(self.spark, self.schema).withColumns(markers))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema)
@@ -168,9 +176,11 @@ class DatedTable(Table):
     def _files(self, day: date) -> list[str]:
         return folders.child_names(self.spark, self._folder(day))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _replace(self, rows: DataFrame) -> None:
         # Otherwise every task would write a file for every date. Spark still splits a large date.
-        rows = rows.hint("rebalance", self.date_column)
+        self._write(rows.hint("rebalance", self.date_column), "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         # Under a shared attempt number, Hadoop would also commit what a killed job left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -205,16 +215,48 @@ class Log(DatedTable):
 
         Stored rows never change, so repeating a load, or finishing a stopped one, is harmless.
         """
-        rows = first_delivery(deliveries, *self.keys)
+        rows, months = deliveries, self._months(deliveries)
+        if any(month.excess > SLICE_ROWS for month in months):
+            # This costs a shuffle, but thins a hot key before its copies meet in one slice.
+            rows = first_delivery(rows, *self.keys)
+        dated = [month for month in months if month.start]
         if self.exists():
-            time = F.col(self.keys[0])
-            extent = deliveries.agg(F.collect_set(self.month), F.min(time), F.count("*"))
-            months, earliest, size = extent.first()
-            if not size:
+            if not months:
                 return
+            earliest = min((month.earliest for month in dated), default=None)
             bound = time_literal(earliest) if isinstance(earliest, datetime) else earliest
-            rows = new_keys(self.read(months).where(time >= bound), rows, self.keys, size)
-        self._write(self._dated(rows), "append")
+            stored = self.read([month.start for month in dated]).where(F.col(self.keys[0]) >= bound)
+            rows = new_keys(stored, rows, self.keys, sum(month.size for month in months))
+        slices = {month.start: math.ceil(month.size / SLICE_ROWS) for month in dated}
+        self._write(self._first_in_slices(rows, slices), "append")
+
+    def _months(self, deliveries: DataFrame) -> list[Row]:
+        """Each month's ``start``, ``size``, ``earliest`` time and largest lot's ``excess``."""
+        lot = F.pmod(F.xxhash64(*self.keys), F.lit(_LOTS))
+        lots = deliveries.groupBy(self.month.alias("start"), lot).agg(
+            F.count("*").alias("size"), F.min(self.keys[0]).alias("earliest")
+        )
+        months = lots.groupBy("start").agg(
+            F.sum("size").alias("size"),
+            F.min("earliest").alias("earliest"),
+            (F.max("size") - F.sum("size") / _LOTS).alias("excess"),
+        )
+        return months.collect()
+
+    def _first_in_slices(self, deliveries: DataFrame, slices: dict[date, int]) -> DataFrame:
+        """Each key's first delivery. One shuffle both gathers the keys and lays out the files."""
+        month = F.col(self.date_column)
+        per_month = F.create_map(*(F.lit(value) for entry in slices.items() for value in entry))
+        count = F.coalesce(per_month[month], F.lit(1)) if slices else F.lit(1)
+        most_tasks = max(task_count(self.spark), MAX_GRID_TASKS)
+        tasks = min(TASKS_PER_CELL * sum(slices.values()), most_tasks)
+        sliced = (
+            deliveries.withColumn(self.date_column, self.month)
+            .withColumn("_slice", F.pmod(F.xxhash64(*self.keys), count))
+            .repartition(max(tasks, 1), month, "_slice")
+        )
+        first = first_delivery(sliced, self.date_column, "_slice", *self.keys)
+        return first.select(*self.schema, month)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema, self.month.alias(self.date_column))

@@ -1,6 +1,7 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetsift.functions.times import epoch_nanos
-from fleetsift.storage import catalog, folders
+from fleetsift.storage import catalog, folders, tables
 from fleetsift.storage.positions import Cursor, Position
 from fleetsift.storage.tables import CsvReport, DatedTable, Log, Snapshot
 from tests.compare import assert_same_rows, rows, values
-from tests.frames import frame
+from tests.frames import bytes_shuffled, frame
 from tests.landing import january
 
 JANUARY, FEBRUARY = epoch_nanos(january(15)), epoch_nanos(january(15, days=31))
@@ -108,6 +109,25 @@ def test_a_load_writes_no_file_per_task_and_month(spark, log, spark_settings):
     assert len(log.read().inputFiles()) == 2
 
 
+def test_a_load_shuffles_its_rows_once(spark, log):
+    random = Random(1)
+    batch = deliveries(spark, *((JANUARY + n, random.randbytes(1000).hex()) for n in range(500)))
+    assert 0.5e6 < bytes_shuffled(spark, lambda: log.append_new(batch)) < 1.3e6
+    assert log.read().count() == 500
+
+
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_large_month_is_loaded_in_slices_that_share_no_key(spark, log, monkeypatch, copies):
+    monkeypatch.setattr(tables, "SLICE_ROWS", 100)
+    firsts = [(JANUARY + n, "first") for n in range(150)] + [(FEBRUARY, None)]
+    repeats = [(key, "again") for key, _ in firsts] + [(JANUARY, "hot")] * copies
+    batch = deliveries(spark, *firsts, *repeats)
+    log.append_new(batch.union(batch))
+    assert_same_rows(rows(log.read()), firsts)
+    assert len(log.read([date(2024, 1, 1)]).inputFiles()) > 2
+    assert len(log.read([date(2024, 2, 1)]).inputFiles()) == 1
+
+
 def test_working_tables_are_removed_with_their_block(spark):
     with folders.working_tables(spark, "test") as store:
         [file] = store(spark.range(3, numPartitions=1)).inputFiles()
