Count a batch of events once for all its logs and quarantines

Symptom: stream_event_ingest went over its cached batches 16 times, and read some landed files twice while the loads raced to fill the cache.
Evidence: each of the four logs and four quarantines ran its own three-stage count before writing, and a quarantine with nothing to add still scanned the batch; over 0.07 GB that made 47 stages and 23 exchanges.
Fix: one count per feed now sizes every log and quarantine and fills the cache before the loads start, and a table that gets no rows is not written; batch syncs share the count between a log and its quarantine too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1099 -> 852 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 63.40 -> 25.70 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4616 -> 3606 s, shuffle 26.11 -> 26.11 GB, spill 0.00 -> 0.00 GB, read 462.21 -> 210.83 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 959 -> 953 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 55.78 -> 25.68 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,6 +1,6 @@
 """Loading the append-only event logs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,20 +11,44 @@ from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.functions.times import epoch_nanos, from_epoch_nanos, parse_day
 from fleetsift.normalize.events import EVENT_KINDS, INCIDENTS, EventKind
+from fleetsift.normalize.rejects import WHOLE_ROW, has_all
 from fleetsift.operators.merges import stacked
 from fleetsift.plans import intake
 from fleetsift.reports import integrity
 from fleetsift.sources.feeds import in_time_range, polls_after
 from fleetsift.storage.positions import Position
+from fleetsift.storage.tables import Month, count_months
+
+
+def count_events(
+    context: JobContext, kinds: Sequence[EventKind], feed_rows: DataFrame
+) -> dict[str, list[Month]]:
+    """``count_months`` for the logs and quarantines of some kinds of event in one feed."""
+    warehouse, shares = context.warehouse, []
+    for kind in kinds:
+        of_type = F.col("event_type").isin(*kind.event_types) if kind.event_types else F.lit(True)
+        is_valid = has_all(kind.required)
+        shares.append((warehouse.event_log(kind), of_type & is_valid))
+        shares.append((warehouse.quarantine(kind.name), of_type & ~is_valid))
+    return count_months(feed_rows.withColumn("position", F.lit(WHOLE_ROW)), shares)
+
+
+def store_events(
+    context: JobContext,
+    kind: EventKind,
+    feed_rows: DataFrame,
+    months: dict[str, list[Month]] | None = None,
+) -> None:
+    """Append the new events among some rows of the feed, and quarantine the invalid ones.
 
-
-def store_events(context: JobContext, kind: EventKind, feed_rows: DataFrame) -> None:
-    """Append the new events among some rows of the feed, and quarantine the invalid ones."""
+    Kinds that are loaded from the same rows can share the ``months`` of one ``count_events``.
+    """
     log, quarantine = context.warehouse.event_log(kind), context.warehouse.quarantine(kind.name)
+    months = months or count_events(context, [kind], feed_rows)
     run_together(
         context.spark,
-        lambda: log.append_new(kind.deliveries(feed_rows, context.settings)),
-        lambda: quarantine.append_new(kind.rejects(feed_rows)),
+        lambda: log.append_new(kind.deliveries(feed_rows, context.settings), months[log.path]),
+        lambda: quarantine.append_new(kind.rejects(feed_rows), months[quarantine.path]),
     )
 
 

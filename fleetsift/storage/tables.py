@@ -7,12 +7,14 @@ may write to a table; any number may read it.
 import math
 import re
 import secrets
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
-from typing import Self
+from functools import reduce
+from operator import or_
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.functions.times import first_of_month, month_of, month_of_nanos, time_literal
@@ -188,6 +190,15 @@ class DatedTable(Table):
         self.after_write(self)
 
 
+class Month(NamedTuple):
+    """A load's deliveries for one month: their number, first time and largest lot's excess."""
+
+    start: date | None
+    size: int
+    earliest: datetime | int | None
+    excess: float
+
+
 @dataclass(frozen=True, kw_only=True)
 class Log(DatedTable):
     """A table with unique keys that grows by appending, partitioned by the month of its key.
@@ -210,19 +221,22 @@ class Log(DatedTable):
         rows = self.read([month for month in self.dates() if month >= first_of_month(first_key)])
         return rows.where(F.col(self.keys[0]) >= first_key)
 
-    def append_new(self, deliveries: DataFrame) -> None:
+    def append_new(self, deliveries: DataFrame, months: Sequence[Month] | None = None) -> None:
         """Append the first delivery, by ``seq``, of each key that isn't stored.
 
         Stored rows never change, so repeating a load, or finishing a stopped one, is harmless.
+        A caller that has the deliveries' ``months`` from ``count_months`` saves a pass over them.
         """
-        rows, months = deliveries, self._months(deliveries)
+        if months is None:
+            months = count_months(deliveries, [(self, F.lit(True))])[self.path]
+        if not months:
+            return
+        rows = deliveries
         if any(month.excess > SLICE_ROWS for month in months):
             # This costs a shuffle, but thins a hot key before its copies meet in one slice.
             rows = first_delivery(rows, *self.keys)
         dated = [month for month in months if month.start]
         if self.exists():
-            if not months:
-                return
             earliest = min((month.earliest for month in dated), default=None)
             bound = time_literal(earliest) if isinstance(earliest, datetime) else earliest
             stored = self.read([month.start for month in dated]).where(F.col(self.keys[0]) >= bound)
@@ -230,19 +244,6 @@ class Log(DatedTable):
         slices = {month.start: math.ceil(month.size / SLICE_ROWS) for month in dated}
         self._write(self._first_in_slices(rows, slices), "append")
 
-    def _months(self, deliveries: DataFrame) -> list[Row]:
-        """Each month's ``start``, ``size``, ``earliest`` time and largest lot's ``excess``."""
-        lot = F.pmod(F.xxhash64(*self.keys), F.lit(_LOTS))
-        lots = deliveries.groupBy(self.month.alias("start"), lot).agg(
-            F.count("*").alias("size"), F.min(self.keys[0]).alias("earliest")
-        )
-        months = lots.groupBy("start").agg(
-            F.sum("size").alias("size"),
-            F.min("earliest").alias("earliest"),
-            (F.max("size") - F.sum("size") / _LOTS).alias("excess"),
-        )
-        return months.collect()
-
     def _first_in_slices(self, deliveries: DataFrame, slices: dict[date, int]) -> DataFrame:
         """Each key's first delivery. One shuffle both gathers the keys and lays out the files."""
         month = F.col(self.date_column)
@@ -260,3 +261,32 @@ class Log(DatedTable):
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema, self.month.alias(self.date_column))
+
+
+def count_months(rows: DataFrame, shares: Sequence[tuple[Log, Column]]) -> dict[str, list[Month]]:
+    """The months that rows would add to each of some logs, by the log's path, from one pass.
+
+    Each log comes with the condition that its rows meet. No row may meet more than one.
+    """
+    logs = [log for log, _ in shares]
+    earliest = [F.min(time).alias(time) for time in sorted({log.keys[0] for log in logs})]
+
+    def in_own_log(value: Callable[[Log], Column | int]) -> Column:
+        return F.coalesce(*(F.when(belongs, value(log)) for log, belongs in shares))
+
+    lots = (
+        rows.where(reduce(or_, (belongs for _, belongs in shares)))
+        .groupBy(
+            in_own_log(logs.index).alias("log"),
+            in_own_log(lambda log: log.month).alias("start"),
+            in_own_log(lambda log: F.pmod(F.xxhash64(*log.keys), F.lit(_LOTS))).alias("lot"),
+        )
+        .agg(F.count("*").alias("size"), *earliest)
+    )
+    excess = (F.max("size") - F.sum("size") / _LOTS).alias("excess")
+    totals = lots.groupBy("log", "start").agg(F.sum("size").alias("size"), excess, *earliest)
+    months = {log.path: [] for log in logs}
+    for total in totals.collect():
+        log = logs[total.log]
+        months[log.path].append(Month(total.start, total.size, total[log.keys[0]], total.excess))
+    return months

@@ -9,7 +9,7 @@ from fleetsift.concurrency import run_together
 from fleetsift.context import JobContext
 from fleetsift.normalize.events import EVENT_KINDS, TASKS, EventKind
 from fleetsift.operators.merges import stacked
-from fleetsift.plans.logs import store_events
+from fleetsift.plans.logs import count_events, store_events
 from fleetsift.streaming.job import StreamJob
 
 
@@ -24,7 +24,9 @@ class FeedIngest(StreamJob):
         return self.context.feeds.stream(*self.feeds, self.files_per_batch)
 
     def process(self, batch: DataFrame) -> None:
-        loads = (partial(store_events, self.context, kind, batch) for kind in self.kinds)
+        # The count also fills the batch's cache, so the loads don't race to read the same files.
+        months = count_events(self.context, self.kinds, batch)
+        loads = (partial(store_events, self.context, kind, batch, months) for kind in self.kinds)
         run_together(self.context.spark, *loads)
 
     def read(self) -> DataFrame:

@@ -38,6 +38,15 @@ def rows_scanned(rows: DataFrame) -> int:
 
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run an action and return the bytes that all its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, action))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return the rows that all its jobs read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -48,4 +57,4 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]

@@ -2,23 +2,25 @@
 
 from dataclasses import replace
 from datetime import datetime
-from itertools import batched
+from itertools import batched, combinations
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from fleetsift.normalize.events import EVENT_KINDS
 from fleetsift.plans import views
 from fleetsift.plans.inventory import sync_endpoints
 from fleetsift.queries.definitions import sql_of
 from fleetsift.sources.feeds import Feeds
 from fleetsift.storage.tables import DatedTable
 from fleetsift.streaming.incidents import ImpersonationBursts, IncidentWindows, OpenFindings
-from fleetsift.streaming.ingest import ingest_events
+from fleetsift.streaming.ingest import IncidentIngest, ingest_events
 from fleetsift.streaming.tasks import PatchConfirmations, TaskProgress
 from tests.compare import assert_matches_sql, rows, values
-from tests.landing import attempt, detection, endpoint, january, mitigation, task
+from tests.frames import rows_read
+from tests.landing import attempt, detection, endpoint, event, january, mitigation, task
 
 JOBS = {
     "stream_task_updates": TaskProgress,
@@ -66,6 +68,45 @@ def test_ingest_in_batches_fills_the_logs_and_the_quarantine(context, landing, u
     assert quarantined == sorted(set(values(invalid, "seq")))
 
 
+def test_a_batch_is_counted_once_and_read_only_for_the_tables_it_adds_to(spark, context, landing):
+    events = detection(january(1)), attempt(january(2)), detection(january(3), endpoint_id=None)
+    landing.land("incident_events", *events)
+    batch = context.feeds.read("incident_events")
+    tables_added_to = 3
+    read = rows_read(spark, lambda: IncidentIngest(context).process(batch))
+    assert read == (1 + tables_added_to) * len(events)
+
+
+def test_no_row_of_a_feed_belongs_to_two_logs():
+    for one, other in combinations(EVENT_KINDS, 2):
+        if one.feed == other.feed:
+            assert one.event_types and other.event_types
+            assert set(one.event_types).isdisjoint(other.event_types)
+
+
+def test_odd_rows_reach_their_own_log_or_quarantine_once(context, landing):
+    job, june = IncidentIngest(context), datetime(2023, 6, 15)
+    assert job.catch_up().isEmpty()
+    on_one_key = detection(june), mitigation(june), attempt(june), event("NewEndpoint", june)
+    no_key = detection(january(1), created_nano=None, seq=100)
+    no_process = attempt(january(2), None, seq=101)
+    of_no_log = event("Unheard", january(3)), event(None, january(4))
+    landing.land("incident_events", *on_one_key, no_key, no_key, no_process, *of_no_log)
+    job.catch_up()
+    no_host = event("NewEndpoint", january(5), endpoint_id=None)
+    landing.land("incident_events", *on_one_key, no_host, run_at=january(31, days=30))
+    job.catch_up()
+    job.process(context.feeds.read("incident_events"))
+    assert rows(job.read(), "log_name", "endpoint_id", "detail") == [
+        ("asset_events", None, "NewEndpoint"),
+        ("asset_events", 1, "NewEndpoint"),
+        ("impersonation", 1, "ImpersonationAttempt"),
+        ("incidents", 1, "DetectedVulnerability"),
+    ]
+    quarantines = (context.warehouse.quarantine(kind.name).read() for kind in job.kinds)
+    assert [values(quarantine, "seq") for quarantine in quarantines] == [[100], [], [101]]
+
+
 def test_a_late_mitigation_closes_only_earlier_detections(context, landing):
     def open_after(*events) -> list[tuple]:
         landing.land("incident_events", *events)
