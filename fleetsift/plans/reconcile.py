@@ -1,6 +1,6 @@
 """The start-up run: stage both feeds, reconcile them and load the mart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from functools import partial
 from itertools import batched
@@ -15,6 +15,7 @@ from fleetsift.normalize import staging
 from fleetsift.normalize.events import INCIDENTS
 from fleetsift.normalize.staging import Staging
 from fleetsift.plans import intake, views
+from fleetsift.plans.replay import NewestPolls, PollRanges, has_poll_folders, poll_ranges
 from fleetsift.reports import reconciliation
 from fleetsift.storage.folders import materialize
 
@@ -94,28 +95,39 @@ def backfill_history(context: JobContext) -> None:
     """Give each scanner date a snapshot, reconciled from what had been polled by its last poll.
 
     Stored dates are left alone, except the newest, which may since have had another poll. The
-    incidents, by far the largest feed, are read once for all dates.
+    incidents, by far the largest feed, are read once for all dates. Of the other feeds, each date
+    reads only its own poll.
     """
     history = context.warehouse.mitigation_history
     settled = history.dates()[:-1]
-    missing = sorted(poll for day, poll in _last_polls(context).items() if day not in settled)
+    scans = poll_ranges(context.feeds.read("scanner_assets"))
+    missing = sorted(poll for day, poll in _last_polls(scans).items() if day not in settled)
     if missing:
+        ranges = {"scanner_assets": scans}
+        for feed in ("scanner_findings", "agent_endpoints"):
+            if len(missing) > 1 and not has_poll_folders(context.feeds, feed):
+                ranges[feed] = poll_ranges(context.feeds.read(feed))
         counts = staging.incident_counts_by_cutoff(intake.read(context, INCIDENTS.feed), missing)
         counts = materialize(counts, "incident-counts")
         for polls in batched(enumerate(missing), DATES_PER_JOB):
-            snapshots = _snapshots(context, counts, dict(polls))
+            snapshots = _snapshots(context, counts, dict(polls), ranges)
             history.replace_dates(snapshots, [poll.date() for _, poll in polls])
     views.publish(context, views.DASHBOARD_VIEWS)
 
 
-def _last_polls(context: JobContext) -> dict[date, datetime]:
-    polls = context.feeds.read("scanner_assets")
-    return dict(polls.groupBy(F.col("run_at").cast("date")).agg(F.max("run_at")).collect())
+def _last_polls(polls: Iterable[datetime]) -> dict[date, datetime]:
+    return {poll.date(): poll for poll in sorted(polls)}
 
 
-def _snapshots(context: JobContext, counts: DataFrame, polls: dict[int, datetime]) -> DataFrame:
+def _snapshots(
+    context: JobContext,
+    counts: DataFrame,
+    polls: dict[int, datetime],
+    ranges: dict[str, PollRanges],
+) -> DataFrame:
     incidents = counts.where((F.col("since") <= max(polls)) & (F.col("until") > min(polls)))
-    stage = (partial(Staging.from_feeds, context.at(at).feeds, incidents) for at in polls.values())
+    earlier_feeds = (NewestPolls(context.at(at).feeds, ranges) for at in polls.values())
+    stage = (partial(Staging.from_feeds, feeds, incidents) for feeds in earlier_feeds)
     stagings = dict(zip(polls, run_together(context.spark, *stage)))
     counted = reconciliation.counted_findings_by_cutoff(stagings, context.settings)
     days = F.map_from_arrays(F.lit(list(polls)), F.lit([poll.date() for poll in polls.values()]))

@@ -12,7 +12,7 @@ from fleetsift.queries.runs import feed_counts
 from fleetsift.sources.feeds import Feeds, latest_run, newest_poll, polls_after
 from fleetsift.storage.positions import Position
 from tests.compare import assert_matches_sql, rows, values
-from tests.frames import rows_scanned
+from tests.frames import rows_read, rows_scanned
 from tests.landing import asset, detection, endpoint, finding, january
 
 
@@ -83,3 +83,49 @@ def test_ten_dates_of_history_read_the_incidents_once(spark, context, landing, s
     stored = context.warehouse.mitigation_history.read()
     assert stored.count() == 10
     assert_matches_sql(stored, sql_of("mitigation_history"), landing.path)
+
+
+def test_each_date_of_the_history_reads_only_its_own_polls(spark, context, landing):
+    days, hosts = range(1, 7), range(40)
+    for day in days:
+        listed = {
+            "agent_endpoints": [endpoint(n) for n in hosts],
+            "scanner_assets": [asset(f"u{n}", f"host-{n}") for n in hosts],
+            "scanner_findings": [finding(f"u{n}") for n in hosts],
+        }
+        for feed, polled in listed.items():
+            landing.land(feed, *polled, run_at=january(day))
+    landed = len(days) * len(listed) * len(hosts)
+    assert rows_read(spark, lambda: backfill_history(context)) <= 3 * landed
+    totals = values(context.warehouse.mitigation_history.read(), "total_detected")
+    assert totals == [len(hosts)] * len(days)
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_history_follows_polls_that_overlap_repeat_or_are_missing(
+    spark, context, landing, tmp_path, partitioned
+):
+    def poll(feed: str, at: datetime, *polled: dict) -> None:
+        landing.land(feed, *polled, run_at=at)
+
+    twice = finding("u", "CVE-2", seq=2, vulnerability_state="FIXED")
+    poll("scanner_assets", january(1), asset("u", "host-1", seq=5), asset(None, seq=50))
+    poll("scanner_findings", january(1), finding("u", seq=1), finding("u", None, seq=90))
+    poll("agent_endpoints", january(2), endpoint(1, seq=7), endpoint(2, endpoint_name=None, seq=70))
+    poll("incident_events", january(2), detection(january(1)), detection(january(2), number=2))
+    poll("scanner_assets", january(3), asset("u", "host-1", seq=60))
+    poll("scanner_findings", january(3), finding("u", "superseded", seq=3))
+    poll("scanner_assets", january(3, hours=6), asset("u", "host-1", seq=1), asset("v", seq=9))
+    poll("scanner_findings", january(3, hours=6), twice, twice, finding("v", seq=40))
+    poll("agent_endpoints", january(4), endpoint(1, endpoint_name="korval-1", seq=8))
+    poll("scanner_assets", january(5), asset("u", "host-1", seq=6))
+    poll("agent_endpoints", january(6), endpoint(3, seq=1))
+    if partitioned:
+        for feed in ("scanner_assets", "scanner_findings", "agent_endpoints", "incident_events"):
+            writer = context.feeds.read(feed).write.partitionBy("run_at")
+            writer.parquet(str(tmp_path / "partitioned" / f"{feed}.parquet"))
+        context = replace(context, feeds=Feeds(spark, str(tmp_path / "partitioned")))
+    backfill_history(context)
+    stored = context.warehouse.mitigation_history.read()
+    assert stored.count() == 3
+    assert_matches_sql(stored, sql_of("mitigation_history"), landing.path)
