@@ -18,6 +18,7 @@ from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.plans import intake
 from fleetsift.reports import incidents, vulnerabilities
 from fleetsift.sources.feeds import latest_run
+from fleetsift.storage.folders import shuffle_cleanup
 from fleetsift.storage.tables import CsvReport
 
 
@@ -91,9 +92,10 @@ def export_reports(
 
     order = TopologicalSorter({name: wanted & {reports[name].source} for name in wanted})
     order.prepare()
-    while ready := order.get_ready():
-        run_together(context.spark, *(partial(write, name) for name in ready))
-        order.done(*ready)
+    with shuffle_cleanup(context.spark):
+        while ready := order.get_ready():
+            run_together(context.spark, *(partial(write, name) for name in ready))
+            order.done(*ready)
 
 
 def export_software(context: JobContext) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetsift.operators.merges import stacked
 from fleetsift.plans import exports, runs
 from fleetsift.queries.support import scratch_context
+from fleetsift.storage.folders import shuffle_cleanup
 
 
 def software_report(spark: SparkSession, feeds_path: str) -> DataFrame:
@@ -40,7 +41,8 @@ def export_reports(spark: SparkSession, feeds_path: str) -> DataFrame:
     """Write the ten reports for an external BI tool, and count each one's records and hosts."""
     context = scratch_context(spark, feeds_path)
     loads = ["endpoints", "group_members", "tasks", "patches"]
-    runs.raise_failures(runs.scheduled_refresh(context, loads))
+    with shuffle_cleanup(spark):
+        runs.raise_failures(runs.scheduled_refresh(context, loads))
     exports.export_reports(context)
     return stacked(
         report.files.read().agg(

@@ -203,3 +203,16 @@ def test_a_compressed_report_holds_the_lines_of_the_plain_one_in_far_fewer_bytes
     assert 3 * len(packed) < len(plain)
     header, *lines = csv.reader(plain.decode().splitlines())
     assert header == list(report.schema) and len(lines) == report.read().count() == 200
+
+
+def test_an_export_leaves_no_shuffle_behind_and_the_session_as_it_was(spark, context, landing):
+    def shuffles() -> set[str]:
+        known = spark._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+        return set(known.keys().mkString(" ").split())
+
+    landing.land("agent_endpoints", endpoint(1))
+    landing.land("incident_events", detection(january(1)), mitigation(january(2)))
+    earlier, settings = shuffles(), spark.conf.getAll
+    exports.export_reports(context, ["incidents", "incidents_clean", "mitigation_time"])
+    assert shuffles() <= earlier
+    assert spark.conf.getAll == settings
