@@ -74,23 +74,31 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], cell_rows: int = CELL_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    cell_rows: int = CELL_ROWS,
+    both: DataFrame | None = None,
 ) -> DataFrame:
     """An inner many-to-many join in which no task gets all the pairs of a heavy key.
 
     The left rows of such a key are dealt to the rows of a grid and its right rows to the columns.
     Each is copied along its own line, so every pair meets in exactly one cell. The number of tasks
     is stated, since Spark would go by the size of the input and merge the cells again.
+
+    Heavy keys are found by counting each side. Sides that are cut from one table are counted in
+    one scan if ``both`` is given: the keys of all their rows, each with its ``is_left``.
     """
     key = _key_hash(left, right, keys)
+    if both is None:
+        lefts = left.select(*keys, F.lit(True).alias("is_left"))
+        both = lefts.union(right.select(*keys, F.lit(False)))
 
     def lines(count: str) -> Column:
         return F.least(F.ceil(F.col(count) / cell_rows), F.lit(MAX_GRID_SIDE))
 
     heavy = (
-        left.select(key.alias("_key"), F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
-        .groupBy("_key")
+        both.groupBy(key.alias("_key"))
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
         .where(F.greatest("lefts", "rights") > cell_rows)
         .orderBy(((F.col("lefts") + 1.0) * (F.col("rights") + 1.0)).desc(), "_key")

@@ -105,8 +105,10 @@ def mitigation_pairs(report: DataFrame) -> DataFrame:
     key = ["endpoint_id", "cve"]
     fixed = mitigations(report).withColumnRenamed("created_ms", "mitigation_ms")
     found = detections(report).select(*key, F.col("created_ms").alias("detection_ms"))
+    paired = report.where(F.col("event_type").isin(MITIGATED, DETECTED))
+    both = paired.select(*key, (F.col("event_type") == MITIGATED).alias("is_left"))
     days = elapsed(F.col("detection_ms"), F.col("mitigation_ms"), MS_PER_DAY)
-    pairs = grid_join(fixed, found, key).withColumn("mitigation_days", days)
+    pairs = grid_join(fixed, found, key, both=both).withColumn("mitigation_days", days)
     return pairs.select(*MITIGATION_TIME_REPORT)
 
 

@@ -46,6 +46,11 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in _stages(spark, action))
 
 
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return the bytes that all its jobs read from files."""
+    return sum(stage.inputBytes() for stage in _stages(spark, action))
+
+
 def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

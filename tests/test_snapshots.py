@@ -8,13 +8,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetsift.normalize.patches import PATCHES
 from fleetsift.normalize.vulnerabilities import VULNERABILITIES
 from fleetsift.plans import exports, inventory
 from fleetsift.plans.answers import sync_changed
 from fleetsift.plans.scores import load_exploit_scores
-from tests.compare import rows, values
+from fleetsift.queries.definitions import sql_of
+from fleetsift.reports.incidents import mitigation_pairs
+from tests.compare import assert_matches_sql, rows, values
+from tests.frames import bytes_read
 from tests.landing import answer, detection, endpoint, january, millis, mitigation
 
 
@@ -216,3 +220,37 @@ def test_an_export_leaves_no_shuffle_behind_and_the_session_as_it_was(spark, con
     exports.export_reports(context, ["incidents", "incidents_clean", "mitigation_time"])
     assert shuffles() <= earlier
     assert spark.conf.getAll == settings
+
+
+def test_mitigation_times_count_both_sides_in_one_scan(spark, context, landing):
+    landing.land("agent_endpoints", endpoint(1))
+    landing.land("incident_events", detection(january(1)), mitigation(january(2)))
+    exports.export_reports(context, ["incidents", "incidents_clean"])
+    cleaned = context.warehouse.incident_report
+    one_scan = bytes_read(spark, cleaned.read().collect)
+    assert 0 < bytes_read(spark, lambda: mitigation_pairs(cleaned.read())) <= one_scan
+
+
+def test_mitigation_times_of_no_repeated_or_incomplete_events(context, landing):
+    def export() -> int:
+        exports.export_reports(context, ["incidents", "incidents_clean", "mitigation_time"])
+        pairs = context.warehouse.mitigation_time_report.read()
+        assert_matches_sql(pairs, sql_of("mitigation_time_report"), landing.path)
+        return pairs.count()
+
+    assert export() == 0
+    landing.land("agent_endpoints", endpoint(1))
+    no_cve = [detection(january(1), None), mitigation(january(2), None, endpoint_name=None)]
+    no_host = [event | {"endpoint_id": None} for event in no_cve]
+    landing.land("incident_events", *no_cve, *no_cve, *no_host, mitigation(january(3), "alone"))
+    assert export() == 1
+
+
+def test_mitigation_times_of_one_busy_host_are_spread_over_tasks(context, landing):
+    landing.land("agent_endpoints", endpoint(1))
+    landing.land("incident_events", *(detection(january(1, seconds=n)) for n in range(8000)))
+    landing.land("incident_events", *(mitigation(january(2, seconds=n)) for n in range(2)))
+    exports.export_reports(context, ["incidents", "incidents_clean"])
+    pairs = mitigation_pairs(context.warehouse.incident_report.read())
+    sizes = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 16_000 and max(sizes) < 0.4 * sum(sizes)
