@@ -51,6 +51,12 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.inputBytes() for stage in _stages(spark, action))
 
 
+def kept_shuffles(spark: SparkSession) -> set[str]:
+    """The numbers of the shuffles whose output Spark still holds."""
+    known = spark._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    return set(known.keys().mkString(" ").split())
+
+
 def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -18,7 +18,7 @@ from fleetsift.plans.scores import load_exploit_scores
 from fleetsift.queries.definitions import sql_of
 from fleetsift.reports.incidents import mitigation_pairs
 from tests.compare import assert_matches_sql, rows, values
-from tests.frames import bytes_read
+from tests.frames import bytes_read, kept_shuffles
 from tests.landing import answer, detection, endpoint, january, millis, mitigation
 
 
@@ -210,15 +210,11 @@ def test_a_compressed_report_holds_the_lines_of_the_plain_one_in_far_fewer_bytes
 
 
 def test_an_export_leaves_no_shuffle_behind_and_the_session_as_it_was(spark, context, landing):
-    def shuffles() -> set[str]:
-        known = spark._jsc.sc().env().mapOutputTracker().shuffleStatuses()
-        return set(known.keys().mkString(" ").split())
-
     landing.land("agent_endpoints", endpoint(1))
     landing.land("incident_events", detection(january(1)), mitigation(january(2)))
-    earlier, settings = shuffles(), spark.conf.getAll
+    earlier, settings = kept_shuffles(spark), spark.conf.getAll
     exports.export_reports(context, ["incidents", "incidents_clean", "mitigation_time"])
-    assert shuffles() <= earlier
+    assert kept_shuffles(spark) <= earlier
     assert spark.conf.getAll == settings
 
 

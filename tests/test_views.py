@@ -6,8 +6,10 @@ from fleetsift import JobContext
 from fleetsift.concurrency import run_together
 from fleetsift.plans import reconcile, runs, scanner, tasks, views
 from fleetsift.queries.definitions import sql_of
+from fleetsift.queries.published import publish_views
 from fleetsift.queries.support import SETTINGS
 from tests.compare import assert_matches_sql, values
+from tests.frames import kept_shuffles
 from tests.landing import detection, endpoint, january
 
 
@@ -53,3 +55,12 @@ def test_views_follow_later_loads_without_being_published_again(spark, context,
         reader = spark.newSession()
         assert values(reader.table("following.unified_assets"), "hostname") == [f"host-{day}"]
         assert reader.table("following.incidents_enriched").count() == day
+
+
+def test_loading_and_publishing_leave_no_shuffle_behind(spark, landing):
+    landing.land("agent_endpoints", endpoint(1), endpoint(1), endpoint(2, endpoint_name=None))
+    landing.land("incident_events", detection(january(1)), detection(january(2), endpoint_id=None))
+    earlier = kept_shuffles(spark)
+    sizes = publish_views(spark, landing.path)
+    assert kept_shuffles(spark) <= earlier
+    assert_matches_sql(sizes, sql_of("publish_views"), landing.path)
